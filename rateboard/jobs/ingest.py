@@ -10,7 +10,7 @@ from rateboard.operators import feed
 from rateboard.operators.corrections import correct_prices
 from rateboard.operators.keyed import without_keys
 from rateboard.operators.quotes import KEY
-from rateboard.session import cached
+from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Store, Transaction
 from rateboard.sources.tables import HISTORY, POLL_LOG, REJECTED_FEED
 
@@ -32,10 +32,11 @@ def insert_polls(changes: Transaction, polls: DataFrame) -> list[date]:
             return []
         changes.claim(POLLS_RUN, last_poll)
         offers = feed.split_sides(feed.first_entries(entries))
-        with cached(without_keys(offers, changes.read(HISTORY, days), KEY)) as new:
-            changes.append(HISTORY, new)
-            changes.append(POLL_LOG, feed.poll_accounts(entries, new))
-            changes.append(REJECTED_FEED, feed.rejected_entries(entries))
+        new = without_keys(offers, changes.read(HISTORY, days), KEY)
+        with cached(new), side_by_side(polls.sparkSession) as start:
+            start(changes.append, HISTORY, new)
+            start(changes.append, POLL_LOG, feed.poll_accounts(entries, new))
+            start(changes.append, REJECTED_FEED, feed.rejected_entries(entries))
     return days
 
 

@@ -1,11 +1,16 @@
 """Publishing boards and listings as JSON, in the shapes that clients read."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.codes import CATEGORIES
 from rateboard.functions.times import format_feed_time
+from rateboard.operators import boards, display, listings
+from rateboard.operators.markups import markups_by_code
+from rateboard.operators.promotions import newest_promotion
 from rateboard.sources.exports import (
     SECTION,
     current_edition,
@@ -13,6 +18,8 @@ from rateboard.sources.exports import (
     export_lines,
     read_export,
 )
+from rateboard.sources.store import Store
+from rateboard.sources.tables import HISTORY, MARKUPS, PROMOTIONS
 
 # The names under which clients know our columns.
 CLIENT_KEYS = {"side": "type", "final_price": "price", "last_update": "lastUpdate"}
@@ -20,6 +27,34 @@ CLIENT_KEYS = {"side": "type", "final_price": "price", "last_update": "lastUpdat
 RAW_COLUMNS = ("code", "side", "price", "last_update")
 BOARD_NAMES = ("price", "parity")
 
+VIEWS = ("price", "parity", "manual", "display", "markups", "instruments", "recent", "promotion")
+
+
+def publish_view(store: Store, view: str, folder: str, now: datetime) -> None:
+    """Publish one of the `VIEWS` from a single state of a store. `now` stamps the manual board."""
+    state = store.snapshot()
+    quotes, markups = state.read(HISTORY), state.read(MARKUPS)
+    match view:
+        case "price":
+            publish_board(boards.local_board(quotes, markups), folder)
+        case "parity":
+            publish_board(boards.cross_board(quotes, markups), folder)
+        case "manual":
+            publish_nested_board(display.hand_set_board(markups, now), folder)
+        case "display":
+            board = display.display_board(quotes, markups)
+            publish_nested_board(display.nest_display_board(board), folder)
+        case "markups":
+            publish_markup_matrix(markups_by_code(markups), folder)
+        case "instruments":
+            publish_records(listings.instrument_codes(quotes), folder)
+        case "recent":
+            publish_raw_quotes(listings.as_text(listings.newest(quotes)), folder)
+        case "promotion":
+            publish_promotion(newest_promotion(state.read(PROMOTIONS)), folder)
+        case _:
+            raise ValueError(f"view must be one of {VIEWS}, not {view!r}")
+
 
 def publish_records(rows: DataFrame, folder: str, sections: tuple[str, ...] = ()) -> DataFrame:
     """Publish rows under the clients' key names, and return them as read back from the files."""

@@ -10,6 +10,7 @@ from rateboard.jobs.publish import publish_both_boards
 from rateboard.operators.boards import both_boards
 from rateboard.operators.corrections import correct_prices
 from rateboard.operators.retention import KEPT_SHARE, find_cut, is_kept
+from rateboard.session import side_by_side
 from rateboard.sources.store import Store, Transaction
 from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS
 
@@ -28,8 +29,9 @@ def refresh(
     """
     with store.transaction() as changes:
         if changes.claim(f"refresh:{run_id}"):
-            merge_requests(changes, markup_requests)
-            insert_polls(changes, polls)
+            with side_by_side(store.spark) as start:
+                start(merge_requests, changes, markup_requests)
+                start(insert_polls, changes, polls)
             _correct_and_trim(changes, share)
             changes.overwrite(BOARDS, both_boards(changes.read(HISTORY), changes.read(MARKUPS)))
     boards = store.read(BOARDS)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateboard.functions.pricing import BUY, SELL
 from rateboard.operators.markups import typed_markups
 from rateboard.operators.quotes import typed_quotes, untimed
+from rateboard.session import side_by_side
 from rateboard.sources.literals import literal_table
 from rateboard.sources.store import Store
 from rateboard.sources.tables import HISTORY, MARKUPS, PROMOTIONS, REJECTED_HISTORY
@@ -41,9 +42,9 @@ def set_up(store: Store) -> None:
 
 def import_history(store: Store, history: DataFrame) -> None:
     """Add all-text quotes to the typed history, and set rows with an invalid time aside."""
-    with store.transaction() as changes:
-        changes.insert(HISTORY, typed_quotes(history))
-        changes.insert(REJECTED_HISTORY, untimed(history))
+    with store.transaction() as changes, side_by_side(store.spark) as start:
+        start(changes.insert, HISTORY, typed_quotes(history))
+        start(changes.insert, REJECTED_HISTORY, untimed(history))
 
 
 def import_markups(store: Store, markups: DataFrame) -> None:

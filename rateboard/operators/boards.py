@@ -8,7 +8,7 @@ from pyspark.sql.functions import col
 
 from rateboard.functions import pricing
 from rateboard.functions.codes import LOCAL_CURRENCY, board_name, is_local
-from rateboard.functions.numbers import or_zero
+from rateboard.functions.numbers import or_zero, to_number
 from rateboard.functions.pricing import BOARD_PRICE, BUY, SELL, marked_up
 from rateboard.functions.times import moment
 from rateboard.operators.markups import upsert_markups, with_markup
@@ -55,6 +55,22 @@ def cross_board(quotes: DataFrame, markups: DataFrame, local: str = LOCAL_CURREN
     return both_boards(quotes.where(shown), markups.where(shown), local)
 
 
+def boards_in_text_order(history: DataFrame, markups: DataFrame) -> DataFrame:
+    """Build both boards from the all-text history as a store that sorts times as text shows them.
+
+    Every row competes, even one whose time is invalid, and 31 January beats 1 February.
+    """
+    picks = latest_two(history, time="last_update")
+    numbers = picks.withColumns({name: to_number(col(name)) for name in ("price", "prev_price")})
+    return with_board_figures(numbers, markups).select(
+        *SERIES,
+        board_name(col("code")).alias("board"),
+        "last_update",
+        "final_price",
+        "change_ratio",
+    )
+
+
 def repricing(quotes: DataFrame, markups: DataFrame, items: DataFrame) -> DataFrame:
     """Preview which board prices the requested `items` would change, and by how much."""
     updated = upsert_markups(markups, items).select(*SERIES, col("markup").alias("new_markup"))

@@ -4,7 +4,7 @@ Only priced quotes count. Quotes are whole seconds apart, so a window over one s
 at most 86,400 of them, and a window over an instrument's days holds one row per calendar day.
 """
 
-import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,19 +15,14 @@ from rateboard.functions.numbers import divide_to_hundredths, or_zero
 from rateboard.functions.pricing import SELL
 from rateboard.functions.times import DAY, first_second, utc_date
 from rateboard.operators.markups import markup_totals
-from rateboard.operators.ordering import look_back, time_blocks, total
 from rateboard.operators.quotes import KEY, SERIES, align_sides, priced, with_previous
 
-# Smoothing works in stretches over which a price's weight falls to this share of itself: far below
-# what a double can notice, and far above where its inverse would overflow.
-FADED_WEIGHT = 1e-100
 
-
-def candles(quotes: DataFrame, period: str = "quote_date") -> DataFrame:
-    """Summarise each series into open, high, low and close per value of the column `period`."""
+def candles(quotes: DataFrame, period: Sequence[str] = ("quote_date",)) -> DataFrame:
+    """Summarise each series into open, high, low and close; the columns `period` name a candle."""
     return (
         priced(quotes)
-        .groupBy(*SERIES, period)
+        .groupBy(*SERIES, *period)
         .agg(
             F.min_by("price", "event_time").alias("open_price"),
             F.max("price").alias("high_price"),
@@ -107,7 +102,7 @@ def trailing_day_band(quotes: DataFrame) -> DataFrame:
     placed = both.withColumns({"day": day, "tick": clock * 2 - col("days_late")})
     in_day = Window.partitionBy("code", "day").rowsBetween(Window.unboundedPreceding, 0)
 
-    def both_parts(aggregate) -> tuple[Column, Column]:
+    def both_parts(aggregate: Callable[[Column], Column]) -> tuple[Column, Column]:
         today, yesterday = (F.when(col("days_late") == late, col("price")) for late in (0, 1))
         return (
             aggregate(today).over(in_day.orderBy("tick")),
@@ -127,36 +122,6 @@ def trailing_day_band(quotes: DataFrame) -> DataFrame:
     return bands.where(col("days_late") == 0).drop("days_late", "day", "tick")
 
 
-def smooth(quotes: DataFrame, weight: float = 0.1) -> DataFrame:
-    """Smooth each code's sell price exponentially over its whole history.
-
-    The recurrence s = weight * price + (1 - weight) * s is a weighted sum of all earlier prices.
-    Within a stretch of quotes that is a running sum of rescaled prices. A stretch starts from the
-    total of the one before; anything older has faded below a double's precision.
-    """
-    if not 0 < weight <= 1:
-        raise ValueError(f"weight must be above 0 and at most 1, not {weight}")
-    sells = priced(quotes, SELL).select("code", "event_time", "price")
-    if weight == 1:
-        return sells.withColumn("smoothed_price", col("price").cast("double"))
-    decay = 1 - weight
-    length = math.ceil(math.log(FADED_WEIGHT) / math.log(decay))
-
-    counted = look_back(time_blocks(sells), ["code"], ["event_time"], earlier=total(F.lit(1)))
-    position = or_zero(col("earlier"))
-    own_weight = F.when(position == 0, 1.0).otherwise(weight)
-    terms = counted.withColumns(
-        {"stretch": F.floor(position / length), "fading": F.pow(decay, position % length)}
-    ).withColumn("term", own_weight * col("price").cast("double") / col("fading"))
-
-    handed_on = terms.groupBy("code", "stretch").agg((F.sum("term") * decay**length).alias("start"))
-    starts = handed_on.withColumn("stretch", col("stretch") + 1)
-    so_far = F.sum("term").over(Window.partitionBy("code", "stretch").orderBy("event_time"))
-    summed = terms.withColumn("so_far", so_far).join(starts, ["code", "stretch"], "left")
-    smoothed = (or_zero(col("start")) + col("so_far")) * col("fading")
-    return summed.select(*sells.columns, smoothed.alias("smoothed_price"))
-
-
 def monthly_risk(quotes: DataFrame) -> DataFrame:
     """Measure, per code and month, the volatility of daily sell closes and the worst fall.
 

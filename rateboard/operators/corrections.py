@@ -6,16 +6,16 @@ A rule that sets a price puts its name into the column `correction`, even if the
 from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.codes import DOLLAR_CODE
-from rateboard.functions.pricing import BUY, SELL
+from rateboard.functions.pricing import BUY, SELL, for_side
 from rateboard.operators.keyed import last_per_key, update_from
 from rateboard.operators.quotes import KEY
 
-# Each alias code, with the source code whose prices it shows.
+# Each alias code, with the source code whose prices it shows. A source is no alias itself.
 ALIASES = MappingProxyType({"USDIRRt": DOLLAR_CODE})
 
 FROM_SOURCE = "alias"
@@ -29,6 +29,11 @@ def _with_correction(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("correction", F.lit(None).cast("string"))
 
 
+def source_code(code: Column, aliases: Mapping[str, str] = ALIASES) -> Column:
+    """Return the source of an alias, and any other code itself."""
+    return F.coalesce(*(F.when(code == alias, source) for alias, source in aliases.items()), code)
+
+
 def under_alias_codes(rows: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
     """Return the rows of each source code, once under the code of each of its aliases."""
     names = F.array(*(F.when(col("code") == source, alias) for alias, source in aliases.items()))
@@ -49,29 +54,42 @@ def copy_alias_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -
     return quotes.where(~is_alias).unionByName(update_from(quotes.where(is_alias), offers, KEY))
 
 
-def mirror_sells(quotes: DataFrame) -> DataFrame:
-    """Give each buy the price of the sell with the same code and time, even a null one."""
-    # A window holds a buy and its sell, in this order, or a single quote of another side.
-    pairing = F.when(~col("side").isin(BUY, SELL), col("side"))
-    pair = Window.partitionBy("event_time", "code", pairing).orderBy("side")
-    has_sell = F.lead("side").over(pair).isNotNull()
+def correct_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+    """Apply the corrections that follow a load: first the aliases, then sell over buy.
+
+    Afterwards the feed's buy price is gone, and the board's spread comes from the markups alone.
+    Both rules share one shuffle, whose windows hold the buys and sells of one source and its
+    aliases at one time.
+    """
+    code, side = col("code"), col("side")
+    other_side = F.when(~side.isin(BUY, SELL), side)
+    group = Window.partitionBy("event_time", source_code(code, aliases), other_side)
+    in_order = group.orderBy(code, side)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_alias = code.isin(*aliases)
+
+    def source_quote(of_side: str) -> Column:
+        return F.first(F.when(~is_alias & (side == of_side), F.struct("price")), True).over(whole)
+
+    has_sell = F.lead(code).over(in_order) == code
+    deciding_side = F.when(has_sell, SELL).otherwise(side)
+    source = F.when(is_alias, for_side(deciding_side, source_quote(BUY), source_quote(SELL)))
+
+    def decide(from_source: Column | str, from_sell: Column | str, unchanged: str) -> Column:
+        decided = F.when(source.isNotNull(), from_source).when(has_sell, from_sell)
+        return decided.otherwise(col(unchanged))
+
     return _with_correction(quotes).withColumns(
         {
-            "price": F.when(has_sell, F.lead("price").over(pair)).otherwise(col("price")),
-            "correction": F.when(has_sell, FROM_SELL).otherwise(col("correction")),
+            "price": decide(source["price"], F.lead("price").over(in_order), "price"),
+            "correction": decide(FROM_SOURCE, FROM_SELL, "correction"),
         }
     )
 
 
-def correct_prices(
-    quotes: DataFrame, aliases: Mapping[str, str] = ALIASES, mirror: bool = True
-) -> DataFrame:
-    """Apply the corrections that follow a load: first the aliases, then sell over buy.
-
-    Afterwards the feed's buy price is gone, and the board's spread comes from the markups alone.
-    """
-    copied = copy_alias_prices(quotes, aliases)
-    return mirror_sells(copied) if mirror else copied
+def mirror_sells(quotes: DataFrame) -> DataFrame:
+    """Give each buy the price of the sell with the same code and time, even a null one."""
+    return correct_prices(quotes, aliases={})
 
 
 def restated_quotes(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:

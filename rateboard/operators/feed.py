@@ -73,8 +73,12 @@ def usable_entries(entries: DataFrame) -> DataFrame:
 
 
 def first_entries(entries: DataFrame) -> DataFrame:
-    """Keep the first usable entry of each code and time."""
-    return first_per_key(usable_entries(entries), ["code", "event_time"], ["poll_id", "entry_no"])
+    """Keep the first usable entry of each code and time, with its poll and its prices."""
+    # As one number instead of a struct, the order fits a hash aggregate and nothing is sorted.
+    place = col("poll_id").cast("decimal(19,0)") * 2**31 + col("entry_no")
+    moment = ["code", "event_time", "quote_date"]
+    offers = usable_entries(entries).select(*moment, "poll_id", BUY, SELL, place.alias("place"))
+    return first_per_key(offers, moment, ["place"]).drop("place")
 
 
 def split_sides(entries: DataFrame) -> DataFrame:

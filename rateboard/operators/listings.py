@@ -6,6 +6,7 @@ from pyspark.sql.functions import col
 
 from rateboard.functions.codes import board_name, category, slug
 from rateboard.functions.numbers import or_zero
+from rateboard.functions.times import format_feed_time
 from rateboard.operators.ordering import look_ahead, time_blocks, total, with_row_numbers
 from rateboard.operators.quotes import KEY, SERIES, TEXT_KEY, newest_first, timed
 from rateboard.operators.sides import expand_sides
@@ -19,9 +20,20 @@ def instrument_codes(rows: DataFrame) -> DataFrame:
     return rows.select("code").distinct()
 
 
+def newest(quotes: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
+    """Return the newest quotes of the whole history."""
+    return quotes.orderBy(*newest_first()).limit(count)
+
+
+def as_text(quotes: DataFrame) -> DataFrame:
+    """Turn quotes back into all-text rows."""
+    last_update = format_feed_time(col("event_time")).alias("last_update")
+    return quotes.select(*SERIES, last_update, col("price").cast("string"))
+
+
 def newest_rows(history: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     """Return the newest all-text rows unchanged, with their `place` from 1."""
-    top = timed(history).orderBy(*newest_first()).limit(count)
+    top = newest(timed(history), count)
     row = F.struct(-F.unix_seconds("event_time"), *TEXT_KEY, "price")
     placed = top.select(F.posexplode(F.sort_array(F.collect_list(row))).alias("index", "row"))
     return placed.select(

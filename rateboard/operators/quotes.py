@@ -36,13 +36,18 @@ def untimed(rows: DataFrame) -> DataFrame:
     return rows.where(parse_feed_time(col("last_update")).isNull())
 
 
-def typed_quotes(rows: DataFrame) -> DataFrame:
-    """Turn all-text rows into quotes. A price that is no number becomes null, and its row stays."""
-    return timed(rows).withColumns(
+def with_typed_values(rows: DataFrame) -> DataFrame:
+    """Give timed rows their `quote_date` and read their price; one that is no number is null."""
+    return rows.withColumns(
         {"quote_date": utc_date(col("event_time")), "price": to_number(col("price"))}
     )
 
 
+def typed_quotes(rows: DataFrame) -> DataFrame:
+    """Turn the all-text rows that have a valid time into quotes."""
+    return with_typed_values(timed(rows))
+
+
 def typed_arrivals(rows: DataFrame) -> DataFrame:
     """Type the offered rows that have a code, a side and a valid time. Repeats stay."""
     return typed_quotes(rows.where(col("code").isNotNull() & col("side").isNotNull()))
@@ -87,14 +92,14 @@ def newest_first() -> list[Column]:
 
 
 def newest_per_group(
-    rows: DataFrame, group: list[str], count: int, order_by: str = "event_time"
+    rows: DataFrame, group: list[str], count: int, time: str = "event_time"
 ) -> DataFrame:
     """Keep each group's `count` newest rows, numbered from 1 in `recency`.
 
     Spark applies this limit in every map task, so no group sends more than `count` rows per task
     into the shuffle, however large it is.
     """
-    recency = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(order_by)))
+    recency = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(time)))
     return rows.withColumn("recency", recency).where(col("recency") <= count)
 
 
@@ -105,22 +110,19 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def latest_two(quotes: DataFrame, order_by: str = "event_time") -> DataFrame:
-    """Return each series' newest quote beside `prev_time` and `prev_price` of the one before.
-
-    `order_by="last_update"` picks them as a store that sorts times as text would.
-    """
+def latest_two(quotes: DataFrame, time: str = "event_time") -> DataFrame:
+    """Return each series' newest quote beside `prev_time` and `prev_price` of the one before."""
 
     def at(recency: int, name: str) -> Column:
         return F.max(F.when(col("recency") == recency, col(name)))
 
     return (
-        newest_per_group(quotes, SERIES, 2, order_by)
+        newest_per_group(quotes, SERIES, 2, time)
         .groupBy(*SERIES)
         .agg(
-            at(1, "event_time").alias("event_time"),
+            at(1, time).alias(time),
             at(1, "price").alias("price"),
-            at(2, "event_time").alias("prev_time"),
+            at(2, time).alias("prev_time"),
             at(2, "price").alias("prev_price"),
         )
     )

@@ -23,12 +23,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per instrument, the stored rows whose time or price would mislead the boards."""
-    return audits.quality_profile(Inputs(spark, data_dir).table("quote_history"))
+    return audits.quality_profile(Inputs(spark, data_dir).history())
 
 
 def text_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the series for which sorting times as text would put the wrong quote on the board."""
-    return audits.text_order_errors(Inputs(spark, data_dir).table("quote_history"))
+    return audits.text_order_errors(Inputs(spark, data_dir).history())
 
 
 def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

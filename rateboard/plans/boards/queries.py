@@ -21,17 +21,23 @@ PAST_MOMENT = datetime(2024, 2, 24, 12, tzinfo=UTC)
 def price_board(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the latest marked-up price and its change for every code that contains IRR."""
     inputs = Inputs(spark, data_dir)
-    board = boards.local_board(inputs.quotes(), inputs.markups())
+    board = boards.local_board(inputs.newest_quotes(), inputs.markups())
     return publish_board(board, out or work_folder(spark, "price-board"))
 
 
 def parity_board(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the latest marked-up price and its change for cross rates and gold."""
     inputs = Inputs(spark, data_dir)
-    board = boards.cross_board(inputs.quotes(), inputs.markups())
+    board = boards.cross_board(inputs.newest_quotes(), inputs.markups())
     return publish_board(board, out or work_folder(spark, "parity-board"))
 
 
+def text_order_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both boards with times sorted as text, to compare with a system that is replaced."""
+    inputs = Inputs(spark, data_dir)
+    return boards.boards_in_text_order(inputs.table("quote_history"), inputs.markups())
+
+
 def manual_board(
     spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = BOARD_TIME
 ) -> DataFrame:
@@ -54,14 +60,14 @@ def rounded_board_nested(spark: SparkSession, data_dir: str, out: str | None = N
 
 def latest_two_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the newest and second newest quote of every series, from which the boards are built."""
-    return latest_two(Inputs(spark, data_dir).quotes())
+    return latest_two(Inputs(spark, data_dir).newest_quotes())
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the polls, clean the history, apply the markup requests and publish both boards."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, "quote_history")
-    import_history(store, inputs.table("quote_history"))
+    import_history(store, inputs.history())
     import_markups(store, inputs.table("markups"))
     polls, requests = inputs.table("feed_polls"), inputs.table("markup_requests")
     return refresh(store, polls, requests, out or work_folder(spark, "boards"), run_id="first")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rateboard.operators import charts
+from rateboard.operators.smoothing import smooth
 from rateboard.plans.scratch import new_store
 from rateboard.sources.inputs import Inputs
 from rateboard.sources.tables import DAILY_CANDLES
@@ -32,7 +33,7 @@ def rolling_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_prices(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
     """Smooth each instrument's sell price over its whole history, for a steadier board price."""
-    return charts.smooth(Inputs(spark, data_dir).quotes(), weight)
+    return smooth(Inputs(spark, data_dir).quotes(), weight)
 
 
 def monthly_price_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one whole load: turn polls into quotes, insert the new keys and correct the prices."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, "quote_history")
-    import_history(store, inputs.table("quote_history"))
+    import_history(store, inputs.history())
     load_and_correct(store, inputs.table("feed_polls"))
     return store.read(HISTORY).select(*KEY, "price")
 

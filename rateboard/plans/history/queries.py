@@ -31,7 +31,7 @@ def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the all-text history into a typed table filed by date, setting bad times aside."""
     inputs = Inputs(spark, data_dir)
     store = new_store(inputs, "quote_history")
-    import_history(store, inputs.table("quote_history"))
+    import_history(store, inputs.history())
     last_update = format_feed_time(col("event_time")).alias("last_update")
     return store.read(HISTORY).select(*KEY, last_update, "quote_date", "price")
 
@@ -98,4 +98,4 @@ def database_sync(spark: SparkSession, data_dir: str, url: str | None = None) ->
     """Write the history to a relational database, append only new keys, and read it back."""
     inputs = Inputs(spark, data_dir)
     database = QuoteDatabase(spark, url or configured_url(spark))
-    return sync_database(database, inputs.table("quote_history"), inputs.table("quote_arrivals"))
+    return sync_database(database, inputs.history(), inputs.table("quote_arrivals"))

@@ -19,7 +19,7 @@ def instrument_list(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def recent_quotes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the 100 newest rows of the whole history as they are stored."""
-    newest = materialize(listings.newest_rows(Inputs(spark, data_dir).table("quote_history")))
+    newest = materialize(listings.newest_rows(Inputs(spark, data_dir).history()))
     publish_raw_quotes(newest, out or work_folder(spark, "recent-quotes"))
     return newest
 

@@ -22,6 +22,12 @@ def markup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(MARKUPS).select(*SERIES, "markup")
 
 
+def markup_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the markup requests that would be refused, with the reason to give their senders."""
+    requests = Inputs(spark, data_dir).table("markup_requests")
+    return markups.rejected_requests(markups.check_requests(requests))
+
+
 def markup_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the markups as one record per code, with every side it has."""
     matrix = materialize(markups.markups_by_code(Inputs(spark, data_dir).markups()))

@@ -1,7 +1,6 @@
 """New stores for queries that run a job once, from the input tables."""
 
 from rateboard.session import work_folder
-from rateboard.sources.files import Location
 from rateboard.sources.inputs import Inputs
 from rateboard.sources.store import Store
 from rateboard.sources.tables import HISTORY
@@ -12,8 +11,7 @@ DAILY_FILING_BYTES = 32 * 2**30
 
 def new_store(inputs: Inputs, main_input: str) -> Store:
     """Open an empty store that files rows by day or by month, as the main input's size suggests."""
-    size = Location(inputs.spark, inputs.path(main_input)).size()
-    period = "day" if size >= DAILY_FILING_BYTES else "month"
+    period = "day" if inputs.size(main_input) >= DAILY_FILING_BYTES else "month"
     return Store(inputs.spark, work_folder(inputs.spark, "store"), period)
 
 

@@ -5,17 +5,17 @@ It returns the job's table once the stream is drained.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateboard.jobs.setup import import_markups
+from rateboard.jobs.setup import import_markups, import_promotions
 from rateboard.operators.quotes import KEY
 from rateboard.plans.scratch import new_store
 from rateboard.sources.inputs import Inputs
 from rateboard.sources.store import Store
-from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS
+from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, PROMOTIONS
 from rateboard.streaming.alerts import ALERTS_JOB, PRICE_ALERTS
 from rateboard.streaming.candles import CANDLES_JOB, HOURLY_CANDLES
 from rateboard.streaming.pairs import PAIRS_JOB, SIDE_PAIRS
 from rateboard.streaming.polls import BOARDS_JOB, FEED_QUOTES, FEED_QUOTES_JOB, HISTORY_JOB
-from rateboard.streaming.requests import MARKUPS_JOB
+from rateboard.streaming.requests import MARKUPS_JOB, PROMOTIONS_JOB
 from rateboard.streaming.runner import StreamJob, replay
 from rateboard.streaming.sessions import SESSIONS, SESSIONS_JOB
 
@@ -49,6 +49,15 @@ def stream_markups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(MARKUPS_JOB, Inputs(spark, data_dir), with_markups=True).read(MARKUPS)
 
 
+def stream_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the promotions current from the stream of posts and toggles."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs, PROMOTIONS_JOB.log)
+    import_promotions(store, inputs.table("promotions"))
+    replay(PROMOTIONS_JOB, store, inputs.table(PROMOTIONS_JOB.log))
+    return store.read(PROMOTIONS).drop("request_id")
+
+
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly candles from arriving quotes, taking in late rows and ignoring repeats."""
     return _replayed(CANDLES_JOB, Inputs(spark, data_dir)).read(HOURLY_CANDLES).drop("quote_date")

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rateboard.sources.files import Location
@@ -17,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python line behind each expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the generated code of a whole stream batch, so that the next batch reuses it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -71,3 +77,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Yield `start(action, *arguments)`, which runs independent Spark actions at the same time.
+
+    The block ends when all have ended, and raises the first error among them.
+    """
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable[..., object], *arguments: object) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for outcome in started:
+        outcome.result()

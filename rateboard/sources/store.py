@@ -78,6 +78,11 @@ class Store:
     def table_folder(self, table: Table) -> Location:
         return self.root / f"tables/{table.name}"
 
+    def written(self, table: Table, write_id: str) -> list[str]:
+        """List the segments that one write produced, whether or not a commit uses them."""
+        names = (self.table_folder(table) / write_id).names()
+        return [f"{write_id}/{name}" for name in names if name.startswith("period=")]
+
 
 class Snapshot:
     """The tables of a store as of one commit."""
@@ -204,7 +209,7 @@ class Transaction(Snapshot):
             filed = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
             filed = filed.hint("rebalance", "period").sortWithinPartitions("period", table.dated_by)
             filed.write.partitionBy("period").parquet(folder.address)
-        return [f"{write_id}/{name}" for name in folder.names() if name.startswith("period=")]
+        return self.store.written(table, write_id)
 
     def commit(self) -> None:
         """Publish the changes, on top of whatever other jobs did to other tables meanwhile."""

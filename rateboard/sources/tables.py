@@ -99,3 +99,20 @@ REJECTED_POSTS = Table(
     "request_id bigint, received_at timestamp, body string, reason string",
     key=("request_id",),
 )
+
+BATCH_TABLES = (
+    HISTORY,
+    MARKUPS,
+    PROMOTIONS,
+    BOARDS,
+    DAILY_CANDLES,
+    MARKUP_VERSIONS,
+    KEY_VIOLATIONS,
+    PROMOTION_LOG,
+    POLL_LOG,
+    REJECTED_HISTORY,
+    REJECTED_ARRIVALS,
+    REJECTED_FEED,
+    REJECTED_MARKUP_REQUESTS,
+    REJECTED_POSTS,
+)

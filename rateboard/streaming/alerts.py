@@ -14,7 +14,7 @@ from rateboard.operators.quotes import (
     typed_arrivals,
     with_previous,
 )
-from rateboard.session import cached
+from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction
 from rateboard.streaming.runner import StreamJob
 
@@ -63,9 +63,10 @@ def append_alerts(changes: Transaction, offered: DataFrame) -> None:
     Batches must come in arrival_id order; within a batch, the order of the rows doesn't matter.
     """
     with cached(first_arrivals(priced(typed_arrivals(offered)))) as arrivals:
-        with cached(successive_quotes(changes.read(CURRENT_QUOTES), arrivals)) as successive:
-            changes.append(PRICE_ALERTS, sharp_moves(successive))
-            changes.overwrite(CURRENT_QUOTES, latest_quotes(successive))
+        successive = successive_quotes(changes.read(CURRENT_QUOTES), arrivals)
+        with cached(successive), side_by_side(offered.sparkSession) as start:
+            start(changes.overwrite, CURRENT_QUOTES, latest_quotes(successive))
+            start(changes.append, PRICE_ALERTS, sharp_moves(successive))
 
 
 ALERTS_JOB = StreamJob("alerts", "quote_arrivals", append_alerts)

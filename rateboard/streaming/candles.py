@@ -7,7 +7,7 @@ from rateboard.functions.times import hour_start, utc_date
 from rateboard.operators.charts import candles
 from rateboard.operators.keyed import first_per_key
 from rateboard.operators.quotes import KEY, first_arrivals, typed_arrivals
-from rateboard.session import cached
+from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, days_of
 from rateboard.streaming.runner import StreamJob
 
@@ -41,11 +41,10 @@ def update_candles(changes: Transaction, offered: DataFrame) -> None:
         hours = _with_hour(arrivals).select(*key).distinct()
         earlier = _with_hour(changes.read(CANDLE_QUOTES, days)).join(hours, key, "left_semi")
         quotes = first_per_key(earlier.drop("hour_start").unionByName(arrivals), KEY, ["arrival_id"])
-        fresh = candles(_with_hour(quotes), "hour_start")
-        changes.append(CANDLE_QUOTES, arrivals)
-        changes.replace(
-            HOURLY_CANDLES, hours, fresh.withColumn("quote_date", utc_date(col("hour_start"))), days
-        )
+        fresh = candles(_with_hour(quotes), ["quote_date", "hour_start"])
+        with side_by_side(offered.sparkSession) as start:
+            start(changes.append, CANDLE_QUOTES, arrivals)
+            start(changes.replace, HOURLY_CANDLES, hours, fresh, days)
 
 
 CANDLES_JOB = StreamJob("candles", "quote_arrivals", update_candles)

@@ -8,7 +8,7 @@ from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import MINUTE, time_slot, utc_date
 from rateboard.operators.keyed import without_keys
 from rateboard.operators.quotes import KEY, typed_arrivals
-from rateboard.session import cached
+from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, days_of, with_adjacent_days
 from rateboard.streaming.runner import StreamJob
 
@@ -67,9 +67,10 @@ def append_pairs(changes: Transaction, offered: DataFrame) -> None:
     earlier = changes.read(PAIRED_ARRIVALS, with_adjacent_days(days_of(received, "received_date")))
     arrivals = typed_arrivals(received.where(col("side").isin(BUY, SELL)))
     distinct = arrivals.select(*earlier.columns).distinct()
-    with cached(without_keys(distinct, earlier, ["arrival_id"])) as new:
-        changes.append(PAIRED_ARRIVALS, new)
-        changes.append(SIDE_PAIRS, new_pairs(new, earlier))
+    new = without_keys(distinct, earlier, ["arrival_id"])
+    with cached(new), side_by_side(offered.sparkSession) as start:
+        start(changes.append, PAIRED_ARRIVALS, new)
+        start(changes.append, SIDE_PAIRS, new_pairs(new, earlier))
 
 
 PAIRS_JOB = StreamJob("side-pairs", "quote_arrivals", append_pairs)

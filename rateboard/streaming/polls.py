@@ -1,9 +1,6 @@
 """Jobs on the stream of feed polls. Their results don't depend on the order in which polls land."""
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -11,10 +8,10 @@ from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import utc_date
 from rateboard.operators import feed
 from rateboard.operators.boards import both_boards
-from rateboard.operators.corrections import ALIASES, correct_prices, under_alias_codes
+from rateboard.operators.corrections import ALIASES, correct_prices, source_code, under_alias_codes
 from rateboard.operators.keyed import first_per_key, update_from, without_keys
 from rateboard.operators.quotes import KEY, newest_per_group
-from rateboard.session import cached
+from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, days_of
 from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, REJECTED_FEED
 from rateboard.streaming.runner import StreamJob
@@ -55,48 +52,44 @@ def merge_into_history(changes: Transaction, polls: DataFrame) -> None:
     Only the quotes that share a time and an instrument with the batch are corrected again, and a
     stored segment is rewritten only if one of its rows really changes.
     """
-    with cached(feed.feed_entries(polls)) as entries:
+    with cached(feed.feed_entries(polls)) as entries, side_by_side(polls.sparkSession) as start:
+        start(changes.insert, REJECTED_FEED, feed.rejected_entries(entries))
         days = days_of(entries, "quote_date")
-        changes.insert(REJECTED_FEED, feed.rejected_entries(entries))
         offers = feed.split_sides(feed.first_entries(entries))
-        with cached(_winners(offers, changes.read(HISTORY, days))) as winners:
-            same = F.struct("price", "poll_id").eqNullSafe(col("stored"))
-            with cached(correct_prices(winners).where(~same)) as changed:
-                _upsert(changes, changed, days)
+        corrected = correct_prices(_winners(offers, changes.read(HISTORY, days)))
+        unchanged = col("stays") & col("price").eqNullSafe(col("stored_price"))
+        with cached(corrected.where(~unchanged)) as changed:
+            outdated = changed.where("is_stored")
+            changes.replace(HISTORY, outdated, changed, days_of(outdated, "quote_date"))
 
 
 def _winners(offers: DataFrame, history: DataFrame) -> DataFrame:
     """Decide between the offers and the stored quotes that a correction could link to them.
 
-    An offer beats a stored quote only if that came from a later poll. `stored` holds the price and
-    poll that were stored, if any.
+    A stored quote `stays` unless it came from a later poll than the offer.
     """
-    sources = F.create_map(*(F.lit(code) for pair in ALIASES.items() for code in pair))
-    instrument = F.coalesce(F.try_element_at(sources, "code"), "code").alias("instrument")
-    linked = history.select("*", instrument).join(
-        offers.select(instrument, "event_time"), ["instrument", "event_time"], "left_semi"
+    source = source_code(col("code")).alias("source")
+    linked = history.select("*", source, F.lit(True).alias("is_stored")).join(
+        offers.select(source, "event_time"), ["source", "event_time"], "left_semi"
     )
-    origin = F.struct("price", "poll_id")
-    both = linked.select(*KEY, "arrival_id", "correction", origin.alias("stored")).join(
-        offers.select(*KEY, origin.alias("offer")), KEY, "full"
+    both = linked.unionByName(offers.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
+
+    def stored(name: str) -> Column:
+        return F.max(F.when(col("is_stored"), col(name)))
+
+    def offered(name: str) -> Column:
+        return F.max(F.when(~col("is_stored"), col(name)))
+
+    overtaken = F.coalesce(offered("poll_id") < stored("poll_id"), F.lit(False))
+    stays = F.bool_or("is_stored") & ~overtaken
+    return both.groupBy(*KEY, "quote_date").agg(
+        F.when(stays, stored("price")).otherwise(offered("price")).alias("price"),
+        F.when(stays, stored("poll_id")).otherwise(offered("poll_id")).alias("poll_id"),
+        stored("arrival_id").alias("arrival_id"),
+        stored("price").alias("stored_price"),
+        F.bool_or("is_stored").alias("is_stored"),
+        stays.alias("stays"),
     )
-    earlier_offer = F.when(col("offer.poll_id") < col("stored.poll_id"), col("offer"))
-    winner = F.coalesce(earlier_offer, "stored", "offer")
-    return both.withColumns(
-        {
-            "price": winner["price"],
-            "poll_id": winner["poll_id"],
-            "quote_date": utc_date(col("event_time")),
-        }
-    ).drop("offer")
-
-
-def _upsert(changes: Transaction, changed: DataFrame, days: Collection[date]) -> None:
-    outdated = changed.where(col("stored").isNotNull())
-    if outdated.isEmpty():
-        changes.append(HISTORY, changed)
-    else:
-        changes.replace(HISTORY, outdated, changed, days)
 
 
 def update_boards(changes: Transaction, polls: DataFrame) -> None:
@@ -105,10 +98,11 @@ def update_boards(changes: Transaction, polls: DataFrame) -> None:
     After the corrections both sides hold the feed's sell price, so only that is kept.
     """
     firsts = feed.first_entries(feed.feed_entries(polls))
-    with cached(firsts.select(*MOMENT, "quote_date", "poll_id", col(SELL).alias("price"))) as offers:
+    offers = firsts.drop(BUY).withColumnRenamed(SELL, "price")
+    with cached(offers), side_by_side(polls.sparkSession) as start:
         known = first_per_key(changes.read(NEWEST_OFFERS).unionByName(offers), MOMENT, ["poll_id"])
-        changes.overwrite(NEWEST_OFFERS, newest_per_group(known, ["code"], 2))
-        changes.append(SOURCE_OFFERS, offers.where(col("code").isin(*ALIASES.values())))
+        start(changes.overwrite, NEWEST_OFFERS, newest_per_group(known, ["code"], 2))
+        start(changes.append, SOURCE_OFFERS, offers.where(col("code").isin(*ALIASES.values())))
 
     newest = changes.read(NEWEST_OFFERS)
     alias_days = days_of(newest.where(col("code").isin(*ALIASES)), "quote_date")

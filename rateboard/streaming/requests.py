@@ -1,6 +1,10 @@
-"""Jobs on the stream of requests."""
+"""Jobs on the streams of requests. Each batch goes through the batch job's own step."""
 
 from rateboard.jobs.markups import merge_requests
+from rateboard.jobs.promotions import apply_in_order
 from rateboard.streaming.runner import StreamJob
 
+# Markup requests may land in any order.
 MARKUPS_JOB = StreamJob("markups", "markup_requests", merge_requests)
+# A toggle depends on all that came before it, so these batches must come in request_id order.
+PROMOTIONS_JOB = StreamJob("promotions", "promo_requests", apply_in_order)

@@ -9,7 +9,7 @@ from pyspark.sql.functions import col
 from rateboard.functions.times import MINUTE, time_slot, utc_date
 from rateboard.operators.keyed import without_keys
 from rateboard.operators.quotes import typed_arrivals
-from rateboard.session import cached
+from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, with_adjacent_days
 from rateboard.streaming.runner import StreamJob
 
@@ -80,8 +80,9 @@ def update_sessions(changes: Transaction, offered: DataFrame) -> None:
     received_days, days = _days(arrivals)
     counted = changes.read(COUNTED_ARRIVALS, received_days)
     distinct = arrivals.select("arrival_id", "received_date", "code", "event_time").distinct()
-    with cached(without_keys(distinct, counted, ["arrival_id"])) as new:
-        changes.append(COUNTED_ARRIVALS, new)
+    new = without_keys(distinct, counted, ["arrival_id"])
+    with cached(new), side_by_side(offered.sparkSession) as start:
+        start(changes.append, COUNTED_ARRIVALS, new)
         stored = changes.read(SESSIONS, days).drop("session_date")
         with cached(link_pieces(stored, session_pieces(new))) as linked:
             changes.replace(SESSIONS, linked.where(~col("is_new")), _merge(linked), days)

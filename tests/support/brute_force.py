@@ -4,9 +4,12 @@
 `CHECKS` maps a name to a function that judges the query's rows against the tables.
 """
 
+import json
 import math
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 from duckdb import DuckDBPyConnection
@@ -67,6 +70,42 @@ def replay_flags(tables: DuckDBPyConnection) -> tuple[list[tuple], dict[str, boo
     return log, flags
 
 
+def stream_promotions(tables: DuckDBPyConnection) -> list[tuple]:
+    _, flags = replay_flags(tables)
+    texts = fetch(tables, "promotion_append", "last_update, textvalue")
+    return [(key, text, flags[key]) for key, text in texts]
+
+
+def read_number(text: str | None) -> Decimal | None:
+    """Read a price or markup in plain Python."""
+    shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *"
+    if text is None or not re.fullmatch(shape, text) or abs(Decimal(text)) > 10**14:
+        return None
+    number = Decimal(text).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+    return number if abs(number) < 10**14 else None
+
+
+def _request_fault(body: str | None) -> str | None:
+    try:
+        items = json.loads(body or "", parse_float=Decimal)
+    except ValueError:
+        items = None
+    if not isinstance(items, list) or not all(isinstance(item, dict | None) for item in items):
+        return "the body is not a JSON list of objects"
+    items = [item or {} for item in items]
+    for name in ("code", "type"):
+        if not all(isinstance(item.get(name), str) for item in items):
+            return f"an item's {name} is not a string"
+    if any(read_number(str(item.get("value"))) is None for item in items):
+        return "an item's value is not a number"
+    return None
+
+
+def markup_request_rejects(tables: DuckDBPyConnection) -> list[tuple]:
+    requests = rows_of(tables.sql("SELECT DISTINCT * FROM markup_requests"))
+    return [(*request, fault) for request in requests if (fault := _request_fault(request[2]))]
+
+
 def currency_groups(tables: DuckDBPyConnection) -> list[tuple]:
     groups: dict[str, set[str]] = {}
     for pair in fetch(tables, "pair_quotes", "DISTINCT base, counter"):
@@ -220,6 +259,8 @@ EXPECTED_ROWS = {
     "smoothed_prices": smoothed_prices,
     "schedule_replay": schedule_replay,
     "promotion_replay": lambda tables: replay_flags(tables)[0],
+    "stream_promotions": stream_promotions,
+    "markup_request_rejects": markup_request_rejects,
     "currency_groups": currency_groups,
     "implied_local_prices": implied_local_prices,
 }
