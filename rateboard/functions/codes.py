@@ -15,7 +15,9 @@ def category(code: Column, local: str = LOCAL_CURRENCY) -> Column:
     """Name the section of a nested board: assets, gold or parity."""
     assets, gold, parity = CATEGORIES
     return (
-        F.when(code.endswith(local), assets).when(code.endswith(GOLD_SUFFIX), gold).otherwise(parity)
+        F.when(code.endswith(local), assets)
+        .when(code.endswith(GOLD_SUFFIX), gold)
+        .otherwise(parity)
     )
 
 

@@ -58,4 +58,5 @@ def load_and_correct(store: Store, polls: DataFrame, whole_history: bool = False
         everything = changes.claim("first correction") or whole_history
         segments = changes.segments(HISTORY, None if everything else days)
         if segments:
-            changes.swap(HISTORY, segments, correct_prices(changes.read_segments(HISTORY, segments)))
+            corrected = correct_prices(changes.read_segments(HISTORY, segments))
+            changes.swap(HISTORY, segments, corrected)

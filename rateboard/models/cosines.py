@@ -48,7 +48,7 @@ def best_matches(left: pd.DataFrame, right: pd.DataFrame, count: int) -> pd.Data
 
 def sort_keys(vectors: pd.DataFrame, pivots: pd.DataFrame, orders: int) -> Iterator[pd.DataFrame]:
     """Yield the vectors once per order, with the three nearest of that order's share of pivots."""
-    cosines = cosine_matrix(vectors, pivots)
     for order in range(orders):
-        nearest = np.argsort(-cosines[:, order::orders], axis=1, kind="stable")[:, :3]
+        cosines = cosine_matrix(vectors, pivots.iloc[order::orders])
+        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :3]
         yield vectors.assign(order=order, pivots=list(nearest.astype(np.int32)))

@@ -15,7 +15,7 @@ FEATURES = ("one_back", "two_back", "three_back")
 TARGET = "actual_return"
 
 # The last days before the split decide how many features are used. A longer model must have enough
-# rows to be judged on, and must lower their error by a clear share.
+# rows to be tested on, and must lower their error by a clear share.
 VALIDATION_SPAN = timedelta(days=60)
 MIN_VALIDATION_ROWS = 1_000
 MIN_IMPROVEMENT = 0.01

@@ -28,8 +28,9 @@ def sensitivity(quotes: DataFrame, leader: str = DOLLAR_CODE, min_days: int = 10
     lead = daily_returns(quotes.where(col("code") == leader)).select(
         "quote_date", col("day_return").alias("lead")
     )
+    others = daily_returns(quotes.where(col("code") != leader))
     # One instrument has one return per calendar day, whatever the size of the history.
-    shared = daily_returns(quotes.where(col("code") != leader)).join(F.broadcast(lead), "quote_date")
+    shared = others.join(F.broadcast(lead), "quote_date")
     whole_code = Window.partitionBy("code")
     centred = shared.withColumns(
         {

@@ -107,7 +107,7 @@ def score_arrivals(offered: DataFrame, profiles: DataFrame) -> DataFrame:
     day = ["code", "quote_date"]
     expected = _expectations(profiles, arrivals.select(*day).dropna().distinct())
     log_price = F.log(F.when(col("price") > 0, col("price").cast("double")))
-    judged = arrivals.join(expected, day, "left").withColumns(
+    compared = arrivals.join(expected, day, "left").withColumns(
         {"defect": _defect(), "deviation": (log_price - col("level")) / col("usual_move")}
     )
     deviation = col("deviation")
@@ -119,7 +119,7 @@ def score_arrivals(offered: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(deviation < -SUSPECT_DEVIATION, "price too low")
         .otherwise("ordinary")
     )
-    return judged.select(
+    return compared.select(
         "arrival_id",
         "code",
         "side",

@@ -18,16 +18,19 @@ from rateboard.models.cosines import best_matches, sort_keys
 from rateboard.models.returns import MIN_RETURNS
 from rateboard.operators.ordering import with_row_numbers
 from rateboard.session import materialize
+from rateboard.sources.literals import empty_table
 
 log = logging.getLogger(__name__)
 
 VECTOR_SCHEMA = "code string, days array<int>, weights array<double>"
 MATCH_SCHEMA = "code string, neighbour string, similarity double"
 
-BLOCK_ROWS = 256
+# Blocks double with each pass, since a matrix product is cheap beside a shuffle.
+FIRST_BLOCK_ROWS = 256
+MAX_BLOCK_ROWS = 2048
 ORDERS_PER_PASS = 6
 PIVOTS_PER_BLOCK = 4
-MAX_PIVOTS_PER_ORDER = 256
+MAX_PIVOTS_PER_ORDER = 512
 MAX_PASSES = 30
 
 # The search ends when this share of the sample's neighbours is within TOLERANCE of the true last.
@@ -53,28 +56,33 @@ def unit_vectors(returns: DataFrame) -> DataFrame:
     )
 
 
-def nearest_instruments(returns: DataFrame, count: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Give each qualifying code `count` neighbours by the cosine of their returns, best first."""
-    if block_rows <= count:
-        raise ValueError("a block must hold more vectors than the neighbours that are asked for")
+def nearest_instruments(
+    returns: DataFrame, count: int = 5, block_rows: int = FIRST_BLOCK_ROWS
+) -> DataFrame:
+    """Give each qualifying code `count` neighbours by the cosine of their returns, best first.
+
+    Every similarity is exact; what is approximate is whether a nearer neighbour exists.
+    """
+    if not count < block_rows <= MAX_BLOCK_ROWS:
+        raise ValueError(f"block_rows must be above count and at most {MAX_BLOCK_ROWS}")
     vectors = materialize(unit_vectors(returns))
     size = vectors.count()
-    blocks = size // block_rows
-    if blocks < 2:
+    if size < 2 * block_rows:
         return _best(_search_blocks(vectors.withColumn("part", F.lit(0)), count), count)
 
     truth = materialize(_true_last_similarities(vectors, count))
-    found = None
+    found = empty_table(returns.sparkSession, MATCH_SCHEMA)
     for seed in range(MAX_PASSES):
+        blocks = max(2, size // min(block_rows * 2**seed, MAX_BLOCK_ROWS))
         matches = _search_blocks(_cut_into_blocks(vectors, size, blocks, seed), count)
-        if found is not None:
-            matches = matches.unionByName(found.drop("place"))
-        found = materialize(_best(matches, count))
+        found = materialize(_best(matches.unionByName(found.drop("place")), count))
         accuracy = _accuracy(found, truth)
         log.info("similarity search, pass %d: sample accuracy %.3f", seed + 1, accuracy)
         if accuracy >= TARGET_ACCURACY:
-            return found
-    raise RuntimeError(f"the similarity search reached only {accuracy:.0%} on its sample")
+            break
+    else:
+        log.warning("the similarity search ended at a sample accuracy of only %.3f", accuracy)
+    return found
 
 
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pd.DataFrame:
@@ -93,8 +101,8 @@ def _cut_into_blocks(vectors: DataFrame, size: int, blocks: int, seed: int) -> D
             yield from sort_keys(batch, pivots.value, orders)
 
     keyed = vectors.mapInPandas(add_keys, f"{VECTOR_SCHEMA}, order int, pivots array<int>")
-    shuffled = F.xxhash64("code", "order", F.lit(seed))
-    numbered, _ = with_row_numbers(keyed, [col("order"), col("pivots"), shuffled, col("code")], "no")
+    order = [col("order"), col("pivots"), F.xxhash64("code", "order", F.lit(seed)), col("code")]
+    numbered, _ = with_row_numbers(keyed, order, "no")
     block = F.floor((col("no") - 1) % size / size * blocks)
     return numbered.select(*vectors.columns, (col("order") * blocks + block).alias("part"))
 

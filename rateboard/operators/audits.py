@@ -11,7 +11,8 @@ from rateboard.functions.numbers import to_number
 from rateboard.functions.times import format_feed_time, time_slot
 from rateboard.operators.columns import with_parsed
 from rateboard.operators.ordering import BLOCK, time_blocks, with_surroundings
-from rateboard.operators.quotes import KEY, SERIES, first_arrivals, priced, with_event_time
+from rateboard.operators.quotes import KEY, SERIES, priced, with_event_time
+from rateboard.operators.salting import SALT, join_back, salted, salted_groups
 from rateboard.session import materialize
 
 LONG_SILENCE = timedelta(hours=48)
@@ -52,17 +53,19 @@ def text_order_errors(history: DataFrame) -> DataFrame:
 
 def discarded_prices(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """List the arrivals whose price differs from the one that an insert keeps for their key."""
-    first = first_arrivals(arrivals).select(*KEY, col("price").alias("first_price"))
+    distinct = arrivals.select("arrival_id", *KEY, col("price").alias("offered_price")).distinct()
+    offers = salted(distinct, "arrival_id")
+    first = salted_groups(offers, KEY, F.min_by("offered_price", "arrival_id").alias("first_price"))
     stored = quotes.select(*KEY, F.struct("price").alias("stored"))
     in_history = col("stored").isNotNull()
     kept = first.join(stored, KEY, "left").select(
         *KEY,
+        SALT,
         F.when(in_history, col("stored.price")).otherwise(col("first_price")).alias("kept_price"),
         F.when(in_history, "history").otherwise("arrival").alias("kept_from"),
     )
-    offers = arrivals.select("arrival_id", *KEY, col("price").alias("offered_price")).distinct()
     return (
-        offers.join(kept, KEY)
+        join_back(offers, kept, KEY)
         .where(~col("offered_price").eqNullSafe(col("kept_price")))
         .select("arrival_id", *KEY, "offered_price", "kept_price", "kept_from")
     )

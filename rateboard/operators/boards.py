@@ -150,10 +150,11 @@ def crossed_prices(quotes: DataFrame, markups: DataFrame) -> DataFrame:
 def change_history(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     """Give every quote the change figures that the boards showed while it was the newest."""
     price, previous = col("price"), col("prev_price")
-    return with_board_figures(with_previous(quotes), markups).select(
+    marked = marked_up(price, col("markup"))
+    return with_previous(quotes, markups.select(*SERIES, "markup")).select(
         *KEY,
         price,
         previous,
-        "change_ratio",
-        pricing.change_percentage(col("final_price"), previous).alias("change_percentage"),
+        pricing.change_ratio(price, previous).alias("change_ratio"),
+        pricing.change_percentage(marked, previous).alias("change_percentage"),
     )

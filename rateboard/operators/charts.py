@@ -77,13 +77,11 @@ def time_weighted_means(quotes: DataFrame) -> DataFrame:
     days = F.sequence(utc_date(col("prev_time")), utc_date(F.timestamp_seconds(end - 1)))
     midnight = first_second(col("price_date"))
     seconds = (F.least(end, midnight + DAY) - F.greatest(start, midnight)).cast("int")
+    mean = F.sum(col("prev_price") * seconds).cast("double") / F.sum(seconds)
     return (
         periods.withColumn("price_date", F.explode(days))
         .groupBy(*SERIES, "price_date")
-        .agg(
-            F.sum(seconds).alias("covered_seconds"),
-            (F.sum(col("prev_price") * seconds).cast("double") / F.sum(seconds)).alias("mean_price"),
-        )
+        .agg(F.sum(seconds).alias("covered_seconds"), mean.alias("mean_price"))
     )
 
 

@@ -19,6 +19,7 @@ from rateboard.operators.graphs import connected_components, triangles
 from rateboard.operators.keyed import first_per_key, without_keys
 from rateboard.operators.ordering import last_known, look_back, time_blocks
 from rateboard.operators.quotes import latest_quotes, priced
+from rateboard.operators.salting import with_group_values
 from rateboard.session import materialize
 from rateboard.sources.literals import literal_table
 
@@ -36,14 +37,16 @@ def _latest_pairs(quotes: DataFrame) -> DataFrame:
 
 
 def exchange_groups(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFrame:
-    """Group the currencies that a chain of quoted pairs connects, and mark the local one's group."""
+    """Group the currencies that chains of quoted pairs connect, and mark the local one's group."""
     links = _latest_pairs(quotes).select(col("base").alias("node"), col("counter").alias("other"))
     members = connected_components(links).toDF("currency", "group_name")
-    groups = members.groupBy("group_name").agg(
+    reaches = f"reaches_{local.lower()}"
+    return with_group_values(
+        members,
+        ["group_name"],
         F.count("*").alias("group_size"),
-        F.bool_or(col("currency") == local).alias(f"reaches_{local.lower()}"),
-    )
-    return members.join(groups, "group_name").select("currency", *groups.columns)
+        F.bool_or(col("currency") == local).alias(reaches),
+    ).select("currency", "group_name", "group_size", reaches)
 
 
 def implied_prices(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFrame:
@@ -124,14 +127,14 @@ def check_cross_rates(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFra
 
     A ratio of 1 means agreement. Local prices count for 24 hours.
     """
-    sells = _with_currencies(priced(quotes.where(is_pair(col("code"))), SELL))
-    sells = materialize(sells.select("code", "base", "counter", "event_time", "price"))
-    crosses = sells.where(~is_local(col("code"), local))
-    locals_ = sells.where(col("counter") == local).select(
+    code = col("code")
+    sells = _with_currencies(priced(quotes.where(is_pair(code)), SELL))
+    crosses = sells.where(~is_local(code, local))
+    direct = sells.where(code.endswith(local)).select(
         col("base").alias("currency"), "event_time", "price"
     )
     wanted = crosses.select(F.explode(F.array("base", "counter")).alias("currency"), "event_time")
-    prices = materialize(_prices_as_of(locals_, wanted))
+    prices = materialize(_prices_as_of(direct, wanted))
     checked = crosses.join(
         prices.toDF("base", "event_time", "base_price"), ["base", "event_time"]
     ).join(prices.toDF("counter", "event_time", "counter_price"), ["counter", "event_time"])

@@ -56,11 +56,12 @@ def _board_moments(quotes: DataFrame, newest: DataFrame) -> DataFrame:
     times = newest.where(two_sided).select(
         "code", F.posexplode(F.array("event_time", "prev_time")).alias("age", "event_time")
     )
+    sides = (F.max(F.when(col("side") == side, col("price"))).alias(side) for side in (BUY, SELL))
     prices = (
         quotes.where(two_sided)
         .join(times, ["code", "event_time"])
         .groupBy("code", "event_time", "age")
-        .agg(*(F.max(F.when(col("side") == side, col("price"))).alias(side) for side in (BUY, SELL)))
+        .agg(*sides)
     )
 
     def aged(age: int) -> Column:
@@ -104,8 +105,8 @@ def _price_list() -> Column:
     return F.sort_array(F.collect_list(F.struct("side", "price"))).alias("prices")
 
 
-def _as_nested(instruments: DataFrame, time: Column, direction: Column, change: Column) -> DataFrame:
-    return instruments.select(
+def _as_nested(records: DataFrame, time: Column, direction: Column, change: Column) -> DataFrame:
+    return records.select(
         "code",
         category(col("code")).alias("category"),
         slug(col("code")).alias("slug"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from rateboard.operators.salting import with_group_values
 from rateboard.session import materialize
 
 
@@ -39,8 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("node").agg(F.least("node", F.min("other")).alias("smallest"))
-    return links.join(smallest, "node")
+    return with_group_values(links, ["node"], F.least("node", F.min("other")).alias("smallest"))
 
 
 def _rewire_larger(links: DataFrame) -> DataFrame:
@@ -58,8 +58,9 @@ def _rewire_smaller(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("other"))
-    return nodes.where((col("min(other)") < col("node")) & (col("links") > 1)).isEmpty()
+    nodes = _both_ways(links).groupBy("node")
+    off_star = (F.min("other") < col("node")) & (F.count("*") > 1)
+    return nodes.agg(off_star.alias("off_star")).where("off_star").isEmpty()
 
 
 def triangles(links: DataFrame) -> DataFrame:
@@ -70,17 +71,15 @@ def triangles(links: DataFrame) -> DataFrame:
     neighbours of a hub are never paired with each other.
     """
     links = materialize(links)
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"))
-    ranked = links.join(degrees, "node").join(degrees.toDF("other", "other_degree"), "other")
-    rises = (col("degree") < col("other_degree")) | (
-        (col("degree") == col("other_degree")) & (col("node") < col("other"))
+    ends = links.select(
+        F.struct(*links.columns).alias("link"), F.explode(F.array("node", "other")).alias("end")
     )
+    rank = F.struct("degree", "end")
     upwards = materialize(
-        ranked.select(
-            F.when(rises, col("node")).otherwise(col("other")).alias("low"),
-            F.when(rises, col("other")).otherwise(col("node")).alias("high"),
-            F.struct(*links.columns).alias("link"),
-        )
+        with_group_values(ends, ["end"], F.count("*").alias("degree"))
+        .groupBy("link")
+        .agg(F.min_by("end", rank).alias("low"), F.max_by("end", rank).alias("high"))
+        .select("low", "high", "link")
     )
     paths = upwards.toDF("low", "middle", "first").join(
         upwards.toDF("middle", "high", "second"), "middle"

@@ -81,14 +81,19 @@ def last_known(value: Column) -> Fold:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lookup: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold, computed over the earlier rows of the same key.
 
     `rows` must be cut into blocks, and `order` must not tie within a key. A key's first row gets
-    null. With no keys, the order runs over the whole table.
+    null. With no keys, the order runs over the whole table. The columns of `lookup`, which has at
+    most one row per key, are added as by a left join, but without shuffling the rows again.
     """
-    return _scan(rows, keys, order, folds, F.asc, F.max_by)
+    return _scan(rows, keys, order, folds, F.asc, F.max_by, lookup)
 
 
 def look_ahead(
@@ -105,6 +110,7 @@ def _scan(
     folds: dict[str, Fold],
     direction: Callable[[str], Column],
     at_end: Callable[[Column, Column], Column],
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     def summary(name: str, fold: Fold) -> Column:
         if fold.last_where is None:
@@ -122,6 +128,9 @@ def _scan(
     )
     # Each block gets one extra row in front, which stands for all blocks before it.
     openers = summaries.withColumns(over_earlier(keys, [direction(BLOCK)]))
+    if lookup is not None:
+        openers = openers.join(lookup, list(keys), "left")
+        folds = folds | {name: last_known(col(name)) for name in lookup.columns if name not in keys}
     opened = valued.withColumn("is_row", F.lit(True)).unionByName(
         openers.withColumn("is_row", F.lit(False)), allowMissingColumns=True
     )

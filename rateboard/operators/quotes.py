@@ -128,12 +128,16 @@ def latest_two(quotes: DataFrame, time: str = "event_time") -> DataFrame:
     )
 
 
-def with_previous(quotes: DataFrame) -> DataFrame:
-    """Give every quote the `prev_time` and `prev_price` of the next older one in its series."""
+def with_previous(quotes: DataFrame, per_series: DataFrame | None = None) -> DataFrame:
+    """Give every quote the `prev_time` and `prev_price` of the next older one in its series.
+
+    The columns of `per_series`, such as a markup, are joined on in the same shuffle.
+    """
     return look_back(
         time_blocks(quotes),
         SERIES,
         ["event_time"],
+        lookup=per_series,
         prev_time=adjacent(col("event_time")),
         prev_price=adjacent(col("price")),
     ).drop(BLOCK)

@@ -17,7 +17,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late quotes arrive, to judge how long a load must stay open to late rows."""
+    """Estimate how late quotes arrive, to decide how long a load must stay open to late rows."""
     return estimates.arrival_delays(Inputs(spark, data_dir).arrivals())
 
 

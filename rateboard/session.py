@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from rateboard.sources.files import Location
+from rateboard.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_scratch_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_in_scope")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; `settings` override them."""
@@ -63,10 +66,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     a true size. The copy survives lost executors and is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    Location(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(spark, _shared_folder(spark))
+    _scratch_in_scope.get([]).append(folder)
+    rows.write.parquet(folder.address, mode="append", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder.address)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies that `materialize` makes in this block at its end, as a stream must."""
+    folders: list[ScratchFolder] = []
+    outer = _scratch_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager

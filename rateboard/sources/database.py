@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import col
@@ -27,7 +28,7 @@ class QuoteDatabase:
     spark: SparkSession
     url: str = field(repr=False)
     table: str = "quote_history"
-    connections: int = 8
+    connections: int = 4
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def create_if_absent(self) -> None:
@@ -56,15 +57,8 @@ class QuoteDatabase:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         time = dialect.quoteIdentifier("last_update")
         days = sorted({1 + 31 * part // self.connections for part in range(1, self.connections)})
-        bounds = [None, *(f"'{day:02d}'" for day in days), None]
-        return [
-            " AND ".join(
-                ["1 = 1"]
-                + ([f"{time} >= {low}"] if low else [])
-                + ([f"{time} < {high}"] if high else [])
-            )
-            for low, high in pairwise(bounds)
-        ]
+        below = ["1 = 0", *(f"{time} < '{day:02d}'" for day in days), "1 = 1"]
+        return [f"NOT ({start}) AND {end}" for start, end in pairwise(below)]
 
 
 def configured_url(spark: SparkSession) -> str:
@@ -79,5 +73,6 @@ def configured_url(spark: SparkSession) -> str:
         raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
     # Otherwise Derby writes its log into the current directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    name = work_folder(spark, "database").rpartition("/")[2]
-    return f"jdbc:derby:memory:{name};create=true"
+    folder = urlsplit(work_folder(spark, "database"))
+    medium = "directory" if folder.scheme in ("", "file") else "memory"
+    return f"jdbc:derby:{medium}:{folder.path};create=true"

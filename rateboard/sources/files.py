@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Callable
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,14 @@ class Location:
     """A file or folder, addressed as Spark's readers and writers address it."""
 
     def __init__(self, spark: SparkSession, address: str):
-        self.spark = spark
         self.address = address.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.address)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.address}/{name}")
+        child = copy(self)
+        child.address, child._path = f"{self.address}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -53,10 +55,20 @@ class Location:
         self._files.delete(draft, False)
         return False
 
-    def remove_at_exit(self) -> None:
-        """Remove this folder when the application ends. Only for folders that it made itself."""
+
+class ScratchFolder(Location):
+    """A new folder with a name of its own, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/step-{uuid4().hex}")
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
 
 def last_number(is_taken: Callable[[int], bool]) -> int:
     """Find the end of a numbering 1, 2, 3, ... without listing it; 0 if it has not begun."""

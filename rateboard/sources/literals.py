@@ -1,15 +1,24 @@
 """Tables made from constants, built in the JVM so that the optimizer knows their size."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+@cache
+def column_types(schema: str) -> tuple[tuple[str, str], ...]:
+    """Split a DDL string into the names and types of its columns."""
+    fields = StructType.fromDDL(schema)
+    return tuple((field.name, field.dataType.simpleString()) for field in fields)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return a table with the columns of the DDL string `schema` and no rows."""
-    blank = F.from_json(F.lit("{}"), schema).alias("row")
-    return spark.range(1).select(blank).select("row.*").limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema))
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], names: Iterable[str]) -> DataFrame:

@@ -18,10 +18,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rateboard.sources.files import Location, last_number
-from rateboard.sources.literals import empty_table
+from rateboard.sources.literals import column_types, empty_table
 
 # How much of an ISO date names a segment's period.
 PERIOD_LENGTHS = {"month": 7, "day": 10}
@@ -153,8 +152,10 @@ class Transaction(Snapshot):
         return super().segments(table, days)
 
     def create(self, table: Table) -> None:
-        """Create the table, empty, unless it exists."""
-        self.swap(table, [])
+        """Create the table unless it exists, as one file that has its schema and no rows."""
+        if not self.exists(table):
+            undated = Table(table.name, table.schema, table.key)
+            self.append(undated, empty_table(self.store.spark, table.schema))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.swap(table, [], rows)
@@ -253,11 +254,9 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     required = {*table.key, table.dated_by} - {None}
     if not required <= present:
         raise ValueError(f"rows for table {table.name} lack {sorted(required - present)}")
-    return rows.select(
+    return rows.selectExpr(
         *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(table.schema)
+            f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in column_types(table.schema)
         )
     )

@@ -44,7 +44,9 @@ def successive_quotes(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     newer = arrivals.join(held, SERIES, "left").where(
         col("held_time").isNull() | (col("event_time") > col("held_time"))
     )
-    scanned = look_ahead(time_blocks(newer), SERIES, ["event_time"], rival=lowest(col("arrival_id")))
+    scanned = look_ahead(
+        time_blocks(newer), SERIES, ["event_time"], rival=lowest(col("arrival_id"))
+    )
     replacing = scanned.where(col("rival").isNull() | (col("arrival_id") < col("rival")))
     return replacing.select("arrival_id", *KEY, "price").unionByName(
         current, allowMissingColumns=True

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import col
 
-from rateboard.functions.times import hour_start, utc_date
+from rateboard.functions.times import hour_start
 from rateboard.operators.charts import candles
 from rateboard.operators.keyed import first_per_key
 from rateboard.operators.quotes import KEY, first_arrivals, typed_arrivals
@@ -40,8 +40,8 @@ def update_candles(changes: Transaction, offered: DataFrame) -> None:
         days = days_of(arrivals, "quote_date")
         hours = _with_hour(arrivals).select(*key).distinct()
         earlier = _with_hour(changes.read(CANDLE_QUOTES, days)).join(hours, key, "left_semi")
-        quotes = first_per_key(earlier.drop("hour_start").unionByName(arrivals), KEY, ["arrival_id"])
-        fresh = candles(_with_hour(quotes), ["quote_date", "hour_start"])
+        quotes = first_per_key(earlier.unionByName(_with_hour(arrivals)), KEY, ["arrival_id"])
+        fresh = candles(quotes, ["quote_date", "hour_start"])
         with side_by_side(offered.sparkSession) as start:
             start(changes.append, CANDLE_QUOTES, arrivals)
             start(changes.replace, HOURLY_CANDLES, hours, fresh, days)

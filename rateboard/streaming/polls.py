@@ -72,7 +72,8 @@ def _winners(offers: DataFrame, history: DataFrame) -> DataFrame:
     linked = history.select("*", source, F.lit(True).alias("is_stored")).join(
         offers.select(source, "event_time"), ["source", "event_time"], "left_semi"
     )
-    both = linked.unionByName(offers.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
+    rivals = offers.withColumn("is_stored", F.lit(False))
+    both = linked.unionByName(rivals, allowMissingColumns=True)
 
     def stored(name: str) -> Column:
         return F.max(F.when(col("is_stored"), col(name)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
+from rateboard.session import scratch_scope
 from rateboard.sources.inputs import SCHEMAS
 from rateboard.sources.store import Store, Transaction, WriteConflict
 
@@ -36,7 +37,7 @@ def commit_batch(job: StreamJob, store: Store, batch: DataFrame, run: str, batch
     """Apply one batch in one commit, unless `run` has committed it before."""
     for attempts_left in reversed(range(CONFLICT_ATTEMPTS)):
         try:
-            with store.transaction() as changes:
+            with scratch_scope(), store.transaction() as changes:
                 if changes.claim(run, batch_id):
                     job.apply(changes, batch)
             return
@@ -52,7 +53,7 @@ def start(
     every: str | None = POLL_INTERVAL,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Follow the Parquet files that land in `inbox`; with `every=None`, only until it is drained."""
+    """Follow the Parquet files that land in `inbox`; with `every=None`, until it is drained."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, and so does the query's id.

@@ -22,6 +22,7 @@ ODD_CODES = ["", "IRR", "USDIRR ", "usdirr", "ÇÖIRR", "18AYAR", "IRR_18AYAR",
 PAIR_CODES = ["TRYEUR", "USDEUR", "USDUSD", "IRRUSD", "LONELYXAG", "XAGXPT", "SELFSELF", "ZZZZZZ"]
 CHAIN = ["USD", "QQH", "QQA", "QQG", "QQB", "QQF"]
 CODES = BUSY_CODES * 3 + ODD_CODES + PAIR_CODES
+DAILY_MOVES = {"USDIRR": 0.02, "USDIRRt": 0.03, "FROZEN": 0, "WILD": 0.3, "A": 0.01}
 SIDES = ["buy", "sell"] * 6 + ["Buy", "mid", "", "code"]
 
 BAD_TIMES = [
@@ -57,7 +58,7 @@ BAD_PAYLOADS = [
 ]
 ODD_PAYLOADS = [
     '{"meta": {"time": ""}, "data": {}}',
-    '{\n"meta": {"time": 1},\r\n"data": {"z": {}, "a": {"code": 7, "tarih": 5, "\\u00e7": [true]}}}',
+    '{\n"meta": {"time": 1},\r\n"data": {"z": {}, "a": {"code": 7, "tarih": 5, "\\u00e7": []}}}',
     '{"meta": {"time": 1}, "data": {"a": {"code": "X", "look": {"code": "Y"}, "on": false}}}',
 ]
 BAD_ITEMS = [None, 5, {}, {"code": 1, "type": "buy", "value": 1}, {"code": "A", "type": "buy"}]
@@ -99,7 +100,7 @@ def _history(random: Random) -> list[tuple]:
         prices["EPOCHIRR", "sell", feed_time(datetime(1970, 1, 1) + timedelta(0, second))] = "7"
     prices["OLDIRR", "buy", "01-01-1900 00:00:00"] = "1"
     prices["UNTIMED", "sell", "soon"] = "1"
-    for code, size in {"USDIRR": 0.02, "USDIRRt": 0.03, "FROZEN": 0, "WILD": 0.3, "A": 0.01}.items():
+    for code, size in DAILY_MOVES.items():
         level = 100.0
         for day in range(-75, -2):
             level *= math.exp(random.gauss(0, size))

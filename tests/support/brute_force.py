@@ -1,7 +1,7 @@
 """Step-by-step versions of the queries that SQL cannot state, and checks of the estimates.
 
 `EXPECTED_ROWS` maps a query's name to a function that computes its rows from the tables.
-`CHECKS` maps a name to a function that judges the query's rows against the tables.
+`CHECKS` maps a name to a function that checks the query's rows against the tables.
 """
 
 import json
@@ -183,7 +183,9 @@ def returns_by_code(tables: DuckDBPyConnection) -> dict[str, dict[date, float]]:
 
 
 def assert_near_neighbours(rows: list[tuple], returns: dict[str, dict[date, float]]) -> None:
-    vectors = {code: days for code, days in returns.items() if len(days) >= 20 and any(days.values())}
+    vectors = {
+        code: days for code, days in returns.items() if len(days) >= 20 and any(days.values())
+    }
     number = {code: position for position, code in enumerate(sorted(vectors))}
     count = max(0, min(5, len(vectors) - 1))
     assert [row[:2] for row in rows] == [(code, n + 1) for code in number for n in range(count)]
@@ -277,7 +279,7 @@ CHECKS = {
 
 
 def verify(name: str, rows: list[tuple], tables: DuckDBPyConnection) -> None:
-    """Judge a query's rows by its SQL, its step-by-step version or its error bounds."""
+    """Check a query's rows by its SQL, its step-by-step version or its error bounds."""
     if has_sql(name):
         assert_same_rows(rows, rows_of(tables.sql(equivalent_sql(name))))
     elif name in EXPECTED_ROWS:

@@ -11,7 +11,7 @@ from rateboard.sources.store import Transaction
 
 @contextmanager
 def stopped_at_commit(*, committed: bool = False) -> Iterator[None]:
-    """Expect the job in the block to stop with its files written, just before or after its commit."""
+    """Expect a job to stop with its files written, just before or after its commit."""
     commit = Transaction.commit
 
     def stop(changes: Transaction) -> None:

@@ -36,7 +36,7 @@ def quotes(spark):
 
 def published(spark, folder, section=""):
     files = Path(current_edition(spark, str(folder)), section).glob("part-*")
-    lines = (line for file in files for line in file.read_text(encoding="utf-8").split("\n") if line)
+    lines = (line for file in files for line in file.read_bytes().splitlines())
     return sorted(map(json.loads, lines), key=str)
 
 
@@ -92,7 +92,8 @@ def test_a_flat_board_is_published_with_its_nulls(spark, quotes, tmp_path):
 
 
 def test_a_nested_board_always_has_three_sections(spark, tmp_path):
-    publish.publish_nested_board(display.hand_set_board(default_markups(spark), at()), str(tmp_path))
+    board = display.hand_set_board(default_markups(spark), at())
+    publish.publish_nested_board(board, str(tmp_path))
     assert len(published(spark, tmp_path, "section=assets")) == 7
     assert Path(current_edition(spark, str(tmp_path)), "section=gold").is_dir()
     (alias,) = published(spark, tmp_path, "section=parity")

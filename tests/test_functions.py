@@ -88,7 +88,7 @@ def test_feed_times_are_utc_in_any_session(spark):
         "01-01-1900 00:00:00": datetime(1900, 1, 1),
         "31-12-9999 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
     }
-    bad = ["29-02-1900 00:00:00", "00-01-2024 00:00:00", "01-13-2024 00:00:00", " 1-01-2024 00:00:00"]
+    bad = [f"{day} 00:00:00" for day in ("29-02-1900", "00-01-2024", "01-13-2024", " 1-01-2024")]
     with session_settings(spark, FOREIGN_ZONE):
         assert_maps(spark, times.parse_feed_time, "string", expected | dict.fromkeys(bad))
         assert apply(spark, times.format_feed_time, "timestamp", expected.values()) == [*expected]

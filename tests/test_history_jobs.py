@@ -101,7 +101,11 @@ def test_a_cleaned_key_comes_back_and_a_replay_resumes(spark, store):
 
 
 def test_the_database_keeps_text_exactly_and_takes_each_key_once(spark):
-    stored = [("A", "buy", at(), None), ("A ", "buy", at(), ""), ("Ç" * 500, "buy", at(days=20), " 1")]
+    stored = [
+        ("A", "buy", at(), None),
+        ("A ", "buy", at(), ""),
+        ("Ç" * 500, "buy", at(days=20), " 1"),
+    ]
     offers = [("A", "buy", at(), 5), ("a", "buy", at(days=-1), "NaN"), ("a", "buy", at(days=-1), 6)]
     offered = arrival_table(spark, [(n, at(), *offer) for n, offer in enumerate(offers)])
     database = QuoteDatabase(spark, configured_url(spark), connections=3)

@@ -76,7 +76,8 @@ def test_both_corrections_at_once_equal_one_after_the_other(spark):
     quotes = typed_quotes(table(spark, awkward_tables(seed=3)["quote_history"], "quote_history"))
     aliases = {"USDIRRt": "USDIRR", "": "USDIRR", "EURIRR": "TRYIRR"}
     in_turn = mirror_sells(copy_alias_prices(quotes, aliases))
-    assert rows_of(correct_prices(quotes, aliases), *KEY, "price") == rows_of(in_turn, *KEY, "price")
+    at_once = correct_prices(quotes, aliases)
+    assert rows_of(at_once, *KEY, "price") == rows_of(in_turn, *KEY, "price")
 
 
 def test_saved_answers_are_read_as_polls(spark, tmp_path):

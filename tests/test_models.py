@@ -92,7 +92,8 @@ def test_slipped_decimal_points_are_caught_on_held_out_days(spark):
             if factor != 1:
                 slipped.add(len(offers))
             offers.append((len(offers), at(days=60), *quote))
-    scores = score_arrivals(arrival_table(spark, offers), learn_profiles(quote_table(spark, history)))
+    profiles = learn_profiles(quote_table(spark, history))
+    scores = score_arrivals(arrival_table(spark, offers), profiles)
     suspects = {number for (number,) in rows_of(scores.where("suspect"), "arrival_id")}
     assert slipped and slipped <= suspects
     assert len(suspects - slipped) <= 0.01 * len(offers)

@@ -14,7 +14,7 @@ from tests.support.rows import at, rows_of, table
 
 def markup_requests(spark, bodies):
     def body(items):
-        return json.dumps([dict(zip(("code", "type", "value"), item, strict=True)) for item in items])
+        return json.dumps([{"code": code, "type": side, "value": to} for code, side, to in items])
 
     return table(spark, [(n, at(), body(items)) for n, items in bodies.items()], "markup_requests")
 
@@ -66,7 +66,8 @@ def test_posting_again_adds_and_rejects_nothing_more(spark, store):
     rows = [(n, at(), "post", body) for n, body in enumerate(bodies)]
     for _ in range(2):
         promotions.post_promotions(store, table(spark, rows, "promo_requests"))
-    assert rows_of(store.read(tables.PROMOTIONS)) == [("2024-02-01 00:00:00+00", " first ", True, 1)]
+    stored = rows_of(store.read(tables.PROMOTIONS))
+    assert stored == [("2024-02-01 00:00:00+00", " first ", True, 1)]
     assert rows_of(store.read(tables.REJECTED_POSTS), "request_id", "reason") == [
         (0, "the body has no textvalue string"),
         (2, "another promotion has the same time"),

@@ -1,10 +1,11 @@
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from rateboard.jobs.upkeep import compact, unused_folders
-from rateboard.session import materialize, side_by_side
+from rateboard.session import materialize, scratch_scope, side_by_side
 from rateboard.sources.files import last_number
 from rateboard.sources.store import Store, Table, WriteConflict, period_of
 from tests.support.rows import rows_of, table
@@ -51,7 +52,8 @@ def test_reading_by_date_opens_only_those_periods(store):
     append(Store(store.spark, store.root.address, "month"), (1, JAN_31, ""), (2, FEB_1, ""))
     append(store, (3, FEB_1, ""), (4, FEB_2, ""), (5, None, ""))
     state = store.snapshot()
-    assert sorted(map(period_of, state.segments(NOTES, [FEB_2]))) == ["2024-02", "2024-02-02", "any"]
+    periods = sorted(map(period_of, state.segments(NOTES, [FEB_2])))
+    assert periods == ["2024-02", "2024-02-02", "any"]
     first = state.read_between(NOTES, FEB_1, FEB_1)
     assert rows_of(first, "id") == [(2,), (3,)]
     assert not any("2024-01" in name or "2024-02-02" in name for name in first.inputFiles())
@@ -101,3 +103,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared in name for name in files)
+
+
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    def file_of(rows):
+        return Path(urlsplit(materialize(rows).inputFiles()[0]).path)
+
+    before = file_of(spark.range(3))
+    with scratch_scope():
+        inside = file_of(spark.range(3))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()

@@ -53,9 +53,7 @@ def test_overlapping_batches_in_any_order_give_the_same_tables(inputs, store, jo
 
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stopped_stream_loses_and_repeats_nothing(spark, store, tmp_path, committed):
-    job = runner.StreamJob(
-        "copy", "markups", lambda changes, batch: changes.append(MARKUPS, batch)
-    )
+    job = runner.StreamJob("copy", "markups", lambda changes, batch: changes.append(MARKUPS, batch))
     inbox = str(tmp_path / "inbox")
     table(spark, [("A", "buy", "1")], "markups").write.parquet(inbox)
     with stopped_at_commit(committed=committed):
