@@ -8,7 +8,7 @@ from pyspark.sql.functions import col
 
 from rateboard.operators import feed
 from rateboard.operators.corrections import correct_prices
-from rateboard.operators.keyed import without_keys
+from rateboard.operators.keyed import not_yet_stored
 from rateboard.operators.quotes import KEY
 from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Store, Transaction
@@ -32,7 +32,7 @@ def insert_polls(changes: Transaction, polls: DataFrame) -> list[date]:
             return []
         changes.claim(POLLS_RUN, last_poll)
         offers = feed.split_sides(feed.first_entries(entries))
-        new = without_keys(offers, changes.read(HISTORY, days), KEY)
+        new = not_yet_stored(offers, changes.read(HISTORY, days), KEY)
         with cached(new), side_by_side(polls.sparkSession) as start:
             start(changes.append, HISTORY, new)
             start(changes.append, POLL_LOG, feed.poll_accounts(entries, new))

@@ -1,7 +1,7 @@
 """Scoring arriving quotes by how far they stray from their instrument's normal behaviour.
 
-The history itself holds bad prices, so everything is learned from medians. Prices are compared as
-logarithms, which makes ten times too much as bad as ten times too little.
+The history itself holds bad prices, so everything is learned from medians over days. Prices are
+compared as logarithms, which makes ten times too much as bad as ten times too little.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,18 +25,19 @@ PRIOR_DAYS = 5
 # The least scatter within a day, which covers the spread between the sides.
 MIN_SCATTER = 0.01
 
-# For normal values, the standard deviation in medians of their size and in interquartile ranges.
+# The standard deviation of normal values, in medians of their size.
 SD_PER_MEDIAN_SIZE = 1.4826
-SD_PER_QUARTILE_RANGE = 0.7413
 
 
 def learn_profiles(quotes: DataFrame) -> DataFrame:
     """Learn each code's price `level` per quoted day, its `daily_move` and its `scatter`."""
-    quartiles = F.percentile_approx(F.log(col("price").cast("double")), [0.25, 0.5, 0.75], 100)
+    price, count = F.log(col("price").cast("double")), F.count("*")
+    without_extremes = F.try_divide(F.sum(price) - F.min(price) - F.max(price), count - 2)
+    middle = F.when(count > 2, without_extremes).otherwise(F.avg(price))
     days = (
         priced(quotes)
         .groupBy("code", "quote_date")
-        .agg(quartiles[1].alias("middle"), (quartiles[2] - quartiles[0]).alias("range"))
+        .agg(middle.alias("middle"), F.stddev_pop(price).alias("scatter"))
     )
     whole_code = Window.partitionBy("code")
     by_day = whole_code.orderBy("quote_date")
@@ -53,7 +54,7 @@ def learn_profiles(quotes: DataFrame) -> DataFrame:
     first_level = F.min_by(level, F.when(level.isNotNull(), col("quote_date"))).over(whole_code)
     steps = F.count("step").over(whole_code)
     own_move = or_zero(F.median("step").over(whole_code)) * SD_PER_MEDIAN_SIZE
-    scatter = F.median("range").over(whole_code) * SD_PER_QUARTILE_RANGE
+    scatter = F.median("scatter").over(whole_code)
     return stepped.select(
         "code",
         "quote_date",

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -15,9 +15,10 @@ from rateboard.functions.codes import (
 )
 from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import DAY
+from rateboard.operators.columns import with_parsed
 from rateboard.operators.graphs import connected_components, triangles
 from rateboard.operators.keyed import first_per_key, without_keys
-from rateboard.operators.ordering import last_known, look_back, time_blocks
+from rateboard.operators.ordering import highest, last_known, look_back, tick, time_blocks
 from rateboard.operators.quotes import latest_quotes, priced
 from rateboard.operators.salting import with_group_values
 from rateboard.session import materialize
@@ -33,7 +34,8 @@ def _with_currencies(pairs: DataFrame) -> DataFrame:
 
 def _latest_pairs(quotes: DataFrame) -> DataFrame:
     """Return the newest priced quote of each pair code and side, with the two currencies."""
-    return _with_currencies(latest_quotes(priced(quotes)).where(is_pair(col("code"))))
+    latest = with_parsed(latest_quotes(priced(quotes)), "is_pair", is_pair(col("code")))
+    return _with_currencies(latest.where("is_pair"))
 
 
 def exchange_groups(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFrame:
@@ -127,10 +129,13 @@ def check_cross_rates(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFra
 
     A ratio of 1 means agreement. Local prices count for 24 hours.
     """
-    code = col("code")
-    sells = _with_currencies(priced(quotes.where(is_pair(code)), SELL))
-    crosses = sells.where(~is_local(code, local))
-    direct = sells.where(code.endswith(local)).select(
+
+    def sells(chosen: Column) -> DataFrame:
+        pairs = priced(quotes.where(chosen & is_pair(col("code"))), SELL)
+        return _with_currencies(pairs.select("code", "event_time", "price"))
+
+    crosses = materialize(sells(~is_local(col("code"), local)))
+    direct = sells(col("code").endswith(local)).select(
         col("base").alias("currency"), "event_time", "price"
     )
     wanted = crosses.select(F.explode(F.array("base", "counter")).alias("currency"), "event_time")
@@ -156,19 +161,14 @@ def _prices_as_of(prices: DataFrame, wanted: DataFrame) -> DataFrame:
 
     However many cross rates ask about one currency, they shrink to one row per second first.
     """
-    both = prices.unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
-    seconds = both.groupBy("currency", "event_time").agg(
-        F.max("price").alias("price"), F.max("wanted").alias("wanted")
-    )
-    quoted_at = F.when(col("price").isNotNull(), F.unix_seconds("event_time"))
+    timeline = prices.unionByName(wanted.distinct(), allowMissingColumns=True)
     filled = look_back(
-        time_blocks(seconds),
+        time_blocks(timeline.withColumn("tick", tick(after=col("price").isNull()))),
         ["currency"],
-        ["event_time"],
+        ["tick"],
         last_price=last_known(col("price")),
-        last_quoted_at=last_known(quoted_at),
-    )
-    age = F.unix_seconds("event_time") - F.coalesce(quoted_at, "last_quoted_at")
-    return filled.where(col("wanted") & (age <= DAY)).select(
-        "currency", "event_time", F.coalesce("price", "last_price").alias("price")
+        quoted_at=highest(F.when(col("price").isNotNull(), col("event_time"))),
     )
+    age = F.unix_seconds("event_time") - F.unix_seconds("quoted_at")
+    found = filled.where(col("price").isNull() & (age <= DAY))
+    return found.select("currency", "event_time", "last_price")

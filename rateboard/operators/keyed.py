@@ -37,6 +37,15 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(keys.select(*key), list(key), "left_anti")
 
 
+def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows of a batch whose key a much larger table lacks.
+
+    A plain anti join can only broadcast the table, and so would shuffle all of it. Here the table
+    is first cut down to the batch's keys, for which Spark broadcasts the batch if it is small.
+    """
+    return without_keys(batch, stored.join(batch.select(*key), list(key), "left_semi"), key)
+
+
 def update_from(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Overwrite the rows of `target` with the other columns of the `source` row of the same key.
 

@@ -121,7 +121,7 @@ def markup_history(markups: DataFrame, items: DataFrame) -> DataFrame:
     """
     order = ["received_at", "request_id"]
     settings = last_per_key(items, [*SERIES, *order], ["item_no"]).drop("item_no")
-    timeline = materialize(settings.unionByName(markups, allowMissingColumns=True))
+    timeline = settings.unionByName(markups, allowMissingColumns=True)
     compared = look_back(
         range_blocks(timeline, SERIES + order), SERIES, order, before=adjacent(col("markup"))
     )

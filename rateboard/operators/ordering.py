@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.times import DAY, time_slot
-from rateboard.session import materialize
+from rateboard.session import cached, materialize
 
 BLOCK = "block"
 
@@ -32,6 +32,11 @@ def sort_key(order: Sequence[str]) -> Column:
     return col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
+def tick(after: Column) -> Column:
+    """Order rows by their second, those marked `after` last. One number sorts faster than two."""
+    return F.unix_seconds("event_time") * 2 + after.cast("int")
+
+
 def time_blocks(rows: DataFrame, time: str = "event_time") -> DataFrame:
     """Cut rows into weeks. This is free, and enough when a key has few rows per second."""
     return rows.withColumn(BLOCK, time_slot(col(time), BLOCK_SECONDS))
@@ -42,7 +47,9 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a random sample, so the result is written out to keep them fixed.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    with cached(rows):
+        ranges = rows.repartitionByRange(*order)
+        return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
 @dataclass(frozen=True)

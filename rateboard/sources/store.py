@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateboard.operators.keyed import not_yet_stored
 from rateboard.sources.files import Location, last_number
 from rateboard.sources.literals import column_types, empty_table
 
@@ -162,7 +163,7 @@ class Transaction(Snapshot):
 
     def insert(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Append the rows whose key is not stored yet, searching only their `days` if given."""
-        self.append(table, rows.join(self.read(table, days), list(table.key), "left_anti"))
+        self.append(table, not_yet_stored(rows, self.read(table, days), table.key))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self.swap(table, self.segments(table), rows)
@@ -182,7 +183,7 @@ class Transaction(Snapshot):
         key = list(table.key)
         affected = self.segments(table, days)
         if affected:
-            segment = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1)
+            segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
             stored = self.read_segments(table, affected).select(*key, segment.alias("segment"))
             hits = stored.join(keys, key, "left_semi").select("segment").distinct()
             affected = [hit.segment for hit in hits.collect()]
@@ -206,9 +207,12 @@ class Transaction(Snapshot):
         else:
             day = F.col(table.dated_by).cast("string")
             period = F.substring(day, 1, PERIOD_LENGTHS[self.store.period])
-            # Rebalancing splits a full period over many files and gathers a thin one into one.
-            filed = rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
-            filed = filed.hint("rebalance", "period").sortWithinPartitions("period", table.dated_by)
+            # Rebalancing splits a full day over many tasks and gathers thin days in one.
+            filed = (
+                rows.hint("rebalance", table.dated_by)
+                .withColumn("period", F.coalesce(period, F.lit(UNDATED)))
+                .sortWithinPartitions("period", table.dated_by)
+            )
             filed.write.partitionBy("period").parquet(folder.address)
         return self.store.written(table, write_id)
 

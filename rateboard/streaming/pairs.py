@@ -6,7 +6,7 @@ from pyspark.sql.functions import col
 
 from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import MINUTE, time_slot, utc_date
-from rateboard.operators.keyed import without_keys
+from rateboard.operators.keyed import not_yet_stored
 from rateboard.operators.quotes import KEY, typed_arrivals
 from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, days_of, with_adjacent_days
@@ -65,9 +65,8 @@ def append_pairs(changes: Transaction, offered: DataFrame) -> None:
     """Append the pairs that the batch completes, and keep its rows for later partners."""
     received = offered.withColumn("received_date", utc_date(col("received_at")))
     earlier = changes.read(PAIRED_ARRIVALS, with_adjacent_days(days_of(received, "received_date")))
-    arrivals = typed_arrivals(received.where(col("side").isin(BUY, SELL)))
-    distinct = arrivals.select(*earlier.columns).distinct()
-    new = without_keys(distinct, earlier, ["arrival_id"])
+    sides = received.where(col("side").isin(BUY, SELL)).distinct()
+    new = typed_arrivals(not_yet_stored(sides, earlier, ["arrival_id"])).select(*earlier.columns)
     with cached(new), side_by_side(offered.sparkSession) as start:
         start(changes.append, PAIRED_ARRIVALS, new)
         start(changes.append, SIDE_PAIRS, new_pairs(new, earlier))

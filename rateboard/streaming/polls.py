@@ -9,7 +9,7 @@ from rateboard.functions.times import utc_date
 from rateboard.operators import feed
 from rateboard.operators.boards import both_boards
 from rateboard.operators.corrections import ALIASES, correct_prices, source_code, under_alias_codes
-from rateboard.operators.keyed import first_per_key, update_from, without_keys
+from rateboard.operators.keyed import first_per_key, not_yet_stored, update_from
 from rateboard.operators.quotes import KEY, newest_per_group
 from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, days_of
@@ -40,8 +40,7 @@ def append_feed_quotes(changes: Transaction, polls: DataFrame) -> None:
     """Append a buy and a sell for each usable entry of the polls that have not been seen."""
     fetched_date = utc_date(col("fetched_at"))
     days = days_of(polls.withColumn("fetched_date", fetched_date), "fetched_date")
-    seen = changes.read(FEED_QUOTES, days).select("poll_id").distinct()
-    entries = feed.feed_entries(without_keys(polls, seen, ["poll_id"]))
+    entries = feed.feed_entries(not_yet_stored(polls, changes.read(FEED_QUOTES, days), ["poll_id"]))
     quotes = feed.split_sides(feed.usable_entries(entries))
     changes.append(FEED_QUOTES, quotes.withColumn("fetched_date", fetched_date))
 
@@ -53,8 +52,8 @@ def merge_into_history(changes: Transaction, polls: DataFrame) -> None:
     stored segment is rewritten only if one of its rows really changes.
     """
     with cached(feed.feed_entries(polls)) as entries, side_by_side(polls.sparkSession) as start:
-        start(changes.insert, REJECTED_FEED, feed.rejected_entries(entries))
         days = days_of(entries, "quote_date")
+        start(changes.insert, REJECTED_FEED, feed.rejected_entries(entries))
         offers = feed.split_sides(feed.first_entries(entries))
         corrected = correct_prices(_winners(offers, changes.read(HISTORY, days)))
         unchanged = col("stays") & col("price").eqNullSafe(col("stored_price"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,8 +82,9 @@ def drain(job: StreamJob, store: Store, inbox: str, max_files: int | None = None
 def split_log(log: DataFrame, parts: int) -> Iterator[DataFrame]:
     """Cut a log into consecutive parts of about equal size, along its first column."""
     arrival = log.columns[0]
-    quantiles = [part / parts for part in range(1, parts)]
-    cuts = sorted({int(cut) for cut in log.approxQuantile(arrival, quantiles, 0.01)})
+    quantiles = [part / parts for part in range(parts)]
+    (starts,) = log.agg(F.percentile_approx(arrival, quantiles, 100)).first()
+    cuts = sorted(set(starts[1:])) if starts else []
     for after, up_to in pairwise([None, *cuts, None]):
         part = log if after is None else log.where(col(arrival) > after)
         yield part if up_to is None else part.where(col(arrival) <= up_to)

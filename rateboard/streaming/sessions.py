@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.times import MINUTE, time_slot, utc_date
-from rateboard.operators.keyed import without_keys
-from rateboard.operators.quotes import typed_arrivals
+from rateboard.operators.keyed import not_yet_stored
+from rateboard.operators.quotes import SERIES, timed, typed_arrivals
 from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, with_adjacent_days
 from rateboard.streaming.runner import StreamJob
@@ -76,11 +76,11 @@ def _merge(linked: DataFrame) -> DataFrame:
 
 def update_sessions(changes: Transaction, offered: DataFrame) -> None:
     """Add the batch's arrivals to the stored sessions, joining those that late rows connect."""
-    arrivals = typed_arrivals(offered).withColumn("received_date", utc_date(col("received_at")))
-    received_days, days = _days(arrivals)
+    received = offered.withColumn("received_date", utc_date(col("received_at")))
+    received_days, days = _days(typed_arrivals(received))
     counted = changes.read(COUNTED_ARRIVALS, received_days)
-    distinct = arrivals.select("arrival_id", "received_date", "code", "event_time").distinct()
-    new = without_keys(distinct, counted, ["arrival_id"])
+    unseen = not_yet_stored(received.drop("price").distinct(), counted, ["arrival_id"])
+    new = timed(unseen).dropna(subset=SERIES).drop("side", "last_update")
     with cached(new), side_by_side(offered.sparkSession) as start:
         start(changes.append, COUNTED_ARRIVALS, new)
         stored = changes.read(SESSIONS, days).drop("session_date")
