@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from rateboard.sources.files import Location, last_number
 
+STARTED_MARK = "_STARTED"
 PUBLISHED_MARK = "_PUBLISHED"
 SECTION = "section"
 
@@ -61,10 +62,12 @@ def _last_edition(root: Location) -> int:
 
 
 def _open_edition(spark: SparkSession, folder: str) -> Location:
+    """Take the next number, which no other export gets even if it starts at the same time."""
     root = Location(spark, folder)
-    edition = _edition(root, _last_edition(root) + 1)
-    edition.make_folder()
-    return edition
+    while True:
+        edition = _edition(root, _last_edition(root) + 1)
+        if (edition / STARTED_MARK).create_text(""):
+            return edition
 
 
 def _publish(edition: Location) -> str:

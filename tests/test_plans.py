@@ -3,11 +3,18 @@
 import re
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from rateboard.operators import audits, boards, corrections
+from rateboard.operators.markups import with_markup
 from rateboard.operators.quotes import one_series, with_previous
+from rateboard.operators.salting import with_group_values
 from rateboard.operators.smoothing import smooth
 from rateboard.sources.inputs import Inputs
+from tests.support.rows import rows_of, table
 from tests.support.settings import session_settings
 
 
@@ -60,3 +67,35 @@ def test_quotes_are_shuffled_by_series_and_block(inputs, plan_of):
     plan = plan_of(with_previous(inputs.quotes()))
     last_shuffle = re.search(r"Exchange hashpartitioning\((.*)\)", plan)[1]
     assert re.findall(r"(\w+)#", last_shuffle) == ["code", "side", "block"]
+
+
+def test_a_busy_series_is_split_when_markups_are_too_large_to_broadcast(spark, plan_of):
+    code = F.when(col("id") % 3 == 0, "USDIRR").otherwise(col("id").cast("string")).alias("code")
+    quotes = spark.range(0, 6000, 1, 4).select(code, F.lit("buy").alias("side"), F.rand(1))
+    markups = table(spark, [("USDIRR", "buy", 5)], "code string, side string, markup int")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with session_settings(spark, scaled_down):
+        joined = with_markup(quotes, markups)
+        assert len(joined.collect()) == 6000
+        assert "skew=true" in plan_of(joined)
+
+
+def test_an_aggregate_is_joined_back_by_key_and_salt(inputs, plan_of):
+    counted = with_group_values(inputs.quotes(), ["code"], F.count("*").alias("quotes"))
+    assert re.search(r"SortMergeJoin \[code#\d+, salt#\d+\]", plan_of(counted))
+    plain = inputs.quotes().withColumn("quotes", F.count("*").over(Window.partitionBy("code")))
+    assert rows_of(counted) == rows_of(plain)
+
+
+@pytest.mark.parametrize(("megabytes", "shuffled"), [(0.1, False), (5, True), (100, False)])
+def test_only_a_history_of_one_or_two_splits_is_dealt_out(
+    inputs, plan_of, monkeypatch, megabytes, shuffled
+):
+    monkeypatch.setattr(Inputs, "size", lambda *_: megabytes * 2**20)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
+    assert ("Exchange" in plan_of(inputs.quotes())) == shuffled
