@@ -18,7 +18,7 @@ from rateboard.sources import tables
 from rateboard.sources.database import QuoteDatabase
 from rateboard.sources.inputs import Inputs
 from rateboard.sources.landing import scan_documents
-from rateboard.sources.store import PERIOD_LENGTHS, Store
+from rateboard.sources.store import PERIODS, Store
 from rateboard.streaming import runner
 from rateboard.streaming.catalog import STREAM_JOBS, STREAM_TABLES
 
@@ -27,7 +27,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--out": {"required": True, "help": "the folder in which to publish"},
     "--run-id": {"required": True, "help": "names this run; a finished run is not repeated"},
-    "--period": {"choices": PERIOD_LENGTHS, "default": "day", "help": "how new rows are filed"},
+    "--period": {"choices": PERIODS, "default": "day", "help": "how new rows are filed"},
     "--share": {"type": Fraction, "default": KEPT_SHARE, "help": "the share a cleaning keeps"},
     "--documents": {"required": True, "help": "the folder of <poll_id>.json files"},
     "--corrections": {

@@ -1,6 +1,7 @@
 """Times and days. All of them are UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,33 +10,56 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The feed's time format, DD-MM-YYYY HH:MM:SS, from the year 1900 on.
-FEED_TIME_PATTERN = r"\A\d\d-\d\d-(?:[2-9]\d|19)\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# The feed's time format is DD-MM-YYYY HH:MM:SS. These are the start and length of its fields from
+# the year down to the second, and the places of its separators.
+FEED_TIME_LENGTH = 19
+FEED_TIME_FIELDS = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2))
+FEED_TIME_SEPARATORS = {3: b"-", 6: b"-", 11: b" ", 14: b":", 17: b":"}
+FIRST_YEAR = 1900
+
 # The format of promotion keys, YYYY-MM-DD HH:MM:SS[.ffffff]+00.
 CLOCK_TIME_PATTERN = (
     r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\+00\z"
 )
 
 
-def parse_feed_time(text: Column) -> Column:
-    """Read a feed time; null unless the format is exact and the date is real.
+def feed_time_digits(text: Column) -> Column:
+    """Turn text in the shape of a feed time into the number YYYYMMDDHHMMSS; null for other text.
 
-    Every scan of raw quotes pays for this, so the fields are cut out of the bytes instead of going
-    through a date formatter.
+    Every scan of raw quotes reads their times. Together with `time_from_digits`, this takes about
+    half as long as a date formatter or a regular expression would.
     """
-    raw = text.cast("binary")
-    iso_day = F.concat(F.substring(raw, 7, 4), F.substring(raw, 3, 4), F.substring(raw, 1, 2))
-    day = iso_day.cast("string").try_cast("date")
-    hours, minutes, seconds = (
-        F.substring(raw, start, 2).cast("string").try_cast("int") for start in (12, 15, 18)
+    separators = _pick_bytes(text, [(place, 1) for place in FEED_TIME_SEPARATORS])
+    in_shape = (F.octet_length(text) == FEED_TIME_LENGTH) & (
+        separators == F.lit(b"".join(FEED_TIME_SEPARATORS.values()))
     )
-    instant = F.timestamp_seconds(first_second(day) + hours * HOUR + minutes * MINUTE + seconds)
-    return F.when(text.rlike(FEED_TIME_PATTERN), instant)
+    return F.when(in_shape, _pick_bytes(text, FEED_TIME_FIELDS).cast("string").try_cast("long"))
+
+
+def time_from_digits(digits: Column) -> Column:
+    """Read YYYYMMDDHHMMSS as an instant; null unless it is a real time from 1900 on.
+
+    A sign or a space in place of a digit makes the number too short for such a year. `digits` is
+    used many times, so it should be a column of the table and not an expression.
+    """
+    year, *rest = (F.call_function("div", digits, F.lit(100**n)) for n in range(5, -1, -1))
+    month, day, hour, minute, second = (field % 100 for field in rest)
+    first_day = F.add_months(F.lit(date(1970, 1, 1)), ((year - 1970) * 12 + month - 1).cast("int"))
+    in_month = (day >= 1) & ((day <= 28) | (day <= F.dayofmonth(F.last_day(first_day))))
+    real_date = (year >= FIRST_YEAR) & month.between(1, 12) & in_month
+    real_clock = (hour < 24) & (minute < 60) & (second < 60)
+    seconds = first_second(first_day) + (day - 1) * DAY + hour * HOUR + minute * MINUTE + second
+    return F.when(real_date & real_clock, F.timestamp_seconds(seconds))
 
 
 def format_feed_time(time: Column) -> Column:
-    """Write a time as the feed does. This is the exact inverse of `parse_feed_time`."""
-    return F.regexp_replace(_iso_text(time), r"\A(\d{4})-(\d\d)-(\d\d)(.{9}).*", "$3-$2-$1$4")
+    """Write a time as the feed does. A valid feed time gets its exact text back."""
+    return _pick_bytes(_iso_text(time), [(9, 2), (5, 4), (1, 4), (11, 9)]).cast("string")
+
+
+def _pick_bytes(text: Column, spans: Iterable[tuple[int, int]]) -> Column:
+    raw = text.cast("binary")
+    return F.concat(*(F.substring(raw, start, length) for start, length in spans))
 
 
 def parse_clock_time(text: Column) -> Column:

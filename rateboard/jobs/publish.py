@@ -33,6 +33,9 @@ VIEWS = ("price", "parity", "manual", "display", "markups", "instruments", "rece
 def publish_view(store: Store, view: str, folder: str, now: datetime) -> None:
     """Publish one of the `VIEWS` from a single state of a store. `now` stamps the manual board."""
     state = store.snapshot()
+    if not state.tables:
+        # A mistyped path must not replace a live board with an empty one.
+        raise FileNotFoundError(f"there is no store in {store.root.address}")
     quotes, markups = state.read(HISTORY), state.read(MARKUPS)
     match view:
         case "price":

@@ -10,7 +10,7 @@ CROWDED_SEGMENTS = 16
 
 def compact(store: Store, table: Table, crowded: int = CROWDED_SEGMENTS) -> None:
     """Rewrite each period that frequent appends have split into many segments as a single one."""
-    with store.transaction() as changes:
+    with store.transaction(beside_loads=True) as changes:
         segments = changes.segments(table)
         counts = Counter(map(period_of, segments))
         scattered = [segment for segment in segments if counts[period_of(segment)] >= crowded]

@@ -10,6 +10,7 @@ from pyspark.sql.functions import col
 from rateboard.functions.numbers import to_number
 from rateboard.functions.times import format_feed_time, time_slot
 from rateboard.operators.columns import with_parsed
+from rateboard.operators.keyed import with_keys
 from rateboard.operators.ordering import BLOCK, time_blocks, with_surroundings
 from rateboard.operators.quotes import KEY, SERIES, priced, with_event_time
 from rateboard.operators.salting import SALT, join_back, salted, salted_groups
@@ -56,7 +57,8 @@ def discarded_prices(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:
     distinct = arrivals.select("arrival_id", *KEY, col("price").alias("offered_price")).distinct()
     offers = salted(distinct, "arrival_id")
     first = salted_groups(offers, KEY, F.min_by("offered_price", "arrival_id").alias("first_price"))
-    stored = quotes.select(*KEY, F.struct("price").alias("stored"))
+    # Cut down first, so that a few arrivals don't cause a shuffle of the whole history.
+    stored = with_keys(quotes, first, KEY).select(*KEY, F.struct("price").alias("stored"))
     in_history = col("stored").isNotNull()
     kept = first.join(stored, KEY, "left").select(
         *KEY,

@@ -32,6 +32,11 @@ def _one_per_key(
     return rows.groupBy(*key).agg(*(pick(name, position).alias(name) for name in others))
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key is among `keys`."""
+    return rows.join(keys.select(*key), list(key), "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is not among `keys`."""
     return rows.join(keys.select(*key), list(key), "left_anti")
@@ -43,7 +48,7 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     A plain anti join can only broadcast the table, and so would shuffle all of it. Here the table
     is first cut down to the batch's keys, for which Spark broadcasts the batch if it is small.
     """
-    return without_keys(batch, stored.join(batch.select(*key), list(key), "left_semi"), key)
+    return without_keys(batch, with_keys(stored, batch, key), key)
 
 
 def update_from(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.functions import col
 
 from rateboard.functions.numbers import to_number
 from rateboard.functions.pricing import BUY, SELL
-from rateboard.functions.times import parse_feed_time, utc_date
+from rateboard.functions.times import feed_time_digits, time_from_digits, utc_date
 from rateboard.operators.columns import with_parsed
 from rateboard.operators.keyed import first_per_key
 from rateboard.operators.ordering import BLOCK, adjacent, look_back, time_blocks
@@ -23,7 +23,8 @@ TEXT_KEY = ["code", "side", "last_update"]
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add `event_time`, read from the text in `last_update`; null if that is no valid time."""
-    return with_parsed(rows, "event_time", parse_feed_time(col("last_update")))
+    numbered = rows.withColumn("digits", feed_time_digits(col("last_update")))
+    return with_parsed(numbered, "event_time", time_from_digits(col("digits"))).drop("digits")
 
 
 def timed(rows: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def timed(rows: DataFrame) -> DataFrame:
 
 def untimed(rows: DataFrame) -> DataFrame:
     """Keep the raw rows that have no valid time, unchanged."""
-    return rows.where(parse_feed_time(col("last_update")).isNull())
+    return with_event_time(rows).where(col("event_time").isNull()).drop("event_time")
 
 
 def with_typed_values(rows: DataFrame) -> DataFrame:

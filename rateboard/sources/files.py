@@ -53,6 +53,8 @@ class Location:
         if not self.exists() and self._files.rename(draft, self._path):
             return True
         self._files.delete(draft, False)
+        if not self.exists():
+            raise OSError(f"could not create {self.address}")
         return False
 
 

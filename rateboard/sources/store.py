@@ -6,7 +6,7 @@ of every table and the runs that have finished. Readers follow the newest commit
 was written is ever changed or removed:
 
     <root>/commits/0000000007.json
-    <root>/tables/<table>/<write id>/period=2024-02-17/part-*.parquet
+    <root>/tables/<table>/<write id>/period=20240217/part-*.parquet
 """
 
 import json
@@ -19,13 +19,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateboard.operators.keyed import not_yet_stored
+from rateboard.operators.keyed import not_yet_stored, with_keys, without_keys
 from rateboard.sources.files import Location, last_number
 from rateboard.sources.literals import column_types, empty_table
 
-# How much of an ISO date names a segment's period.
-PERIOD_LENGTHS = {"month": 7, "day": 10}
-UNDATED = "any"
+# A segment's period is a day, YYYYMMDD, or a month, YYYYMM. Rows without a date have period 0.
+PERIODS = ("day", "month")
+FIRST_DAILY_PERIOD = 1_000_000
+UNDATED = 0
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ class Store:
     """A folder of tables. `period` is the span of new segments; a table may mix both spans."""
 
     def __init__(self, spark: SparkSession, root: str, period: str = "day"):
-        if period not in PERIOD_LENGTHS:
-            raise ValueError(f"period must be one of {sorted(PERIOD_LENGTHS)}, not {period!r}")
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
         self.spark = spark
         self.root = Location(spark, root)
         self.period = period
@@ -66,9 +67,14 @@ class Store:
         return changes.read(table)
 
     @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
-        """Collect changes, and commit them if the block ends without an error."""
-        changes = Transaction(self)
+    def transaction(self, beside_loads: bool = False) -> Iterator["Transaction"]:
+        """Collect changes, and commit them if the block ends without an error.
+
+        The commit fails if another job has changed a table that this one used. A long cleaning or
+        compaction would then never get past a stream, so with `beside_loads` it fails only if the
+        other job has replaced a segment that this one replaces too.
+        """
+        changes = Transaction(self, beside_loads)
         yield changes
         changes.commit()
 
@@ -102,16 +108,15 @@ class Snapshot:
         segments = self.tables.get(table.name, [])
         if days is None:
             return segments
-        periods = {day.isoformat()[:length] for day in days for length in PERIOD_LENGTHS.values()}
-        periods.add(UNDATED)
+        periods = {UNDATED, *map(_daily_period, days), *map(_monthly_period, days)}
         return [segment for segment in segments if period_of(segment) in periods]
 
     def segments_between(self, table: Table, first: date, last: date) -> list[str]:
         """List the segments that can hold rows from `first` through `last`."""
 
-        def overlaps(period: str) -> bool:
-            start, end = (day.isoformat()[: len(period)] for day in (first, last))
-            return period == UNDATED or start <= period <= end
+        def overlaps(period: int) -> bool:
+            like_it = _daily_period if period >= FIRST_DAILY_PERIOD else _monthly_period
+            return period == UNDATED or like_it(first) <= period <= like_it(last)
 
         return [segment for segment in self.segments(table) if overlaps(period_of(segment))]
 
@@ -135,8 +140,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes on top of a snapshot. Its reads see them at once, others only after the commit."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, beside_loads: bool = False):
         super().__init__(store)
+        self._beside_loads = beside_loads
         self._tables_before = dict(self.tables)
         self._used: set[str] = set()
         self._claims: dict[str, int] = {}
@@ -159,6 +165,7 @@ class Transaction(Snapshot):
             self.append(undated, empty_table(self.store.spark, table.schema))
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without looking at their keys."""
         self.swap(table, [], rows)
 
     def insert(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
@@ -166,6 +173,7 @@ class Transaction(Snapshot):
         self.append(table, not_yet_stored(rows, self.read(table, days), table.key))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows`, which may be computed from the table itself, its whole content."""
         self.swap(table, self.segments(table), rows)
 
     def replace(
@@ -180,15 +188,15 @@ class Transaction(Snapshot):
         Only segments that hold one of the keys are rewritten. If the keys are known to lie on
         certain `days`, no other segment is even searched.
         """
-        key = list(table.key)
+        key = table.key
         affected = self.segments(table, days)
         if affected:
             segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
             stored = self.read_segments(table, affected).select(*key, segment.alias("segment"))
-            hits = stored.join(keys, key, "left_semi").select("segment").distinct()
+            hits = with_keys(stored, keys, key).select("segment").distinct()
             affected = [hit.segment for hit in hits.collect()]
         if affected:
-            others = self.read_segments(table, affected).join(keys, key, "left_anti")
+            others = without_keys(self.read_segments(table, affected), keys, key)
             rows = others if rows is None else others.unionByName(_conform(rows, table))
         self.swap(table, affected, rows)
 
@@ -205,40 +213,49 @@ class Transaction(Snapshot):
         if table.dated_by is None:
             rows.write.parquet(f"{folder.address}/period={UNDATED}")
         else:
-            day = F.col(table.dated_by).cast("string")
-            period = F.substring(day, 1, PERIOD_LENGTHS[self.store.period])
+            day = table.dated_by
+            month = F.year(day) * 100 + F.month(day)
+            period = month if self.store.period == "month" else month * 100 + F.dayofmonth(day)
             # Rebalancing splits a full day over many tasks and gathers thin days in one.
-            filed = (
-                rows.hint("rebalance", table.dated_by)
-                .withColumn("period", F.coalesce(period, F.lit(UNDATED)))
-                .sortWithinPartitions("period", table.dated_by)
-            )
+            by_day = rows.hint("rebalance", day)
+            filed = by_day.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
             filed.write.partitionBy("period").parquet(folder.address)
         return self.store.written(table, write_id)
 
     def commit(self) -> None:
-        """Publish the changes, on top of whatever other jobs did to other tables meanwhile."""
-        changed = {
-            name: segments
-            for name, segments in self.tables.items()
-            if segments != self._tables_before.get(name)
-        }
-        if not changed and not self._claims:
+        """Publish the changes, on top of whatever other jobs committed meanwhile."""
+        if self.tables == self._tables_before and not self._claims:
             return
-        base: Snapshot = self
-        while True:
-            state = {"tables": base.tables | changed, "runs": base.runs | self._claims}
-            if self.store.commit_file(base.number + 1).create_text(json.dumps(state)):
-                return
-            base = self.store.snapshot()
-            for name in self._used:
-                if base.tables.get(name) != self._tables_before.get(name):
-                    raise WriteConflict(f"table {name} changed while this job was running")
-
-
-def period_of(segment: str) -> str:
-    """Return the day or month of a segment in ISO form, or `UNDATED`."""
-    return segment.rpartition("=")[2]
+        number, state = self.number, {"tables": self.tables, "runs": self.runs}
+        while not self.store.commit_file(number + 1).create_text(json.dumps(state)):
+            newest = self.store.snapshot()
+            number = newest.number
+            state = {"tables": self._on_top_of(newest), "runs": newest.runs | self._claims}
+
+    def _on_top_of(self, newest: Snapshot) -> dict[str, list[str]]:
+        tables = dict(newest.tables)
+        for name in self._used:
+            before, ours, theirs = (
+                set(state.get(name, [])) for state in (self._tables_before, self.tables, tables)
+            )
+            retired, added = before - ours, ours - before
+            if not (theirs == before or (self._beside_loads and retired <= theirs)):
+                raise WriteConflict(f"table {name} changed while this job was running")
+            if name in self.tables:
+                tables[name] = sorted((theirs - retired) | added)
+        return tables
+
+
+def period_of(segment: str) -> int:
+    return int(segment.rpartition("=")[2])
+
+
+def _monthly_period(day: date) -> int:
+    return day.year * 100 + day.month
+
+
+def _daily_period(day: date) -> int:
+    return _monthly_period(day) * 100 + day.day
 
 
 def days_of(rows: DataFrame, column: str) -> list[date]:

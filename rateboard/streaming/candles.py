@@ -5,7 +5,7 @@ from pyspark.sql.functions import col
 
 from rateboard.functions.times import hour_start
 from rateboard.operators.charts import candles
-from rateboard.operators.keyed import first_per_key
+from rateboard.operators.keyed import first_per_key, with_keys
 from rateboard.operators.quotes import KEY, first_arrivals, typed_arrivals
 from rateboard.session import cached, side_by_side
 from rateboard.sources.store import Table, Transaction, days_of
@@ -35,11 +35,11 @@ def _with_hour(quotes: DataFrame) -> DataFrame:
 
 def update_candles(changes: Transaction, offered: DataFrame) -> None:
     """Recompute the candles of the hours that the batch names, however long ago they were."""
-    key = list(HOURLY_CANDLES.key)
+    key = HOURLY_CANDLES.key
     with cached(first_arrivals(typed_arrivals(offered)).drop("received_at")) as arrivals:
         days = days_of(arrivals, "quote_date")
         hours = _with_hour(arrivals).select(*key).distinct()
-        earlier = _with_hour(changes.read(CANDLE_QUOTES, days)).join(hours, key, "left_semi")
+        earlier = with_keys(_with_hour(changes.read(CANDLE_QUOTES, days)), hours, key)
         quotes = first_per_key(earlier.unionByName(_with_hour(arrivals)), KEY, ["arrival_id"])
         fresh = candles(quotes, ["quote_date", "hour_start"])
         with side_by_side(offered.sparkSession) as start:

@@ -40,8 +40,8 @@ def append_feed_quotes(changes: Transaction, polls: DataFrame) -> None:
     """Append a buy and a sell for each usable entry of the polls that have not been seen."""
     fetched_date = utc_date(col("fetched_at"))
     days = days_of(polls.withColumn("fetched_date", fetched_date), "fetched_date")
-    entries = feed.feed_entries(not_yet_stored(polls, changes.read(FEED_QUOTES, days), ["poll_id"]))
-    quotes = feed.split_sides(feed.usable_entries(entries))
+    unseen = not_yet_stored(polls.distinct(), changes.read(FEED_QUOTES, days), ["poll_id"])
+    quotes = feed.split_sides(feed.usable_entries(feed.feed_entries(unseen)))
     changes.append(FEED_QUOTES, quotes.withColumn("fetched_date", fetched_date))
 
 

@@ -111,6 +111,12 @@ def test_the_markup_matrix_has_one_field_per_side(spark, tmp_path):
     assert published(spark, tmp_path) == [{"code": 'A"', "buy": 1.5, "Buy": None, "code_": 3}]
 
 
+def test_nothing_is_published_from_a_folder_that_is_no_store(store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        publish.publish_view(store, "price", str(tmp_path / "board"), at())
+    assert not (tmp_path / "board").exists()
+
+
 def test_only_a_whole_export_replaces_the_one_before(spark, tmp_path):
     first = history_table(spark, [("A", "buy", at(), 1), ("B", "buy", at(), 2)])
     second = history_table(spark, [("C", "sell", at(), None)])

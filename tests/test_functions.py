@@ -12,7 +12,7 @@ from rateboard.functions import codes, pricing, times
 from rateboard.functions.documents import parse_document, quote_bare_numbers
 from rateboard.functions.numbers import AMOUNT, divide_to_hundredths, to_number
 from tests.support.brute_force import read_number
-from tests.support.rows import rows_of, table
+from tests.support.rows import feed_time, rows_of, table
 from tests.support.settings import FOREIGN_ZONE, session_settings
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -81,6 +81,28 @@ def test_division_is_exact_just_under_a_half(spark):
     assert apply(spark, divide_to_hundredths, AMOUNT, dividends, divisors) == amounts(0, 0, 0.01)
 
 
+def read_feed_time(text):
+    return times.time_from_digits(times.feed_time_digits(text))
+
+
+def test_feed_times_match_python_whatever_character_is_changed(spark):
+    def in_python(text):
+        try:
+            time = datetime.strptime(text, "%d-%m-%Y %H:%M:%S")
+        except ValueError:
+            return None
+        return time if feed_time(time) == text and time.year >= 1900 else None
+
+    originals = ["29-02-2024 23:59:59", "31-10-1900 20:00:00", "30-12-9999 09:09:09"]
+    texts = [
+        text[:place] + other + text[place + 1 :]
+        for text in originals
+        for place in range(len(text))
+        for other in [*"0123456789+-:. \n\0eL۱", "", "11"]
+    ]
+    assert apply(spark, read_feed_time, "string", texts) == [in_python(text) for text in texts]
+
+
 def test_feed_times_are_utc_in_any_session(spark):
     expected = {
         "10-03-2024 02:30:00": datetime(2024, 3, 10, 2, 30),
@@ -90,7 +112,7 @@ def test_feed_times_are_utc_in_any_session(spark):
     }
     bad = [f"{day} 00:00:00" for day in ("29-02-1900", "00-01-2024", "01-13-2024", " 1-01-2024")]
     with session_settings(spark, FOREIGN_ZONE):
-        assert_maps(spark, times.parse_feed_time, "string", expected | dict.fromkeys(bad))
+        assert_maps(spark, read_feed_time, "string", expected | dict.fromkeys(bad))
         assert apply(spark, times.format_feed_time, "timestamp", expected.values()) == [*expected]
         last_second = datetime(1969, 12, 31, 23, 59, 59)
         assert apply(spark, times.utc_date, "timestamp", [last_second]) == [date(1969, 12, 31)]

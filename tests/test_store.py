@@ -7,7 +7,7 @@ import pytest
 from rateboard.jobs.upkeep import compact, unused_folders
 from rateboard.session import materialize, scratch_scope, side_by_side
 from rateboard.sources.files import last_number
-from rateboard.sources.store import Store, Table, WriteConflict, period_of
+from rateboard.sources.store import UNDATED, Store, Table, WriteConflict, period_of
 from tests.support.rows import rows_of, table
 
 NOTES = Table("notes", "id int, day date, text string", key=("id",), dated_by="day")
@@ -53,10 +53,10 @@ def test_reading_by_date_opens_only_those_periods(store):
     append(store, (3, FEB_1, ""), (4, FEB_2, ""), (5, None, ""))
     state = store.snapshot()
     periods = sorted(map(period_of, state.segments(NOTES, [FEB_2])))
-    assert periods == ["2024-02", "2024-02-02", "any"]
+    assert periods == [UNDATED, 202402, 20240202]
     first = state.read_between(NOTES, FEB_1, FEB_1)
     assert rows_of(first, "id") == [(2,), (3,)]
-    assert not any("2024-01" in name or "2024-02-02" in name for name in first.inputFiles())
+    assert not any("=202401" in name or "=20240202" in name for name in first.inputFiles())
 
 
 def test_replacing_rewrites_only_the_segments_that_hold_a_key(store):
@@ -87,6 +87,21 @@ def test_a_job_does_not_commit_over_a_table_that_changed(store):
     assert rows_of(store.read(NOTES), "text") == [("fast",)]
 
 
+def test_upkeep_commits_beside_a_load_but_not_beside_an_update_of_its_segments(store):
+    append(store, (1, JAN_31, "old"), (2, FEB_1, "kept"))
+    with store.transaction(beside_loads=True) as cleaning:
+        cleaning.swap(NOTES, cleaning.segments(NOTES, [JAN_31]))
+        append(store, (3, FEB_2, "loaded"))
+    assert rows_of(store.read(NOTES), "text") == [("kept",), ("loaded",)]
+
+    updated = notes(store, (2, FEB_1, "updated"))
+    with pytest.raises(WriteConflict), store.transaction(beside_loads=True) as compaction:
+        compaction.overwrite(NOTES, compaction.read(NOTES))
+        with store.transaction() as update:
+            update.replace(NOTES, updated, updated)
+    assert rows_of(store.read(NOTES), "text") == [("loaded",), ("updated",)]
+
+
 def test_compaction_keeps_the_rows_and_removes_no_file(store):
     for number in range(3):
         append(store, (number, FEB_1, "busy"))
