@@ -19,6 +19,7 @@ def parse_document(text: Column, schema: str) -> Column:
 
     `from_json` alone keeps the parts that fit and ignores whatever follows the first value. Inside
     an envelope, both show: as a corrupt record, a second element or an end that is never reached.
+    Only trailing text that is crafted to mend the envelope still goes unnoticed.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}')),

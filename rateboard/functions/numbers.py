@@ -12,6 +12,9 @@ NUMBER_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *+\z"
 # Zero with an exponent, such as 0e99, which the cast mistakes for a number that is too large.
 SCALED_ZERO_PATTERN = r"\A[ +\-0.]++[eE]"
 
+# With a smaller divisor, a quotient is either on a half or more than 5e-16 away from it.
+LARGE_DIVISOR = 10**7
+
 
 def to_number(text: Column) -> Column:
     """Read a price or markup, rounded to six places.
@@ -29,14 +32,15 @@ def or_zero(amount: Column) -> Column:
 
 
 def divide_to_hundredths(dividend: Column, divisor: Column) -> Column:
-    """Divide two decimals to two places, halves away from zero; null if the divisor is 0.
+    """Divide by a price to two places, halves away from zero; null if the price is 0.
 
-    Spark rounds a decimal quotient to fit 38 digits. With divisors in the billions, that can lift
-    a quotient from just under a half onto it, so those results are checked by multiplying back.
+    Spark first rounds this quotient to 15 places. With a large divisor, that can lift it from just
+    under a half onto the half, so those results are checked by multiplying back.
     """
+    dividend, divisor = dividend.cast("decimal(23,6)"), divisor.cast(AMOUNT)
     rounded = F.round(F.try_divide(dividend, divisor), 2)
     half_below = (F.abs(rounded) * 200 - 1).cast("decimal(26,0)")
     lifted = half_below * F.abs(divisor) > F.abs(dividend) * 200
     exact = F.when(lifted, rounded - F.signum(rounded).cast("int") * Decimal("0.01"))
-    checked = F.when(F.abs(divisor) >= 1_000_000, exact)
+    checked = F.when(F.abs(divisor) >= LARGE_DIVISOR, exact)
     return F.coalesce(checked, rounded).cast("decimal(25,2)")

@@ -4,21 +4,29 @@ The history itself holds bad prices, so everything is learned from medians over
 compared as logarithms, which makes ten times too much as bad as ten times too little.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from rateboard.functions.numbers import or_zero, to_number
+from rateboard.functions.numbers import to_number
 from rateboard.functions.times import HOUR, utc_date
 from rateboard.operators.quotes import arrival_fault, priced, with_event_time
 
 # A quote this many usual moves from its expected price scores 0.5; further ones are suspect.
-SUSPECT_DEVIATION = 6.0
+SUSPECT_DEVIATION = 8.0
+# However wild an instrument or old its history, a price that is off by this factor is suspect.
+SUSPECT_FACTOR = 5
 # A quote may be this far ahead of the clock.
 CLOCK_TOLERANCE = HOUR
 
 # A day's level is the median of this many quoted days, so that one bad day cannot set it.
 LEVEL_DAYS = 3
+# Prices trend, so their pace is also measured over this many quoted days.
+TREND_DAYS = 7
+# Even a price that has stood still may move by this much in a day.
+MIN_DAILY_MOVE = 0.005
 # Until an instrument has shown its own, it is assumed to move as if seen for these days.
 PRIOR_DAILY_MOVE = 0.02
 PRIOR_DAYS = 5
@@ -31,41 +39,47 @@ SD_PER_MEDIAN_SIZE = 1.4826
 
 def learn_profiles(quotes: DataFrame) -> DataFrame:
     """Learn each code's price `level` per quoted day, its `daily_move` and its `scatter`."""
-    price, count = F.log(col("price").cast("double")), F.count("*")
-    without_extremes = F.try_divide(F.sum(price) - F.min(price) - F.max(price), count - 2)
-    middle = F.when(count > 2, without_extremes).otherwise(F.avg(price))
-    days = (
-        priced(quotes)
-        .groupBy("code", "quote_date")
-        .agg(middle.alias("middle"), F.stddev_pop(price).alias("scatter"))
-    )
     whole_code = Window.partitionBy("code")
     by_day = whole_code.orderBy("quote_date")
-    elapsed = F.datediff("quote_date", F.lag("quote_date").over(by_day))
-    stepped = days.withColumns(
-        {
-            "recent": F.collect_list("middle").over(by_day.rowsBetween(1 - LEVEL_DAYS, 0)),
-            "step": F.abs(col("middle") - F.lag("middle").over(by_day)) / F.sqrt(elapsed),
-        }
+
+    def pace(days_back: int) -> Column:
+        move = F.abs(col("middle") - F.lag("middle", days_back).over(by_day))
+        return move / F.sqrt(F.datediff("quote_date", F.lag("quote_date", days_back).over(by_day)))
+
+    recent = F.collect_list("middle").over(by_day.rowsBetween(1 - LEVEL_DAYS, 0))
+    days = _daily_middles(quotes).withColumns(
+        {"recent": F.sort_array(recent), "step": pace(1), "trend": pace(TREND_DAYS)}
     )
-    recent = F.sort_array("recent")
-    # A code's first days have too few days before them, and take the median of its first ones.
-    level = F.when(F.size(recent) == LEVEL_DAYS, recent[LEVEL_DAYS // 2])
+    level = F.when(F.size("recent") == LEVEL_DAYS, col("recent")[LEVEL_DAYS // 2])
+    # A code's first days have too few days before them, and take its first level.
     first_level = F.min_by(level, F.when(level.isNotNull(), col("quote_date"))).over(whole_code)
-    steps = F.count("step").over(whole_code)
-    own_move = or_zero(F.median("step").over(whole_code)) * SD_PER_MEDIAN_SIZE
-    scatter = F.median("scatter").over(whole_code)
-    return stepped.select(
+    middle, step, trend, scatter = (
+        F.median(name).over(whole_code) for name in ("middle", "step", "trend", "scatter")
+    )
+    own_move = F.greatest(F.greatest(step, trend) * SD_PER_MEDIAN_SIZE, F.lit(MIN_DAILY_MOVE))
+    seen = F.count("step").over(whole_code)
+    daily_move = (seen * own_move + PRIOR_DAYS * PRIOR_DAILY_MOVE) / (seen + PRIOR_DAYS)
+    return days.select(
         "code",
         "quote_date",
-        F.coalesce(level, first_level, F.median("middle").over(whole_code)).alias("level"),
-        ((steps * own_move + PRIOR_DAYS * PRIOR_DAILY_MOVE) / (steps + PRIOR_DAYS)).alias(
-            "daily_move"
-        ),
+        F.coalesce(level, first_level, middle).alias("level"),
+        daily_move.alias("daily_move"),
         F.greatest(scatter, F.lit(MIN_SCATTER)).alias("scatter"),
     )
 
 
+def _daily_middles(quotes: DataFrame) -> DataFrame:
+    """Reduce each code's day to its mean without the extremes, and its standard deviation."""
+    price, count = F.log(col("price").cast("double")), F.count("*")
+    without_extremes = F.try_divide(F.sum(price) - F.min(price) - F.max(price), count - 2)
+    middle = F.when(count > 2, without_extremes).otherwise(F.avg(price))
+    return (
+        priced(quotes)
+        .groupBy("code", "quote_date")
+        .agg(middle.alias("middle"), F.stddev_pop(price).alias("scatter"))
+    )
+
+
 def _expectations(profiles: DataFrame, wanted: DataFrame) -> DataFrame:
     """Give each wanted code and day the last level up to then, and the move that is usual since.
 
@@ -81,7 +95,8 @@ def _expectations(profiles: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     matched = timeline.withColumn("nearest", nearest).where(col("profile").isNull())
     age = F.abs(F.datediff("quote_date", "nearest.learned_on")) + LEVEL_DAYS - 1
-    usual_move = F.hypot("nearest.scatter", col("nearest.daily_move") * F.sqrt(age))
+    learned_move = F.hypot("nearest.scatter", col("nearest.daily_move") * F.sqrt(age))
+    usual_move = F.least(learned_move, F.lit(math.log(SUSPECT_FACTOR) / SUSPECT_DEVIATION))
     return matched.select("code", "quote_date", "nearest.level", usual_move.alias("usual_move"))
 
 

@@ -2,7 +2,8 @@
 
 A window over a whole instrument sends the busiest one to a single task. Here each key's rows are
 cut into *blocks* that follow their order. Windows run inside the blocks, and each block learns
-what came before it from one summary row per earlier block.
+what came before it from one summary row per earlier block. Without keys, Spark warns of a window
+with no partition; that window holds only the summary rows.
 """
 
 import json

@@ -32,6 +32,8 @@ SCHEMAS = {
 
 # Spark gives a task at least this much of a file, which in quotes is over half a million rows.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# This much of the history is already worth a task of its own.
+TASK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,9 @@ class Inputs:
         idle, so it is dealt out by day first. Any other is read without a shuffle.
         """
         rows = self.table("quote_history")
-        splits = self.size("quote_history") / SMALLEST_SPLIT_BYTES
-        tasks = min(self.spark.sparkContext.defaultParallelism, round(8 * splits))
-        if splits <= 2 < tasks:
+        size = self.size("quote_history")
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+        if size <= 2 * SMALLEST_SPLIT_BYTES and tasks > 2:
             return rows.repartition(tasks, F.substring("last_update", 1, 10))
         return rows
 

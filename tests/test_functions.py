@@ -81,6 +81,15 @@ def test_division_is_exact_just_under_a_half(spark):
     assert apply(spark, divide_to_hundredths, AMOUNT, dividends, divisors) == amounts(0, 0, 0.01)
 
 
+def test_change_figures_are_exact_just_under_a_half_at_every_size(spark):
+    """Each previous price is one millionth too large for the change to reach half a hundredth."""
+    moves = [Decimal(lead).scaleb(power) for power in range(-3, 10) for lead in (1, 2, 4)]
+    for figure, factor in ((pricing.change_ratio, 200), (pricing.change_percentage, 20_000)):
+        previous = [move * factor + Decimal("0.000001") for move in moves]
+        prices = [before + move for before, move in zip(previous, moves, strict=True)]
+        assert set(apply(spark, figure, AMOUNT, prices, previous)) == {0}
+
+
 def read_feed_time(text):
     return times.time_from_digits(times.feed_time_digits(text))
 

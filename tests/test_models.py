@@ -105,6 +105,7 @@ def test_a_score_depends_on_the_instrument_and_on_the_quote_s_own_day(spark):
     offers = [
         ("CALM", 60, 1400, "price too high"),
         ("WILD", 60, 1400, "ordinary"),
+        ("WILD", 60, 10_000, "price too high"),
         ("CALM", 10, 100, "ordinary"),
         ("CALM", 60, 100, "price too low"),
         ("NEW", 60, 1, "no history"),
