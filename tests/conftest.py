@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "3",
             # Merged into one partition, small tables would never be cut into several blocks.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            # Makes any join that loses its condition an error.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
