@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +74,16 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the copies that `materialize` makes in this block at its end, as a stream must."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the copies that `materialize` makes in this block at its end, as a stream must.
+
+    Yields `keep(rows)`, which materializes a result that is to outlast the block.
+    """
     folders: list[ScratchFolder] = []
+    keep = partial(copy_context().run, materialize)
     outer = _scratch_in_scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scratch_in_scope.reset(outer)
         for folder in folders:

@@ -21,6 +21,10 @@ class Location:
         child.address, child._path = f"{self.address}/{name}", self._path.suffix(f"/{name}")
         return child
 
+    def uri(self) -> str:
+        """Return the address with its scheme, for libraries that lack Spark's defaults."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
