@@ -1,0 +1,26 @@
+"""Joining many rows to a lookup table when one key may hold most of the rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rateboard.session import materialize
+
+BROADCAST_BYTES = 16 * 2**20
+COPIES = 64
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join on `key` without bringing all rows of a key into one task.
+
+    The lookup table is measured as JSON and broadcast if it is within `BROADCAST_BYTES`. A larger
+    one is shuffled in several copies, among which a key's rows are dealt out by `spread_by`.
+    """
+    lookup = materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, how)
+    copies = lookup.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    dealt = rows.withColumn("copy", F.pmod(F.hash(spread_by), F.lit(COPIES)))
+    return dealt.join(copies, [key, "copy"], how).drop("copy")
