@@ -19,7 +19,7 @@ def parse_document(text: Column, schema: str) -> Column:
 
     `from_json` alone keeps the parts that fit and ignores whatever follows the first value. Inside
     an envelope, both show: as a corrupt record, a second element or an end that is never reached.
-    Only trailing text that is crafted to mend the envelope still goes unnoticed.
+    Text can be crafted to close a list or an object around it, but not both, so it is put in both.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}')),
@@ -31,13 +31,20 @@ def parse_document(text: Column, schema: str) -> Column:
         whole = parsed["corrupt"].isNull() & parsed["ended"] & (F.size(parsed["values"]) == 1)
         return F.when(whole, parsed["values"][0])
 
-    # As the argument of a lambda, the text is parsed once however often it is looked at.
-    return F.transform(F.array(envelope), content)[0]
+    in_object = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    ends_in_object = F.from_json(in_object, "ended boolean", STRICT_JSON)["ended"]
+    # As the argument of a lambda, the envelope is parsed once however often it is looked at.
+    return F.when(ends_in_object, F.transform(F.array(envelope), content)[0])
 
 
 def quote_bare_numbers(text: Column, fields: Sequence[str]) -> Column:
-    """Put quotes around bare numbers in the named fields, so that no digit is lost to a double."""
-    names = "|".join(fields)
+    """Put quotes around bare numbers in the named fields, so that no digit is lost to a double.
+
+    The names consist of letters, and JSON may write each of them as itself or as an escape.
+    """
+    names = "|".join(
+        "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in fields
+    )
     return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({JSON_NUMBER_PATTERN})', '$1"$2"')
 
 

@@ -41,7 +41,11 @@ ODD_PRICES = [None, "", "NaN", "1,5", "۱۲", "0", "-3", "-15", "0.0000005", "4e
 HUGE_PRICES = ["99999999999999.999999", "12345678901234.567891", "0.000001"]
 PRICES = USUAL_PRICES * 4 + ODD_PRICES + HUGE_PRICES
 
+# Endings that would close a list or an object in which a parser had wrapped the document.
+CRAFTED_ENDINGS = ['],"x":[1', '],"ended":true} junk', ',"x":1', ',"ended":true} junk']
+
 BAD_PAYLOADS = [
+    *(payload(("CRAFTED", 1, 2, at())) + ending for ending in CRAFTED_ENDINGS),
     None,
     "",
     "<html>\nclosed\n</html>",
@@ -57,13 +61,16 @@ BAD_PAYLOADS = [
     "{'meta': {'time': 1}, 'data': {}}",
 ]
 ODD_PAYLOADS = [
+    payload(("ESCAPED", 1, 12345678.5, at(days=30))).replace("satis", "sat\\u0069s"),
     '{"meta": {"time": ""}, "data": {}}',
     '{\n"meta": {"time": 1},\r\n"data": {"z": {}, "a": {"code": 7, "tarih": 5, "\\u00e7": []}}}',
     '{"meta": {"time": 1}, "data": {"a": {"code": "X", "look": {"code": "Y"}, "on": false}}}',
 ]
 BAD_ITEMS = [None, 5, {}, {"code": 1, "type": "buy", "value": 1}, {"code": "A", "type": "buy"}]
 BAD_LISTS = [None, "", "[", "[] []", '{"code": "A", "type": "buy", "value": 1}']
+BAD_LISTS += ['[{"code": "A", "type": "buy", "value": 1}]' + ending for ending in CRAFTED_ENDINGS]
 BAD_POSTS = [None, "{}", '{"textvalue": 5}', '{"textvalue": null}', '[{"textvalue": "a"}]', '{"te']
+BAD_POSTS += ['{"textvalue": "crafted"}' + ending for ending in CRAFTED_ENDINGS]
 
 
 def _time(random: Random) -> datetime:

@@ -12,6 +12,7 @@ from rateboard.functions import codes, pricing, times
 from rateboard.functions.documents import parse_document, quote_bare_numbers
 from rateboard.functions.numbers import AMOUNT, divide_to_hundredths, to_number
 from tests.support.brute_force import read_number
+from tests.support.awkward import CRAFTED_ENDINGS
 from tests.support.rows import feed_time, rows_of, table
 from tests.support.settings import FOREIGN_ZONE, session_settings
 
@@ -166,6 +167,7 @@ def test_change_figures(spark):
 def test_a_document_is_exactly_one_value(spark):
     # Made-up damage of the kinds that a cut or repeated download causes.
     damaged = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]}', '{"a": 1', '{"a": 1,}']
+    damaged += ['{"a": 1}' + ending for ending in CRAFTED_ENDINGS]
     other = ["", "null", '[{"a": 1}]', "{'a': 1}", '{"a": 1, "b": NaN}', '{"a": "one"}', None]
     expected = {' {"a": 1, "b": [2]}\n': (1,), "{}": (None,)} | dict.fromkeys(damaged + other)
     assert_maps(spark, lambda text: parse_document(text, "struct<a: int>"), "string", expected)
@@ -178,6 +180,7 @@ def test_bare_numbers_keep_their_text(spark):
     expected = {
         '{"a" : 12345678901234.123450}': "12345678901234.123450",
         '{"a":-1E+3}': "-1E+3",
+        '{"\\u0061": 12345678901234.567891}': "12345678901234.567891",
         r'{"a": "say \"a\": 5"}': 'say "a": 5',
         '{"a": 01}': None,
     }
