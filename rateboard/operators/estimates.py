@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -11,6 +11,7 @@ from rateboard.functions.numbers import AMOUNT
 from rateboard.functions.pricing import SELL
 from rateboard.functions.times import utc_date
 from rateboard.operators.quotes import first_arrivals, priced
+from rateboard.operators.salting import join_lookup
 from rateboard.session import materialize
 
 KEEP_PERCENTS = (1, 5, 10, 25, 50)
@@ -47,8 +48,8 @@ def _quantiles(value: Column, quantiles: dict[str, float]) -> list[Column]:
 def monthly_price_ranges(quotes: DataFrame) -> DataFrame:
     """Estimate low, middle and high sell prices per code and month. Each is a price that occurred.
 
-    The sketch works on doubles. Should a result be too large for a double to tell its last
-    digits, the price behind it is looked up in a second pass.
+    The sketch works on doubles, and the result is the price of the right rank among those that
+    share its double. Below `EXACT_AS_DOUBLE` there is only one, so it need not be looked up.
     """
     group = ["code", "month_start"]
     sells = priced(quotes, SELL).withColumn("month_start", F.trunc("quote_date", "month"))
@@ -62,22 +63,41 @@ def monthly_price_ranges(quotes: DataFrame) -> DataFrame:
     blurred = ranges.where(F.greatest(*PRICE_QUANTILES) >= EXACT_AS_DOUBLE)
     if blurred.isEmpty():
         return ranges.withColumns(prices)
-    originals = (
-        F.min(F.when(as_double == col(name), col("price"))).alias(name) for name in PRICE_QUANTILES
-    )
-    exact = (
-        sells.where(as_double >= EXACT_AS_DOUBLE)
-        .join(blurred, group)
-        .groupBy(*group)
-        .agg(F.struct(*originals).alias("exact"))
-    )
     return (
-        ranges.join(exact, group, "left")
+        ranges.join(_prices_behind(blurred, sells, group), group, "left")
         .withColumns({name: F.coalesce(f"exact.{name}", price) for name, price in prices.items()})
         .drop("exact")
     )
 
 
+def _prices_behind(ranges: DataFrame, sells: DataFrame, group: list[str]) -> DataFrame:
+    """Map each quantile's name to its `exact` price. At most 15,625 prices share one double."""
+    targets = F.array(
+        *(
+            F.struct(F.lit(name), col(name).alias("estimate"), col("quote_count") * share)
+            for name, share in PRICE_QUANTILES.items()
+        )
+    )
+    price, as_double = col("price"), col("price").cast("double")
+    # All prices below the estimate are counted in one row, whose null price sorts first.
+    counts = (
+        join_lookup(sells, ranges, group, col("event_time"))
+        .select(*group, price, F.inline(targets).alias("name", "estimate", "rank"))
+        .where(as_double <= col("estimate"))
+        .groupBy(*group, "name", "rank", F.when(as_double == col("estimate"), price).alias("price"))
+        .count()
+    )
+    so_far = F.sum("count").over(Window.partitionBy(*group, "name").orderBy(price))
+    chosen = F.coalesce(F.min(F.when(col("reached"), price)), F.max(price))
+    return (
+        counts.withColumn("reached", so_far >= col("rank"))
+        .groupBy(*group, "name")
+        .agg(chosen.alias("price"))
+        .groupBy(*group)
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "price"))).alias("exact"))
+    )
+
+
 def arrival_delays(arrivals: DataFrame) -> DataFrame:
     """Estimate, per day and category, how many seconds after its time a quote first arrives."""
     delay = F.unix_seconds("received_at") - F.unix_seconds("event_time")

@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateboard.session import materialize
+
 SALT = "salt"
 SALTS = 256
+LOOKUP_COPIES = 64
 
 
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
@@ -24,12 +27,32 @@ def salted_groups(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(*key).agg(*aggregates, F.collect_set(SALT).alias(SALT))
 
 
-def join_back(rows: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+def join_back(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Give salted rows the columns of their row in `groups`, and drop the salt."""
-    return rows.join(groups.withColumn(SALT, F.explode(SALT)), [*key, SALT]).drop(SALT)
+    return rows.join(groups.withColumn(SALT, F.explode(SALT)), [*key, SALT], how).drop(SALT)
 
 
 def with_group_values(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates over each row's whole key, as an unordered window would."""
     spread = salted(rows, *rows.columns)
     return join_back(spread, salted_groups(spread, key, *aggregates), key)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a much smaller table in one pass, without knowing which keys are busy.
+
+    The lookup table is measured as JSON, and broadcast if it is within the session's threshold.
+    A larger one is shuffled in several copies, among which a key's rows are dealt by `spread_by`.
+    """
+    lookup = materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), list(key), how)
+    dealt = rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(LOOKUP_COPIES)))
+    copies = lookup.withColumn(SALT, F.explode(F.lit(list(range(LOOKUP_COPIES)))))
+    # Spark takes the copies to be as small as the original, and might broadcast them all.
+    return dealt.join(copies.hint("merge"), [*key, SALT], how).drop(SALT)
