@@ -15,6 +15,8 @@ FEATURES = ("volatility", "flat_share", "up_share")
 # than this share of the variance unexplained.
 GOOD_UNEXPLAINED_SHARE = 0.45
 MAX_STARTS = 6
+# If even the best start leaves more than this, the clusters mean too little to set markups by.
+MAX_UNEXPLAINED_SHARE = 0.5
 
 
 def behaviour(returns: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def cluster_instruments(returns: DataFrame, clusters: int = 5) -> DataFrame:
     if not varying:
         return described.withColumn("cluster_id", F.lit(0))
     points = described.withColumn("features", array_to_vector(F.array(*varying)))
-    model = _fit(points, clusters, good_cost=GOOD_UNEXPLAINED_SHARE * count * len(varying))
+    model = _fit(points, clusters, total_cost=count * len(varying))
     return model.transform(points).drop("features")
 
 
@@ -53,11 +55,15 @@ def _standardised(name: str, moments: Row) -> Column:
     return (col(name) - mean) / deviation
 
 
-def _fit(points: DataFrame, clusters: int, good_cost: float) -> KMeansModel:
+def _fit(points: DataFrame, clusters: int, total_cost: float) -> KMeansModel:
     models = []
     for seed in range(MAX_STARTS):
         learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_id")
         models.append(learner.fit(points))
-        if models[-1].summary.trainingCost <= good_cost:
+        if models[-1].summary.trainingCost <= GOOD_UNEXPLAINED_SHARE * total_cost:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    unexplained = best.summary.trainingCost / total_cost
+    if unexplained > MAX_UNEXPLAINED_SHARE:
+        raise RuntimeError(f"{clusters} clusters leave {unexplained:.0%} of the variance unexplained")
+    return best

@@ -14,10 +14,9 @@ from rateboard.operators.charts import days_before
 FEATURES = ("one_back", "two_back", "three_back")
 TARGET = "actual_return"
 
-# The last days before the split decide how many features are used. A longer model must have enough
-# rows to be tested on, and must lower their error by a clear share.
+# The last days before the split decide how many features are used. A longer model must lower their
+# error by this share, and by what chance alone could do with so many rows.
 VALIDATION_SPAN = timedelta(days=60)
-MIN_VALIDATION_ROWS = 1_000
 MIN_IMPROVEMENT = 0.01
 
 
@@ -50,14 +49,10 @@ def train(rows: DataFrame, before: date) -> Forecaster:
     for recent, count, values in parts.collect():
         counts[recent], sums[recent] = count, np.reshape(values, sums[recent].shape)
 
-    size = 1
-    if min(counts.values()) >= MIN_VALIDATION_ROWS:
-        errors = {
-            n: _squared_error(_solve(sums[False], n), sums[True]) for n in range(1, len(names))
-        }
-        best = min(errors, key=errors.get)
-        if errors[best] < (1 - MIN_IMPROVEMENT) * errors[1]:
-            size = best
+    errors = {n: _squared_error(_solve(sums[False], n), sums[True]) for n in range(1, len(names))}
+    best = min(errors, key=errors.get)
+    by_chance = (1 + min(counts.values())) ** -0.5
+    size = best if errors[best] < (1 - MIN_IMPROVEMENT - by_chance) * errors[1] else 1
     return Forecaster(tuple(map(float, _solve(sums[False] + sums[True], size))))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.functions import col
 from rateboard.functions.numbers import to_number
 from rateboard.functions.times import HOUR, utc_date
 from rateboard.operators.quotes import arrival_fault, priced, with_event_time
+from rateboard.operators.salting import join_back, salted, salted_groups
 
 # A quote this many usual moves from its expected price scores 0.5; further ones are suspect.
 SUSPECT_DEVIATION = 8.0
@@ -97,7 +98,7 @@ def _expectations(profiles: DataFrame, wanted: DataFrame) -> DataFrame:
     age = F.abs(F.datediff("quote_date", "nearest.learned_on")) + LEVEL_DAYS - 1
     learned_move = F.hypot("nearest.scatter", col("nearest.daily_move") * F.sqrt(age))
     usual_move = F.least(learned_move, F.lit(math.log(SUSPECT_FACTOR) / SUSPECT_DEVIATION))
-    return matched.select("code", "quote_date", "nearest.level", usual_move.alias("usual_move"))
+    return matched.select(*wanted.columns, "nearest.level", usual_move.alias("usual_move"))
 
 
 def _defect() -> Column:
@@ -121,9 +122,10 @@ def score_arrivals(offered: DataFrame, profiles: DataFrame) -> DataFrame:
         {"price": to_number(col("price")), "quote_date": utc_date(col("event_time"))}
     )
     day = ["code", "quote_date"]
-    expected = _expectations(profiles, arrivals.select(*day).dropna().distinct())
+    arrivals = salted(arrivals, "arrival_id")
+    expected = _expectations(profiles, salted_groups(arrivals.dropna(subset=day), day))
     log_price = F.log(F.when(col("price") > 0, col("price").cast("double")))
-    compared = arrivals.join(expected, day, "left").withColumns(
+    compared = join_back(arrivals, expected, day, "left").withColumns(
         {"defect": _defect(), "deviation": (log_price - col("level")) / col("usual_move")}
     )
     deviation = col("deviation")

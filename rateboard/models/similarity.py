@@ -26,7 +26,7 @@ VECTOR_SCHEMA = "code string, days array<int>, weights array<double>"
 MATCH_SCHEMA = "code string, neighbour string, similarity double"
 
 # Blocks double with each pass, since a matrix product is cheap beside a shuffle.
-FIRST_BLOCK_ROWS = 256
+FIRST_BLOCK_ROWS = 64
 MAX_BLOCK_ROWS = 2048
 ORDERS_PER_PASS = 6
 PIVOTS_PER_BLOCK = 4
@@ -61,28 +61,27 @@ def nearest_instruments(
 ) -> DataFrame:
     """Give each qualifying code `count` neighbours by the cosine of their returns, best first.
 
-    Every similarity is exact; what is approximate is whether a nearer neighbour exists.
+    Every similarity is exact; what is approximate is whether a nearer neighbour exists. A search
+    that does not reach `TARGET_ACCURACY` is an error, never a worse result.
     """
     if not count < block_rows <= MAX_BLOCK_ROWS:
         raise ValueError(f"block_rows must be above count and at most {MAX_BLOCK_ROWS}")
     vectors = materialize(unit_vectors(returns))
     size = vectors.count()
-    if size < 2 * block_rows:
-        return _best(_search_blocks(vectors.withColumn("part", F.lit(0)), count), count)
+    found = empty_table(returns.sparkSession, MATCH_SCHEMA)
+    if size < 2:
+        return _best(found, count)
 
     truth = materialize(_true_last_similarities(vectors, count))
-    found = empty_table(returns.sparkSession, MATCH_SCHEMA)
     for seed in range(MAX_PASSES):
-        blocks = max(2, size // min(block_rows * 2**seed, MAX_BLOCK_ROWS))
+        blocks = max(1, size // min(block_rows * 2**seed, MAX_BLOCK_ROWS))
         matches = _search_blocks(_cut_into_blocks(vectors, size, blocks, seed), count)
         found = materialize(_best(matches.unionByName(found.drop("place")), count))
         accuracy = _accuracy(found, truth)
         log.info("similarity search, pass %d: sample accuracy %.3f", seed + 1, accuracy)
         if accuracy >= TARGET_ACCURACY:
-            break
-    else:
-        log.warning("the similarity search ended at a sample accuracy of only %.3f", accuracy)
-    return found
+            return found
+    raise RuntimeError(f"the search is only {accuracy:.1%} accurate after {MAX_PASSES} passes")
 
 
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pd.DataFrame:
@@ -92,7 +91,7 @@ def _sample(vectors: DataFrame, rows: int, seed: int) -> pd.DataFrame:
 
 def _cut_into_blocks(vectors: DataFrame, size: int, blocks: int, seed: int) -> DataFrame:
     """Return each vector once per order, with the number of its block in `part`."""
-    orders = ORDERS_PER_PASS
+    orders = min(ORDERS_PER_PASS, size)
     pivot_count = orders * min(PIVOTS_PER_BLOCK * blocks, MAX_PIVOTS_PER_ORDER)
     pivots = vectors.sparkSession.sparkContext.broadcast(_sample(vectors, pivot_count, seed))
 

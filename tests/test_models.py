@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from rateboard.models import forecast
+from rateboard.models import forecast, similarity
 from rateboard.models.clusters import cluster_instruments
 from rateboard.models.screening import learn_profiles, score_arrivals
 from rateboard.models.similarity import nearest_instruments
@@ -44,6 +44,17 @@ def test_a_lone_instrument_has_no_neighbour_and_one_cluster(spark):
     assert rows_of(cluster_instruments(returns), "code", "cluster_id") == [("A", 0)]
 
 
+def test_a_missed_target_is_an_error(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    moves = random.normal(size=(200, 40)) * (random.random((200, 40)) < 0.9)
+    returns = returns_table(spark, {f"C{n}": dated(row) for n, row in enumerate(moves)})
+    monkeypatch.setattr(similarity, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="accurate"):
+        nearest_instruments(returns, block_rows=6)
+    with pytest.raises(RuntimeError, match="unexplained"):
+        cluster_instruments(returns, clusters=2)
+
+
 def test_clusters_separate_kinds_of_behaviour(spark):
     kinds = {"calm": [0.001, -0.001], "wild": [0.2, -0.2], "frozen": [0, 0], "rising": [0.01, 0.02]}
     returns = {f"{kind} {n}": dated(moves * 10) for kind, moves in kinds.items() for n in range(5)}
