@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from rateboard.llm.lookups import join_lookup
+from rateboard.operators.salting import join_lookup
 from rateboard.session import materialize
 
 ANY = "*"
@@ -92,7 +92,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe) -> DataFrame:
             {"whole_epochs": F.expr("budget div tokens"), "room": col("budget") % col("tokens")}
         )
     )
-    drawn = join_lookup(sized, budgets, "leaf", col("doc_id")).select(
+    drawn = join_lookup(sized, budgets, ["leaf"], col("doc_id")).select(
         "leaf", "room", "n_tokens", recipe.draw(col("whole_epochs"), col("doc_id")).alias("draw")
     )
     return budgets.drop("room").join(_cuts(drawn), "leaf")
@@ -104,7 +104,7 @@ def apply_mixture(docs: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame
     in_last_epoch = recipe.draw(col("whole_epochs"), col("row.doc_id")) < col("cut")
     uses = (col("whole_epochs") + in_last_epoch.cast("int")).cast("int")
     return (
-        join_lookup(rows, plan, "leaf", col("row.doc_id"))
+        join_lookup(rows, plan, ["leaf"], col("row.doc_id"))
         .select("row", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))).alias("epoch"))
         .select(col("row").withField("epoch", col("epoch")).alias("row"))
         .select("row.*")
@@ -170,7 +170,7 @@ def _cuts(drawn: DataFrame) -> DataFrame:
     *coarse_shifts, finest_shift = CUT_SHIFTS
     for shift in coarse_shifts:
         bucketed = _bucketed(drawn, shift)
-        inside = join_lookup(bucketed.drop("room"), _overflowing(bucketed), "bucket", col("draw"))
+        inside = join_lookup(bucketed.drop("room"), _overflowing(bucketed), ["bucket"], col("draw"))
         drawn = materialize(inside)
     found = _overflowing(_bucketed(drawn, finest_shift))
     return found.select("bucket.leaf", col("bucket.prefix").alias("cut"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.llm.columns import lower_ascii, text_or_empty
-from rateboard.llm.lookups import join_lookup
+from rateboard.operators.salting import join_lookup
 from rateboard.sources.literals import empty_table, literal_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -74,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     probes = urls.withColumn("part", F.spark_partition_id()).withColumn("token", F.explode(tokens))
     probes = probes.withColumn("opens_row", col("token") == ANY_URL)
     candidates = join_lookup(
-        probes, _rule_index(rules, urls), "token", F.struct("page_id", "url", "part"), "left"
+        probes, _rule_index(rules, urls), ["token"], F.struct("page_id", "url", "part"), "left"
     )
     fitting = F.when(F.regexp_like("address", "regex"), col("outcome"))
     judged = candidates.groupBy("page_id", "url", "host", "path", "part").agg(

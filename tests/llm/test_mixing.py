@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
-from rateboard.llm import lookups, queries
+from rateboard.llm import queries
 from rateboard.llm.mixing import ANY, Recipe, apply_mixture, mix_documents, plan_mixture
 from tests.llm.corpus import with_clashes
 from tests.support.rows import rows_of, table
@@ -67,9 +67,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
     }
 
 
-@pytest.mark.parametrize(("seed", "broadcast_bytes"), [(0, lookups.BROADCAST_BYTES), (7, 0)])
-def test_each_leaf_takes_the_prefix_of_its_budget(spark, monkeypatch, seed, broadcast_bytes):
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize(("seed", "broadcasts"), [(0, "10m"), (7, "-1")], indirect=["broadcasts"])
+def test_each_leaf_takes_the_prefix_of_its_budget(spark, seed, broadcasts):
     random = Random(seed)
     branches = ("wwwwwwwb", "eeeeeedf", "hhhhhxyz")
     rows = [(n, *map(random.choice, branches), random.randint(1, 90)) for n in range(3000)]

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from rateboard.llm import lookups, queries
+from rateboard.llm import queries
 from rateboard.llm.url_filters import RULE_SCHEMA, Rule, judge_urls, rarest_tokens, rule_table
 from tests.llm.corpus import stored_rows, with_clashes
 from tests.support.rows import assert_same_rows, rows_of, table
@@ -79,9 +79,8 @@ def test_site_rules_odd_urls_and_repeated_rows(spark):
     assert_same_rows(rows_of(judged, "url", "host", "path", "rule", "verdict"), wanted)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
-def test_the_index_misses_no_rule(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcasts", ["10m", "-1"], indirect=True)
+def test_the_index_misses_no_rule(spark, broadcasts):
     random = Random(1)
     parts = ["ad", "ads", "Ad", "x1", ".", ".", "/", "/", "?", "=", "(", "\\", "+"]
 
@@ -93,7 +92,7 @@ def test_the_index_misses_no_rule(spark, monkeypatch, broadcast_bytes):
         Rule(pattern(), random.choice(["allow", "block"]), random.randrange(2), n % 3 == 0)
         for n in range(150)
     ]
-    urls = ["h://" + "".join(random.choices(parts, k=random.randrange(12))) for _ in range(300)]
+    urls = ["h://" + "".join(random.choices(parts, k=random.randrange(12))) for _ in range(600)]
     broken = [(None, "block", 9, None, None), ("ad", None, 9, None, None)]
     judged = judge_urls(table(spark, enumerate(urls), PAGES), table(spark, rules + broken, RULE_SCHEMA))
     wanted = [(n, *by_trying_all(url, rules)) for n, url in enumerate(urls)]
