@@ -6,7 +6,7 @@ Importance Resampling", 2023). It is divided by the number of n-grams and held a
 threshold, so nothing is drawn at random and length gives no advantage.
 """
 
-from string import punctuation
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +43,21 @@ MEASURES = pa.struct(
 _MARKS = punctuation.encode()
 _ONLY_WORDS = bytes(ord(" ") if byte in _MARKS else byte for byte in range(256))
 _ONLY_MARKS = bytes(byte if byte in _MARKS else ord(" ") for byte in range(256))
+_TRAILING_BYTES = bytes(range(0x80, 0xC0))
+_SHAPES = bytes.maketrans(
+    (ascii_lowercase + ascii_uppercase + digits).encode() + bytes(range(0xC0, 0x100)),
+    b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 64,
+)
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
-    """Hash the unigrams and bigrams of a text's words, and those of its runs of punctuation.
+    """Hash the unigrams and bigrams of a text's words, runs of punctuation and word shapes.
 
-    Case is kept and punctuation counts on its own, because that is where junk differs most.
+    The shape of `Word,` is `Aaaa,`. Junk differs most in punctuation and shapes, while sound prose
+    has the usual ones even in a language that no trusted document is written in.
     """
-    streams = (word_hashes(text.translate(kind).split()) for kind in (_ONLY_WORDS, _ONLY_MARKS))
+    views = ((_ONLY_WORDS, b""), (_ONLY_MARKS, b""), (_SHAPES, _TRAILING_BYTES))
+    streams = (word_hashes(text.translate(*view).split()) for view in views)
     grams = [part for hashes in streams for part in (hashes, window_hashes(hashes, 2))]
     return buckets_of(np.concatenate(grams), BUCKET_BITS)
 
