@@ -2,38 +2,44 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from rateboard.jobs import history, ingest, promotions, publish, setup, upkeep
-from rateboard.jobs.database import sync_database
+from rateboard.jobs.database import mirror_store, sync_database
 from rateboard.jobs.markups import apply_markup_requests
 from rateboard.jobs.refresh import refresh
 from rateboard.operators.retention import KEPT_SHARE
 from rateboard.plans.catalog import all_queries
 from rateboard.session import build_session
 from rateboard.sources import tables
-from rateboard.sources.database import QuoteDatabase
+from rateboard.sources.database import FETCH_SIZE, Database
 from rateboard.sources.inputs import Inputs
 from rateboard.sources.landing import scan_documents
 from rateboard.sources.store import PERIODS, Store
 from rateboard.streaming import runner
 from rateboard.streaming.catalog import STREAM_JOBS, STREAM_TABLES
+from rateboard.streaming.live import start_live_boards
+
+
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
 
 OPTIONS = {
     "--store": {"required": True, "help": "the store's folder"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--out": {"required": True, "help": "the folder in which to publish"},
     "--run-id": {"required": True, "help": "names this run; a finished run is not repeated"},
-    "--period": {"choices": PERIODS, "default": "day", "help": "how new rows are filed"},
+    "--period": {"choices": PERIODS, "help": "how new rows are filed; no result depends on it"},
     "--share": {"type": Fraction, "default": KEPT_SHARE, "help": "the share a cleaning keeps"},
     "--documents": {"required": True, "help": "the folder of <poll_id>.json files"},
     "--corrections": {
         "choices": ("new", "all", "none"),
         "default": "new",
-        "help": "correct the days that the new polls name, the whole history, or nothing",
+        "help": "correct what the new polls touch, the whole history, or nothing",
     },
     "--now": {"type": datetime.fromisoformat, "help": "the manual board's time; UTC if no zone"},
     "--inbox": {"required": True, "help": "the folder in which the log's Parquet files land"},
@@ -41,19 +47,31 @@ OPTIONS = {
     "--drain": {"action": "store_true", "help": "stop when all that has landed is processed"},
     "--max-files": {"type": int, "help": "the most files in one batch"},
     "--url": {"required": True, "help": "the database's JDBC address"},
+    "--connections": {"type": int, "help": "parallel readers and writers; default: all cores"},
+    "--fetch-size": {"type": int, "default": FETCH_SIZE, "help": "rows per trip to the database"},
+    "--requests": {"required": True, "help": "the folder in which markup requests land"},
+    "--grace": {"type": hours, "default": upkeep.GRACE, "help": "the hours a reader may take"},
+    "--file-rows": {"type": int, "default": upkeep.FILE_ROWS, "help": "the rows of a full file"},
     "--save": {"help": "write the rows to this new Parquet folder instead of showing some"},
     "view": {"choices": publish.VIEWS},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see list-queries"},
 }
 WRITES = ("--store", "--period")
+DATABASE = ("--url", "--connections", "--fetch-size")
 
 
 class Arguments(argparse.Namespace):
     """The parsed command line, and the things that it names."""
 
     def open_store(self) -> Store:
-        return Store(build_session(), self.store, getattr(self, "period", "day"))
+        return Store(build_session(), self.store, getattr(self, "period", None))
+
+    def open_database(self) -> Database:
+        return Database(build_session(), self.url, self.connections, self.fetch_size)
+
+    def interval(self) -> str | None:
+        return None if self.drain else self.every
 
     def table(self, name: str) -> DataFrame:
         return Inputs(build_session(), self.data).table(name)
@@ -90,14 +108,16 @@ def _import(args: Arguments) -> None:
 
 @command("load-polls", *WRITES, "--data", "--corrections")
 def _load_polls(args: Arguments) -> None:
-    """Load the polls after the last finished one."""
+    """Load the polls that have not been loaded yet."""
     _load(args, args.table("feed_polls"))
 
 
 @command("load-documents", *WRITES, "--documents", "--corrections")
 def _load_documents(args: Arguments) -> None:
-    """Load the saved feed answers after the last finished one."""
-    _load(args, scan_documents(build_session(), args.documents))
+    """Load the saved feed answers that have not been loaded yet."""
+    landed = scan_documents(build_session(), args.documents)
+    ingest.quarantine_files(args.open_store(), landed.rejects)
+    _load(args, landed.polls)
 
 
 def _load(args: Arguments, polls: DataFrame) -> None:
@@ -125,6 +145,12 @@ def _delete_quotes(args: Arguments) -> None:
     history.delete_quotes(args.open_store(), args.table("quote_arrivals"))
 
 
+@command("repair", *WRITES)
+def _repair(args: Arguments) -> None:
+    """Restore the quarantined rows whose time is only written in another form."""
+    history.repair_quarantine(args.open_store())
+
+
 @command("clean", *WRITES, "--run-id", "--share")
 def _clean(args: Arguments) -> None:
     """Trim the history to its newest share."""
@@ -174,29 +200,46 @@ def _publish(args: Arguments) -> None:
     publish.publish_view(args.open_store(), args.view, args.out, args.now or datetime.now(UTC))
 
 
-@command("stream", "job", *WRITES, "--inbox", "--every", "--drain", "--max-files")
+@command("stream", "job", *WRITES, "--inbox", "--every", "--drain", "--max-files", "--grace")
 def _stream(args: Arguments) -> None:
     """Run a streaming job every two minutes, or until its inbox is drained."""
-    every = None if args.drain else args.every
-    job = STREAM_JOBS[args.job]
-    runner.start(job, args.open_store(), args.inbox, every, args.max_files).awaitTermination()
+    job, store = STREAM_JOBS[args.job], args.open_store()
+    query = runner.start(job, store, args.inbox, args.interval(), args.max_files, args.grace)
+    query.awaitTermination()
 
 
-@command("compact", *WRITES)
+@command("live", *WRITES, "--inbox", "--requests", "--out", "--every", "--drain", "--grace")
+def _live(args: Arguments) -> None:
+    """Follow polls and markup requests, and publish both boards after each batch."""
+    folders = (args.inbox, args.requests, args.out)
+    start_live_boards(args.open_store(), *folders, args.interval(), args.grace).awaitTermination()
+
+
+@command("compact", "--store", "--file-rows")
 def _compact(args: Arguments) -> None:
-    """Merge small segments, and print the folders that are no longer in use."""
+    """Merge the small files of every table."""
     store = args.open_store()
     for table in (*tables.BATCH_TABLES, *STREAM_TABLES):
-        upkeep.compact(store, table)
-        for folder in upkeep.unused_folders(store, table):
-            print(folder)
+        upkeep.compact(store, table, args.file_rows)
+
 
+@command("list-expired", "--store", "--grace")
+def _list_expired(args: Arguments) -> None:
+    """Print the paths in a store that no reader needs any more, so that they can be removed."""
+    for path in upkeep.expired_paths(args.open_store(), args.grace):
+        print(path)
 
-@command("sync-database", "--data", "--url")
+
+@command("sync-database", "--data", *DATABASE)
 def _sync_database(args: Arguments) -> None:
     """Add the keys that a relational database lacks from the history and the offered rows."""
-    database = QuoteDatabase(build_session(), args.url)
-    sync_database(database, args.table("quote_history"), args.table("quote_arrivals"))
+    sync_database(args.open_database(), args.table("quote_history"), args.table("quote_arrivals"))
+
+
+@command("mirror-database", "--store", *DATABASE)
+def _mirror_database(args: Arguments) -> None:
+    """Make a relational database equal to a store's history, markups and promotions."""
+    mirror_store(args.open_store(), args.open_database())
 
 
 @command("query", "name", "--data", "--save")

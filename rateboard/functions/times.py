@@ -16,6 +16,7 @@ FEED_TIME_LENGTH = 19
 FEED_TIME_FIELDS = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2))
 FEED_TIME_SEPARATORS = {3: b"-", 6: b"-", 11: b" ", 14: b":", 17: b":"}
 FIRST_YEAR = 1900
+PERSIAN_DIGITS = "۰۱۲۳۴۵۶۷۸۹"
 
 # The format of promotion keys, YYYY-MM-DD HH:MM:SS[.ffffff]+00.
 CLOCK_TIME_PATTERN = (
@@ -52,6 +53,17 @@ def time_from_digits(digits: Column) -> Column:
     return F.when(real_date & real_clock, F.timestamp_seconds(seconds))
 
 
+def respell_feed_time(text: Column) -> Column:
+    """Bring the dates D-M-YYYY, D.M.YYYY and YYYY-M-D into the feed's form, without checking them.
+
+    Spaces around the text are dropped, and Persian digits are taken as ASCII ones.
+    """
+    text = F.translate(F.trim(text), PERSIAN_DIGITS, "0123456789")
+    text = F.regexp_replace(text, r"\A(\d{4})-(\d\d?)-(\d\d?) ", "$3-$2-$1 ")
+    text = F.regexp_replace(text, r"\A(\d\d?)\.(\d\d?)\.", "$1-$2-")
+    return F.regexp_replace(text, r"(?<!\d)\d-", "0$0")
+
+
 def format_feed_time(time: Column) -> Column:
     """Write a time as the feed does. A valid feed time gets its exact text back."""
     return _pick_bytes(_iso_text(time), [(9, 2), (5, 4), (1, 4), (11, 9)]).cast("string")

@@ -1,62 +1,93 @@
-"""Loading polls of the feed into the stored history, in poll_id order."""
+"""Loading polls of the feed into the stored history.
 
-from datetime import date
+The poll log says which polls are finished, so polls may come late, twice or in any order. The
+history ends as one load of all of them would leave it, however it is filed.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.operators import feed
-from rateboard.operators.corrections import correct_prices
-from rateboard.operators.keyed import not_yet_stored
-from rateboard.operators.quotes import KEY
+from rateboard.operators.corrections import correct_prices, source_code
+from rateboard.operators.keyed import without_keys
 from rateboard.session import cached, side_by_side
-from rateboard.sources.store import Store, Transaction
-from rateboard.sources.tables import HISTORY, POLL_LOG, REJECTED_FEED
+from rateboard.sources.store import Store, Transaction, days_of
+from rateboard.sources.tables import HISTORY, POLL_LOG, REJECTED_FEED, REJECTED_FILES
 
-# The run whose step is the id of the last finished poll.
-POLLS_RUN = "polls"
+# The run that a store has finished once its whole history was corrected.
+FIRST_CORRECTION = "first correction"
 
 
-def insert_polls(changes: Transaction, polls: DataFrame) -> list[date]:
-    """Insert the new keys of the polls after the last finished one; return the days they name.
+def merge_polls(changes: Transaction, polls: DataFrame, correct: bool = True) -> None:
+    """Merge the polls that the poll log lacks, log them, and set aside what cannot be read.
 
-    The first offer of a key wins, by poll and then by entry. What cannot be read is set aside, and
-    every poll gets a line in the poll log.
+    The first offer of a key wins, by poll and then by entry, so a late poll takes a key over from
+    a later one. Only the quotes that share a time and an instrument with a winning offer are
+    corrected, and a stored segment is rewritten only if one of its rows changes.
     """
-    if POLLS_RUN in changes.runs:
-        polls = polls.where(col("poll_id") > changes.runs[POLLS_RUN])
-    with cached(feed.feed_entries(polls)) as entries:
-        last_poll, days = entries.agg(F.max("poll_id"), F.collect_set("quote_date")).first()
-        if last_poll is None:
-            return []
-        changes.claim(POLLS_RUN, last_poll)
+    pending = without_keys(polls, changes.read(POLL_LOG), ["poll_id"])
+    with cached(feed.feed_entries(pending)) as entries:
+        count, days = entries.agg(F.count("*"), F.collect_set("quote_date")).first()
+        if not count:
+            return
         offers = feed.split_sides(feed.first_entries(entries))
-        new = not_yet_stored(offers, changes.read(HISTORY, days), KEY)
-        with cached(new), side_by_side(polls.sparkSession) as start:
-            start(changes.append, HISTORY, new)
-            start(changes.append, POLL_LOG, feed.poll_accounts(entries, new))
-            start(changes.insert, REJECTED_FEED, feed.rejected_entries(entries))
-    return days
+        quotes = _with_linked_quotes(offers, changes.read(HISTORY, days))
+        changed = (correct_prices(quotes) if correct else quotes).where(
+            col("is_offer") | ~col("price_text").eqNullSafe(col("text_before"))
+        )
+        with cached(changed), side_by_side(polls.sparkSession) as start:
+            start(changes.append, REJECTED_FEED, feed.rejected_entries(entries))
+            outdated = changed.where("was_stored")
+            outdated_days = days_of(outdated, "quote_date")
+            start(changes.append, POLL_LOG, feed.poll_accounts(entries, changed.where("is_offer")))
+            changes.replace(HISTORY, outdated, changed, outdated_days)
+
+
+def _with_linked_quotes(offers: DataFrame, history: DataFrame) -> DataFrame:
+    """Return the offers that win their key, and the stored quotes that corrections link to them."""
+    moment = ["source", "event_time"]
+    offers, history = (
+        rows.withColumns({"source": source_code(col("code")), "is_offer": F.lit(rows is offers)})
+        for rows in (offers, history)
+    )
+    linked = history.join(offers.select(*moment), moment, "left_semi")
+    rivals = linked.unionByName(offers, allowMissingColumns=True).repartition(*moment)
+    same_key = Window.partitionBy(*moment, "code", "side")
+    place = F.row_number().over(same_key.orderBy(F.asc_nulls_first("poll_id"), "is_offer"))
+    return (
+        rivals.withColumns({"place": place, "was_stored": ~F.bool_and("is_offer").over(same_key)})
+        .where(col("place") == 1)
+        .withColumn("touched", F.bool_or("is_offer").over(Window.partitionBy(*moment)))
+        .where("touched")
+        .withColumn("text_before", col("price_text"))
+    )
 
 
 def load_polls(store: Store, polls: DataFrame) -> None:
     """Insert the pending polls as they are. Quotes, log and rejects are committed together."""
     with store.transaction() as changes:
-        insert_polls(changes, polls)
+        merge_polls(changes, polls, correct=False)
 
 
-def load_and_correct(store: Store, polls: DataFrame, whole_history: bool = False) -> None:
-    """Run one load: insert the pending polls, then apply the alias and buy-price corrections.
+def merge_and_correct(changes: Transaction, polls: DataFrame, whole_history: bool = False) -> None:
+    """Merge the pending polls with the alias and buy-price corrections.
 
-    The first load corrects the whole history. Corrections only match equal times, so later loads
-    correct just the periods that their polls name, unless `whole_history` is set, as it should be
-    after quotes came in another way. Readers never see inserted rows before their correction.
+    A store's first load also corrects the history that it finds. So does one with `whole_history`,
+    which is for quotes that came in another way.
     """
+    if (changes.claim(FIRST_CORRECTION) or whole_history) and changes.segments(HISTORY):
+        changes.overwrite(HISTORY, correct_prices(changes.read(HISTORY)))
+    merge_polls(changes, polls)
+
+
+def load_and_correct(store: Store, polls: DataFrame, whole_history: bool = False) -> None:
+    """Run one load in one commit, so readers never see a row before its correction."""
+    with store.transaction() as changes:
+        merge_and_correct(changes, polls, whole_history)
+
+
+def quarantine_files(store: Store, rejects: DataFrame) -> None:
+    """Keep the landed text that is no poll, once however often its folder is scanned."""
     with store.transaction() as changes:
-        days = insert_polls(changes, polls)
-        everything = changes.claim("first correction") or whole_history
-        segments = changes.segments(HISTORY, None if everything else days)
-        if segments:
-            corrected = correct_prices(changes.read_segments(HISTORY, segments))
-            changes.swap(HISTORY, segments, corrected)
+        changes.insert(REJECTED_FILES, rejects.distinct())

@@ -8,7 +8,9 @@ from pyspark.sql.functions import col
 
 from rateboard.functions.codes import CATEGORIES
 from rateboard.functions.times import format_feed_time
-from rateboard.operators import boards, display, listings
+from rateboard.jobs.boards import boards_as_of
+from rateboard.operators import display, listings
+from rateboard.operators.columns import stack
 from rateboard.operators.markups import markups_by_code
 from rateboard.operators.promotions import newest_promotion
 from rateboard.sources.exports import (
@@ -18,8 +20,8 @@ from rateboard.sources.exports import (
     export_lines,
     read_export,
 )
-from rateboard.sources.store import Store
-from rateboard.sources.tables import HISTORY, MARKUPS, PROMOTIONS
+from rateboard.sources.store import Snapshot, Store
+from rateboard.sources.tables import HISTORY, MARKUPS, PROMOTIONS, REJECTED_FEED, REJECTED_HISTORY
 
 # The names under which clients know our columns.
 CLIENT_KEYS = {"side": "type", "final_price": "price", "last_update": "lastUpdate"}
@@ -27,38 +29,53 @@ CLIENT_KEYS = {"side": "type", "final_price": "price", "last_update": "lastUpdat
 RAW_COLUMNS = ("code", "side", "price", "last_update")
 BOARD_NAMES = ("price", "parity")
 
-VIEWS = ("price", "parity", "manual", "display", "markups", "instruments", "recent", "promotion")
+VIEWS = (*BOARD_NAMES, "manual", "display", "markups", "instruments", "recent", "raw", "promotion")
 
 
 def publish_view(store: Store, view: str, folder: str, now: datetime) -> None:
     """Publish one of the `VIEWS` from a single state of a store. `now` stamps the manual board."""
-    state = store.snapshot()
-    if not state.tables:
-        # A mistyped path must not replace a live board with an empty one.
-        raise FileNotFoundError(f"there is no store in {store.root.address}")
-    quotes, markups = state.read(HISTORY), state.read(MARKUPS)
+    state = store.existing_snapshot()
+    markups = state.read(MARKUPS)
     match view:
-        case "price":
-            publish_board(boards.local_board(quotes, markups), folder)
-        case "parity":
-            publish_board(boards.cross_board(quotes, markups), folder)
+        case "price" | "parity":
+            publish_board(boards_as_of(state).where(col("board") == view), folder)
         case "manual":
             publish_nested_board(display.hand_set_board(markups, now), folder)
         case "display":
-            board = display.display_board(quotes, markups)
+            board = display.display_board(state.read(HISTORY), markups)
             publish_nested_board(display.nest_display_board(board), folder)
         case "markups":
             publish_markup_matrix(markups_by_code(markups), folder)
         case "instruments":
-            publish_records(listings.instrument_codes(quotes), folder)
+            _publish_instruments(state, folder)
         case "recent":
-            publish_raw_quotes(listings.as_text(listings.newest(quotes)), folder)
+            _publish_recent(state, folder)
+        case "raw":
+            publish_raw_listings(state, folder)
         case "promotion":
             publish_promotion(newest_promotion(state.read(PROMOTIONS)), folder)
         case _:
             raise ValueError(f"view must be one of {VIEWS}, not {view!r}")
 
 
+def publish_raw_listings(state: Snapshot, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Publish `instruments` and `recent` under one folder, and return both as read back."""
+    return (
+        _publish_instruments(state, f"{folder}/instruments"),
+        _publish_recent(state, f"{folder}/recent"),
+    )
+
+
+def _publish_instruments(state: Snapshot, folder: str) -> DataFrame:
+    """Publish every code in the store, also one that has only quarantined rows."""
+    codes = (state.read(table).select("code") for table in (HISTORY, REJECTED_HISTORY, REJECTED_FEED))
+    return publish_records(listings.instrument_codes(stack(codes).dropna()), folder)
+
+
+def _publish_recent(state: Snapshot, folder: str) -> DataFrame:
+    return publish_raw_quotes(listings.as_text(listings.newest(state.read(HISTORY))), folder)
+
+
 def publish_records(rows: DataFrame, folder: str, sections: tuple[str, ...] = ()) -> DataFrame:
     """Publish rows under the clients' key names, and return them as read back from the files."""
     records = rows.withColumnsRenamed(CLIENT_KEYS)
@@ -77,10 +94,12 @@ def publish_board(board: DataFrame, folder: str) -> DataFrame:
     return publish_records(board.select(*_board_fields()), folder)
 
 
-def publish_both_boards(boards: DataFrame, folder: str) -> None:
-    """Publish the price and the parity board as two sections of one edition."""
+def publish_live_boards(store: Store, folder: str) -> DataFrame:
+    """Publish the price and the parity board as two sections of one edition, and return them."""
+    boards = boards_as_of(store.snapshot())
     records = boards.select(*_board_fields(), col("board").alias(SECTION))
-    publish_records(records, folder, BOARD_NAMES)
+    export_json(records.withColumnsRenamed(CLIENT_KEYS), folder, BOARD_NAMES)
+    return boards
 
 
 def publish_nested_board(board: DataFrame, folder: str) -> DataFrame:

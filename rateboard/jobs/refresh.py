@@ -4,15 +4,14 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from rateboard.jobs.ingest import insert_polls
+from rateboard.jobs.boards import rebuild_boards
+from rateboard.jobs.history import trim
+from rateboard.jobs.ingest import merge_and_correct
 from rateboard.jobs.markups import merge_requests
-from rateboard.jobs.publish import publish_both_boards
-from rateboard.operators.boards import both_boards
-from rateboard.operators.corrections import correct_prices
-from rateboard.operators.retention import KEPT_SHARE, find_cut, is_kept
+from rateboard.jobs.publish import publish_live_boards
+from rateboard.operators.retention import KEPT_SHARE
 from rateboard.session import side_by_side
-from rateboard.sources.store import Store, Transaction
-from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS
+from rateboard.sources.store import Store
 
 
 def refresh(
@@ -31,22 +30,7 @@ def refresh(
         if changes.claim(f"refresh:{run_id}"):
             with side_by_side(store.spark) as start:
                 start(merge_requests, changes, markup_requests)
-                start(insert_polls, changes, polls)
-            _correct_and_trim(changes, share)
-            changes.overwrite(BOARDS, both_boards(changes.read(HISTORY), changes.read(MARKUPS)))
-    boards = store.read(BOARDS)
-    publish_both_boards(boards, boards_folder)
-    return boards
-
-
-def _correct_and_trim(changes: Transaction, share: Fraction) -> None:
-    """Corrections change no key, so the cut comes first and only what it leaves is corrected.
-
-    The cut's whole day is corrected, because the cut may separate a quote from its source.
-    """
-    cut = find_cut(changes.read(HISTORY), share)
-    if cut is None:
-        changes.swap(HISTORY, changes.segments(HISTORY))
-        return
-    corrected = correct_prices(changes.read_between(HISTORY, cut.day))
-    changes.overwrite(HISTORY, corrected.where(is_kept(cut)))
+                start(merge_and_correct, changes, polls)
+            trim(changes, share)
+            rebuild_boards(changes)
+    return publish_live_boards(store, boards_folder)

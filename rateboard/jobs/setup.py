@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rateboard.functions.pricing import BUY, SELL
+from rateboard.jobs.ingest import FIRST_CORRECTION
+from rateboard.operators.corrections import correct_prices
+from rateboard.operators.keyed import without_keys
 from rateboard.operators.markups import typed_markups
-from rateboard.operators.quotes import typed_quotes, untimed
+from rateboard.operators.quotes import KEY, typed_quotes, untimed
 from rateboard.session import side_by_side
 from rateboard.sources.literals import literal_table
 from rateboard.sources.store import Store
@@ -40,11 +43,21 @@ def set_up(store: Store) -> None:
         changes.insert(MARKUPS, default_markups(store.spark))
 
 
-def import_history(store: Store, history: DataFrame) -> None:
-    """Add all-text quotes to the typed history, and set rows with an invalid time aside."""
+def import_history(store: Store, history: DataFrame, correct: bool = False) -> None:
+    """Add all-text quotes to the typed history, and set rows with an invalid time aside.
+
+    With `correct`, the history is stored corrected, which spares the first load a rewrite of it.
+    """
     with store.transaction() as changes, side_by_side(store.spark) as start:
-        start(changes.insert, HISTORY, typed_quotes(history))
         start(changes.insert, REJECTED_HISTORY, untimed(history))
+        if correct:
+            stored = changes.read(HISTORY)
+            new = without_keys(typed_quotes(history), stored, KEY)
+            whole = stored.unionByName(new, allowMissingColumns=True)
+            changes.overwrite(HISTORY, correct_prices(whole))
+            changes.claim(FIRST_CORRECTION)
+        else:
+            changes.insert(HISTORY, typed_quotes(history))
 
 
 def import_markups(store: Store, markups: DataFrame) -> None:

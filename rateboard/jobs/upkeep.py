@@ -1,33 +1,109 @@
-"""Keeping a long-lived store tidy."""
+"""Keeping a long-lived store tidy: merging small files, and giving up those that nobody needs."""
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import chain
 
-from rateboard.sources.store import Store, Table, period_of
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
-# A period is compacted once it has this many segments.
-CROWDED_SEGMENTS = 16
+from rateboard.sources.store import Snapshot, Store, Table, period_of, segment_of_row
 
+FILE_ROWS = 10_000_000
+GRACE = timedelta(hours=24)
 
-def compact(store: Store, table: Table, crowded: int = CROWDED_SEGMENTS) -> None:
-    """Rewrite each period that frequent appends have split into many segments as a single one."""
+
+def compact(store: Store, table: Table, file_rows: int = FILE_ROWS) -> None:
+    """Merge small files into files of about `file_rows` rows, without changing a row.
+
+    A period is taken up if two of its files together hold under half that many. Its segments that
+    have only large files stay as they are.
+    """
     with store.transaction(beside_loads=True) as changes:
-        segments = changes.segments(table)
-        counts = Counter(map(period_of, segments))
-        scattered = [segment for segment in segments if counts[period_of(segment)] >= crowded]
+        if not changes.segments(table):
+            return
+        scattered = _scattered_segments(changes.read(table), file_rows)
         if scattered:
-            rows = changes.read_segments(table, scattered)
-            changes.swap(table, scattered, rows if table.dated_by else rows.hint("rebalance"))
+            names = [segment.name for segment in scattered]
+            rows = _dealt_into_files(changes.read_segments(table, names), table, scattered, file_rows)
+            changes.swap(table, names, rows, arranged=True)
+
+
+def _scattered_segments(rows: DataFrame, file_rows: int) -> list[Row]:
+    """Return the `name` and `rows` of the segments to merge."""
+    files = rows.groupBy(segment_of_row().alias("name"), "_metadata.file_name").count()
+    segments = files.groupBy("name").agg(
+        F.sum("count").alias("rows"),
+        F.slice(F.sort_array(F.collect_list("count")), 1, 2).alias("smallest"),
+    )
+    by_period = defaultdict(list)
+    for segment in segments.where(col("smallest")[0] < file_rows / 2).collect():
+        by_period[period_of(segment.name)].append(segment)
+
+    def is_crowded(period: list[Row]) -> bool:
+        sizes = sorted(size for segment in period for size in segment.smallest)
+        return len(sizes) > 1 and sizes[0] + sizes[1] < file_rows / 2
+
+    return list(chain.from_iterable(filter(is_crowded, by_period.values())))
+
+
+def _dealt_into_files(rows: DataFrame, table: Table, segments: list[Row], size: int) -> DataFrame:
+    """Give each period as many partitions as it needs files, and spread its rows over them."""
+    totals = Counter()
+    for segment in segments:
+        totals[period_of(segment.name)] += segment.rows
+    layout, partitions = {}, 0
+    for period, total in totals.items():
+        layout[period] = {"first": partitions, "files": max(1, round(total / size))}
+        partitions += layout[period]["files"]
+    period = F.substring_index(segment_of_row(), "=", -1)
+    own = F.from_json(F.lit(json.dumps(layout)), "map<string, struct<first int, files int>>")[period]
+    partition = own["first"] + F.pmod(F.hash(*table.key), own["files"])
+    placed = rows.withColumns({"period": period, "partition": partition})
+    return placed.repartitionById(partitions, "partition")
 
 
-def unused_folders(store: Store, table: Table) -> list[str]:
-    """List the table's folders that its current state does not use.
+def free_space(store: Store, grace: timedelta = GRACE) -> list[str]:
+    """Remove the segments that no reader from within the last `grace` can need; return their paths.
 
-    No job removes them. Their space can be freed once no running job reads an older state or is
-    about to commit them.
+    Only what was written through this very `store` object is removed, so a long-running job cleans
+    up after itself and can harm nothing else. `expired_paths` names what earlier runs have left.
     """
-    root = store.table_folder(table)
-    if not root.exists():
+    # Taken first: a job that ends meanwhile is then either absent here or seen as committed below.
+    own = store.own_segments()
+    unneeded = sorted(own - _segment_paths(_readable_states(store, grace)))
+    for path in unneeded:
+        store.remove_own_segment(path)
+    return unneeded
+
+
+def expired_paths(store: Store, grace: timedelta = GRACE) -> list[str]:
+    """List the segments and commit files that can be removed, whichever run wrote them.
+
+    Segments that no commit names are included once they are older than `grace`, which must
+    therefore exceed the longest job. Nothing that the store did not write is listed.
+    """
+    states = _readable_states(store, grace)
+    if not states:
         return []
-    used = set(store.snapshot().segments(table))
-    written = (segment for write in root.names() for segment in store.written(table, write))
-    return [f"{root.address}/{segment}" for segment in written if segment not in used]
+    needed, deadline = _segment_paths(states), store.clock() - grace
+    unused = (folder for folder in store.segments_on_disk() if folder.address not in needed)
+    commits = (store.commit_file(n) for n in store.commit_numbers() if n < states[-1].number)
+    expired = chain((folder for folder in unused if folder.modified() < deadline), commits)
+    return [location.address for location in expired]
+
+
+def _readable_states(store: Store, grace: timedelta) -> list[Snapshot]:
+    """Return the states that were the newest at some time within the last `grace`, newest first."""
+    deadline, states = store.clock() - grace, []
+    number = store.newest_commit()
+    while store.commit_file(number).exists() and (not states or states[-1].time >= deadline):
+        states.append(Snapshot(store, number))
+        number -= 1
+    return states
+
+
+def _segment_paths(states: list[Snapshot]) -> set[str]:
+    return {path for state in states for path in state.segment_paths()}

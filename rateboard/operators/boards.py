@@ -11,7 +11,7 @@ from rateboard.functions.codes import LOCAL_CURRENCY, board_name, is_local
 from rateboard.functions.numbers import or_zero, to_number
 from rateboard.functions.pricing import BOARD_PRICE, BUY, SELL, marked_up
 from rateboard.functions.times import moment
-from rateboard.operators.markups import upsert_markups, with_markup
+from rateboard.operators.markups import history_with_markup, upsert_markups, with_markup
 from rateboard.operators.quotes import (
     KEY,
     SERIES,
@@ -21,6 +21,9 @@ from rateboard.operators.quotes import (
     with_previous,
 )
 
+FIGURES = ("event_time", "final_price", "change_ratio")
+BOARD_COLUMNS = (*SERIES, "board", *FIGURES)
+
 
 def with_board_figures(rows: DataFrame, markups: DataFrame) -> DataFrame:
     """Add `final_price` and `change_ratio` to rows that have a `price` and a `prev_price`."""
@@ -32,14 +35,33 @@ def with_board_figures(rows: DataFrame, markups: DataFrame) -> DataFrame:
     )
 
 
+def board_states(quotes: DataFrame, markups: DataFrame, local: str = LOCAL_CURRENCY) -> DataFrame:
+    """Return the rows of `both_boards`, with the two quotes from which each was made."""
+    figures = with_board_figures(latest_two(quotes), markups)
+    return figures.withColumn("board", board_name(col("code"), local))
+
+
+def quotes_on_board(states: DataFrame) -> DataFrame:
+    """Turn `board_states` back into the one or two quotes of each series."""
+    previous = F.struct(col("prev_time").alias("event_time"), col("prev_price").alias("price"))
+    quotes = states.select(*SERIES, F.inline(F.array(F.struct("event_time", "price"), previous)))
+    return quotes.where(col("event_time").isNotNull())
+
+
 def both_boards(quotes: DataFrame, markups: DataFrame, local: str = LOCAL_CURRENCY) -> DataFrame:
     """Return each series' latest marked-up price and its change, with the board that shows it."""
-    return with_board_figures(latest_two(quotes), markups).select(
-        *SERIES,
-        board_name(col("code"), local).alias("board"),
-        "event_time",
-        "final_price",
-        "change_ratio",
+    return board_states(quotes, markups, local).select(*BOARD_COLUMNS)
+
+
+def board_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """List the series that were added, changed or removed, with their new figures."""
+    old = before.select(*SERIES, "board", F.struct(*FIGURES).alias("old"))
+    new = after.select(*SERIES, "board", F.struct(*FIGURES).alias("new"))
+    kind = F.when(col("old").isNull(), "added").when(col("new").isNull(), "removed")
+    return (
+        old.join(new, [*SERIES, "board"], "full")
+        .where(~col("old").eqNullSafe(col("new")))
+        .select(*SERIES, kind.otherwise("changed").alias("change_kind"), "board", "new.*")
     )
 
 
@@ -151,7 +173,7 @@ def change_history(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     """Give every quote the change figures that the boards showed while it was the newest."""
     price, previous = col("price"), col("prev_price")
     marked = marked_up(price, col("markup"))
-    return with_previous(quotes, markups.select(*SERIES, "markup")).select(
+    return history_with_markup(with_previous(quotes.select(*KEY, "price")), markups).select(
         *KEY,
         price,
         previous,

@@ -1,4 +1,7 @@
-"""Adding costly columns to a table."""
+"""Putting tables together: costly columns, and rows from several tables."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +14,8 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     cannot do so past a generator, while filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """Return the rows of all tables, with null in the columns that one of them lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -1,6 +1,7 @@
 """Rules that overwrite stored prices. They add and remove no rows.
 
-A rule that sets a price puts its name into the column `correction`, even if the value stays.
+A rule that sets a price puts its name into the column `correction`, even if the value stays. A
+copied price brings its text along, and the text that it covers is kept in `offered_text`.
 """
 
 from collections.abc import Mapping
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.codes import DOLLAR_CODE
+from rateboard.functions.numbers import to_number
 from rateboard.functions.pricing import BUY, SELL, for_side
 from rateboard.operators.keyed import last_per_key, update_from
 from rateboard.operators.quotes import KEY
@@ -23,10 +25,22 @@ FROM_SELL = "mirror"
 RESTATED = "restated"
 
 
-def _with_correction(quotes: DataFrame) -> DataFrame:
-    if "correction" in quotes.columns:
-        return quotes
-    return quotes.withColumn("correction", F.lit(None).cast("string"))
+def _is_copied() -> Column:
+    return col("correction").isin(FROM_SOURCE, FROM_SELL)
+
+
+def _with_offered_text(quotes: DataFrame) -> DataFrame:
+    """Fill in `offered_text` for every quote, also for one that no rule has touched yet."""
+    if "correction" not in quotes.columns:
+        untouched = {"correction": F.lit(None).cast("string"), "offered_text": col("price_text")}
+        return quotes.withColumns(untouched)
+    offered = F.when(_is_copied(), col("offered_text")).otherwise(col("price_text"))
+    return quotes.withColumn("offered_text", offered)
+
+
+def _priced_by_text(quotes: DataFrame) -> DataFrame:
+    covered = F.when(_is_copied(), col("offered_text"))
+    return quotes.withColumns({"price": to_number(col("price_text")), "offered_text": covered})
 
 
 def source_code(code: Column, aliases: Mapping[str, str] = ALIASES) -> Column:
@@ -46,21 +60,27 @@ def copy_alias_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -
 
     Only the rows of these codes are joined; all others pass through without a shuffle.
     """
-    quotes = _with_correction(quotes)
+    quotes = _with_offered_text(quotes)
     offers = under_alias_codes(quotes.where(col("side").isin(BUY, SELL)), aliases).select(
-        *KEY, "price", F.lit(FROM_SOURCE).alias("correction")
+        *KEY, "price_text", F.lit(FROM_SOURCE).alias("correction")
     )
     is_alias = col("code").isin(*aliases)
-    return quotes.where(~is_alias).unionByName(update_from(quotes.where(is_alias), offers, KEY))
+    copied = update_from(quotes.where(is_alias), offers, KEY)
+    return _priced_by_text(quotes.where(~is_alias).unionByName(copied))
 
 
 def correct_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
     """Apply the corrections that follow a load: first the aliases, then sell over buy.
 
-    Afterwards the feed's buy price is gone, and the board's spread comes from the markups alone.
-    Both rules share one shuffle, whose windows hold the buys and sells of one source and its
-    aliases at one time.
+    Afterwards the board's spread comes from the markups alone. The rules start from the offered
+    prices, so applying them again changes nothing. They share one shuffle, whose windows hold the
+    buys and sells of one source and its aliases at one time.
     """
+    undone = {"price_text": col("offered_text"), "correction": F.when(~_is_copied(), RESTATED)}
+    return _apply_rules(_with_offered_text(quotes).withColumns(undone), aliases)
+
+
+def _apply_rules(quotes: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     code, side = col("code"), col("side")
     other_side = F.when(~side.isin(BUY, SELL), side)
     group = Window.partitionBy("event_time", source_code(code, aliases), other_side)
@@ -69,7 +89,8 @@ def correct_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -> D
     is_alias = code.isin(*aliases)
 
     def source_quote(of_side: str) -> Column:
-        return F.first(F.when(~is_alias & (side == of_side), F.struct("price")), True).over(whole)
+        quote = F.when(~is_alias & (side == of_side), F.struct("price_text"))
+        return F.first(quote, ignorenulls=True).over(whole)
 
     has_sell = F.lead(code).over(in_order) == code
     deciding_side = F.when(has_sell, SELL).otherwise(side)
@@ -79,26 +100,23 @@ def correct_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -> D
         decided = F.when(source.isNotNull(), from_source).when(has_sell, from_sell)
         return decided.otherwise(col(unchanged))
 
-    return _with_correction(quotes).withColumns(
-        {
-            "price": decide(source["price"], F.lead("price").over(in_order), "price"),
-            "correction": decide(FROM_SOURCE, FROM_SELL, "correction"),
-        }
-    )
+    text = decide(source["price_text"], F.lead("price_text").over(in_order), "price_text")
+    rule = decide(FROM_SOURCE, FROM_SELL, "correction")
+    return _priced_by_text(quotes.withColumns({"price_text": text, "correction": rule}))
 
 
 def mirror_sells(quotes: DataFrame) -> DataFrame:
     """Give each buy the price of the sell with the same code and time, even a null one."""
-    return correct_prices(quotes, aliases={})
+    return _apply_rules(_with_offered_text(quotes), aliases={})
 
 
 def restated_quotes(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Return the quotes whose key last arrived with another price, carrying that price."""
-    latest = last_per_key(arrivals.select(*KEY, "arrival_id", "price"), KEY, ["arrival_id"])
-    revisions = latest.select(*KEY, col("price").alias("revised"))
+    latest = last_per_key(arrivals.select(*KEY, "arrival_id", "price_text"), KEY, ["arrival_id"])
+    revised = to_number(col("price_text"))
     return (
-        quotes.join(revisions, KEY)
-        .where(~col("price").eqNullSafe(col("revised")))
-        .withColumns({"price": col("revised"), "correction": F.lit(RESTATED)})
-        .drop("revised")
+        quotes.drop("price_text", "offered_text")
+        .join(latest.drop("arrival_id"), KEY)
+        .where(~col("price").eqNullSafe(revised))
+        .withColumns({"price": revised, "correction": F.lit(RESTATED)})
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -10,15 +10,16 @@ from rateboard.functions import pricing
 from rateboard.functions.codes import category, slug
 from rateboard.functions.pricing import BUY, SELL, display_price, for_side, marked_up
 from rateboard.functions.times import format_feed_time, moment
-from rateboard.operators.markups import markup_totals, with_markup
-from rateboard.operators.quotes import KEY, SERIES, latest_two
+from rateboard.operators.keyed import may_have_key
+from rateboard.operators.markups import history_with_markup, markup_totals
+from rateboard.operators.quotes import KEY, SERIES, newest_per_group
 from rateboard.operators.sides import expand_sides
 from rateboard.session import materialize
 
 
 def display_history(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     """Give every quote its marked-up price, and each buy and sell the price on display."""
-    marked = with_markup(quotes, markups).select(
+    marked = history_with_markup(quotes, markups).select(
         *KEY, marked_up(col("price"), col("markup")).alias("marked_price")
     )
     shown = display_price(col("code"), col("marked_price"))
@@ -32,7 +33,7 @@ def display_board(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     those of the second newest. Where the sides disagree there are two of each, and every
     combination gets one row per side in use.
     """
-    newest = materialize(latest_two(quotes).select(*SERIES, "event_time", "prev_time"))
+    newest = materialize(newest_per_group(quotes.select(*KEY, "price"), SERIES, 2))
     moments = _board_moments(quotes, newest).join(markup_totals(markups), "code", "left")
     marked = [marked_up(col(f"current.{side}"), col(f"total_{side}")) for side in (BUY, SELL)]
     previous = [col(f"previous.{side}") for side in (BUY, SELL)]
@@ -47,28 +48,45 @@ def display_board(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     )
 
 
-def _board_moments(quotes: DataFrame, newest: DataFrame) -> DataFrame:
-    """Pair each code's `current` and `previous` times, each with both sides' prices at that time.
+def _other_sides(quotes: DataFrame, newest: DataFrame) -> DataFrame:
+    """Fetch the quotes that share a time with a `newest` one without being among them.
 
-    The other side's quote at such a time may be far from its newest, so it is looked up.
+    Such a quote must be older than its own side's second newest. Few are, so the history is
+    filtered down to about these before it is joined.
     """
-    two_sided = col("side").isin(BUY, SELL)
-    times = newest.where(two_sided).select(
-        "code", F.posexplode(F.array("event_time", "prev_time")).alias("age", "event_time")
+    other_side = for_side(col("side"), F.lit(SELL), F.lit(BUY))
+
+    def second_newest(side: str) -> Column:
+        time = F.when((col("side") == side) & (col("recency") == 2), col("event_time"))
+        return F.max(time).over(Window.partitionBy("code"))
+
+    horizon = for_side(other_side, second_newest(BUY), second_newest(SELL))
+    wanted = (
+        newest.withColumn("horizon", horizon)
+        .where(col("event_time") < col("horizon"))
+        .select("code", other_side.alias("side"), "event_time", "recency")
     )
+    return quotes.select(*KEY, "price").where(may_have_key(wanted, KEY)).join(wanted, KEY)
+
+
+def _board_moments(quotes: DataFrame, newest: DataFrame) -> DataFrame:
+    """Pair each code's `current` and `previous` times, each with both sides' prices then."""
+    newest = newest.where(col("side").isin(BUY, SELL))
     sides = (F.max(F.when(col("side") == side, col("price"))).alias(side) for side in (BUY, SELL))
     prices = (
-        quotes.where(two_sided)
-        .join(times, ["code", "event_time"])
-        .groupBy("code", "event_time", "age")
-        .agg(*sides)
+        newest.unionByName(_other_sides(quotes, newest))
+        .groupBy("code", "event_time")
+        .agg(*sides, F.min("recency").alias("first_rank"), F.max("recency").alias("last_rank"))
     )
 
-    def aged(age: int) -> Column:
-        return F.collect_list(F.when(col("age") == age, F.struct("event_time", BUY, SELL)))
+    def times_where(ranked: Column) -> Column:
+        return F.collect_list(F.when(ranked, F.struct("event_time", BUY, SELL)))
 
     # Each list has at most two elements.
-    lists = prices.groupBy("code").agg(aged(0).alias("current"), aged(1).alias("previous"))
+    lists = prices.groupBy("code").agg(
+        times_where(col("first_rank") == 1).alias("current"),
+        times_where(col("last_rank") == 2).alias("previous"),
+    )
     return lists.withColumn("current", F.explode("current")).withColumn(
         "previous", F.explode_outer("previous")
     )

@@ -43,7 +43,7 @@ def feed_entries(polls: DataFrame) -> DataFrame:
 
     Nothing is dropped, so that quotes, rejects and counts can all come from one parse. A poll
     without entries gives one row with entry_no 0; if it is unreadable, that row holds the `fault`
-    and the `payload`. A poll that was delivered twice counts once.
+    and the `payload`. A poll that was delivered twice counts once. Prices are still text.
     """
     read = _read_polls(polls, quote_bare_numbers(col("payload"), ENTRY_FIELDS), ENTRY_SCHEMA)
     slim = read.withColumn("payload", F.when(col("fault").isNotNull(), col("payload")))
@@ -53,8 +53,8 @@ def feed_entries(polls: DataFrame) -> DataFrame:
         *poll_columns,
         F.coalesce(col("index") + 1, F.lit(WHOLE_POLL)).cast("long").alias("entry_no"),
         col("entry.code").alias("code"),
-        to_number(col("entry.alis")).alias(BUY),
-        to_number(col("entry.satis")).alias(SELL),
+        col("entry.alis").alias(BUY),
+        col("entry.satis").alias(SELL),
         col("entry.tarih").alias("last_update"),
     )
     return with_event_time(entries).withColumn("quote_date", utc_date(col("event_time")))
@@ -63,7 +63,8 @@ def feed_entries(polls: DataFrame) -> DataFrame:
 def coded_entries(entries: DataFrame) -> DataFrame:
     """Keep the entries that name an instrument, even with an empty code or a bad time."""
     coded = entries.where(col("code").isNotNull())
-    return coded.select("poll_id", "entry_no", "code", BUY, SELL, "last_update")
+    prices = (to_number(col(side)).alias(side) for side in (BUY, SELL))
+    return coded.select("poll_id", "entry_no", "code", *prices, "last_update")
 
 
 def usable_entries(entries: DataFrame) -> DataFrame:
@@ -74,17 +75,16 @@ def usable_entries(entries: DataFrame) -> DataFrame:
 
 def first_entries(entries: DataFrame) -> DataFrame:
     """Keep the first usable entry of each code and time, with its poll and its prices."""
-    # As one number instead of a struct, the order fits a hash aggregate and nothing is sorted.
-    place = col("poll_id").cast("decimal(19,0)") * 2**31 + col("entry_no")
-    moment = ["code", "event_time", "quote_date"]
-    offers = usable_entries(entries).select(*moment, "poll_id", BUY, SELL, place.alias("place"))
-    return first_per_key(offers, moment, ["place"]).drop("place")
+    moment, place = ["code", "event_time", "quote_date"], ["poll_id", "entry_no"]
+    offers = usable_entries(entries).select(*moment, *place, BUY, SELL)
+    return first_per_key(offers, moment, place).drop("entry_no")
 
 
 def split_sides(entries: DataFrame) -> DataFrame:
     """Turn each entry into a buy quote and a sell quote. Null prices stay."""
     others = [name for name in entries.columns if name not in (BUY, SELL)]
-    return entries.unpivot(others, [BUY, SELL], "side", "price")
+    quotes = entries.unpivot(others, [BUY, SELL], "side", "price_text")
+    return quotes.withColumn("price", to_number(col("price_text")))
 
 
 def _has_bad_time() -> Column:

@@ -1,5 +1,6 @@
 """What a primary key gives a database table: one winner per key, updates and checks."""
 
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
@@ -10,6 +11,9 @@ from pyspark.sql.functions import col
 
 from rateboard.operators.ordering import sort_key
 
+# A key filter has a word of 64 bits per key, up to this many words, which are one megabyte.
+FILTER_WORDS = 2**17
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row in the given order.
@@ -42,6 +46,22 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(keys.select(*key), list(key), "left_anti")
 
 
+def may_have_key(keys: DataFrame, key: Sequence[str]) -> Column:
+    """Return a condition that all rows with one of the `keys` meet, and few others.
+
+    It tests one bit of a bitmap of bounded size, so it can thin out a large table before a join.
+    """
+    words = min(keys.count(), FILTER_WORDS)
+    if not words:
+        return F.lit(False)
+    digest = F.xxhash64(*key)
+    word = F.pmod(digest, F.lit(words)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(digest, 58))
+    filled = dict(keys.groupBy(word).agg(F.bit_or(bit)).collect())
+    bitmap = json.dumps([filled.get(number, 0) for number in range(words)])
+    return F.from_json(F.lit(bitmap), "array<bigint>")[word].bitwiseAND(bit) != 0
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows of a batch whose key a much larger table lacks.
 

@@ -26,9 +26,9 @@ def newest(quotes: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
 
 
 def as_text(quotes: DataFrame) -> DataFrame:
-    """Turn quotes back into all-text rows."""
+    """Turn quotes back into the all-text rows that they came from."""
     last_update = format_feed_time(col("event_time")).alias("last_update")
-    return quotes.select(*SERIES, last_update, col("price").cast("string"))
+    return quotes.select(*SERIES, last_update, col("price_text").alias("price"))
 
 
 def newest_rows(history: DataFrame, count: int = RECENT_ROWS) -> DataFrame:

@@ -18,6 +18,7 @@ from rateboard.operators.ordering import (
     total,
 )
 from rateboard.operators.quotes import SERIES
+from rateboard.operators.salting import join_lookup
 from rateboard.session import materialize
 
 # A request's body. `type` is the side; variants let the check tell "7" from 7.
@@ -30,14 +31,18 @@ def typed_markups(rows: DataFrame) -> DataFrame:
 
 
 def with_markup(rows: DataFrame, markups: DataFrame) -> DataFrame:
-    """Add the `markup` of each row's code and side; null if there is none.
+    """Add the `markup` of each row's code and side, or null, where a series has few rows.
 
-    Markups grow with the instruments, so there is no broadcast hint: Spark broadcasts them while
-    they are small, and beyond that splits the partitions of busy series.
+    Markups grow with the instruments, so there is no broadcast hint.
     """
     return rows.join(markups.select(*SERIES, "markup"), SERIES, "left")
 
 
+def history_with_markup(quotes: DataFrame, markups: DataFrame) -> DataFrame:
+    """Do as `with_markup` for a whole history, in which one series may hold most of the rows."""
+    return join_lookup(quotes, markups.select(*SERIES, "markup"), SERIES, col("event_time"), "left")
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Give each distinct request its `items`, and a `reason` if it is rejected.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
@@ -105,10 +105,14 @@ def look_back(
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lookup: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Do as `look_back`, with the order reversed."""
-    return _scan(rows, keys, order, folds, F.desc, F.min_by)
+    return _scan(rows, keys, order, folds, F.desc, F.min_by, lookup)
 
 
 def _scan(
@@ -148,29 +152,52 @@ def _scan(
     return scanned.where("is_row").drop("is_row")
 
 
+def with_row_before(rows: DataFrame, keys: Sequence[str], order: str, **sources: str) -> DataFrame:
+    """Add columns that hold the `sources` of the row before, from one scan of rows in blocks."""
+
+    def before(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(source).over(window) for name, source in sources.items()}
+
+    return _within_reach(rows, keys, order, 1, before)
+
+
 def with_surroundings(
     rows: DataFrame, keys: Sequence[str], order: str, value: str, reach: int
 ) -> DataFrame:
     """Add `surroundings`: the `value` of the `reach` rows before and after, null beyond the ends.
 
-    `rows` must be cut into blocks. Rows near a block's edge are settled in a second window, which
-    sees at most 4 * `reach` rows of each block.
+    `rows` must be cut into blocks.
+    """
+    offsets = [offset for offset in range(-reach, reach + 1) if offset]
+
+    def around(window: WindowSpec) -> dict[str, Column]:
+        return {"surroundings": F.array(*(F.lag(value, step).over(window) for step in offsets))}
+
+    return _within_reach(rows, keys, order, reach, around)
+
+
+def _within_reach(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+) -> DataFrame:
+    """Add window `columns` that look at most `reach` rows away.
+
+    Rows near a block's edge are settled in a second window, which sees at most 4 * `reach` rows of
+    each block and takes them from the same shuffle.
     """
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(order)
     across_blocks = Window.partitionBy(*keys).orderBy(order)
-    offsets = [offset for offset in range(-reach, reach + 1) if offset]
 
     def near_edge(distance: int) -> Column:
         before, after = (shift(order, distance).over(in_block) for shift in (F.lag, F.lead))
         return before.isNull() | after.isNull()
 
-    def surround(part: DataFrame, window: Window) -> DataFrame:
-        values = (F.lag(value, offset).over(window) for offset in offsets)
-        return part.withColumn("surroundings", F.array(*values))
-
     marked = rows.withColumns({"at_edge": near_edge(reach), "seen_from_edge": near_edge(2 * reach)})
-    inner = surround(marked, in_block).where(~col("at_edge"))
-    edges = surround(marked.where("seen_from_edge"), across_blocks).where("at_edge")
+    inner = marked.withColumns(columns(in_block)).where(~col("at_edge"))
+    edges = marked.where("seen_from_edge").withColumns(columns(across_blocks)).where("at_edge")
     return inner.unionByName(edges).drop("at_edge", "seen_from_edge")
 
 

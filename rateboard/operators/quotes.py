@@ -14,16 +14,17 @@ from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import feed_time_digits, time_from_digits, utc_date
 from rateboard.operators.columns import with_parsed
 from rateboard.operators.keyed import first_per_key
-from rateboard.operators.ordering import BLOCK, adjacent, look_back, time_blocks
+from rateboard.operators.ordering import BLOCK, time_blocks, with_row_before
 
 SERIES = ["code", "side"]
 KEY = ["code", "side", "event_time"]
 TEXT_KEY = ["code", "side", "last_update"]
 
 
-def with_event_time(rows: DataFrame) -> DataFrame:
-    """Add `event_time`, read from the text in `last_update`; null if that is no valid time."""
-    numbered = rows.withColumn("digits", feed_time_digits(col("last_update")))
+def with_event_time(rows: DataFrame, text: Column | None = None) -> DataFrame:
+    """Add `event_time`, read from `text` or else `last_update`; null if that is no valid time."""
+    digits = feed_time_digits(col("last_update") if text is None else text)
+    numbered = rows.withColumn("digits", digits)
     return with_parsed(numbered, "event_time", time_from_digits(col("digits"))).drop("digits")
 
 
@@ -38,9 +39,13 @@ def untimed(rows: DataFrame) -> DataFrame:
 
 
 def with_typed_values(rows: DataFrame) -> DataFrame:
-    """Give timed rows their `quote_date` and read their price; one that is no number is null."""
+    """Give timed rows their `quote_date`, and read their price but keep it as `price_text` too.
+
+    A price that is no number is null.
+    """
+    text = col("price")
     return rows.withColumns(
-        {"quote_date": utc_date(col("event_time")), "price": to_number(col("price"))}
+        {"quote_date": utc_date(col("event_time")), "price": to_number(text), "price_text": text}
     )
 
 
@@ -71,7 +76,7 @@ def unusable_arrivals(rows: DataFrame) -> DataFrame:
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Keep the first arrival of each key, which is the one that an insert keeps."""
-    offers = arrivals.select(*KEY, "quote_date", "price", "arrival_id", "received_at")
+    offers = arrivals.select(*KEY, "quote_date", "price", "price_text", "arrival_id", "received_at")
     return first_per_key(offers, KEY, ["arrival_id"])
 
 
@@ -129,18 +134,10 @@ def latest_two(quotes: DataFrame, time: str = "event_time") -> DataFrame:
     )
 
 
-def with_previous(quotes: DataFrame, per_series: DataFrame | None = None) -> DataFrame:
-    """Give every quote the `prev_time` and `prev_price` of the next older one in its series.
-
-    The columns of `per_series`, such as a markup, are joined on in the same shuffle.
-    """
-    return look_back(
-        time_blocks(quotes),
-        SERIES,
-        ["event_time"],
-        lookup=per_series,
-        prev_time=adjacent(col("event_time")),
-        prev_price=adjacent(col("price")),
+def with_previous(quotes: DataFrame) -> DataFrame:
+    """Give every quote the `prev_time` and `prev_price` of the next older one in its series."""
+    return with_row_before(
+        time_blocks(quotes), SERIES, "event_time", prev_time="event_time", prev_price="price"
     ).drop(BLOCK)
 
 

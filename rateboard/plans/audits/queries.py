@@ -18,7 +18,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     history, offered = inputs.table("quote_history"), inputs.table("quote_arrivals")
     report = key_violations(history, offered, TEXT_KEY)
-    return new_store(inputs, "quote_arrivals").save(KEY_VIOLATIONS, report)
+    return new_store(inputs).save(KEY_VIOLATIONS, report)
 
 
 def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def latest_two_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the polls, clean the history, apply the markup requests and publish both boards."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "quote_history")
-    import_history(store, inputs.history())
+    store = new_store(inputs)
+    import_history(store, inputs.history(), correct=True)
     import_markups(store, inputs.table("markups"))
     polls, requests = inputs.table("feed_polls"), inputs.table("markup_requests")
     return refresh(store, polls, requests, out or work_folder(spark, "boards"), run_id="first")

@@ -12,7 +12,7 @@ from rateboard.sources.tables import DAILY_CANDLES
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each series' daily open, high, low and close, so that charts outlive a cleaning."""
     inputs = Inputs(spark, data_dir)
-    return new_store(inputs, "quote_history").save(DAILY_CANDLES, charts.candles(inputs.quotes()))
+    return new_store(inputs).save(DAILY_CANDLES, charts.candles(inputs.quotes()))
 
 
 def daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1 @@
-WITH offers AS (
-    SELECT code, side, event_time, price, NULL AS poll_id, NULL AS entry_no FROM $quotes
-    UNION ALL
-    SELECT code, side, event_time, price, poll_id, entry_no FROM $stream_feed_quotes
-), loaded AS (
-    SELECT code, side, event_time, price FROM offers
-    QUALIFY row_number() OVER (
-        PARTITION BY code, side, event_time ORDER BY poll_id NULLS FIRST, entry_no) = 1
-), aliased AS (
-    SELECT code, side, event_time, CASE WHEN found THEN other ELSE price END AS price
-    FROM loaded LEFT JOIN (
-        SELECT 'USDIRRt' AS code, side, event_time, price AS other, true AS found FROM loaded
-        WHERE code = 'USDIRR' AND side IN ('buy', 'sell')
-    ) USING (code, side, event_time)
-)
-SELECT code, side, event_time, CASE WHEN found THEN other ELSE price END AS price
-FROM aliased LEFT JOIN (
-    SELECT code, 'buy' AS side, event_time, price AS other, true AS found FROM aliased
-    WHERE side = 'sell'
-) USING (code, side, event_time)
+SELECT code, side, event_time, price FROM $loaded_quotes

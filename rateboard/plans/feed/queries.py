@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateboard.jobs.ingest import load_and_correct, load_polls
+from rateboard.jobs.ingest import load_and_correct, load_polls, quarantine_files
 from rateboard.jobs.setup import import_history
 from rateboard.operators import feed
 from rateboard.operators.quotes import KEY
@@ -17,8 +17,8 @@ from rateboard.streaming.runner import split_log
 def ingest_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one whole load: turn polls into quotes, insert the new keys and correct the prices."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "quote_history")
-    import_history(store, inputs.history())
+    store = new_store(inputs)
+    import_history(store, inputs.history(), correct=True)
     load_and_correct(store, inputs.table("feed_polls"))
     return store.read(HISTORY).select(*KEY, "price")
 
@@ -37,16 +37,18 @@ def ingest_run_log(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFra
 
 def feed_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed's documents as files, and flatten the folder into one row per coded entry."""
-    folder = work_folder(spark, "landing")
-    land_polls(Inputs(spark, data_dir).table("feed_polls"), folder)
-    return feed.coded_entries(feed.feed_entries(scan_landed_polls(spark, folder)))
+    inputs, folder = Inputs(spark, data_dir), work_folder(spark, "landing")
+    land_polls(inputs.table("feed_polls"), folder)
+    landed = scan_landed_polls(spark, folder)
+    quarantine_files(new_store(inputs), landed.rejects)
+    return feed.coded_entries(feed.feed_entries(landed.polls))
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the polls and entries that cannot be loaded, keeping their text for repair."""
     inputs = Inputs(spark, data_dir)
     rejects = feed.rejected_entries(feed.feed_entries(inputs.table("feed_polls")))
-    return new_store(inputs, "feed_polls").save(REJECTED_FEED, rejects)
+    return new_store(inputs).save(REJECTED_FEED, rejects)
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,36 @@
 """Jobs on the stored history. Each returns the table as it is stored afterwards."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.times import format_feed_time
-from rateboard.jobs import history
-from rateboard.jobs.database import sync_database
-from rateboard.jobs.setup import import_history, import_markups, set_up
+from rateboard.jobs import history, upkeep
+from rateboard.jobs.database import MIRRORED, mirror_store, sync_database
+from rateboard.jobs.markups import apply_markup_requests
+from rateboard.jobs.promotions import toggle_promotions
+from rateboard.jobs.setup import import_history, import_markups, import_promotions, set_up
+from rateboard.operators.columns import stack
 from rateboard.operators.corrections import copy_alias_prices, mirror_sells
 from rateboard.operators.quotes import KEY, SERIES
 from rateboard.plans.scratch import new_store, store_with_quotes
-from rateboard.sources.database import QuoteDatabase, configured_url
+from rateboard.sources.database import FETCH_SIZE, Database, configured_url
 from rateboard.sources.inputs import Inputs
-from rateboard.sources.tables import HISTORY, MARKUPS
+from rateboard.sources.tables import HISTORY, MARKUPS, REPAIR_LOG
+from rateboard.streaming.runner import split_log
+
+FIRST_CLEANING = datetime(2024, 2, 19, tzinfo=UTC)
+SECOND_CLEANING = datetime(2024, 2, 22, tzinfo=UTC)
+VACUUM_TIME = datetime(2024, 2, 22, 12, tzinfo=UTC)
 
 
 def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store that has only markups, twice, as two starts would; return its markups."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "markups")
+    store = new_store(inputs)
     import_markups(store, inputs.table("markups"))
     set_up(store)
     set_up(store)
@@ -30,7 +40,7 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the all-text history into a typed table filed by date, setting bad times aside."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "quote_history")
+    store = new_store(inputs)
     import_history(store, inputs.history())
     last_update = format_feed_time(col("event_time")).alias("last_update")
     return store.read(HISTORY).select(*KEY, last_update, "quote_date", "price")
@@ -55,7 +65,7 @@ def mirror_sell_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_corrected(inputs: Inputs, correct: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = new_store(inputs, "quote_history").save(HISTORY, correct(inputs.quotes()))
+    stored = new_store(inputs).save(HISTORY, correct(inputs.quotes()))
     return stored.select(*KEY, "price", _was_corrected().alias("copied"))
 
 
@@ -94,8 +104,85 @@ def schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HISTORY).select(*KEY, "price")
 
 
-def database_sync(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def history_compaction(
+    spark: SparkSession, data_dir: str, loads: int = 3, file_rows: int = upkeep.FILE_ROWS
+) -> DataFrame:
+    """Append the offered rows in several loads, then merge the small files that these leave."""
+    inputs = Inputs(spark, data_dir)
+    store = store_with_quotes(inputs)
+    for offered in split_log(inputs.table("quote_arrivals"), loads):
+        history.append_arrivals(store, offered)
+    upkeep.compact(store, HISTORY, file_rows)
+    return store.read(HISTORY).select(*KEY, "quote_date", "price")
+
+
+def history_vacuum(
+    spark: SparkSession, data_dir: str, now: datetime = VACUUM_TIME, grace: timedelta = upkeep.GRACE
+) -> DataFrame:
+    """Clean the history twice, free its space after a grace period, and show what is on disk."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs)
+    store.clock = lambda: FIRST_CLEANING
+    store.save(HISTORY, inputs.quotes())
+    history.clean_history(store, run_id="first")
+    store.clock = lambda: SECOND_CLEANING
+    history.clean_history(store, run_id="second")
+    store.clock = lambda: now
+    upkeep.free_space(store, grace)
+
+    state, root = store.snapshot(), f"{store.table_path(HISTORY.name)}/"
+    on_disk = {folder.address.removeprefix(root) for folder in store.segments_on_disk()}
+    retired = state.read_segments(HISTORY, on_disk.difference(state.segments(HISTORY)))
+    rows = stack([retired, state.read(HISTORY).withColumn("is_live", F.lit(True))])
+    return rows.groupBy(*KEY, "price").agg((F.count("is_live") > 0).alias("is_live"))
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the quarantined rows whose time is only spelled oddly, and account for the others."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs)
+    import_history(store, inputs.history())
+    history.repair_quarantine(store)
+    return store.read(REPAIR_LOG)
+
+
+def database_sync(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    connections: int | None = None,
+    fetch_size: int = FETCH_SIZE,
+) -> DataFrame:
     """Write the history to a relational database, append only new keys, and read it back."""
     inputs = Inputs(spark, data_dir)
-    database = QuoteDatabase(spark, url or configured_url(spark))
+    database = Database(spark, url or configured_url(spark), connections, fetch_size)
     return sync_database(database, inputs.history(), inputs.table("quote_arrivals"))
+
+
+def database_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    connections: int | None = None,
+    fetch_size: int = FETCH_SIZE,
+) -> DataFrame:
+    """Mirror a store to a database through inserts, updates, deletes and a retry; read it back."""
+    inputs = Inputs(spark, data_dir)
+    database = Database(spark, url or configured_url(spark), connections, fetch_size)
+    store = store_with_quotes(inputs)
+    import_markups(store, inputs.table("markups"))
+    import_promotions(store, inputs.table("promotions"))
+    mirror_store(store, database)
+
+    history.append_arrivals(store, inputs.table("quote_arrivals"))
+    history.clean_history(store, run_id="first")
+    apply_markup_requests(store, inputs.table("markup_requests"))
+    toggle_promotions(store, run_id="first")
+    mirror_store(store, database)
+    mirror_store(store, database)
+    return stack(
+        database.read(table)
+        .select(F.lit(table.name).alias("table_name"), *table.columns)
+        .withColumnsRenamed({"price": "amount", "markup": "amount"})
+        for table in MIRRORED
+    )

@@ -1,14 +1,20 @@
 """Listings and exports of the history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateboard.functions.codes import DOLLAR_CODE
 from rateboard.functions.pricing import SELL
-from rateboard.jobs.publish import publish_raw_quotes, publish_records
+from rateboard.jobs.ingest import load_and_correct
+from rateboard.jobs.publish import publish_raw_listings, publish_raw_quotes, publish_records
+from rateboard.jobs.setup import import_history
 from rateboard.operators import listings
+from rateboard.operators.columns import stack
 from rateboard.operators.quotes import TEXT_KEY, align_sides, one_series
+from rateboard.plans.scratch import new_store
 from rateboard.session import materialize, work_folder
 from rateboard.sources.inputs import Inputs
+from rateboard.streaming.runner import split_log
 
 
 def instrument_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -31,6 +37,20 @@ def history_json_export(spark: SparkSession, data_dir: str, out: str | None = No
     return exported.select(*TEXT_KEY, "price", "json_line")
 
 
+def raw_store_publish(
+    spark: SparkSession, data_dir: str, out: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Load a store over several runs, then publish its codes and its newest rows as raw text."""
+    inputs = Inputs(spark, data_dir)
+    store = new_store(inputs)
+    import_history(store, inputs.history(), correct=True)
+    for polls in split_log(inputs.table("feed_polls"), runs):
+        load_and_correct(store, polls)
+    codes, recent = publish_raw_listings(store.snapshot(), out or work_folder(spark, "raw"))
+    published = {"instruments": codes, "recent": listings.newest_rows(recent)}
+    return stack(rows.select(F.lit(name).alias("listing"), "*") for name, rows in published.items())
+
+
 def series_history(
     spark: SparkSession, data_dir: str, code: str = DOLLAR_CODE, side: str = SELL
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from rateboard.sources.tables import MARKUP_VERSIONS, MARKUPS
 def markup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the markup requests and merge them into the stored markups; the last value wins."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, "markups")
+    store = new_store(inputs)
     import_markups(store, inputs.table("markups"))
     apply_markup_requests(store, inputs.table("markup_requests"))
     return store.read(MARKUPS).select(*SERIES, "markup")
@@ -40,7 +40,7 @@ def markup_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     items = markups.requested_items(inputs.table("markup_requests"))
     versions = markups.markup_history(inputs.markups(), items)
-    return new_store(inputs, "markup_requests").save(MARKUP_VERSIONS, versions)
+    return new_store(inputs).save(MARKUP_VERSIONS, versions)
 
 
 def quotes_with_markup_in_force(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rateboard.sources.tables import PROMOTION_LOG, PROMOTIONS
 
 
 def _store_with_promotions(inputs: Inputs) -> Store:
-    store = new_store(inputs, "promotions")
+    store = new_store(inputs)
     import_promotions(store, inputs.table("promotions"))
     return store
 

@@ -5,19 +5,15 @@ from rateboard.sources.inputs import Inputs
 from rateboard.sources.store import Store
 from rateboard.sources.tables import HISTORY
 
-# From this size on, the days of a few years each fill files of a useful size.
-DAILY_FILING_BYTES = 32 * 2**30
 
-
-def new_store(inputs: Inputs, main_input: str) -> Store:
-    """Open an empty store that files rows by day or by month, as the main input's size suggests."""
-    period = "day" if inputs.size(main_input) >= DAILY_FILING_BYTES else "month"
-    return Store(inputs.spark, work_folder(inputs.spark, "store"), period)
+def new_store(inputs: Inputs) -> Store:
+    """Open an empty store in the shared folder."""
+    return Store(inputs.spark, work_folder(inputs.spark, "store"))
 
 
 def store_with_quotes(inputs: Inputs) -> Store:
     """Open a new store whose history holds the input's quotes."""
-    store = new_store(inputs, "quote_history")
+    store = new_store(inputs)
     with store.transaction() as changes:
         changes.append(HISTORY, inputs.quotes())
     return store

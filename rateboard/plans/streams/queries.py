@@ -3,25 +3,35 @@
 It returns the job's table once the stream is drained.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise, zip_longest
 
-from rateboard.jobs.setup import import_markups, import_promotions
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rateboard.jobs.boards import refresh_boards
+from rateboard.jobs.history import clean_history
+from rateboard.jobs.publish import publish_live_boards
+from rateboard.jobs.setup import import_history, import_markups, import_promotions
+from rateboard.operators.boards import BOARD_COLUMNS, board_changes
+from rateboard.operators.columns import stack
 from rateboard.operators.quotes import KEY
 from rateboard.plans.scratch import new_store
+from rateboard.session import work_folder
 from rateboard.sources.inputs import Inputs
 from rateboard.sources.store import Store
 from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, PROMOTIONS
 from rateboard.streaming.alerts import ALERTS_JOB, PRICE_ALERTS
 from rateboard.streaming.candles import CANDLES_JOB, HOURLY_CANDLES
+from rateboard.streaming.live import start_live_boards
 from rateboard.streaming.pairs import PAIRS_JOB, SIDE_PAIRS
 from rateboard.streaming.polls import BOARDS_JOB, FEED_QUOTES, FEED_QUOTES_JOB, HISTORY_JOB
 from rateboard.streaming.requests import MARKUPS_JOB, PROMOTIONS_JOB
-from rateboard.streaming.runner import StreamJob, replay
-from rateboard.streaming.sessions import SESSIONS, SESSIONS_JOB
+from rateboard.streaming.runner import StreamJob, replay, split_log
+from rateboard.streaming.sessions import SESSIONS_JOB, read_sessions
 
 
 def _replayed(job: StreamJob, inputs: Inputs, with_markups: bool = False) -> Store:
-    store = new_store(inputs, job.log)
+    store = new_store(inputs)
     if with_markups:
         import_markups(store, inputs.table("markups"))
     replay(job, store, inputs.table(job.log))
@@ -41,7 +51,40 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both boards current from the stream of polls, from raw feed to marked-up price."""
-    return _replayed(BOARDS_JOB, Inputs(spark, data_dir), with_markups=True).read(BOARDS)
+    store = _replayed(BOARDS_JOB, Inputs(spark, data_dir), with_markups=True)
+    return store.read(BOARDS).select(*BOARD_COLUMNS)
+
+
+def live_board_changes(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Run the boards live on the stored history, and list what changes for clients at each stage.
+
+    The stages are the start, the drained streams of polls and markup requests, and a cleaning.
+    """
+    inputs, folder = Inputs(spark, data_dir), out or work_folder(spark, "live-boards")
+    store = new_store(inputs)
+    import_history(store, inputs.history(), correct=True)
+    import_markups(store, inputs.table("markups"))
+    refresh_boards(store)
+    at_start = publish_live_boards(store, folder)
+
+    inboxes = {log: store.root / f"inbox/{log}" for log in ("feed_polls", "markup_requests")}
+    for parts in zip_longest(*(split_log(inputs.table(log), batches) for log in inboxes)):
+        for part, inbox in zip(parts, inboxes.values(), strict=True):
+            if part is not None:
+                part.write.mode("append").parquet(inbox.address)
+        addresses = (inbox.address for inbox in inboxes.values())
+        start_live_boards(store, *addresses, folder, every=None).awaitTermination()
+    drained = store.read(BOARDS)
+
+    clean_history(store, run_id="first")
+    refresh_boards(store)
+    stages = (at_start.limit(0), at_start, drained, publish_live_boards(store, folder))
+    return stack(
+        board_changes(*boards).select(F.lit(stage).alias("stage"), "*")
+        for stage, boards in enumerate(pairwise(stages), 1)
+    )
 
 
 def stream_markups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +95,7 @@ def stream_markups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the promotions current from the stream of posts and toggles."""
     inputs = Inputs(spark, data_dir)
-    store = new_store(inputs, PROMOTIONS_JOB.log)
+    store = new_store(inputs)
     import_promotions(store, inputs.table("promotions"))
     replay(PROMOTIONS_JOB, store, inputs.table(PROMOTIONS_JOB.log))
     return store.read(PROMOTIONS).drop("request_id")
@@ -75,4 +118,4 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the periods in which each instrument is being actively quoted."""
-    return _replayed(SESSIONS_JOB, Inputs(spark, data_dir)).read(SESSIONS).drop("session_date")
+    return read_sessions(_replayed(SESSIONS_JOB, Inputs(spark, data_dir)).snapshot())

@@ -1,64 +1,156 @@
-"""The all-text quote history as a table in a relational database, over JDBC."""
+"""Keyed tables in a relational database, over JDBC.
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+Databases may ignore case or trailing spaces in text. So a table's primary key is one more column,
+`row_key`: a digest of the key columns, byte for byte. Being evenly spread, it also splits the index
+into any number of equal ranges for parallel readers and writers.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from urllib.parse import urlsplit
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from rateboard.session import runs_in_one_process, work_folder
-from rateboard.sources.inputs import SCHEMAS
-from rateboard.sources.literals import empty_table
+from rateboard.operators.keyed import without_keys
+from rateboard.session import materialize, runs_in_one_process, work_folder
+from rateboard.sources.literals import column_types
 
 URL_SETTING = "spark.rateboard.database.url"
 
-COLUMNS = ("code", "side", "last_update", "price")
+ROW_KEY = "row_key"
+FETCH_SIZE = 10_000
+WRITE_ATTEMPTS = 3
+# Ranges are cut by the first eight hexadecimal digits of the key.
+KEY_PREFIXES = 16**8
+
+
+@dataclass(frozen=True)
+class Relation:
+    """A database table. Its `key` columns and its `required` ones are never null."""
+
+    name: str
+    schema: str
+    key: tuple[str, ...]
+    required: tuple[str, ...] = ()
 
-# Spark would store text in Derby as large objects, which cannot be compared. This is the longest
-# text that can.
-DERBY_TEXT = "VARCHAR(32672)"
+    @property
+    def columns(self) -> list[str]:
+        return [name for name, _ in column_types(self.schema)]
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """Give rows this table's columns, `row_key` first."""
+        digest = F.sha2(F.to_json(F.array(*self.key)), 256)
+        return rows.select(digest.alias(ROW_KEY), *self.columns)
 
 
 @dataclass(frozen=True)
-class QuoteDatabase:
-    """One table of four text columns. `properties` go to the connection, such as the user."""
+class Database:
+    """A database. `properties` go to the connection, such as the user.
+
+    Reads and writes use `connections` tasks, by default one for each core of the cluster, and move
+    `fetch_size` rows at a time.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
-    table: str = "quote_history"
-    connections: int = 4
+    connections: int | None = None
+    fetch_size: int = FETCH_SIZE
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def create_if_absent(self) -> None:
-        writer = empty_table(self.spark, SCHEMAS["quote_history"]).write
-        if self.url.startswith("jdbc:derby:"):
-            types = ", ".join(f"{name} {DERBY_TEXT}" for name in COLUMNS)
-            writer = writer.option("createTableColumnTypes", types)
-        writer.jdbc(self.url, self.table, "append", dict(self.properties))
-
-    def read(self) -> DataFrame:
-        """Read the table over several connections, each for a range of days of the month."""
-        return self.spark.read.jdbc(
-            self.url, self.table, predicates=self._ranges(), properties=dict(self.properties)
-        ).select(*(col(name).cast("string").alias(name, metadata={}) for name in COLUMNS))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Each connection adds its share in one transaction."""
-        # Not every database takes a null of Spark's text type, but all fill in an omitted column.
-        has_price = col("price").isNotNull()
-        for part in (rows.where(has_price), rows.where(~has_price).drop("price")):
-            writer = part.repartition(self.connections).write.option("batchsize", 10_000)
-            writer.jdbc(self.url, self.table, "append", dict(self.properties))
-
-    def _ranges(self) -> list[str]:
-        """Split all possible texts into ranges, at the two digits with which a time begins."""
+    def create_if_absent(self, table: Relation) -> None:
+        try:
+            self._execute(f"SELECT 1 FROM {table.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            self._execute(self._definition(table))
+
+    def read(self, table: Relation) -> DataFrame:
+        """Read a table with its `row_key`, one range of keys per connection."""
+        key, tasks = self._quoted(ROW_KEY), self._tasks()
+        cuts = [f"{KEY_PREFIXES * part // tasks:08x}" for part in range(tasks)]
+        ranges = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise([*cuts, "g"])]
+        rows = self.spark.read.jdbc(
+            self.url, table.name, predicates=ranges, properties=self._options()
+        )
+        types = ((ROW_KEY, "string"), *column_types(table.schema))
+        return rows.select(*(col(name).cast(kind).alias(name, metadata={}) for name, kind in types))
+
+    def insert_missing(self, table: Relation, rows: DataFrame) -> None:
+        """Add the keyed rows whose key the table lacks.
+
+        Each connection adds its range in one transaction. If a task runs again after its commit,
+        the primary key refuses it, and what is missing is then worked out anew.
+        """
+        prefix = F.conv(F.left(ROW_KEY, F.lit(8)), 16, 10).cast("long")
+        key_range = (prefix * self._tasks() / KEY_PREFIXES).cast("int")
+        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
+            # Written out first, so that the table is not being read while it grows.
+            rows = materialize(without_keys(rows, self.read(table), [ROW_KEY]))
+            in_order = rows.repartitionById(self._tasks(), key_range).sortWithinPartitions(ROW_KEY)
+            try:
+                in_order.write.jdbc(self.url, table.name, "append", self._options())
+                return
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+
+    def exchange(self, table: Relation, outdated: DataFrame, renewed: DataFrame) -> None:
+        """Delete the keys of the `outdated` rows and add the `renewed` ones, in one transaction."""
+        key = self._quoted(ROW_KEY)
+        with self._staged(table, outdated) as old, self._staged(table, renewed) as new:
+            self._execute(
+                f"DELETE FROM {table.name} WHERE {key} IN (SELECT {key} FROM {old.name})",
+                f"INSERT INTO {table.name} SELECT * FROM {new.name}",
+            )
+
+    @contextmanager
+    def _staged(self, like: Relation, rows: DataFrame) -> Iterator[Relation]:
+        """Load rows in parallel into a new table, which is dropped at the end of the block."""
+        stage = replace(like, name=f"stage_{uuid4().hex}")
+        self._execute(self._definition(stage))
+        try:
+            self.insert_missing(stage, rows)
+            yield stage
+        finally:
+            self._execute(f"DROP TABLE {stage.name}")
+
+    def _definition(self, table: Relation) -> str:
+        text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        columns = [f"{self._quoted(ROW_KEY)} VARCHAR(64) NOT NULL PRIMARY KEY"]
+        for name, kind in column_types(table.schema):
+            rule = " NOT NULL" if name in table.key + table.required else ""
+            columns.append(f"{self._quoted(name)} {text if kind == 'string' else kind}{rule}")
+        return f"CREATE TABLE {table.name} ({', '.join(columns)})"
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        time = dialect.quoteIdentifier("last_update")
-        days = sorted({1 + 31 * part // self.connections for part in range(1, self.connections)})
-        below = ["1 = 0", *(f"{time} < '{day:02d}'" for day in days), "1 = 1"]
-        return [f"NOT ({start}) AND {end}" for start, end in pairwise(below)]
+        return dialect.quoteIdentifier(column)
+
+    def _tasks(self) -> int:
+        return self.connections or self.spark.sparkContext.defaultParallelism
+
+    def _options(self) -> dict[str, str]:
+        return dict.fromkeys(("fetchsize", "batchsize"), str(self.fetch_size)) | {**self.properties}
 
 
 def configured_url(spark: SparkSession) -> str:

@@ -2,7 +2,8 @@
 
 Each export goes to a new numbered edition, `<folder>/edition-000001`, and is marked as published
 once it is whole. The highest published edition is the export: a new one replaces the one before
-without pulling files from under a client, and a failed one is never seen.
+without pulling files from under a client, and a failed one is never seen. Older editions may be
+removed at will.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rateboard.sources.files import Location, last_number
+from rateboard.sources.files import Location
 
+EDITION_PREFIX = "edition-"
 STARTED_MARK = "_STARTED"
 PUBLISHED_MARK = "_PUBLISHED"
 SECTION = "section"
@@ -41,7 +43,7 @@ def export_lines(lines: DataFrame, folder: str) -> str:
 def current_edition(spark: SparkSession, folder: str) -> str:
     """Return the path of the newest published edition."""
     root = Location(spark, folder)
-    for number in range(_last_edition(root), 0, -1):
+    for number in reversed(root.numbers(EDITION_PREFIX)):
         if (_edition(root, number) / PUBLISHED_MARK).exists():
             return _edition(root, number).address
     raise FileNotFoundError(f"nothing has been published in {folder}")
@@ -54,18 +56,14 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 
 def _edition(root: Location, number: int) -> Location:
-    return root / f"edition-{number:06d}"
-
-
-def _last_edition(root: Location) -> int:
-    return last_number(lambda number: _edition(root, number).exists())
+    return root / f"{EDITION_PREFIX}{number:06d}"
 
 
 def _open_edition(spark: SparkSession, folder: str) -> Location:
     """Take the next number, which no other export gets even if it starts at the same time."""
     root = Location(spark, folder)
     while True:
-        edition = _edition(root, _last_edition(root) + 1)
+        edition = _edition(root, max(root.numbers(EDITION_PREFIX), default=0) + 1)
         if (edition / STARTED_MARK).create_text(""):
             return edition
 

@@ -1,8 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
-from bisect import bisect_left
-from collections.abc import Callable
+import re
 from copy import copy
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,13 +28,21 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """Return the bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def modified(self) -> datetime:
+        millis = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
 
-    def names(self) -> list[str]:
-        """List what lies directly in this folder."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """List the names directly in this folder that match a regular expression."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if re.fullmatch(pattern, name))
+
+    def numbers(self, prefix: str = "", suffix: str = "") -> list[int]:
+        """List the numbers of the entries named `<prefix><number><suffix>`, lowest first."""
+        names = self.names(f"{re.escape(prefix)}[0-9]+{re.escape(suffix)}")
+        return sorted(int(name.removeprefix(prefix).removesuffix(suffix)) for name in names)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -62,24 +70,22 @@ class Location:
         return False
 
 
-class ScratchFolder(Location):
-    """A new folder with a name of its own, which is removed when the application ends."""
+class OwnFolder(Location):
+    """A new folder under a name that nothing else has. Only such a folder is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/step-{uuid4().hex}")
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
-        """Remove the folder now."""
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
 
-def last_number(is_taken: Callable[[int], bool]) -> int:
-    """Find the end of a numbering 1, 2, 3, ... without listing it; 0 if it has not begun."""
-    beyond = 1
-    while is_taken(beyond):
-        beyond *= 2
-    free = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not is_taken(n))
-    return free - 1
+class ScratchFolder(OwnFolder):
+    """A folder for intermediate results, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "step-")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rateboard.operators.markups import typed_markups
 from rateboard.operators.quotes import (
@@ -14,7 +13,6 @@ from rateboard.operators.quotes import (
     typed_quotes,
     with_typed_values,
 )
-from rateboard.sources.files import Location
 
 # The first column of a log gives the order of arrival. A log row may be delivered twice.
 SCHEMAS = {
@@ -30,11 +28,6 @@ SCHEMAS = {
     "promo_requests": "request_id bigint, received_at timestamp, kind string, body string",
 }
 
-# Spark gives a task at least this much of a file, which in quotes is over half a million rows.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-# This much of the history is already worth a task of its own.
-TASK_BYTES = 2**19
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -46,26 +39,13 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def size(self, name: str) -> int:
-        """Return the bytes that a table takes up."""
-        return Location(self.spark, self.path(name)).size()
-
     def table(self, name: str) -> DataFrame:
         """Read a table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def history(self) -> DataFrame:
-        """Read the all-text history in order to parse it.
-
-        A history of only one or two splits would be parsed by as many tasks while the other cores
-        idle, so it is dealt out by day first. Any other is read without a shuffle.
-        """
-        rows = self.table("quote_history")
-        size = self.size("quote_history")
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // TASK_BYTES)
-        if size <= 2 * SMALLEST_SPLIT_BYTES and tasks > 2:
-            return rows.repartition(tasks, F.substring("last_update", 1, 10))
-        return rows
+        """Read the all-text history."""
+        return self.table("quote_history")
 
     def quotes(self) -> DataFrame:
         """Read the history rows that have a valid time, with times and prices parsed."""

@@ -1,14 +1,24 @@
 """Folders in which feed documents land, and reading them as polls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from rateboard.operators.columns import with_parsed
 from rateboard.sources.inputs import SCHEMAS
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+class Landed(NamedTuple):
+    """All that a folder holds: its polls, and the `file`, `raw_text` and `reason` of the rest."""
+
+    polls: DataFrame
+    rejects: DataFrame
+
+
 def land_polls(polls: DataFrame, folder: str) -> None:
     """Add polls to a folder as JSON lines, each with its id, its time and its payload as a string.
 
@@ -17,21 +27,39 @@ def land_polls(polls: DataFrame, folder: str) -> None:
     polls.write.mode("append").json(folder, timestampFormat=TIME_FORMAT)
 
 
-def scan_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder that `land_polls` wrote. A damaged line is skipped."""
-    reader = spark.read.schema(SCHEMAS["feed_polls"])
-    return reader.json(folder, timestampFormat=TIME_FORMAT, mode="DROPMALFORMED")
+def scan_landed_polls(spark: SparkSession, folder: str) -> Landed:
+    """Read a folder that `land_polls` wrote."""
+    options = {"timestampFormat": TIME_FORMAT, "columnNameOfCorruptRecord": "damage"}
+    line = F.from_json("value", f"{SCHEMAS['feed_polls']}, damage string", options)
+    lines = with_parsed(_with_file(spark.read.text(folder)), "poll", line)
+    is_whole = col("poll.damage").isNull() & col("poll.poll_id").isNotNull()
+    return _sort_out(lines, is_whole, "damaged line")
 
 
-def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
+def scan_documents(spark: SparkSession, folder: str) -> Landed:
     """Read a folder in which a fetcher saves each answer as `<poll_id>.json`.
 
-    The id may have a prefix, as in `poll-17.json`. Files without an id are skipped.
+    The id may have a prefix, as in `poll-17.json`.
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
     poll_id = F.regexp_extract("_metadata.file_name", r"(\d+)\.json\z", 1).try_cast("long")
-    return files.select(
+    poll = F.struct(
         poll_id.alias("poll_id"),
         col("_metadata.file_modification_time").alias("fetched_at"),
         col("value").alias("payload"),
-    ).where(col("poll_id").isNotNull())
+    )
+    documents = _with_file(files).withColumn("poll", poll)
+    return _sort_out(documents, col("poll.poll_id").isNotNull(), "no poll id in the file's name")
+
+
+def _with_file(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("file", col("_metadata.file_path"))
+
+
+def _sort_out(texts: DataFrame, is_poll: Column, reason: str) -> Landed:
+    return Landed(
+        texts.where(is_poll).select("poll.poll_id", "poll.fetched_at", "poll.payload"),
+        texts.where(~is_poll).select(
+            "file", col("value").alias("raw_text"), F.lit(reason).alias("reason")
+        ),
+    )

@@ -3,26 +3,32 @@
 Plain Parquet can neither update a row nor undo a failed overwrite. So a job writes its rows to new
 folders, the *segments*, and ends by adding one small numbered commit file that lists the segments
 of every table and the runs that have finished. Readers follow the newest commit, and nothing that
-was written is ever changed or removed:
+was written is ever changed:
 
     <root>/commits/0000000007.json
     <root>/tables/<table>/<write id>/period=20240217/part-*.parquet
 """
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
-from uuid import uuid4
+from datetime import UTC, date, datetime
+from functools import partial
+from hashlib import blake2b
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateboard.operators.keyed import not_yet_stored, with_keys, without_keys
-from rateboard.sources.files import Location, last_number
+from rateboard.sources.files import Location, OwnFolder
 from rateboard.sources.literals import column_types, empty_table
 
+PERIOD_SETTING = "spark.rateboard.store.period"
+
+WRITE_ID_PATTERN = "[0-9a-f]{32}"
+PERIOD_PATTERN = "period=[0-9]+"
+
 # A segment's period is a day, YYYYMMDD, or a month, YYYYMM. Rows without a date have period 0.
 PERIODS = ("day", "month")
 FIRST_DAILY_PERIOD = 1_000_000
@@ -31,12 +37,19 @@ UNDATED = 0
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With `dated_by`, a date column, its rows are filed by day or month."""
+    """A stored table. With `dated_by`, a date column, its rows are filed by day or month.
+
+    With `buckets` instead, they are filed by a hash of the first key column, in periods from 1 on.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    buckets: int | None = None
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)) + 1
 
 
 class WriteConflict(RuntimeError):
@@ -44,19 +57,33 @@ class WriteConflict(RuntimeError):
 
 
 class Store:
-    """A folder of tables. `period` is the span of new segments; a table may mix both spans."""
+    """A folder of tables.
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "day"):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
+    `period` is the span of new segments: by default the session's `PERIOD_SETTING`, or a month. No
+    row depends on it, and a table may mix both spans. `clock` dates the commits.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: str | None = None):
+        self.period = period or spark.conf.get(PERIOD_SETTING, "month")
+        if self.period not in PERIODS:
+            raise ValueError(f"period must be one of {PERIODS}, not {self.period!r}")
         self.spark = spark
         self.root = Location(spark, root)
-        self.period = period
+        self.clock: Callable[[], datetime] = partial(datetime.now, UTC)
+        self._own: dict[str, OwnFolder] = {}
+        self._seen_commit = 0
 
     def snapshot(self) -> "Snapshot":
         """Return the tables as they are now. Later commits don't affect what it shows."""
         return Snapshot(self)
 
+    def existing_snapshot(self) -> "Snapshot":
+        """Do as `snapshot`, but don't let a mistyped path pass for a store with empty tables."""
+        state = self.snapshot()
+        if not state.tables:
+            raise FileNotFoundError(f"there is no store in {self.root.address}")
+        return state
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
@@ -75,31 +102,67 @@ class Store:
         other job has replaced a segment that this one replaces too.
         """
         changes = Transaction(self, beside_loads)
-        yield changes
-        changes.commit()
+        try:
+            yield changes
+            changes.commit()
+        finally:
+            self._own |= {segment.address: segment for segment in changes.written}
 
     def commit_file(self, number: int) -> Location:
         return self.root / f"commits/{number:010d}.json"
 
-    def table_folder(self, table: Table) -> Location:
-        return self.root / f"tables/{table.name}"
+    def commit_numbers(self) -> list[int]:
+        """List the commits that are still there, oldest first."""
+        return (self.root / "commits").numbers(suffix=".json")
+
+    def newest_commit(self) -> int:
+        """Step on from the commit seen last, and list them all only if that one is gone."""
+        number = self._seen_commit
+        if not self.commit_file(number).exists():
+            number = max(self.commit_numbers(), default=0)
+        while self.commit_file(number + 1).exists():
+            number += 1
+        self._seen_commit = number
+        return number
 
-    def written(self, table: Table, write_id: str) -> list[str]:
-        """List the segments that one write produced, whether or not a commit uses them."""
-        names = (self.table_folder(table) / write_id).names()
-        return [f"{write_id}/{name}" for name in names if name.startswith("period=")]
+    def table_path(self, name: str) -> str:
+        return f"{self.root.address}/tables/{name}"
+
+    def segments_on_disk(self) -> Iterator[Location]:
+        """Yield the segments of all tables, whether or not a commit uses them."""
+        tables = self.root / "tables"
+        for table in (tables / name for name in tables.names(r"\w+")):
+            for write in (table / name for name in table.names(WRITE_ID_PATTERN)):
+                yield from (write / name for name in write.names(PERIOD_PATTERN))
+
+    def own_segments(self) -> set[str]:
+        """Return the paths of the segments that this object's ended transactions have written."""
+        return set(self._own)
+
+    def remove_own_segment(self, path: str) -> None:
+        self._own[path].remove()
+        del self._own[path]
 
 
 class Snapshot:
-    """The tables of a store as of one commit."""
+    """The tables of a store as of one commit, by default the newest."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, number: int | None = None):
         self.store = store
-        self.number = last_number(lambda number: store.commit_file(number).exists())
+        self.number = number or store.newest_commit()
         state = json.loads(store.commit_file(self.number).read_text()) if self.number else {}
+        self.time = datetime.fromtimestamp(state.get("time", 0), UTC)
         self.tables: dict[str, list[str]] = state.get("tables", {})
         self.runs: dict[str, int] = state.get("runs", {})
 
+    def version(self, table: Table) -> int:
+        """Return a number that differs whenever the table's segments do."""
+        return int.from_bytes(blake2b(repr(self.segments(table)).encode(), digest_size=8).digest())
+
+    def segment_paths(self) -> Iterator[str]:
+        for name, segments in self.tables.items():
+            yield from (f"{self.store.table_path(name)}/{segment}" for segment in segments)
+
     def exists(self, table: Table) -> bool:
         return table.name in self.tables
 
@@ -133,17 +196,19 @@ class Snapshot:
         spark = self.store.spark
         if not segments:
             return empty_table(spark, table.schema)
-        folder = self.store.table_folder(table).address
+        folder = self.store.table_path(table.name)
         return spark.read.schema(table.schema).parquet(*(f"{folder}/{name}" for name in segments))
 
 
 class Transaction(Snapshot):
-    """Changes on top of a snapshot. Its reads see them at once, others only after the commit."""
+    """Changes on top of the snapshot `base`. Its reads see them at once, others after the commit."""
 
     def __init__(self, store: Store, beside_loads: bool = False):
-        super().__init__(store)
+        self.store = store
+        self.base = store.snapshot()
+        self.tables, self.runs = dict(self.base.tables), dict(self.base.runs)
+        self.written: list[OwnFolder] = []
         self._beside_loads = beside_loads
-        self._tables_before = dict(self.tables)
         self._used: set[str] = set()
         self._claims: dict[str, int] = {}
 
@@ -151,9 +216,13 @@ class Transaction(Snapshot):
         """Record that this commit takes `run` up to `step`; False if an earlier one did."""
         if run in self.runs and self.runs[run] >= step:
             return False
-        self.runs[run] = self._claims[run] = step
+        self.note(run, step)
         return True
 
+    def note(self, name: str, value: int) -> None:
+        """Record a number in this commit, for later jobs to find in `runs`."""
+        self.runs[name] = self._claims[name] = value
+
     def segments(self, table: Table, days: Collection[date] | None = None) -> list[str]:
         self._used.add(table.name)
         return super().segments(table, days)
@@ -191,8 +260,8 @@ class Transaction(Snapshot):
         key = table.key
         affected = self.segments(table, days)
         if affected:
-            segment = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-            stored = self.read_segments(table, affected).select(*key, segment.alias("segment"))
+            segment = segment_of_row().alias("segment")
+            stored = self.read_segments(table, affected).select(*key, segment)
             hits = with_keys(stored, keys, key).select("segment").distinct()
             affected = [hit.segment for hit in hits.collect()]
         if affected:
@@ -200,43 +269,65 @@ class Transaction(Snapshot):
             rows = others if rows is None else others.unionByName(_conform(rows, table))
         self.swap(table, affected, rows)
 
-    def swap(self, table: Table, retired: Collection[str], rows: DataFrame | None = None) -> None:
-        """Take the `retired` segments out of the table and put `rows` in."""
-        kept = set(self.segments(table)).difference(retired)
-        written = [] if rows is None else self._write(table, rows)
-        self.tables[table.name] = sorted(kept.union(written))
+    def swap(
+        self,
+        table: Table,
+        retired: Collection[str],
+        rows: DataFrame | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Take the `retired` segments out of the table and put `rows` in.
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write_id = uuid4().hex
-        folder = self.store.table_folder(table) / write_id
+        Rows that are `arranged` bring their `period`, and each partition is written as it is.
+        """
+        kept = set(self.segments(table)).difference(retired)
+        if rows is not None:
+            columns = [name for name, _ in column_types(table.schema)]
+            filed = rows.select(*columns, "period") if arranged else self._filed(table, rows)
+            kept.update(self._write(table, filed))
+        self.tables[table.name] = sorted(kept)
+
+    def _filed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the `period`. Rebalancing splits a full one over many tasks and gathers thin ones."""
         rows = _conform(rows, table)
+        if table.buckets:
+            return rows.withColumn("period", table.bucket()).hint("rebalance", "period")
         if table.dated_by is None:
-            rows.write.parquet(f"{folder.address}/period={UNDATED}")
+            return rows
+        day = table.dated_by
+        month = F.year(day) * 100 + F.month(day)
+        period = month if self.store.period == "month" else month * 100 + F.dayofmonth(day)
+        return rows.hint("rebalance", day).withColumn("period", F.coalesce(period, F.lit(UNDATED)))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        folder = OwnFolder(self.store.spark, self.store.table_path(table.name))
+        if "period" in rows.columns:
+            rows.write.partitionBy("period").parquet(folder.address)
         else:
-            day = table.dated_by
-            month = F.year(day) * 100 + F.month(day)
-            period = month if self.store.period == "month" else month * 100 + F.dayofmonth(day)
-            # Rebalancing splits a full day over many tasks and gathers thin days in one.
-            by_day = rows.hint("rebalance", day)
-            filed = by_day.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
-            filed.write.partitionBy("period").parquet(folder.address)
-        return self.store.written(table, write_id)
+            rows.write.parquet(f"{folder.address}/period={UNDATED}")
+        periods = folder.names(PERIOD_PATTERN)
+        self.written += [folder / period for period in periods]
+        return [f"{folder.name}/{period}" for period in periods]
 
     def commit(self) -> None:
         """Publish the changes, on top of whatever other jobs committed meanwhile."""
-        if self.tables == self._tables_before and not self._claims:
+        if self.tables == self.base.tables and not self._claims:
             return
-        number, state = self.number, {"tables": self.tables, "runs": self.runs}
-        while not self.store.commit_file(number + 1).create_text(json.dumps(state)):
+        while True:
             newest = self.store.snapshot()
-            number = newest.number
-            state = {"tables": self._on_top_of(newest), "runs": newest.runs | self._claims}
+            state = {
+                "time": max(self.store.clock(), newest.time).timestamp(),
+                "tables": self._on_top_of(newest),
+                "runs": newest.runs | self._claims,
+            }
+            if self.store.commit_file(newest.number + 1).create_text(json.dumps(state)):
+                return
 
     def _on_top_of(self, newest: Snapshot) -> dict[str, list[str]]:
         tables = dict(newest.tables)
         for name in self._used:
             before, ours, theirs = (
-                set(state.get(name, [])) for state in (self._tables_before, self.tables, tables)
+                set(state.get(name, [])) for state in (self.base.tables, self.tables, tables)
             )
             retired, added = before - ours, ours - before
             if not (theirs == before or (self._beside_loads and retired <= theirs)):
@@ -246,6 +337,11 @@ class Transaction(Snapshot):
         return tables
 
 
+def segment_of_row() -> Column:
+    """Name the segment from which a row was read."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+
+
 def period_of(segment: str) -> int:
     return int(segment.rpartition("=")[2])
 

@@ -3,11 +3,12 @@
 from rateboard.sources.store import Table
 
 # poll_id or arrival_id names the log row that brought a quote; imported quotes have neither.
-# correction names the last rule that set the price, and is null for a price as it was offered.
+# price_text is the price as it was written. correction names the last rule that set the price, and
+# is null for a price as it was offered; offered_text keeps the text that a copied price covers.
 HISTORY = Table(
     "quote_history",
     "code string, side string, event_time timestamp, quote_date date, price decimal(20,6), "
-    "poll_id bigint, arrival_id bigint, correction string",
+    "price_text string, poll_id bigint, arrival_id bigint, correction string, offered_text string",
     key=("code", "side", "event_time"),
     dated_by="quote_date",
 )
@@ -26,11 +27,14 @@ PROMOTIONS = Table(
     key=("last_update",),
 )
 
+# With each series' two newest bare prices, from which a board moves on without the history.
 BOARDS = Table(
     "boards",
     "code string, side string, board string, event_time timestamp, final_price decimal(21,6), "
-    "change_ratio decimal(25,2)",
+    "change_ratio decimal(25,2), price decimal(20,6), prev_time timestamp, "
+    "prev_price decimal(20,6)",
     key=("code", "side"),
+    buckets=32,
 )
 
 DAILY_CANDLES = Table(
@@ -75,6 +79,17 @@ REJECTED_HISTORY = Table(
     key=("code", "side", "last_update"),
 )
 
+REPAIR_LOG = Table(
+    "repair_log",
+    "code string, side string, last_update string, price decimal(20,6), event_time timestamp, "
+    "outcome string",
+    key=("code", "side", "last_update"),
+)
+
+REJECTED_FILES = Table(
+    "rejected_files", "file string, raw_text string, reason string", key=("file", "raw_text")
+)
+
 REJECTED_ARRIVALS = Table(
     "rejected_arrivals",
     "arrival_id bigint, received_at timestamp, code string, side string, last_update string, "
@@ -111,6 +126,8 @@ BATCH_TABLES = (
     PROMOTION_LOG,
     POLL_LOG,
     REJECTED_HISTORY,
+    REPAIR_LOG,
+    REJECTED_FILES,
     REJECTED_ARRIVALS,
     REJECTED_FEED,
     REJECTED_MARKUP_REQUESTS,

@@ -41,13 +41,11 @@ def successive_quotes(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     series in one task.
     """
     held = current.select(*SERIES, col("event_time").alias("held_time"))
-    newer = arrivals.join(held, SERIES, "left").where(
-        col("held_time").isNull() | (col("event_time") > col("held_time"))
-    )
     scanned = look_ahead(
-        time_blocks(newer), SERIES, ["event_time"], rival=lowest(col("arrival_id"))
+        time_blocks(arrivals), SERIES, ["event_time"], held, rival=lowest(col("arrival_id"))
     )
-    replacing = scanned.where(col("rival").isNull() | (col("arrival_id") < col("rival")))
+    newer = scanned.where(col("held_time").isNull() | (col("event_time") > col("held_time")))
+    replacing = newer.where(col("rival").isNull() | (col("arrival_id") < col("rival")))
     return replacing.select("arrival_id", *KEY, "price").unionByName(
         current, allowMissingColumns=True
     )
@@ -64,7 +62,7 @@ def append_alerts(changes: Transaction, offered: DataFrame) -> None:
 
     Batches must come in arrival_id order; within a batch, the order of the rows doesn't matter.
     """
-    with cached(first_arrivals(priced(typed_arrivals(offered)))) as arrivals:
+    with cached(first_arrivals(priced(typed_arrivals(offered))).drop("price_text")) as arrivals:
         successive = successive_quotes(changes.read(CURRENT_QUOTES), arrivals)
         with cached(successive), side_by_side(offered.sparkSession) as start:
             start(changes.overwrite, CURRENT_QUOTES, latest_quotes(successive))

@@ -36,7 +36,8 @@ def _with_hour(quotes: DataFrame) -> DataFrame:
 def update_candles(changes: Transaction, offered: DataFrame) -> None:
     """Recompute the candles of the hours that the batch names, however long ago they were."""
     key = HOURLY_CANDLES.key
-    with cached(first_arrivals(typed_arrivals(offered)).drop("received_at")) as arrivals:
+    arrivals = first_arrivals(typed_arrivals(offered)).drop("received_at", "price_text")
+    with cached(arrivals):
         days = days_of(arrivals, "quote_date")
         hours = _with_hour(arrivals).select(*key).distinct()
         earlier = with_keys(_with_hour(changes.read(CANDLE_QUOTES, days)), hours, key)

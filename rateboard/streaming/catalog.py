@@ -19,8 +19,6 @@ STREAM_JOBS = {
 
 STREAM_TABLES = (
     polls.FEED_QUOTES,
-    polls.NEWEST_OFFERS,
-    polls.SOURCE_OFFERS,
     candles.HOURLY_CANDLES,
     candles.CANDLE_QUOTES,
     pairs.SIDE_PAIRS,

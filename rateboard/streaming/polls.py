@@ -1,26 +1,16 @@
 """Jobs on the stream of feed polls. Their results don't depend on the order in which polls land."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import col
 
-from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import utc_date
+from rateboard.jobs.boards import update_boards
+from rateboard.jobs.ingest import merge_and_correct
 from rateboard.operators import feed
-from rateboard.operators.boards import both_boards
-from rateboard.operators.corrections import ALIASES, correct_prices, source_code, under_alias_codes
-from rateboard.operators.keyed import first_per_key, not_yet_stored, update_from
-from rateboard.operators.quotes import KEY, newest_per_group
-from rateboard.session import cached, side_by_side
+from rateboard.operators.keyed import not_yet_stored
 from rateboard.sources.store import Table, Transaction, days_of
-from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, REJECTED_FEED
 from rateboard.streaming.runner import StreamJob
 
-MOMENT = ["code", "event_time"]
-SELL_OFFER_SCHEMA = (
-    "code string, event_time timestamp, quote_date date, poll_id bigint, price decimal(20,6)"
-)
-
 FEED_QUOTES = Table(
     "feed_quotes",
     "poll_id bigint, entry_no bigint, side string, code string, event_time timestamp, "
@@ -28,12 +18,6 @@ FEED_QUOTES = Table(
     key=("poll_id", "entry_no", "side"),
     dated_by="fetched_date",
 )
-# The winning offers of each code's two newest times.
-NEWEST_OFFERS = Table("newest_offers", SELL_OFFER_SCHEMA, key=("code", "event_time"))
-# The offers of codes that have an alias, which may ask for any of their times later.
-SOURCE_OFFERS = Table(
-    "source_offers", SELL_OFFER_SCHEMA, key=("code", "event_time", "poll_id"), dated_by="quote_date"
-)
 
 
 def append_feed_quotes(changes: Transaction, polls: DataFrame) -> None:
@@ -45,74 +29,12 @@ def append_feed_quotes(changes: Transaction, polls: DataFrame) -> None:
     changes.append(FEED_QUOTES, quotes.withColumn("fetched_date", fetched_date))
 
 
-def merge_into_history(changes: Transaction, polls: DataFrame) -> None:
-    """Merge polls into the corrected history, and set aside what cannot be read.
-
-    Only the quotes that share a time and an instrument with the batch are corrected again, and a
-    stored segment is rewritten only if one of its rows really changes.
-    """
-    with cached(feed.feed_entries(polls)) as entries, side_by_side(polls.sparkSession) as start:
-        days = days_of(entries, "quote_date")
-        start(changes.insert, REJECTED_FEED, feed.rejected_entries(entries))
-        offers = feed.split_sides(feed.first_entries(entries))
-        corrected = correct_prices(_winners(offers, changes.read(HISTORY, days)))
-        unchanged = col("stays") & col("price").eqNullSafe(col("stored_price"))
-        with cached(corrected.where(~unchanged)) as changed:
-            outdated = changed.where("is_stored")
-            changes.replace(HISTORY, outdated, changed, days_of(outdated, "quote_date"))
-
-
-def _winners(offers: DataFrame, history: DataFrame) -> DataFrame:
-    """Decide between the offers and the stored quotes that a correction could link to them.
-
-    A stored quote `stays` unless it came from a later poll than the offer.
-    """
-    source = source_code(col("code")).alias("source")
-    linked = history.select("*", source, F.lit(True).alias("is_stored")).join(
-        offers.select(source, "event_time"), ["source", "event_time"], "left_semi"
-    )
-    rivals = offers.withColumn("is_stored", F.lit(False))
-    both = linked.unionByName(rivals, allowMissingColumns=True)
-
-    def stored(name: str) -> Column:
-        return F.max(F.when(col("is_stored"), col(name)))
-
-    def offered(name: str) -> Column:
-        return F.max(F.when(~col("is_stored"), col(name)))
-
-    overtaken = F.coalesce(offered("poll_id") < stored("poll_id"), F.lit(False))
-    stays = F.bool_or("is_stored") & ~overtaken
-    return both.groupBy(*KEY, "quote_date").agg(
-        F.when(stays, stored("price")).otherwise(offered("price")).alias("price"),
-        F.when(stays, stored("poll_id")).otherwise(offered("poll_id")).alias("poll_id"),
-        stored("arrival_id").alias("arrival_id"),
-        stored("price").alias("stored_price"),
-        F.bool_or("is_stored").alias("is_stored"),
-        stays.alias("stays"),
-    )
-
-
-def update_boards(changes: Transaction, polls: DataFrame) -> None:
-    """Rebuild both boards from each code's two newest times and the markups as they are now.
-
-    After the corrections both sides hold the feed's sell price, so only that is kept.
-    """
-    firsts = feed.first_entries(feed.feed_entries(polls))
-    offers = firsts.drop(BUY).withColumnRenamed(SELL, "price")
-    with cached(offers), side_by_side(polls.sparkSession) as start:
-        known = first_per_key(changes.read(NEWEST_OFFERS).unionByName(offers), MOMENT, ["poll_id"])
-        start(changes.overwrite, NEWEST_OFFERS, newest_per_group(known, ["code"], 2))
-        start(changes.append, SOURCE_OFFERS, offers.where(col("code").isin(*ALIASES.values())))
-
-    newest = changes.read(NEWEST_OFFERS)
-    alias_days = days_of(newest.where(col("code").isin(*ALIASES)), "quote_date")
-    sources = first_per_key(changes.read(SOURCE_OFFERS, alias_days), MOMENT, ["poll_id"])
-    corrected = update_from(newest, under_alias_codes(sources).select(*MOMENT, "price"), MOMENT)
-    quotes = corrected.withColumn("side", F.explode(F.lit([BUY, SELL])))
-    # Read past the transaction: a markup that changes meanwhile is no conflict.
-    changes.overwrite(BOARDS, both_boards(quotes, changes.store.read(MARKUPS)))
+def merge_into_boards(changes: Transaction, polls: DataFrame) -> None:
+    """Merge polls into the stored history, and move both boards on with it."""
+    merge_and_correct(changes, polls)
+    update_boards(changes)
 
 
 FEED_QUOTES_JOB = StreamJob("feed-quotes", "feed_polls", append_feed_quotes)
-HISTORY_JOB = StreamJob("history", "feed_polls", merge_into_history)
-BOARDS_JOB = StreamJob("boards", "feed_polls", update_boards)
+HISTORY_JOB = StreamJob("history", "feed_polls", merge_and_correct)
+BOARDS_JOB = StreamJob("boards", "feed_polls", merge_into_boards)

@@ -6,5 +6,5 @@ from rateboard.streaming.runner import StreamJob
 
 # Markup requests may land in any order.
 MARKUPS_JOB = StreamJob("markups", "markup_requests", merge_requests)
-# A toggle depends on all that came before it, so these batches must come in request_id order.
+# A toggle depends on all that came before it, so a request that lands late acts when it lands.
 PROMOTIONS_JOB = StreamJob("promotions", "promo_requests", apply_in_order)

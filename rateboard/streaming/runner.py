@@ -8,13 +8,15 @@ number, which makes a batch that Spark replays after a stop do nothing.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.streaming import StreamingQuery
 
+from rateboard.jobs.upkeep import GRACE, free_space
 from rateboard.session import scratch_scope
 from rateboard.sources.inputs import SCHEMAS
 from rateboard.sources.store import Store, Transaction, WriteConflict
@@ -47,33 +49,53 @@ def commit_batch(job: StreamJob, store: Store, batch: DataFrame, run: str, batch
                 raise
 
 
-def start(
+def follow(spark: SparkSession, log: str, inbox: str, max_files: int | None = None) -> DataFrame:
+    """Read the Parquet files that land in `inbox` as the stream of a log."""
+    reader = spark.readStream.schema(SCHEMAS[log])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(inbox)
+
+
+def run_batches(
     job: StreamJob,
     store: Store,
-    inbox: str,
-    every: str | None = POLL_INTERVAL,
-    max_files: int | None = None,
+    stream: DataFrame,
+    every: str | None,
+    grace: timedelta,
+    after_commit: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Follow the Parquet files that land in `inbox`; with `every=None`, until it is drained."""
+    """Commit a stream batch by batch, freeing the segments that it replaced over `grace` ago."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, and so does the query's id.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit_batch(job, store, batch, f"{job.name}:{query_id}", batch_id)
+        if after_commit:
+            after_commit()
+        free_space(store, grace)
 
-    reader = store.spark.readStream.schema(SCHEMAS[job.log])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        reader.parquet(inbox)
-        .writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", (store.root / f"checkpoints/{job.name}").address)
         .trigger(**trigger)
         .start()
     )
 
 
+def start(
+    job: StreamJob,
+    store: Store,
+    inbox: str,
+    every: str | None = POLL_INTERVAL,
+    max_files: int | None = None,
+    grace: timedelta = GRACE,
+) -> StreamingQuery:
+    """Run a job on the files that land in `inbox`; with `every=None`, until it is drained."""
+    return run_batches(job, store, follow(store.spark, job.log, inbox, max_files), every, grace)
+
+
 def drain(job: StreamJob, store: Store, inbox: str, max_files: int | None = None) -> None:
     """Process what has landed since the job last stopped, and stop again."""
     start(job, store, inbox, None, max_files).awaitTermination()

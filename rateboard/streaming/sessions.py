@@ -1,28 +1,30 @@
-"""The periods in which each instrument is being quoted, from the stream of arriving quotes."""
+"""The periods in which each instrument is being quoted, from the stream of arriving quotes.
 
-from datetime import date
+A session is stored as one row for each day on which it has quotes, and `read_sessions` joins these
+rows up. So a batch opens only the days of its own quotes, even for a session that never ends.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.functions.times import MINUTE, time_slot, utc_date
-from rateboard.operators.keyed import not_yet_stored
-from rateboard.operators.quotes import SERIES, timed, typed_arrivals
+from rateboard.operators.keyed import not_yet_stored, with_keys
+from rateboard.operators.quotes import typed_arrivals
 from rateboard.session import cached, side_by_side
-from rateboard.sources.store import Table, Transaction, with_adjacent_days
+from rateboard.sources.store import Snapshot, Table, Transaction
 from rateboard.streaming.runner import StreamJob
 
 # A longer pause ends a session.
 MAX_PAUSE = 10 * MINUTE
 
-# A session that crosses midnight has no session_date, so that every batch looks at it.
+CODE_DAY = ["code", "quote_date"]
+
 SESSIONS = Table(
     "quote_sessions",
-    "code string, session_start timestamp, session_end timestamp, arrivals bigint, "
-    "session_date date",
+    "code string, session_start timestamp, session_end timestamp, arrivals bigint, quote_date date",
     key=("code", "session_start"),
-    dated_by="session_date",
+    dated_by="quote_date",
 )
 COUNTED_ARRIVALS = Table(
     "session_arrivals",
@@ -35,7 +37,7 @@ COUNTED_ARRIVALS = Table(
 def session_pieces(arrivals: DataFrame) -> DataFrame:
     """Shrink arrivals to one short session per code and ten minutes, before any sorting."""
     return (
-        arrivals.groupBy("code", time_slot(col("event_time"), MAX_PAUSE).alias("slot"))
+        arrivals.groupBy(*CODE_DAY, time_slot(col("event_time"), MAX_PAUSE).alias("slot"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
@@ -45,53 +47,45 @@ def session_pieces(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def link_pieces(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Return the pieces and the stored sessions that they touch, with the `session_no` they share.
+def join_pieces(pieces: DataFrame, group: list[str]) -> DataFrame:
+    """Merge the pieces of each group that overlap or lie at most `MAX_PAUSE` apart.
 
-    A code's window holds at most two rows for any ten minutes, however many quotes it has.
+    A window holds at most two rows for any ten minutes, however many quotes there are.
     """
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        pieces.withColumn("is_new", F.lit(True))
-    )
-    in_time = Window.partitionBy("code").orderBy("session_start", "is_new")
+    in_time = Window.partitionBy(*group).orderBy("session_start")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_seconds("session_start") - F.unix_seconds(reached)
     return (
-        both.withColumn("after_pause", pause > MAX_PAUSE)
+        pieces.withColumn("after_pause", pause > MAX_PAUSE)
         .withColumn("session_no", F.count_if("after_pause").over(in_time))
-        .withColumn("touched", F.bool_or("is_new").over(Window.partitionBy("code", "session_no")))
-        .where("touched")
+        .groupBy(*group, "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("arrivals").alias("arrivals"),
+        )
+        .drop("session_no")
     )
 
 
-def _merge(linked: DataFrame) -> DataFrame:
-    sessions = linked.groupBy("code", "session_no").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("arrivals").alias("arrivals"),
-    )
-    first_day, last_day = utc_date(col("session_start")), utc_date(col("session_end"))
-    return sessions.withColumn("session_date", F.when(first_day == last_day, first_day))
+def read_sessions(state: Snapshot) -> DataFrame:
+    """Return the stored sessions, each as one row."""
+    return join_pieces(state.read(SESSIONS), ["code"])
 
 
 def update_sessions(changes: Transaction, offered: DataFrame) -> None:
     """Add the batch's arrivals to the stored sessions, joining those that late rows connect."""
-    received = offered.withColumn("received_date", utc_date(col("received_at")))
-    received_days, days = _days(typed_arrivals(received))
+    arrivals = typed_arrivals(offered).select(
+        "arrival_id", *CODE_DAY, "event_time", utc_date(col("received_at")).alias("received_date")
+    )
+    received_days, days = arrivals.agg(*map(F.collect_set, ("received_date", "quote_date"))).first()
     counted = changes.read(COUNTED_ARRIVALS, received_days)
-    unseen = not_yet_stored(received.drop("price").distinct(), counted, ["arrival_id"])
-    new = timed(unseen).dropna(subset=SERIES).drop("side", "last_update")
+    new = not_yet_stored(arrivals.distinct(), counted, ["arrival_id"])
     with cached(new), side_by_side(offered.sparkSession) as start:
         start(changes.append, COUNTED_ARRIVALS, new)
-        stored = changes.read(SESSIONS, days).drop("session_date")
-        with cached(link_pieces(stored, session_pieces(new))) as linked:
-            changes.replace(SESSIONS, linked.where(~col("is_new")), _merge(linked), days)
-
-
-def _days(arrivals: DataFrame) -> tuple[list[date], set[date]]:
-    """Return the days on which the rows were received, and those of the sessions they can touch."""
-    received, quoted = arrivals.agg(*map(F.collect_set, ("received_date", "quote_date"))).first()
-    return received, with_adjacent_days(quoted)
+        touched = with_keys(changes.read(SESSIONS, days), new.select(*CODE_DAY).distinct(), CODE_DAY)
+        sessions = join_pieces(touched.unionByName(session_pieces(new)), CODE_DAY)
+        changes.replace(SESSIONS, touched, sessions, days)
 
 
 SESSIONS_JOB = StreamJob("sessions", "quote_arrivals", update_sessions)
