@@ -41,4 +41,4 @@ def sample_dir() -> str:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "store"), "day")

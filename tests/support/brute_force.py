@@ -15,7 +15,7 @@ import numpy as np
 from duckdb import DuckDBPyConnection
 
 from rateboard.plans.sql import equivalent_sql, has_sql
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows, feed_time, rows_of
 
 
 def fetch(tables: DuckDBPyConnection, term: str, columns: str) -> list[tuple]:
@@ -106,6 +106,31 @@ def markup_request_rejects(tables: DuckDBPyConnection) -> list[tuple]:
     return [(*request, fault) for request in requests if (fault := _request_fault(request[2]))]
 
 
+def raw_store_publish(tables: DuckDBPyConnection) -> list[tuple]:
+    """Load the polls with their numbers as written, which a database's JSON reader rewrites."""
+    stored = fetch(tables, "quotes", "code, side, event_time, price_text")
+    texts = {row[:3]: row[3] for row in stored}
+    codes = {code for (code,) in rows_of(tables.sql("SELECT code FROM quote_history"))}
+    payloads = dict(fetch(tables, "polls", "poll_id, payload"))
+    for poll_id, number, code, time in fetch(tables, "entries", "poll_id, entry_no, code, event_time"):
+        codes.add(code)
+        if code is not None and time is not None:
+            data = json.loads(payloads[poll_id], parse_int=str, parse_float=str)["data"]
+            entry = list(data.values())[number - 1]
+            texts.setdefault((code, "buy", time), entry.get("alis"))
+            texts.setdefault((code, "sell", time), entry.get("satis"))
+    for code, side, time in texts:
+        if code == "USDIRRt" and side in ("buy", "sell"):
+            texts[code, side, time] = texts.get(("USDIRR", side, time), texts[code, side, time])
+    for code, side, time in texts:
+        if side == "buy":
+            texts[code, side, time] = texts.get((code, "sell", time), texts[code, side, time])
+    newest = sorted(texts, key=lambda key: (datetime.max - key[2], key[:2]))[:100]
+    recent = [(*key[:2], feed_time(key[2]), texts[key], n) for n, key in enumerate(newest, 1)]
+    listed = [("instruments", code, None, None, None, None) for code in codes - {None}]
+    return listed + [("recent", *row) for row in recent]
+
+
 def currency_groups(tables: DuckDBPyConnection) -> list[tuple]:
     groups: dict[str, set[str]] = {}
     for pair in fetch(tables, "pair_quotes", "DISTINCT base, counter"):
@@ -263,6 +288,7 @@ EXPECTED_ROWS = {
     "promotion_replay": lambda tables: replay_flags(tables)[0],
     "stream_promotions": stream_promotions,
     "markup_request_rejects": markup_request_rejects,
+    "raw_store_publish": raw_store_publish,
     "currency_groups": currency_groups,
     "implied_local_prices": implied_local_prices,
 }

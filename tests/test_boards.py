@@ -128,3 +128,11 @@ def test_only_a_whole_export_replaces_the_one_before(spark, tmp_path):
     assert published(spark, tmp_path) == [
         {"code": "C", "type": "sell", "price": None, "lastUpdate": "01-02-2024 00:00:00"}
     ]
+
+
+def test_editions_go_on_after_older_ones_are_gone(spark, tmp_path):
+    (tmp_path / "edition-000003").mkdir()
+    (tmp_path / "edition-000003" / "_PUBLISHED").touch()
+    assert current_edition(spark, str(tmp_path)).endswith("000003")
+    publish.publish_raw_quotes(history_table(spark, [("A", "buy", at(), 1)]), str(tmp_path))
+    assert current_edition(spark, str(tmp_path)).endswith("000004")

@@ -12,7 +12,11 @@ from tests.support.awkward import write_tables
 from tests.support.rows import at, feed_time, payload, rows_of, table
 
 TABLES = {
-    "quote_history": [("USDIRR", "sell", feed_time(at(hours=-n)), "100") for n in range(1, 20)],
+    "quote_history": [
+        ("UNTIMED", "sell", "soon", "1"),
+        ("USDIRR", "sell", feed_time(at(hours=-1)), "1,5"),
+        *(("USDIRR", "sell", feed_time(at(hours=-n)), "100") for n in range(2, 20)),
+    ],
     "promotions": [("2024-01-01 00:00:00+00", "welcome", True)],
     "feed_polls": [(1, at(), payload(("USDIRR", 1, 110, at())))],
     "quote_arrivals": [(1, at(), "EURUSD", "sell", feed_time(at(days=-1)), "1.1")],
@@ -35,7 +39,8 @@ def test_from_setup_to_published_boards(spark, store, data, tmp_path):
         run(job, "--data", data)
     run("toggle-promotions", "--run-id", "1")
     run("clean", "--run-id", "1", "--share", "1/2")
-    run("compact")
+    for job in ("repair", "compact", "list-expired"):
+        run(job)
     for view in VIEWS:
         run("publish", view, "--out", str(tmp_path / view), "--now", "2024-03-01T12:00")
         assert list(Path(tmp_path, view).rglob("_PUBLISHED"))
@@ -44,6 +49,10 @@ def test_from_setup_to_published_boards(spark, store, data, tmp_path):
     assert rows_of(store.read(PROMOTIONS), "enabled") == [(False,), (False,)]
     board = read_export(spark, str(tmp_path / "price"), "type string, price double")
     assert rows_of(board) == [("buy", 100), ("sell", 310)]
+    codes = read_export(spark, str(tmp_path / "instruments"), "code string")
+    assert rows_of(codes) == [("UNTIMED",), ("USDIRR",)]
+    recent = read_export(spark, str(tmp_path / "recent"), "price string")
+    assert [price for (price,) in rows_of(recent)] == ["1,5", *["100"] * 8, "110", "110"]
 
 
 def test_a_stream_runs_until_drained(spark, store, tmp_path):
@@ -55,7 +64,7 @@ def test_a_stream_runs_until_drained(spark, store, tmp_path):
 
 def test_a_query_is_saved(spark, data, tmp_path):
     main(["query", "instrument_list", "--data", data, "--save", str(tmp_path / "codes")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "codes"))) == [("USDIRR",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "codes"))) == [("UNTIMED",), ("USDIRR",)]
 
 
 def test_every_query_says_what_it_does(capsys):

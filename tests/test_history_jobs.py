@@ -4,11 +4,9 @@ from fractions import Fraction
 import pytest
 
 from rateboard.jobs import history
-from rateboard.jobs.database import sync_database
 from rateboard.jobs.setup import import_history
 from rateboard.operators.quotes import KEY
 from rateboard.operators.retention import find_cut, is_kept, retain_newest
-from rateboard.sources.database import QuoteDatabase, configured_url
 from rateboard.sources.tables import HISTORY, REJECTED_ARRIVALS, REJECTED_HISTORY
 from tests.support.faults import stopped_at_commit
 from tests.support.rows import arrival_table, at, history_table, quote_table, rows_of, table
@@ -100,15 +98,13 @@ def test_a_cleaned_key_comes_back_and_a_replay_resumes(spark, store):
         assert prices(store) == [60, 0]
 
 
-def test_the_database_keeps_text_exactly_and_takes_each_key_once(spark):
-    stored = [
-        ("A", "buy", at(), None),
-        ("A ", "buy", at(), ""),
-        ("Ç" * 500, "buy", at(days=20), " 1"),
-    ]
-    offers = [("A", "buy", at(), 5), ("a", "buy", at(days=-1), "NaN"), ("a", "buy", at(days=-1), 6)]
-    offered = arrival_table(spark, [(n, at(), *offer) for n, offer in enumerate(offers)])
-    database = QuoteDatabase(spark, configured_url(spark), connections=3)
+def test_a_repair_moves_each_readable_row_once(spark, store):
+    times = ["01-02-2024 00:00:00", "2024-02-01 00:00:00", "2024-02-02 00:00:00", "soon"]
+    rows = [("A", "buy", time, str(price)) for price, time in enumerate(times)]
+    import_history(store, table(spark, rows, "quote_history"))
+    with stopped_at_commit():
+        history.repair_quarantine(store)
+    assert prices(store) == [0]
     for _ in range(2):
-        sync_database(database, history_table(spark, stored), offered)
-    assert rows_of(database.read()) == rows_of(history_table(spark, [*stored, offers[1]]))
+        history.repair_quarantine(store)
+        assert (prices(store), rows_of(store.read(REJECTED_HISTORY))) == ([0, 2], rows[1::2])

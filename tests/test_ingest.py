@@ -1,11 +1,20 @@
-from rateboard.jobs.ingest import load_and_correct, load_polls
+import pytest
+
+from rateboard.jobs.ingest import load_and_correct, load_polls, quarantine_files
 from rateboard.jobs.refresh import refresh
 from rateboard.jobs.setup import import_history
 from rateboard.operators import feed
 from rateboard.operators.corrections import copy_alias_prices, correct_prices, mirror_sells
 from rateboard.operators.quotes import KEY, typed_quotes
-from rateboard.sources.landing import scan_documents
-from rateboard.sources.tables import HISTORY, POLL_LOG, REJECTED_FEED, REJECTED_MARKUP_REQUESTS
+from rateboard.sources.landing import land_polls, scan_documents, scan_landed_polls
+from rateboard.sources.store import PERIODS, Store
+from rateboard.sources.tables import (
+    HISTORY,
+    POLL_LOG,
+    REJECTED_FEED,
+    REJECTED_FILES,
+    REJECTED_MARKUP_REQUESTS,
+)
 from tests.support.awkward import awkward_tables
 from tests.support.faults import stopped_at_commit
 from tests.support.rows import at, history_table, payload, rows_of, table
@@ -72,6 +81,50 @@ def test_loading_resumes_after_the_last_finished_poll(spark, store):
     assert rows_of(store.read(POLL_LOG), "poll_id", "inserted", "skipped") == [(1, 2, 0), (2, 2, 2)]
 
 
+def test_a_late_poll_is_loaded_logged_and_wins_its_keys(spark, store):
+    load_and_correct(store, polls(spark, payload(("A", 1, 5, at())), first_id=5))
+    load_and_correct(store, polls(spark, "[", payload(("A", 1, 4, at()), ("B", 1, 2, at())), first_id=3))
+    assert [price for *_, price in prices(store)] == [4, 4, 2, 2]
+    assert rows_of(store.read(POLL_LOG), "poll_id", "inserted") == [(3, 0), (4, 4), (5, 2)]
+    assert rows_of(store.read(REJECTED_FEED), "poll_id") == [(3,)]
+
+
+@pytest.mark.parametrize("period", PERIODS)
+def test_several_loads_give_the_prices_of_one_however_they_are_filed(spark, tmp_path, period):
+    store = Store(spark, str(tmp_path), period)
+    stored = [("USDIRR", "buy", 10), ("USDIRR", "sell", 11), ("USDIRRt", "buy", 1)]
+    import_history(store, history_table(spark, [(*row[:2], at(), row[2]) for row in stored]))
+    for number, time in enumerate([at(days=1), at(days=2), at(hours=1)]):
+        offered = polls(spark, payload(("A", 1, 2, time)), first_id=number)
+        load_and_correct(store, offered, whole_history=number == 2)
+    assert [price for *_, price in prices(store)[6:]] == [11, 11, 10]
+
+
+def test_a_load_rewrites_only_the_segments_whose_rows_change(spark, store):
+    def segments_after(number, *entries):
+        load_and_correct(store, polls(spark, payload(*entries), first_id=number))
+        return set(store.snapshot().segments(HISTORY))
+
+    bystander = segments_after(1, ("A", 1, 2, at()))
+    both = segments_after(2, ("USDIRRt", 1, 2, at()))
+    assert segments_after(3, ("A", 8, 9, at()), ("USDIRRt", 8, 9, at())) == both
+    after_source = segments_after(4, ("USDIRR", 5, 6, at()))
+    assert after_source & both == bystander and len(after_source) == 2
+
+
+def test_damaged_landed_lines_are_quarantined_once(spark, store, tmp_path):
+    folder = tmp_path / "landing"
+    land_polls(polls(spark, "whole"), str(folder))
+    # Two damaged lines, made up for the test.
+    damaged = ['{"payload": "no id"}', '{"poll_id": 2, "payload": "cut o']
+    (folder / "more.json").write_text("\n".join(damaged))
+    landed = scan_landed_polls(spark, str(folder))
+    for _ in range(2):
+        quarantine_files(store, landed.rejects)
+    assert rows_of(landed.polls) == [(1, at(), "whole")]
+    assert [text for (text,) in rows_of(store.read(REJECTED_FILES), "raw_text")] == damaged
+
+
 def test_both_corrections_at_once_equal_one_after_the_other(spark):
     quotes = typed_quotes(table(spark, awkward_tables(seed=3)["quote_history"], "quote_history"))
     aliases = {"USDIRRt": "USDIRR", "": "USDIRR", "EURIRR": "TRYIRR"}
@@ -84,7 +137,9 @@ def test_saved_answers_are_read_as_polls(spark, tmp_path):
     (tmp_path / "poll-17.json").write_text(payload(("A", 1, 2, "now")).replace(", ", ",\n"))
     (tmp_path / "18.json").write_text("{")
     (tmp_path / "notes.json").write_text(SNAPSHOT)
-    entries = feed.feed_entries(scan_documents(spark, str(tmp_path)))
+    landed = scan_documents(spark, str(tmp_path))
+    assert rows_of(landed.rejects, "raw_text") == [(SNAPSHOT,)]
+    entries = feed.feed_entries(landed.polls)
     assert rows_of(feed.coded_entries(entries)) == [(17, 1, "A", 1, 2, "now")]
 
 

@@ -3,17 +3,18 @@
 import re
 
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from rateboard.operators import audits, boards, corrections
+from rateboard.models.screening import learn_profiles, score_arrivals
+from rateboard.operators import audits, boards, charts, corrections, display
 from rateboard.operators.markups import with_markup
-from rateboard.operators.quotes import one_series, with_previous
+from rateboard.operators.quotes import first_arrivals, latest_quotes, one_series, with_previous
 from rateboard.operators.salting import with_group_values
 from rateboard.operators.smoothing import smooth
 from rateboard.sources.inputs import Inputs
+from rateboard.streaming.alerts import successive_quotes
 from tests.support.rows import rows_of, table
 from tests.support.settings import session_settings
 
@@ -57,7 +58,9 @@ def test_both_corrections_share_one_scan_and_one_shuffle(inputs, plan_of):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort ")) == (1, 1, 1)
 
 
-@pytest.mark.parametrize("operator", [smooth, audits.spikes, audits.unchanged_runs])
+@pytest.mark.parametrize(
+    "operator", [smooth, audits.spikes, audits.unchanged_runs, charts.time_weighted_means]
+)
 def test_block_operators_read_the_history_once(inputs, plan_of, operator):
     plan = plan_of(operator(inputs.quotes()))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
@@ -92,10 +95,28 @@ def test_an_aggregate_is_joined_back_by_key_and_salt(inputs, plan_of):
     assert rows_of(counted) == rows_of(plain)
 
 
-@pytest.mark.parametrize(("megabytes", "shuffled"), [(0.1, False), (5, True), (100, False)])
-def test_only_a_history_of_one_or_two_splits_is_dealt_out(
-    inputs, plan_of, monkeypatch, megabytes, shuffled
-):
-    monkeypatch.setattr(Inputs, "size", lambda *_: megabytes * 2**20)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
-    assert ("Exchange" in plan_of(inputs.quotes())) == shuffled
+@pytest.mark.parametrize("operator", [display.display_history, boards.change_history])
+def test_the_history_is_read_once_and_meets_its_markups_by_salt(inputs, plan_of, operator):
+    result = operator(inputs.quotes(), inputs.markups())
+    plan = plan_of(result)
+    assert plan.count("quote_history.parquet") == 1
+    assert re.search(r"SortMergeJoin \[code#\d+, side#\d+, salt#\d+\]", plan)
+    with session_settings(inputs.spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        by_broadcast = rows_of(operator(inputs.quotes(), inputs.markups()))
+    assert rows_of(result) == by_broadcast
+
+
+def test_the_display_board_filters_the_history_before_it_shuffles_it(inputs, plan_of):
+    plan = plan_of(display.display_board(inputs.quotes(), inputs.markups()))
+    (above_the_scan, _) = plan.split("quote_history.parquet")
+    assert re.search(r"Filter .*xxhash64\(code", above_the_scan.rpartition("Exchange")[2])
+
+
+def test_arrivals_are_never_joined_on_their_instrument_alone(inputs, plan_of):
+    scores = score_arrivals(inputs.table("quote_arrivals"), learn_profiles(inputs.quotes()))
+    (keys,) = re.findall(r"Join \[(.*?)\]", plan_of(scores))
+    assert re.findall(r"(\w+)#", keys) == ["code", "quote_date", "salt"]
+
+    successive = successive_quotes(latest_quotes(inputs.quotes()), first_arrivals(inputs.arrivals()))
+    (_, joined) = plan_of(successive).split("SortMergeJoin")
+    assert "block#" in re.search(r"Aggregate\(keys?=\[(.*?)\]", joined)[1]

@@ -86,3 +86,15 @@ def test_toggles_alternate_until_a_post(spark, store, stored, enabled_rows):
         promotions.replay_promotion_requests(store, table(spark, rows * 2, "promo_requests"))
     assert [row[-1] for row in rows_of(store.read(tables.PROMOTION_LOG))] == enabled_rows
     assert flags_of(store) == [False, True] + [False] * len(stored)
+
+
+def test_late_requests_act_when_they_land_and_refused_posts_are_kept(spark, store):
+    first = [(5, at(), "post", '{"textvalue": "on time"}')]
+    late = [(2, at(), "toggle", None), (3, at(), "post", "{}")]
+    late += [(4, at(seconds=1), "post", '{"textvalue": "late"}')]
+    for rows in (first, late + first):
+        promotions.replay_promotion_requests(store, table(spark, rows, "promo_requests"))
+    shown = rows_of(store.read(tables.PROMOTIONS), "textvalue", "enabled")
+    assert shown == [("late", True), ("on time", False)]
+    assert store.read(tables.PROMOTION_LOG).count() == 4
+    assert rows_of(store.read(tables.REJECTED_POSTS), "request_id", "body") == [(3, "{}")]

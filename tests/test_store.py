@@ -4,9 +4,8 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from rateboard.jobs.upkeep import compact, unused_folders
 from rateboard.session import materialize, scratch_scope, side_by_side
-from rateboard.sources.files import last_number
+from rateboard.sources.files import Location
 from rateboard.sources.store import UNDATED, Store, Table, WriteConflict, period_of
 from tests.support.rows import rows_of, table
 
@@ -24,9 +23,11 @@ def append(store, *rows):
         changes.append(NOTES, notes(store, *rows))
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 3, 4, 7, 8, 9, 1000])
-def test_the_last_number_is_found(count):
-    assert last_number(lambda number: number <= count) == count
+def test_numbered_entries_are_found_across_gaps(spark, tmp_path):
+    for name in ("9.json", "0010.json", "3.json", "11.json.1f.draft", "notes.json"):
+        (tmp_path / name).touch()
+    assert Location(spark, str(tmp_path)).numbers(suffix=".json") == [3, 9, 10]
+    assert Location(spark, str(tmp_path / "absent")).numbers() == []
 
 
 def test_changes_show_only_after_the_commit(store):
@@ -102,18 +103,6 @@ def test_upkeep_commits_beside_a_load_but_not_beside_an_update_of_its_segments(s
     assert rows_of(store.read(NOTES), "text") == [("loaded",), ("updated",)]
 
 
-def test_compaction_keeps_the_rows_and_removes_no_file(store):
-    for number in range(3):
-        append(store, (number, FEB_1, "busy"))
-    append(store, (9, FEB_2, "quiet"))
-    before = rows_of(store.read(NOTES))
-    compact(store, NOTES, crowded=3)
-    assert rows_of(store.read(NOTES)) == before
-    assert len(store.snapshot().segments(NOTES)) == 2
-    unused = unused_folders(store, NOTES)
-    assert len(unused) == 3 and all(Path(folder).is_dir() for folder in unused)
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(3)).inputFiles()
@@ -125,7 +114,7 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
         return Path(urlsplit(materialize(rows).inputFiles()[0]).path)
 
     before = file_of(spark.range(3))
-    with scratch_scope():
-        inside = file_of(spark.range(3))
+    with scratch_scope() as keep:
+        inside, kept = file_of(spark.range(3)), keep(spark.range(3))
         assert inside.exists()
-    assert before.exists() and not inside.exists()
+    assert before.exists() and not inside.exists() and kept.count() == 3

@@ -1,25 +1,61 @@
 """Streams under disorder, repeats and stops. `test_queries` covers them in order of arrival."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from rateboard.jobs.setup import import_markups
+from rateboard.cli import main
+from rateboard.jobs.boards import boards_as_of
+from rateboard.jobs.history import delete_quotes
+from rateboard.jobs.setup import import_history, import_markups
 from rateboard.plans.sql import equivalent_sql
+from rateboard.sources.exports import read_export
 from rateboard.sources.inputs import Inputs
-from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, REJECTED_FEED
+from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, PROMOTIONS, REJECTED_FEED
 from rateboard.streaming import alerts, candles, pairs, polls, requests, runner, sessions
+from rateboard.streaming.catalog import STREAM_JOBS
 from tests.support.awkward import awkward_tables, write_tables
 from tests.support.faults import stopped_at_commit
 from tests.support.rows import (
     arrival_table,
     assert_same_rows,
     at,
+    feed_time,
+    history_table,
     open_tables,
     payload,
     rows_of,
     table,
 )
 
+# A few rows of each log. The last lands after a stop, the others before it.
+LOG_ROWS = {
+    "feed_polls": [(n, at(), payload(("A", 1, 2 + n, at(hours=n)))) for n in range(2)],
+    "markup_requests": [
+        (n, at(), f'[{{"code": "C{n}", "type": "buy", "value": {n}}}]') for n in range(2)
+    ],
+    "promo_requests": [(0, at(), "post", '{"textvalue": ""}'), (1, at(), "toggle", None)],
+    "quote_arrivals": [
+        (0, at(), "A", "sell", feed_time(at()), "2"),
+        (1, at(), "A", "sell", feed_time(at(seconds=1)), "3"),
+        (2, at(), "A", "buy", feed_time(at()), "1"),
+        (3, at(), "A", "buy", feed_time(at(seconds=1)), "5"),
+    ],
+}
+# What each job must then hold: a table, one of its columns, and the values.
+AFTER_THE_STOP = {
+    "feed-quotes": (polls.FEED_QUOTES, "price", [1, 1, 2, 3]),
+    "history": (HISTORY, "price", [2, 2, 3, 3]),
+    "boards": (BOARDS, "change_ratio", [0.5, 0.5]),
+    "markups": (MARKUPS, "markup", [0, 1]),
+    "promotions": (PROMOTIONS, "enabled", [False]),
+    "candles": (candles.HOURLY_CANDLES, "quote_count", [2, 2]),
+    "side-pairs": (pairs.SIDE_PAIRS, "spread", [-2, 1]),
+    "alerts": (alerts.PRICE_ALERTS, "arrival_id", [1, 3]),
+    "sessions": (sessions.SESSIONS, "arrivals", [4]),
+}
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
@@ -48,19 +84,70 @@ def test_overlapping_batches_in_any_order_give_the_same_tables(inputs, store, jo
     with open_tables(inputs.folder) as tables:
         for stored, name in expected.items():
             wanted = tables.sql(equivalent_sql(name))
-            assert_same_rows(rows_of(store.read(stored), *wanted.columns), rows_of(wanted))
+            in_parts = stored is sessions.SESSIONS
+            held = sessions.read_sessions(store.snapshot()) if in_parts else store.read(stored)
+            assert_same_rows(rows_of(held, *wanted.columns), rows_of(wanted))
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_stopped_stream_loses_and_repeats_nothing(spark, store, tmp_path, committed):
-    job = runner.StreamJob("copy", "markups", lambda changes, batch: changes.append(MARKUPS, batch))
-    inbox = str(tmp_path / "inbox")
-    table(spark, [("A", "buy", "1")], "markups").write.parquet(inbox)
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_stopped_stream_loses_and_repeats_nothing(spark, store, tmp_path, name, committed):
+    job, inbox = STREAM_JOBS[name], str(tmp_path / "inbox")
+    *before, after = LOG_ROWS[job.log]
+    table(spark, before, job.log).write.parquet(inbox)
     with stopped_at_commit(committed=committed):
         runner.drain(job, store, inbox)
-    table(spark, [("B", "buy", "2")], "markups").write.parquet(inbox, mode="append")
+    table(spark, [after], job.log).write.parquet(inbox, mode="append")
     runner.drain(job, store, inbox)
-    assert rows_of(store.read(MARKUPS), "code") == [("A",), ("B",)]
+    stored, column, values = AFTER_THE_STOP[name]
+    assert [value for (value,) in rows_of(store.read(stored), column)] == values
+
+
+def test_live_boards_are_published_after_a_stop_between_commit_and_export(spark, store, tmp_path):
+    for log in ("feed_polls", "markup_requests"):
+        table(spark, LOG_ROWS[log], log).write.parquet(str(tmp_path / log))
+    folders = {"--inbox": "feed_polls", "--requests": "markup_requests", "--out": "boards"}
+    command = ["live", "--drain", "--store", store.root.address]
+    command += [f"{option}={tmp_path / name}" for option, name in folders.items()]
+    with stopped_at_commit(committed=True):
+        main(command)
+    main(command)
+    published = read_export(spark, str(tmp_path / "boards"), "type string, price double")
+    assert rows_of(published) == [("buy", 3, "parity"), ("sell", 3, "parity")]
+
+
+def test_the_boards_start_from_the_history_and_rewrite_only_touched_buckets(spark, store):
+    def deliver(poll_id, *entries):
+        batch = table(spark, [(poll_id, at(), payload(*entries))], "feed_polls")
+        runner.commit_batch(polls.BOARDS_JOB, store, batch, "test", poll_id)
+        return set(store.snapshot().segments(BOARDS))
+
+    def shown():
+        boards = boards_as_of(store.snapshot())
+        sources = {Path(name).parents[2].name for name in boards.inputFiles()}
+        return rows_of(boards.where("side = 'sell'"), "code", "final_price"), sources
+
+    import_history(store, history_table(spark, [(code, "sell", at(), 1) for code in "ABC"]))
+    seeded = deliver(1)
+    assert len(seeded) > 1 and len(seeded - deliver(2, ("A", 5, 6, at(hours=1)))) == 1
+    assert shown() == ([("A", 6), ("B", 1), ("C", 1)], {BOARDS.name})
+    delete_quotes(store, arrival_table(spark, [(1, at(), "B", "sell", at(), 1)]))
+    assert shown() == ([("A", 6), ("C", 1)], {HISTORY.name})
+    deliver(3)
+    assert shown() == ([("A", 6), ("C", 1)], {BOARDS.name})
+
+
+def test_a_batch_opens_no_sessions_of_other_days(spark, store):
+    def deliver(batch_id, *times):
+        rows = [(10 * batch_id + n, at(), "A", "buy", time, 1) for n, time in enumerate(times)]
+        runner.commit_batch(sessions.SESSIONS_JOB, store, arrival_table(spark, rows), "t", batch_id)
+
+    deliver(0, at(seconds=-1), at(seconds=1))
+    # The files of the session across midnight are ruined, made up to show if they are opened.
+    for path in Path(store.table_path(sessions.SESSIONS.name)).rglob("*.parquet"):
+        path.write_bytes(b"ruined")
+    deliver(1, at(days=1))
+    assert store.snapshot().read(sessions.SESSIONS, [at(days=1).date()]).count() == 1
 
 
 def test_a_batch_is_tried_again_after_a_conflict(spark, store):
