@@ -7,6 +7,7 @@ the last return the columns of `documents`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rateboard.llm.columns import WHITESPACE
 from rateboard.llm.line_dedup import drop_shared_lines
 from rateboard.llm.mixing import apply_mixture, plan_mixture
 from rateboard.llm.near_dedup import drop_near_duplicates
@@ -39,10 +40,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line only in its first document, and count `n_chars` anew.
 
-    Every row stays, even if its text is null or no line of it is left.
+    A document goes only if it has no word left, as a null text or a whole copy of another has not.
     """
     cleaned = drop_shared_lines(docs.select(*DOCUMENT_COLUMNS))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    worded = cleaned.where(F.btrim("text", F.lit(WHITESPACE)) != "")
+    return worded.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
