@@ -14,6 +14,8 @@
    the input: with the outsiders of a list times its length.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -220,12 +222,14 @@ def _cells(members: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(cells: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    def count(cell: pa.Table) -> pa.Table:
-        return count_collisions(cell, similarity)
-
     def confirm(cell: pa.Table) -> pa.Table:
         return confirm_links(cell, similarity)
 
-    candidates = cells.groupBy(*CELL).applyInArrow(count, from_arrow_schema(CANDIDATES))
+    # Most cells have two or three members, so many are counted in one go.
+    candidates = (
+        cells.repartition(*CELL)
+        .sortWithinPartitions(*CELL, "block", "node")
+        .mapInArrow(partial(count_collisions, similarity=similarity), from_arrow_schema(CANDIDATES))
+    )
     with_texts = candidates.join(bodies, "node")
     return with_texts.groupBy(*CELL).applyInArrow(confirm, from_arrow_schema(LINKS))

@@ -1,5 +1,6 @@
-"""What the tasks of the near-duplicate search compute: signatures, collisions and exact overlaps."""
+"""What the tasks of the near-duplicate search compute: signatures, collisions and overlaps."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -12,7 +13,7 @@ from xxhash import xxh3_128_digest
 from rateboard.llm.hashing import each_text, window_hashes, word_hashes
 
 SHINGLES_PER_STEP = 2048
-LISTS_PER_STEP = 24
+PAIRS_PER_STEP = 2**15
 
 SIGNED = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.list_(pa.int64())}
@@ -72,66 +73,96 @@ class Similarity:
         return len(shingles), xxh3_128_digest(shingles), np.min(lowest, axis=0).view(np.int64)
 
 
-def count_collisions(cell: pa.Table, similarity: Similarity) -> pa.Table:
-    """Find the pairs in two blocks of a posting list whose signatures collide often enough.
+def count_collisions(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Find the pairs in each cell whose signatures collide often enough.
 
-    Returns the members that are in such a pair. Each has a `slot`, and a bitmap of the slots of its
-    `partners`. Members with the same `label` are known to be connected and are not paired.
+    The members come sorted by cell and block. Those that are in such a pair are returned, each
+    with its `slot` in the cell and a bitmap of the slots of its `partners`. Members with the same
+    `label` are known to be connected and are not paired.
     """
-    members = cell.sort_by([("block", "ascending"), ("node", "ascending")]).combine_chunks()
-    blocks, labels, sizes, ranks = (
-        members[name].to_numpy() for name in ("block", "label", "n_shingles", "rank")
-    )
-    shared = members["shared"].chunk(0)
-    starts = shared.offsets.to_numpy()
-    coordinates = shared.values.field("coordinate").to_numpy()
-    values = shared.values.field("value").to_numpy()
-    # A coordinate at which a member collides with nothing in the corpus stays 0.
-    signatures = np.zeros((len(members), similarity.coordinates), np.int64)
-    signatures[shared.value_parent_indices().to_numpy(), coordinates] = values
-
-    low, high = members["low"][0].as_py(), members["high"][0].as_py()
-    probes = int((blocks == low).sum())
-    paired = np.zeros((len(members), len(members)), bool)
-    for slot in range(probes):
-        others = np.arange(slot + 1 if low == high else probes, len(members))
-        smaller, larger = (pick(sizes[others], sizes[slot]) for pick in (np.minimum, np.maximum))
-        possible = (labels[others] != labels[slot]) & (100 * smaller >= similarity.percent * larger)
-        lists = coordinates[starts[slot] : starts[slot + 1]]
-        found = _merge_lists(
-            signatures, slot, others[possible], lists, ranks[slot], similarity.min_collisions
-        )
-        paired[slot, found] = True
-
-    slots = np.flatnonzero(paired.any(axis=0) | paired.any(axis=1))
-    bitmaps = [row.tobytes().rstrip(b"\0") for row in np.packbits(paired[slots], axis=1)]
-    involved = members.select([*CELL, "node", "label"]).take(slots)
-    return pa.table([*involved.columns, slots, bitmaps], schema=CANDIDATES)
-
-
-def _merge_lists(
-    signatures: np.ndarray, slot: int, others: np.ndarray, lists: np.ndarray, rank: int, needed: int
-) -> np.ndarray:
-    """Return those of `others` that are in at least `needed` of one member's `lists`.
-
-    The lists come rarest first, and the present one is at `rank`. A candidate that is in an earlier
-    list was counted there. The later lists are never scanned, only asked for the candidates that
-    are left, and a candidate is skipped once the remaining lists cannot lift it to `needed`.
-    """
-
-    def collisions(coordinates: np.ndarray) -> np.ndarray:
-        return (signatures[others[:, None], coordinates] == signatures[slot, coordinates]).sum(1)
-
-    others = others[collisions(lists[:rank]) == 0]
-    counts = np.zeros(len(others), np.int64)
-    for start in range(rank, len(lists), LISTS_PER_STEP):
-        if not len(others):
-            break
-        end = start + LISTS_PER_STEP
-        counts += collisions(lists[start:end])
-        within_reach = counts + len(lists[end:]) >= needed
-        others, counts = others[within_reach], counts[within_reach]
-    return others
+    for members in _whole_cells(batches):
+        cells = _cell_numbers(members)
+        slots = np.arange(len(members)) - np.searchsorted(cells, cells)
+        labels, sizes = members["label"].to_numpy(), members["n_shingles"].to_numpy()
+        lists = _PostingLists(members, similarity)
+        paired = np.zeros((len(members), slots.max() + 1), bool)
+        involved = np.zeros(len(members), bool)
+        for one, other in _meetings(members, cells):
+            smaller, larger = (pick(sizes[one], sizes[other]) for pick in (np.minimum, np.maximum))
+            is_open = labels[one] != labels[other]
+            is_open &= 100 * smaller >= similarity.percent * larger
+            one, other = lists.merge(one[is_open], other[is_open])
+            paired[one, slots[other]] = involved[one] = involved[other] = True
+        bitmaps = [row.tobytes().rstrip(b"\0") for row in np.packbits(paired[involved], axis=1)]
+        found = members.select([*CELL, "node", "label"]).filter(involved)
+        yield pa.record_batch([*found.columns, slots[involved], bitmaps], schema=CANDIDATES)
+
+
+def _cell_numbers(members: pa.RecordBatch) -> np.ndarray:
+    keys = np.column_stack([members[name].to_numpy() for name in CELL])
+    return np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the cuts between batches so that none runs through a cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        members = pa.concat_batches([*held, batch])
+        last_cell = int(_cell_numbers(members).argmax())
+        held = [members.slice(last_cell)]
+        if last_cell:
+            yield members.slice(0, last_cell)
+    yield from held
+
+
+def _meetings(members: pa.RecordBatch, cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield, a bounded number at a time, each member of a low block with those of its high one."""
+    blocks, low, high = (members[name].to_numpy() for name in ("block", "low", "high"))
+    rows = np.arange(len(members))
+    high_begins = np.searchsorted(2 * cells + (blocks == high), 2 * cells + 1)
+    begins = np.maximum(high_begins, rows + 1)
+    counts = np.where(blocks == low, np.searchsorted(cells, cells, "right") - begins, 0)
+    steps = np.cumsum(counts) // PAIRS_PER_STEP
+    for probes in np.split(rows, np.flatnonzero(np.diff(steps)) + 1):
+        met = counts[probes]
+        shifts = np.repeat(begins[probes] - (np.cumsum(met) - met), met)
+        yield np.repeat(probes, met), np.arange(met.sum()) + shifts
+
+
+class _PostingLists:
+    """The lists that some members share with others, rarest first, and a way to probe them."""
+
+    def __init__(self, members: pa.RecordBatch, similarity: Similarity):
+        width = similarity.coordinates
+        lengths = members["shared"].value_lengths().to_numpy()
+        coordinates, values = (part.to_numpy() for part in members["shared"].flatten().flatten())
+        # A member with fewer lists is padded with a spare coordinate, in which everything collides.
+        order = np.full((len(members), width), width)
+        order[np.arange(width) < lengths[:, None]] = coordinates
+        self._signatures = np.zeros((len(members), width + 1), np.int64)
+        self._signatures[np.repeat(np.arange(len(members)), lengths), coordinates] = values
+        self._coordinates = order.T.copy()
+        self._values = np.take_along_axis(self._signatures, order, axis=1).T.copy()
+        self._ranks = members["rank"].to_numpy()
+        self._spare_lists = lengths - similarity.min_collisions
+
+    def merge(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keep the pairs in which `other` is in at least `min_collisions` lists of `one`.
+
+        A pair that meets in a list before the present one, which is at `rank`, is counted there.
+        No list is scanned, only asked for the pairs that are left, and a pair is skipped as soon as
+        the remaining lists cannot lift it to the threshold.
+        """
+        spare, rank = self._spare_lists[one], self._ranks[one]
+        for place, (coordinates, values) in enumerate(zip(self._coordinates, self._values)):
+            collides = self._signatures[other, coordinates[one]] == values[one]
+            spare -= ~collides
+            left = np.flatnonzero(np.where(collides, place >= rank, spare >= 0))
+            if len(left) < len(one):
+                one, other, spare, rank = one[left], other[left], spare[left], rank[left]
+        return one, other
 
 
 def confirm_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
