@@ -23,11 +23,11 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
     """Sketch the shingles of a text's lower-cased words. Fewer words than a shingle are one."""
 
     def hashes(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(
-            starts,
-            lambda _, at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at + 1, shingle_words)), 1),
-        )
+        def shingle_hash(_: Column, start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start + 1, shingle_words)), 1)
+
+        shingles = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
+        return F.transform(F.slice(words, 1, shingles), shingle_hash)
 
     words = F.array_remove(F.split(F.lower(text), f"[{WHITESPACE}]+"), "")
     return _retained(bind(words, hashes), scale)
@@ -76,7 +76,8 @@ def with_fingerprints(
 
     Texts with the same words have the same fingerprint. That of a null or empty text is empty, and
     a long text is sketched in whole. Rows are handled one by one, so repeated rows and null ids
-    stay, and no rows give no rows. Other columns are carried along, unless a new one has their name.
+    stay, and no rows give no rows. Other columns are carried along, or replaced if their name is
+    that of a new one.
     """
     others = dict(compare_with or {})
     names = ["fingerprint"]

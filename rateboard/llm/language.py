@@ -152,7 +152,7 @@ def _has_letter() -> Column:
 
 
 def _fit_bits(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
-    """Fit a naive Bayes classifier per bit, scaled so its two closest languages lie at +1 and -1."""
+    """Fit naive Bayes for each bit, scaled so that its two closest languages lie at +1 and -1."""
     frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     smoothed = 0.95 * frequencies + 0.05 / counts.shape[1]
     plus, minus = codewords > 0, codewords < 0

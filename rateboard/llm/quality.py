@@ -68,9 +68,9 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 50_0
     At most `max_documents` ids are taken, by their hash. That bounds their broadcast, so the texts
     are not shuffled. Null labels and null ids say nothing.
     """
-    votes = labels.groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("toxic").alias("bad"))
-    trusted = votes.where((col("good") == 1) & ~col("bad").eqNullSafe(1)).select("doc_id")
-    chosen = trusted.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    undisputed = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
+    trusted = labels.groupBy("doc_id").agg(undisputed.alias("trusted")).where("trusted")
+    chosen = trusted.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 

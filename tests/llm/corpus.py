@@ -21,7 +21,8 @@ CLASHING_NAMES = (
 
 def prose(seed: int, words: int, syllables: list[str] = SYLLABLES) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    spelled = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 ODD_TEXTS = [

@@ -21,7 +21,8 @@ def expected_sketch(*texts):
 
 
 def compared(spark, pairs):
-    rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, text string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = table(spark, numbered, "n int, text string, b string")
     return [near for _, near in rows_of(with_fingerprints(rows, {"b": "b"}), "n", "near_b")]
 
 

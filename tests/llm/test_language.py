@@ -22,7 +22,8 @@ TONGUES = {
 
 def bare_model(bit_weights=None):
     code = make_codewords(4)
-    return LanguageModel(tuple("abcd"), code, None, abs(code) if bit_weights is None else bit_weights)
+    weights = abs(code) if bit_weights is None else bit_weights
+    return LanguageModel(tuple("abcd"), code, None, weights)
 
 
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):

@@ -44,5 +44,6 @@ def test_which_lines_go(spark):
 def test_a_higher_threshold_and_no_rows(spark):
     docs = documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, "a")])
     cleaned = drop_shared_lines(docs, min_documents=3, min_key_chars=1)
-    assert rows_of(cleaned, "doc_id", "text", "n_dropped") == [(1, "a\nb", 0), (2, "b", 1), (3, "", 1)]
+    wanted = [(1, "a\nb", 0), (2, "b", 1), (3, "", 1)]
+    assert rows_of(cleaned, "doc_id", "text", "n_dropped") == wanted
     assert rows_of(drop_shared_lines(documents(spark, []))) == []

@@ -70,7 +70,8 @@ def test_scores_are_mean_log_ratios_and_a_tie_is_kept(spark):
     grams = [ngram_buckets(text.encode()).tolist() for text in texts]
     target, raw = Counter(grams[0]), Counter(sum(grams, []))
     scale = target.total() / raw.total()
-    wanted = [np.mean([np.log((target[g] + 1) / (raw[g] * scale + 1)) for g in one]) for one in grams]
+    by_hand = {gram: np.log((target[gram] + 1) / (raw[gram] * scale + 1)) for gram in raw}
+    wanted = [np.mean([by_hand[gram] for gram in one]) for one in grams]
     scores = [score for _, score in rows_of(judge_quality(docs, ratios), "doc_id", "quality_score")]
     assert scores == pytest.approx(wanted)
     at_tie = judge_quality(docs, ratios, min_score=scores[1])

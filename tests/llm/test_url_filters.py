@@ -94,7 +94,8 @@ def test_the_index_misses_no_rule(spark, broadcasts):
     ]
     urls = ["h://" + "".join(random.choices(parts, k=random.randrange(12))) for _ in range(600)]
     broken = [(None, "block", 9, None, None), ("ad", None, 9, None, None)]
-    judged = judge_urls(table(spark, enumerate(urls), PAGES), table(spark, rules + broken, RULE_SCHEMA))
+    pages = table(spark, enumerate(urls), PAGES)
+    judged = judge_urls(pages, table(spark, rules + broken, RULE_SCHEMA))
     wanted = [(n, *by_trying_all(url, rules)) for n, url in enumerate(urls)]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict", "pattern") == wanted
     assert len({row[-1] for row in wanted}) > 30
