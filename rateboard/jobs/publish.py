@@ -68,8 +68,9 @@ def publish_raw_listings(state: Snapshot, folder: str) -> tuple[DataFrame, DataF
 
 def _publish_instruments(state: Snapshot, folder: str) -> DataFrame:
     """Publish every code in the store, also one that has only quarantined rows."""
-    codes = (state.read(table).select("code") for table in (HISTORY, REJECTED_HISTORY, REJECTED_FEED))
-    return publish_records(listings.instrument_codes(stack(codes).dropna()), folder)
+    tables = (HISTORY, REJECTED_HISTORY, REJECTED_FEED)
+    codes = stack(state.read(table).select("code") for table in tables).dropna()
+    return publish_records(listings.instrument_codes(codes), folder)
 
 
 def _publish_recent(state: Snapshot, folder: str) -> DataFrame:

@@ -27,8 +27,9 @@ def compact(store: Store, table: Table, file_rows: int = FILE_ROWS) -> None:
         scattered = _scattered_segments(changes.read(table), file_rows)
         if scattered:
             names = [segment.name for segment in scattered]
-            rows = _dealt_into_files(changes.read_segments(table, names), table, scattered, file_rows)
-            changes.swap(table, names, rows, arranged=True)
+            rows = changes.read_segments(table, names)
+            files = _dealt_into_files(rows, table, scattered, file_rows)
+            changes.swap(table, names, files, arranged=True)
 
 
 def _scattered_segments(rows: DataFrame, file_rows: int) -> list[Row]:
@@ -59,8 +60,8 @@ def _dealt_into_files(rows: DataFrame, table: Table, segments: list[Row], size:
         layout[period] = {"first": partitions, "files": max(1, round(total / size))}
         partitions += layout[period]["files"]
     period = F.substring_index(segment_of_row(), "=", -1)
-    own = F.from_json(F.lit(json.dumps(layout)), "map<string, struct<first int, files int>>")[period]
-    partition = own["first"] + F.pmod(F.hash(*table.key), own["files"])
+    places = F.from_json(F.lit(json.dumps(layout)), "map<string, struct<first int, files int>>")
+    partition = places[period]["first"] + F.pmod(F.hash(*table.key), places[period]["files"])
     placed = rows.withColumns({"period": period, "partition": partition})
     return placed.repartitionById(partitions, "partition")
 

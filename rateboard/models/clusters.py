@@ -65,5 +65,5 @@ def _fit(points: DataFrame, clusters: int, total_cost: float) -> KMeansModel:
     best = min(models, key=lambda model: model.summary.trainingCost)
     unexplained = best.summary.trainingCost / total_cost
     if unexplained > MAX_UNEXPLAINED_SHARE:
-        raise RuntimeError(f"{clusters} clusters leave {unexplained:.0%} of the variance unexplained")
+        raise RuntimeError(f"the clusters leave {unexplained:.0%} of the variance unexplained")
     return best

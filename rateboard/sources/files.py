@@ -83,7 +83,7 @@ class OwnFolder(Location):
 
 
 class ScratchFolder(OwnFolder):
-    """A folder for intermediate results, which is removed when the application ends at the latest."""
+    """A folder for intermediate results, removed when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent, "step-")

@@ -201,7 +201,7 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes on top of the snapshot `base`. Its reads see them at once, others after the commit."""
+    """Changes to the snapshot `base`. Its reads see them at once, others only after the commit."""
 
     def __init__(self, store: Store, beside_loads: bool = False):
         self.store = store

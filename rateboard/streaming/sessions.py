@@ -83,8 +83,9 @@ def update_sessions(changes: Transaction, offered: DataFrame) -> None:
     new = not_yet_stored(arrivals.distinct(), counted, ["arrival_id"])
     with cached(new), side_by_side(offered.sparkSession) as start:
         start(changes.append, COUNTED_ARRIVALS, new)
-        touched = with_keys(changes.read(SESSIONS, days), new.select(*CODE_DAY).distinct(), CODE_DAY)
-        sessions = join_pieces(touched.unionByName(session_pieces(new)), CODE_DAY)
+        pieces = session_pieces(new)
+        touched = with_keys(changes.read(SESSIONS, days), pieces, CODE_DAY)
+        sessions = join_pieces(touched.unionByName(pieces), CODE_DAY)
         changes.replace(SESSIONS, touched, sessions, days)
 
 

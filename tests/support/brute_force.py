@@ -112,7 +112,8 @@ def raw_store_publish(tables: DuckDBPyConnection) -> list[tuple]:
     texts = {row[:3]: row[3] for row in stored}
     codes = {code for (code,) in rows_of(tables.sql("SELECT code FROM quote_history"))}
     payloads = dict(fetch(tables, "polls", "poll_id, payload"))
-    for poll_id, number, code, time in fetch(tables, "entries", "poll_id, entry_no, code, event_time"):
+    entries = fetch(tables, "entries", "poll_id, entry_no, code, event_time")
+    for poll_id, number, code, time in entries:
         codes.add(code)
         if code is not None and time is not None:
             data = json.loads(payloads[poll_id], parse_int=str, parse_float=str)["data"]

@@ -15,6 +15,7 @@ T0, T1, T2, T3 = (at(hours=hours) for hours in range(4))
 FEB_1, FEB_2, FEB_3 = (date(2024, 2, day) for day in (1, 2, 3))
 AS_OF = at(days=23, hours=12)
 AFTER = at(days=23, hours=12, seconds=1)
+WITH_BARE_NUMBER = payload(("USDIRR", "1,5", 7, T0), ("NEW", 1, 2, None)).replace("7", "1.50E2")
 
 
 class Case(NamedTuple):
@@ -100,7 +101,8 @@ CASES = {
         [("A", "sell", 100, 93, -7)],
     ),
     "daily_closing_board": Case(
-        history(*hourly("A", 200, 201), ("A", "sell", at(days=2), None)) | markups(("A", "sell", 9)),
+        history(*hourly("A", 200, 201), ("A", "sell", at(days=2), None))
+        | markups(("A", "sell", 9)),
         [
             ("A", "sell", FEB_1, T1, 210, Decimal("0.01")),
             ("A", "sell", FEB_2, T1, 210, Decimal("0.01")),
@@ -158,7 +160,9 @@ CASES = {
         ],
     ),
     "aligned_sides": Case(
-        history(*hourly("A", 5, None), ("A", "buy", T0, 7), ("A", "buy", T2, 1), ("A", "Buy", T3, 1)),
+        history(
+            *hourly("A", 5, None), ("A", "buy", T0, 7), ("A", "buy", T2, 1), ("A", "Buy", T3, 1)
+        ),
         [
             ("A", T0, 7, 5, True, True, -2),
             ("A", T1, None, None, False, True, None),
@@ -175,7 +179,11 @@ CASES = {
             ]
             * 2
         },
-        [("p", "number", 3, 2, T0, T1), ("p", "string", 1, 1, T2, T2), ("q", "object", 1, 1, T0, T0)],
+        [
+            ("p", "number", 3, 2, T0, T1),
+            ("p", "string", 1, 1, T2, T2),
+            ("q", "object", 1, 1, T0, T0),
+        ],
     ),
     "constraint_violations": Case(
         history(("A", "buy", "x", 1))
@@ -238,11 +246,11 @@ CASES = {
         [("A", FEB_1, 2, Decimal("-0.000001"), 0, Decimal("-0.000001"), Decimal("2.999999"))],
     ),
     "time_weighted_price": Case(
-        history(*sells("A", (at(hours=20), 10), (at(hours=23), 30), (at(days=1), 0), (at(days=2), 9))),
+        history(*sells("A", (at(hours=20), 10), (at(hours=23), 30)), *daily("A", None, 0, 9)),
         [("A", "sell", FEB_1, 14_400, 15), ("A", "sell", FEB_2, 86_400, 30)],
     ),
     "monthly_price_risk": Case(
-        history(*sells("A", (at(days=-1), 10), (T0, 40), (T1, 20), (at(days=1), 10), (at(days=3), 99))),
+        history(*sells("A", (at(days=-1), 10), (T1, 20)), *daily("A", 40, 10, None, 99)),
         [("A", date(2024, 1, 1), 0, None, 0), ("A", FEB_1, 2, math.log(2) * math.sqrt(2), 0.75)],
     ),
     "top_movers": Case(
@@ -306,8 +314,9 @@ CASES = {
     "quarantine_repair": Case(
         history(
             *hourly("A", 1),
-            *sells("A", ("2024-2-1 00:00:00", 2), (" ۱.۲.۲۰۲۴ 01:00:00", 3), ("1-2-2024 01:00:00", 4)),
-            *sells("A", ("1.2-2024 02:00:00", 5), ("30.2.2024 00:00:00", "x"), ("1-2-2024 2:00:00", 7)),
+            *sells("A", ("2024-2-1 00:00:00", 2), (" ۱.۲.۲۰۲۴ 01:00:00", 3)),
+            *sells("A", ("1-2-2024 01:00:00", 4), ("1.2-2024 02:00:00", 5)),
+            *sells("A", ("30.2.2024 00:00:00", "x"), ("1-2-2024 2:00:00", 7)),
         ),
         [
             ("A", "sell", "2024-2-1 00:00:00", 2, T0, "duplicate"),
@@ -320,11 +329,7 @@ CASES = {
     ),
     "raw_store_publish": Case(
         history(("USDIRRt", "buy", T0, 1), ("OLD", "buy", "x", 1))
-        | {
-            "feed_polls": [
-                (1, T0, payload(("USDIRR", "1,5", 7, T0), ("NEW", 1, 2, None)).replace("7", "1.50E2"))
-            ]
-        },
+        | {"feed_polls": [(1, T0, WITH_BARE_NUMBER)]},
         [
             *(("instruments", code, *[None] * 4) for code in ("NEW", "OLD", "USDIRR", "USDIRRt")),
             ("recent", "USDIRR", "buy", feed_time(T0), "1.50E2", 1),

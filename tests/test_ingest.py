@@ -83,7 +83,8 @@ def test_loading_resumes_after_the_last_finished_poll(spark, store):
 
 def test_a_late_poll_is_loaded_logged_and_wins_its_keys(spark, store):
     load_and_correct(store, polls(spark, payload(("A", 1, 5, at())), first_id=5))
-    load_and_correct(store, polls(spark, "[", payload(("A", 1, 4, at()), ("B", 1, 2, at())), first_id=3))
+    late = payload(("A", 1, 4, at()), ("B", 1, 2, at()))
+    load_and_correct(store, polls(spark, "[", late, first_id=3))
     assert [price for *_, price in prices(store)] == [4, 4, 2, 2]
     assert rows_of(store.read(POLL_LOG), "poll_id", "inserted") == [(3, 0), (4, 4), (5, 2)]
     assert rows_of(store.read(REJECTED_FEED), "poll_id") == [(3,)]

@@ -117,6 +117,7 @@ def test_arrivals_are_never_joined_on_their_instrument_alone(inputs, plan_of):
     (keys,) = re.findall(r"Join \[(.*?)\]", plan_of(scores))
     assert re.findall(r"(\w+)#", keys) == ["code", "quote_date", "salt"]
 
-    successive = successive_quotes(latest_quotes(inputs.quotes()), first_arrivals(inputs.arrivals()))
+    current = latest_quotes(inputs.quotes())
+    successive = successive_quotes(current, first_arrivals(inputs.arrivals()))
     (_, joined) = plan_of(successive).split("SortMergeJoin")
     assert "block#" in re.search(r"Aggregate\(keys?=\[(.*?)\]", joined)[1]
