@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateboard.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -90,6 +91,20 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    This is for long chains of steps that each write their result, and so reuse no shuffle.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for several actions. Lost blocks are recomputed from the lineage."""
