@@ -35,7 +35,7 @@ from rateboard.llm.signatures import (
 )
 from rateboard.operators.graphs import connected_components
 from rateboard.operators.salting import SALT, join_back, salted, salted_groups, with_group_values
-from rateboard.session import materialize, scratch_scope
+from rateboard.session import materialize, scratch_scope, short_lived_shuffles
 
 # A block is expected to hold no more than these, which bounds the memory of a task.
 BLOCK_NODES = 512
@@ -85,7 +85,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
 
     texts = docs.select(row_key().alias("row_key"), text_bytes().alias("text"))
     doc_id = col("row_key.doc_id")
-    with scratch_scope() as keep:
+    with short_lived_shuffles(docs.sparkSession), scratch_scope() as keep:
         signed = materialize(texts.select("row_key", F.inline(F.array(sign("text")))))
         worded = salted(signed.where("n_shingles > 0"), "row_key")
         nodes = materialize(_distinct_sets(worded))
