@@ -30,7 +30,8 @@ def _is_copied() -> Column:
 
 
 def _with_offered_text(quotes: DataFrame) -> DataFrame:
-    """Fill in `offered_text` for every quote, also for one that no rule has touched yet."""
+    """Fill in `offered_text` for every quote, also for one that was stored without any text."""
+    quotes = quotes.withColumn("price_text", F.coalesce("price_text", col("price").cast("string")))
     if "correction" not in quotes.columns:
         untouched = {"correction": F.lit(None).cast("string"), "offered_text": col("price_text")}
         return quotes.withColumns(untouched)

@@ -101,6 +101,13 @@ def test_several_loads_give_the_prices_of_one_however_they_are_filed(spark, tmp_
     assert [price for *_, price in prices(store)[6:]] == [11, 11, 10]
 
 
+def test_quotes_that_were_stored_without_their_text_keep_their_price(spark, store):
+    quotes = typed_quotes(history_table(spark, [("A", "buy", at(), 1), ("A", "sell", at(), 2)]))
+    store.save(HISTORY, quotes.drop("price_text"))
+    load_and_correct(store, polls(spark))
+    assert prices(store) == [("A", "buy", 2), ("A", "sell", 2)]
+
+
 def test_a_load_rewrites_only_the_segments_whose_rows_change(spark, store):
     def segments_after(number, *entries):
         load_and_correct(store, polls(spark, payload(*entries), first_id=number))
