@@ -20,7 +20,7 @@ from rateboard.operators.graphs import connected_components, triangles
 from rateboard.operators.keyed import first_per_key, without_keys
 from rateboard.operators.ordering import highest, last_known, look_back, tick, time_blocks
 from rateboard.operators.quotes import latest_quotes, priced
-from rateboard.operators.salting import with_group_values
+from rateboard.operators.salting import SALT, join_back, salted, salted_groups, with_group_values
 from rateboard.session import materialize
 from rateboard.sources.literals import literal_table
 
@@ -57,12 +57,13 @@ def implied_prices(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFrame:
     The search spreads outwards one hop at a time until it finds nothing new. Among equally short
     chains, the one through the smallest currency counts.
     """
-    links = materialize(_worth_links(quotes))
+    links = salted(materialize(_worth_links(quotes)), "currency")
+    hubs = materialize(salted_groups(links, ["via_currency"]))
     start = literal_table(quotes.sparkSession, [(local, 1.0)], ["currency", "value"])
     rings = [start.withColumns({"via_currency": F.lit(None).cast("string"), "hops": F.lit(0)})]
     while True:
         frontier = rings[-1].select(col("currency").alias("via_currency"), "value")
-        steps = links.join(frontier, "via_currency").select(
+        steps = join_back(links, frontier.join(hubs, "via_currency"), ["via_currency"]).select(
             "currency", "via_currency", (col("worth") * col("value")).alias("value")
         )
         # Links work both ways, so a step can only lead back into the last two rings.
@@ -138,11 +139,13 @@ def check_cross_rates(quotes: DataFrame, local: str = LOCAL_CURRENCY) -> DataFra
     direct = sells(col("code").endswith(local)).select(
         col("base").alias("currency"), "event_time", "price"
     )
-    wanted = crosses.select(F.explode(F.array("base", "counter")).alias("currency"), "event_time")
+    currency = F.explode(F.array("base", "counter")).alias("currency")
+    wanted = salted(crosses, "code").select(currency, "event_time", SALT)
     prices = materialize(_prices_as_of(direct, wanted))
-    checked = crosses.join(
-        prices.toDF("base", "event_time", "base_price"), ["base", "event_time"]
-    ).join(prices.toDF("counter", "event_time", "counter_price"), ["counter", "event_time"])
+    checked = crosses
+    for role in ("base", "counter"):
+        in_role = prices.toDF(role, "event_time", f"{role}_price", SALT)
+        checked = join_back(salted(checked, "code"), in_role, [role, "event_time"])
     own, base, counter = (
         col(name).cast("double") for name in ("price", "base_price", "counter_price")
     )
@@ -161,7 +164,8 @@ def _prices_as_of(prices: DataFrame, wanted: DataFrame) -> DataFrame:
 
     However many cross rates ask about one currency, they shrink to one row per second first.
     """
-    timeline = prices.unionByName(wanted.distinct(), allowMissingColumns=True)
+    seconds = salted_groups(wanted, ["currency", "event_time"])
+    timeline = prices.unionByName(seconds, allowMissingColumns=True)
     filled = look_back(
         time_blocks(timeline.withColumn("tick", tick(after=col("price").isNull()))),
         ["currency"],
@@ -171,4 +175,4 @@ def _prices_as_of(prices: DataFrame, wanted: DataFrame) -> DataFrame:
     )
     age = F.unix_seconds("event_time") - F.unix_seconds("quoted_at")
     found = filled.where(col("price").isNull() & (age <= DAY))
-    return found.select("currency", "event_time", "last_price")
+    return found.select("currency", "event_time", "last_price", SALT)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
-from rateboard.operators.salting import with_group_values
+from rateboard.operators.salting import join_back, salted, salted_groups, with_group_values
 from rateboard.session import materialize
 
 
@@ -81,8 +81,8 @@ def triangles(links: DataFrame) -> DataFrame:
         .agg(F.min_by("end", rank).alias("low"), F.max_by("end", rank).alias("high"))
         .select("low", "high", "link")
     )
-    paths = upwards.toDF("low", "middle", "first").join(
-        upwards.toDF("middle", "high", "second"), "middle"
-    )
+    firsts = salted(upwards.toDF("low", "middle", "first"), "low")
+    seconds = upwards.toDF("middle", "high", "second")
+    paths = join_back(firsts, seconds.join(salted_groups(firsts, ["middle"]), "middle"), ["middle"])
     closed = paths.join(upwards, ["low", "high"])
     return closed.select(F.array("first", "second", "link").alias("links"))
