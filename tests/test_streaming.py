@@ -89,14 +89,14 @@ def test_overlapping_batches_in_any_order_give_the_same_tables(inputs, store, jo
             assert_same_rows(rows_of(held, *wanted.columns), rows_of(wanted))
 
 
-@pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_stopped_stream_loses_and_repeats_nothing(spark, store, tmp_path, name, committed):
+def test_a_stopped_stream_loses_and_repeats_nothing(spark, store, tmp_path, name):
     job, inbox = STREAM_JOBS[name], str(tmp_path / "inbox")
     *before, after = LOG_ROWS[job.log]
     table(spark, before, job.log).write.parquet(inbox)
-    with stopped_at_commit(committed=committed):
-        runner.drain(job, store, inbox)
+    for committed in (False, True):
+        with stopped_at_commit(committed=committed):
+            runner.drain(job, store, inbox)
     table(spark, [after], job.log).write.parquet(inbox, mode="append")
     runner.drain(job, store, inbox)
     stored, column, values = AFTER_THE_STOP[name]
