@@ -24,7 +24,9 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS)
 
     def hashes(words: Column) -> Column:
         def shingle_hash(_: Column, start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start + 1, shingle_words)), 1)
+            # Picked one by one, because every `slice` would copy the whole array of words.
+            shingle = (F.get(words, start + offset) for offset in range(shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
 
         shingles = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
         return F.transform(F.slice(words, 1, shingles), shingle_hash)
