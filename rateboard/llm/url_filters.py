@@ -112,15 +112,16 @@ def _literal_tokens(pattern: Column) -> Column:
 
 
 def _regex(pattern: Column, match_case: Column) -> Column:
+    """Match each part between wildcards at its first place and for good, so nothing backtracks."""
     body = F.regexp_replace(pattern, r"\A\|\||\|\z", "")
     body = F.regexp_replace(body, r"[\\.$|?+()\[\]{}]", r"\\$0")
-    body = F.replace(body, F.lit("*"), F.lit(".*?"))
+    body = F.replace(body, F.lit("*"), F.lit(")(?>.*?"))
     body = F.replace(body, F.lit("^"), F.lit(r"(?:[^A-Za-z0-9]|\z)"))
     return F.concat(
-        F.when(match_case, "(?s)").otherwise("(?si)"),
-        F.when(pattern.startswith("||"), r"\A(?:[^/?#]*\.)?").otherwise(""),
+        F.when(match_case, r"(?s)\A").otherwise(r"(?si)\A"),
+        F.when(pattern.startswith("||"), r"(?>(?:[^/?#]*?\.)??").otherwise("(?>.*?"),
         body,
-        F.when(pattern.endswith("|"), r"\z").otherwise(""),
+        F.when(pattern.endswith("|"), r"\z)").otherwise(")"),
     )
 
 

@@ -67,6 +67,7 @@ def test_site_rules_odd_urls_and_repeated_rows(spark):
         "http://example.com:80/en/": (None, "allow"),
         "http://a.org/b.net/es/": (None, "allow"),
         "ftp://net/es/" + "long/" * 5000: ("net/es/", "block"),
+        "http://a.org/page" + "/tag" * 100_000: (None, "allow"),
         "http://a.org/Casino": (None, "block"),
         "http://a.org/casinos": (None, "allow"),
         "a.net/es/": (None, "allow"),
