@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 * 2**20
-MEMO_BYTES = 128 * 2**20
-MEMO_ENTRY_BYTES = 120
+MEMO_BYTES = 40 * 2**20
 
 Built = TypeVar("Built")
 
@@ -47,7 +46,10 @@ def small_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts into parts of about `SLICE_BYTES`, which bounds working memory."""
     part = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
     _, starts, counts = np.unique(part, return_index=True, return_counts=True)
-    return (texts.slice(start, count) for start, count in zip(starts, counts))
+    for start, count in zip(starts, counts):
+        yield texts.slice(start, count)
+    # Otherwise the allocator holds on to the working memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def cut_texts(
@@ -69,20 +71,29 @@ def cut_texts(
 
 
 class SegmentMemo:
-    """The results of `compute` by segment. It starts afresh when it outgrows `MEMO_BYTES`."""
+    """The results of `compute` by segment. It starts afresh when it outgrows `MEMO_BYTES`.
+
+    They are held in two Arrow arrays, which take a fifth of the memory of a dictionary.
+    """
 
     def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType):
         self._compute, self._kind = compute, kind
-        self._known: dict[str, object] = {}
-        self._bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._results = pa.array([], pa.large_string()), pa.array([], self._kind)
 
     def look_up(self, segments: pa.Array) -> pa.Array:
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        known = self._known
+        if self._known.nbytes + self._results.nbytes > MEMO_BYTES:
+            self._forget()
         encoded = segments.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [segment for segment in distinct if segment not in known]
-        known.update(zip(new, self._compute(new)))
-        self._bytes += MEMO_ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
-        return pa.array([known[segment] for segment in distinct], self._kind).take(encoded.indices)
+        wanted = pc.index_in(self._known, value_set=encoded.dictionary)
+        entries = np.full(len(encoded.dictionary), -1)
+        entries[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+        is_new = entries < 0
+        new = encoded.dictionary.filter(is_new)
+        entries[is_new] = len(self._known) + np.arange(len(new))
+        computed = pa.array(self._compute(new.to_pylist()), self._kind)
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, computed])
+        return self._results.take(entries).take(encoded.indices)
