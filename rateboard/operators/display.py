@@ -26,14 +26,19 @@ def display_history(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     return marked.withColumn("display_price", F.when(col("side").isin(BUY, SELL), shown))
 
 
-def display_board(quotes: DataFrame, markups: DataFrame) -> DataFrame:
+def display_board(
+    quotes: DataFrame, markups: DataFrame, newest: DataFrame | None = None
+) -> DataFrame:
     """Build the board of rounded prices, with the direction and percentage of their change.
 
     A code's current times are those of its newest buy and its newest sell, and its previous times
     those of the second newest. Where the sides disagree there are two of each, and every
-    combination gets one row per side in use.
+    combination gets one row per side in use. A caller who has a cheaper way to each series' two
+    newest quotes and their `recency` can pass them as `newest`.
     """
-    newest = materialize(newest_per_group(quotes.select(*KEY, "price"), SERIES, 2))
+    if newest is None:
+        newest = newest_per_group(quotes, SERIES, 2)
+    newest = materialize(newest.select(*KEY, "price", "recency"))
     moments = _board_moments(quotes, newest).join(markup_totals(markups), "code", "left")
     marked = [marked_up(col(f"current.{side}"), col(f"total_{side}")) for side in (BUY, SELL)]
     previous = [col(f"previous.{side}") for side in (BUY, SELL)]
@@ -61,7 +66,7 @@ def _other_sides(quotes: DataFrame, newest: DataFrame) -> DataFrame:
         return F.max(time).over(Window.partitionBy("code"))
 
     horizon = for_side(other_side, second_newest(BUY), second_newest(SELL))
-    wanted = (
+    wanted = materialize(
         newest.withColumn("horizon", horizon)
         .where(col("event_time") < col("horizon"))
         .select("code", other_side.alias("side"), "event_time", "recency")

@@ -49,7 +49,7 @@ def manual_board(
 def rounded_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the display board: rounded prices with the direction and percentage of their change."""
     inputs = Inputs(spark, data_dir)
-    return display.display_board(inputs.quotes(), inputs.markups())
+    return display.display_board(inputs.quotes(), inputs.markups(), inputs.newest_quotes())
 
 
 def rounded_board_nested(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

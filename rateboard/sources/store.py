@@ -291,7 +291,7 @@ class Transaction(Snapshot):
         """Add the `period`. Rebalancing splits a full one over many tasks and gathers thin ones."""
         rows = _conform(rows, table)
         if table.buckets:
-            return rows.withColumn("period", table.bucket()).hint("rebalance", "period")
+            return rows.withColumn("period", table.bucket()).repartition(table.buckets, "period")
         if table.dated_by is None:
             return rows
         day = table.dated_by
