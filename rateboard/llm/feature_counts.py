@@ -1,7 +1,7 @@
 """Counting hashed features of texts by class, which is all that the linear models here train on."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateboard.llm.columns import text_bytes
-from rateboard.llm.hashing import each_text
+from rateboard.llm.hashing import text_groups
+
+# Gives the buckets of all features of some texts, in any number of arrays.
+Features = Callable[[list[bytes]], Iterable[np.ndarray]]
 
 
 def count_features(
-    docs: DataFrame, label: Column, features: Callable[[bytes], np.ndarray], shape: tuple[int, int]
+    docs: DataFrame, label: Column, features: Features, shape: tuple[int, int]
 ) -> np.ndarray:
     """Count how often each bucket of `features` occurs in the texts of each class number `label`.
 
@@ -24,8 +27,12 @@ def count_features(
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(shape[1], np.int64))
         for batch in batches:
-            for number, text in zip(batch["label"].to_pylist(), each_text(batch["text"])):
-                np.add.at(totals[number], features(text), 1)
+            labels = batch["label"].to_numpy()
+            for number in np.unique(labels).tolist():
+                texts = (batch["text"][row].as_py() for row in np.flatnonzero(labels == number))
+                for group in text_groups(texts):
+                    for buckets in features(group):
+                        np.add.at(totals[number], buckets, 1)
         for number, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.record_batch({"cell": number * shape[1] + seen, "n": total[seen]})

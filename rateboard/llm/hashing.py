@@ -1,6 +1,6 @@
 """64-bit hashes of words and of runs of words, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +9,66 @@ from xxhash import xxh3_64_intdigest
 # The odd number nearest to 2^64 divided by the golden ratio; products with it spread evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Texts are hashed in groups of this size, whose working arrays still fit a processor's cache.
+GROUP_BYTES = 2**18
+
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def each_text(texts: pa.Array) -> Iterator[bytes]:
     """Yield the texts of a batch one by one, without copying all of them at once."""
     return (text.as_py() for text in texts)
 
 
+def text_groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Gather whole texts, in their order, into groups of about `GROUP_BYTES`."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Return a hash of every word of all the texts, and each text's number of words.
+
+    Words are those of `bytes.split()`, but none of them becomes a Python object.
+    """
+    data = b" ".join([b"", *texts, b" " * 8])
+    codes = np.frombuffer(data, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return _span_hashes(data, starts, lengths), np.diff(np.searchsorted(starts, text_starts))
+
+
+def _span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans in chunks of eight bytes. `data` must go on for a chunk after the last span."""
+    chunks = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = _stirred(chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    firsts, spans = np.cumsum(further) - further, np.repeat(long, further)
+    steps = np.arange(1, len(spans) + 1) - np.repeat(firsts, further)
+    # A last chunk ends with its span, and so may overlap the one before.
+    offsets = np.minimum(8 * steps, lengths[spans] - 8)
+    parts = _stirred(_stirred(chunks[starts[spans] + offsets]) + offsets.view(np.uint64))
+    hashes[long] += np.add.reduceat(parts, firsts)
+    return _stirred(hashes + lengths.view(np.uint64))
+
+
+def _stirred(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of each value, in place. Different values stay different."""
+    values *= GOLDEN
+    values ^= values >> np.uint64(32)
+    return values
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -25,8 +79,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     windows = np.zeros(count, np.uint64)
     for offset in range(width):
         windows += hashes[offset : offset + count]
-        windows *= GOLDEN
-        windows ^= windows >> np.uint64(32)
+        _stirred(windows)
     return windows
 
 

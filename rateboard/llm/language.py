@@ -9,6 +9,7 @@ Output Codes", 2010). So a few wrong bits are outvoted.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil, log2
 
 import numpy as np
@@ -116,7 +117,8 @@ def fit_language_model(labelled: DataFrame, documents_per_language: int = 5000)
     size = F.lit(list(sizes.values()))[label]
     drawn = F.pmod(F.xxhash64("doc_id", "text"), size) < documents_per_language
     sample = materialize(usable.where(drawn).select(label.alias("label"), "text"))
-    counts = count_features(sample, col("label"), ngram_buckets, (len(sizes), 2**BUCKET_BITS))
+    features = partial(map, ngram_buckets)
+    counts = count_features(sample, col("label"), features, (len(sizes), 2**BUCKET_BITS))
     model = LanguageModel(tuple(sizes), codewords, _fit_bits(counts, codewords), abs(codewords))
     accuracy = _bit_accuracy(sample, model)
     return replace(model, bit_weights=accuracy / accuracy.sum(axis=1, keepdims=True))

@@ -6,6 +6,7 @@ Importance Resampling", 2023). It is divided by the number of n-grams and held a
 threshold, so nothing is drawn at random and length gives no advantage.
 """
 
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rateboard.llm.columns import text_bytes, with_fields
+from rateboard.llm.columns import WHITESPACE, text_bytes, with_fields
 from rateboard.llm.feature_counts import count_features
-from rateboard.llm.hashing import buckets_of, each_text, window_hashes, word_hashes
+from rateboard.llm.hashing import buckets_of, each_text, hashed_words, text_groups, window_hashes
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -44,22 +45,30 @@ _MARKS = punctuation.encode()
 _ONLY_WORDS = bytes(ord(" ") if byte in _MARKS else byte for byte in range(256))
 _ONLY_MARKS = bytes(byte if byte in _MARKS else ord(" ") for byte in range(256))
 _TRAILING_BYTES = bytes(range(0x80, 0xC0))
+_NO_WORD_CHARS = WHITESPACE.encode() + _TRAILING_BYTES
 _SHAPES = bytes.maketrans(
     (ascii_lowercase + ascii_uppercase + digits).encode() + bytes(range(0xC0, 0x100)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 64,
 )
 
 
-def ngram_buckets(text: bytes) -> np.ndarray:
-    """Hash the unigrams and bigrams of a text's words, runs of punctuation and word shapes.
+def ngram_buckets(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """Hash the unigrams and bigrams of each text's words, runs of punctuation and word shapes.
 
     The shape of `Word,` is `Aaaa,`. Junk differs most in punctuation and shapes, while sound prose
     has the usual ones even in a language that no trusted document is written in.
     """
-    views = ((_ONLY_WORDS, b""), (_ONLY_MARKS, b""), (_SHAPES, _TRAILING_BYTES))
-    streams = (word_hashes(text.translate(*view).split()) for view in views)
-    grams = [part for hashes in streams for part in (hashes, window_hashes(hashes, 2))]
-    return buckets_of(np.concatenate(grams), BUCKET_BITS)
+    return [buckets for buckets, _ in _ngrams(texts)]
+
+
+def _ngrams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield for each kind of n-gram the buckets, text after text, and how many each text has."""
+    for view in ((_ONLY_WORDS, b""), (_ONLY_MARKS, b""), (_SHAPES, _TRAILING_BYTES)):
+        words, counts = hashed_words([text.translate(*view) for text in texts])
+        yield buckets_of(words, BUCKET_BITS), counts
+        across_texts = np.cumsum(counts[counts > 0])[:-1] - 1
+        pairs = np.delete(window_hashes(words, 2), across_texts)
+        yield buckets_of(pairs, BUCKET_BITS), np.maximum(counts - 1, 0)
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 50_000) -> DataFrame:
@@ -108,7 +117,8 @@ def judge_quality(
 
     @F.arrow_udf(from_arrow_type(MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.array([_measures(text, ratios.value) for text in each_text(texts)], MEASURES)
+        parts = [_measures(group, ratios.value) for group in text_groups(each_text(texts))]
+        return pa.chunked_array(parts, MEASURES).combine_chunks()
 
     repetitive = 100 * col("n_repeat_words") > MAX_REPEAT_PERCENT * col("n_words")
     failed = (col("n_words") < MIN_WORDS) | repetitive
@@ -117,22 +127,37 @@ def judge_quality(
     )
 
 
-def _measures(text: bytes, log_ratios: np.ndarray) -> dict[str, float]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    grams = ngram_buckets(text)
-    return {
-        "n_words": len(words),
-        "word_chars": len(b"".join(words).decode()),
-        "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": _words_in_repeats(words),
-        "quality_score": log_ratios[grams].sum() / max(len(grams), 1),
+def _measures(texts: Sequence[bytes], log_ratios: np.ndarray) -> pa.StructArray:
+    words, counts = hashed_words(texts)
+    windows = window_hashes(words, REPEAT_WINDOW_WORDS)
+    starts = np.cumsum(counts) - counts
+    ends = starts + np.maximum(counts - REPEAT_WINDOW_WORDS + 1, 0)
+    measures = {
+        "n_words": counts,
+        "word_chars": [len(text.translate(None, _NO_WORD_CHARS)) for text in texts],
+        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
+        "n_dup_lines": [_repeated_lines(text) for text in texts],
+        "n_repeat_words": [_words_in_repeats(windows[span]) for span in map(slice, starts, ends)],
+        "quality_score": _scores(texts, log_ratios),
     }
+    return pa.record_batch(measures, pa.schema(MEASURES)).to_struct_array()
+
+
+def _scores(texts: Sequence[bytes], log_ratios: np.ndarray) -> np.ndarray:
+    totals, grams = np.zeros((2, len(texts)))
+    for buckets, counts in _ngrams(texts):
+        starts = np.cumsum(counts) - counts
+        totals[counts > 0] += np.add.reduceat(log_ratios[buckets], starts[counts > 0])
+        grams += counts
+    return totals / np.maximum(grams, 1)
+
+
+def _repeated_lines(text: bytes) -> int:
+    lines = list(filter(bytes.strip, text.split(b"\n")))
+    return len(lines) - len(set(lines))
 
 
-def _words_in_repeats(words: list[bytes]) -> int:
-    windows = window_hashes(word_hashes(words), REPEAT_WINDOW_WORDS)
+def _words_in_repeats(windows: np.ndarray) -> int:
     ordered = np.sort(windows)
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(repeated):

@@ -67,7 +67,7 @@ def test_scores_are_mean_log_ratios_and_a_tie_is_kept(spark):
     texts = [prose(1, 300), prose(2, 300), prose(3, 300).replace(" ", "### ")]
     docs = documents(spark, enumerate(texts))
     ratios = fit_log_ratios(docs.where("doc_id = 0"), docs.repartition(3), smoothing=1)
-    grams = [ngram_buckets(text.encode()).tolist() for text in texts]
+    grams = [np.concatenate(ngram_buckets([text.encode()])).tolist() for text in texts]
     target, raw = Counter(grams[0]), Counter(sum(grams, []))
     scale = target.total() / raw.total()
     by_hand = {gram: np.log((target[gram] + 1) / (raw[gram] * scale + 1)) for gram in raw}
@@ -78,6 +78,16 @@ def test_scores_are_mean_log_ratios_and_a_tie_is_kept(spark):
     assert rows_of(at_tie, "doc_id", "kept") == [(0, True), (1, True), (2, False)]
 
 
+def test_no_ngram_or_repeat_reaches_into_the_next_text(spark):
+    texts = ["", "a b c d", "e f g h", None, "...", "a b c d", "e f g h", prose(1, 30), "one", " "]
+    ratios = np.random.default_rng(0).normal(size=2**BUCKET_BITS)
+    alone = [ratios[np.concatenate(ngram_buckets([(text or "").encode()]))] for text in texts]
+    judged = judge_quality(documents(spark, enumerate(texts)).coalesce(1), ratios)
+    _, repeats, scores = zip(*rows_of(judged, "doc_id", "n_repeat_words", "quality_score"))
+    assert not any(repeats)
+    assert scores == pytest.approx([grams.sum() / max(len(grams), 1) for grams in alone])
+
+
 def test_only_undisputed_labels_are_trusted_up_to_the_bound(spark):
     docs = documents(spark, [(doc_id, "text") for doc_id in (*range(6), None)])
     votes = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 1, 0), (3, 0, 0), (4, None, 0)]
