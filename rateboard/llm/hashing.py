@@ -70,6 +70,7 @@ def _stirred(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
+    """Hash words that are already split. The values differ from those of `hashed_words`."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
