@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
 from rateboard.operators import feed
-from rateboard.operators.corrections import correct_prices, source_code
-from rateboard.operators.keyed import without_keys
-from rateboard.session import cached, side_by_side
+from rateboard.operators.corrections import correct_prices, in_time_ranges, source_code
+from rateboard.operators.keyed import sift, without_keys
+from rateboard.session import cached, materialize, scratch_scope, side_by_side
 from rateboard.sources.store import Store, Transaction, days_of
 from rateboard.sources.tables import HISTORY, POLL_LOG, REJECTED_FEED, REJECTED_FILES
 
@@ -32,27 +32,38 @@ def merge_polls(changes: Transaction, polls: DataFrame, correct: bool = True) ->
         if not count:
             return
         offers = feed.split_sides(feed.first_entries(entries))
-        quotes = _with_linked_quotes(offers, changes.read(HISTORY, days))
+        stored = changes.read(HISTORY, days)
+        if changes.segments(HISTORY, days):
+            stored = _maybe_linked(stored, feed.usable_entries(entries))
+        quotes = _with_linked_quotes(offers, stored)
         changed = (correct_prices(quotes) if correct else quotes).where(
             col("is_offer") | ~col("price_text").eqNullSafe(col("text_before"))
         )
-        with cached(changed), side_by_side(polls.sparkSession) as start:
+        with scratch_scope(), side_by_side(polls.sparkSession) as start:
             start(changes.append, REJECTED_FEED, feed.rejected_entries(entries))
+            # Written out: a plan that holds these rows twice would miss them in the cache.
+            changed = materialize(changed.select(*stored.columns, "is_offer", "was_stored"))
             outdated = changed.where("was_stored")
             outdated_days = days_of(outdated, "quote_date")
             start(changes.append, POLL_LOG, feed.poll_accounts(entries, changed.where("is_offer")))
             changes.replace(HISTORY, outdated, changed, outdated_days)
 
 
+def _maybe_linked(history: DataFrame, entries: DataFrame) -> DataFrame:
+    """Keep the stored quotes that share a source and a time with an entry, and few others."""
+    source = source_code(col("code"))
+    history, entries = (rows.withColumn("source", source) for rows in (history, entries))
+    return sift(history, entries, ["source", "event_time"]).suspects.drop("source")
+
+
 def _with_linked_quotes(offers: DataFrame, history: DataFrame) -> DataFrame:
     """Return the offers that win their key, and the stored quotes that corrections link to them."""
-    moment = ["source", "event_time"]
+    # The corrections group by the same expression, and so share this shuffle.
+    moment = [col("event_time"), source_code(col("code"))]
     offers, history = (
-        rows.withColumns({"source": source_code(col("code")), "is_offer": F.lit(rows is offers)})
-        for rows in (offers, history)
+        rows.withColumn("is_offer", F.lit(rows is offers)) for rows in (offers, history)
     )
-    linked = history.join(offers.select(*moment), moment, "left_semi")
-    rivals = linked.unionByName(offers, allowMissingColumns=True).repartition(*moment)
+    rivals = history.unionByName(offers, allowMissingColumns=True).repartition(*moment)
     same_key = Window.partitionBy(*moment, "code", "side")
     place = F.row_number().over(same_key.orderBy(F.asc_nulls_first("poll_id"), "is_offer"))
     return (
@@ -70,6 +81,11 @@ def load_polls(store: Store, polls: DataFrame) -> None:
         merge_polls(changes, polls, correct=False)
 
 
+def store_corrected(changes: Transaction, quotes: DataFrame) -> None:
+    """Correct `quotes` and make them the whole history, in one shuffle."""
+    changes.overwrite(HISTORY, correct_prices(in_time_ranges(quotes)), in_time_order=True)
+
+
 def merge_and_correct(changes: Transaction, polls: DataFrame, whole_history: bool = False) -> None:
     """Merge the pending polls with the alias and buy-price corrections.
 
@@ -77,7 +93,7 @@ def merge_and_correct(changes: Transaction, polls: DataFrame, whole_history: boo
     which is for quotes that came in another way.
     """
     if (changes.claim(FIRST_CORRECTION) or whole_history) and changes.segments(HISTORY):
-        changes.overwrite(HISTORY, correct_prices(changes.read(HISTORY)))
+        store_corrected(changes, changes.read(HISTORY))
     merge_polls(changes, polls)
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rateboard.functions.pricing import BUY, SELL
-from rateboard.jobs.ingest import FIRST_CORRECTION
-from rateboard.operators.corrections import correct_prices
+from rateboard.jobs.ingest import FIRST_CORRECTION, store_corrected
 from rateboard.operators.keyed import without_keys
 from rateboard.operators.markups import typed_markups
 from rateboard.operators.quotes import KEY, typed_quotes, untimed
@@ -54,7 +53,7 @@ def import_history(store: Store, history: DataFrame, correct: bool = False) -> N
             stored = changes.read(HISTORY)
             new = without_keys(typed_quotes(history), stored, KEY)
             whole = stored.unionByName(new, allowMissingColumns=True)
-            changes.overwrite(HISTORY, correct_prices(whole))
+            store_corrected(changes, whole)
             changes.claim(FIRST_CORRECTION)
         else:
             changes.insert(HISTORY, typed_quotes(history))

@@ -14,6 +14,7 @@ from pyspark.sql.functions import col
 from rateboard.functions.codes import DOLLAR_CODE
 from rateboard.functions.numbers import to_number
 from rateboard.functions.pricing import BUY, SELL, for_side
+from rateboard.functions.times import utc_date
 from rateboard.operators.keyed import last_per_key, update_from
 from rateboard.operators.quotes import KEY
 
@@ -29,9 +30,13 @@ def _is_copied() -> Column:
     return col("correction").isin(FROM_SOURCE, FROM_SELL)
 
 
+def _price_text() -> Column:
+    return F.coalesce("price_text", col("price").cast("string"))
+
+
 def _with_offered_text(quotes: DataFrame) -> DataFrame:
     """Fill in `offered_text` for every quote, also for one that was stored without any text."""
-    quotes = quotes.withColumn("price_text", F.coalesce("price_text", col("price").cast("string")))
+    quotes = quotes.withColumn("price_text", _price_text())
     if "correction" not in quotes.columns:
         untouched = {"correction": F.lit(None).cast("string"), "offered_text": col("price_text")}
         return quotes.withColumns(untouched)
@@ -70,6 +75,17 @@ def copy_alias_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -
     return _priced_by_text(quotes.where(~is_alias).unionByName(copied))
 
 
+def in_time_ranges(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
+    """Shuffle quotes once so that `correct_prices` and filing them by date need no other shuffle.
+
+    The date and the price follow from other columns, so they are left out and made anew.
+    """
+    slim = quotes.withColumn("price_text", _price_text()).drop("quote_date", "price")
+    return slim.repartitionByRange("event_time", source_code(col("code"), aliases)).withColumns(
+        {"quote_date": utc_date(col("event_time")), "price": to_number(col("price_text"))}
+    )
+
+
 def correct_prices(quotes: DataFrame, aliases: Mapping[str, str] = ALIASES) -> DataFrame:
     """Apply the corrections that follow a load: first the aliases, then sell over buy.
 

@@ -3,17 +3,32 @@
 import json
 from collections.abc import Callable, Sequence
 from functools import reduce
+from math import ceil
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from rateboard.operators.columns import with_parsed
 from rateboard.operators.ordering import sort_key
 
 # A key filter has a word of 64 bits per key, up to this many words, which are one megabyte.
 FILTER_WORDS = 2**17
 
+# A sieve has a word of 64 bits for every four keys, in pages of words, and 32 megabytes at most.
+KEYS_PER_WORD = 4
+PAGE_WORDS = 2**8
+SIEVE_PAGES = 2**14
+
+
+class Sifted(NamedTuple):
+    """The rows that may have one of some keys, and the rows that surely have none."""
+
+    suspects: DataFrame
+    others: DataFrame
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row in the given order.
@@ -62,6 +77,35 @@ def may_have_key(keys: DataFrame, key: Sequence[str]) -> Column:
     return F.from_json(F.lit(bitmap), "array<bigint>")[word].bitwiseAND(bit) != 0
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> Sifted:
+    """Split a large table without a shuffle, so that only its suspects need be joined to `keys`.
+
+    The sieve is a Bloom filter in a broadcast table, for more keys than `may_have_key` can hold.
+    Its size is bounded: from 17 million keys on it gives more suspects, but it never misses a row.
+    """
+    pages = min(ceil(keys.count() / (KEYS_PER_WORD * PAGE_WORDS)), SIEVE_PAGES)
+    if not pages:
+        return Sifted(rows.limit(0), rows)
+    # Equal values of different types have different hashes.
+    digest = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType) for name in key))
+    word = F.pmod(col("_digest"), F.lit(pages * PAGE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_digest >> {at}) & 63))" for at in (46, 52, 58)))
+
+    marks = keys.select(digest.alias("_digest")).select(word.alias("word"), bits.alias("bits"))
+    blanks = rows.sparkSession.range(pages * PAGE_WORDS, numPartitions=1).select("id", F.lit(0))
+    words = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    sieve = words.groupBy((col("word") % pages).alias("_page")).agg(
+        F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("_words")
+    )
+
+    hashed = rows.withColumn("_digest", digest)
+    paged = hashed.join(F.broadcast(sieve), word % pages == col("_page"), "left")
+    is_suspect = col("_words")[(word / pages).cast("int")].bitwiseAND(bits) == bits
+    suspects, others = (paged.where(to).select(*rows.columns) for to in (is_suspect, ~is_suspect))
+    # Without a generator between them, Spark would move a semi or anti join in front of the sieve.
+    return Sifted(with_parsed(suspects, key[0], col(key[0])), others)
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the rows of a batch whose key a much larger table lacks.
 

@@ -20,12 +20,15 @@ from hashlib import blake2b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateboard.operators.keyed import not_yet_stored, with_keys, without_keys
+from rateboard.operators.keyed import not_yet_stored, sift, with_keys, without_keys
+from rateboard.session import unsorted_writes
 from rateboard.sources.files import Location, OwnFolder
 from rateboard.sources.literals import column_types, empty_table
 
 PERIOD_SETTING = "spark.rateboard.store.period"
 
+COMPRESSION = "zstd"
+
 WRITE_ID_PATTERN = "[0-9a-f]{32}"
 PERIOD_PATTERN = "period=[0-9]+"
 
@@ -241,9 +244,13 @@ class Transaction(Snapshot):
         """Append the rows whose key is not stored yet, searching only their `days` if given."""
         self.append(table, not_yet_stored(rows, self.read(table, days), table.key))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table itself, its whole content."""
-        self.swap(table, self.segments(table), rows)
+    def overwrite(self, table: Table, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Make `rows`, which may be computed from the table itself, its whole content.
+
+        Rows that are partitioned `in_time_order` need no shuffle to be filed by date.
+        """
+        filed = self._filed(table, rows, gather=not in_time_order)
+        self.swap(table, self.segments(table), filed, arranged=True)
 
     def replace(
         self,
@@ -255,19 +262,27 @@ class Transaction(Snapshot):
         """Delete the rows with the given keys and add `rows`.
 
         Only segments that hold one of the keys are rewritten. If the keys are known to lie on
-        certain `days`, no other segment is even searched.
+        certain `days`, no other segment is even searched. Stored rows that surely have none of the
+        keys go from file to file without a shuffle.
         """
         key = table.key
+        # The size of compressed keys says too little about the memory that a broadcast would take.
+        exact = keys.select(*key).hint("merge")
         affected = self.segments(table, days)
         if affected:
             segment = segment_of_row().alias("segment")
             stored = self.read_segments(table, affected).select(*key, segment)
-            hits = with_keys(stored, keys, key).select("segment").distinct()
-            affected = [hit.segment for hit in hits.collect()]
-        if affected:
-            others = without_keys(self.read_segments(table, affected), keys, key)
-            rows = others if rows is None else others.unionByName(_conform(rows, table))
-        self.swap(table, affected, rows)
+            hits = with_keys(sift(stored, keys, key).suspects, exact, key)
+            affected = [hit.segment for hit in hits.select("segment").distinct().collect()]
+        if not affected:
+            self.swap(table, [], rows)
+            return
+        suspects, others = sift(self.read_segments(table, affected), keys, key)
+        moved = without_keys(suspects, exact, key)
+        if rows is not None:
+            moved = moved.unionByName(_conform(rows, table))
+        filed = self._filed(table, others, gather=False).unionByName(self._filed(table, moved))
+        self.swap(table, affected, filed, arranged=True)
 
     def swap(
         self,
@@ -278,17 +293,16 @@ class Transaction(Snapshot):
     ) -> None:
         """Take the `retired` segments out of the table and put `rows` in.
 
-        Rows that are `arranged` bring their `period`, and each partition is written as it is.
+        Rows that are `arranged` bring their `period`, if the table has periods, and each partition
+        is written as it is.
         """
         kept = set(self.segments(table)).difference(retired)
         if rows is not None:
-            columns = [name for name, _ in column_types(table.schema)]
-            filed = rows.select(*columns, "period") if arranged else self._filed(table, rows)
-            kept.update(self._write(table, filed))
+            kept.update(self._write(table, rows if arranged else self._filed(table, rows)))
         self.tables[table.name] = sorted(kept)
 
-    def _filed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the `period`. Rebalancing splits a full one over many tasks and gathers thin ones."""
+    def _filed(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Add the `period`. Gathering splits a full day over many tasks and unites thin ones."""
         rows = _conform(rows, table)
         if table.buckets:
             return rows.withColumn("period", table.bucket()).repartition(table.buckets, "period")
@@ -297,14 +311,19 @@ class Transaction(Snapshot):
         day = table.dated_by
         month = F.year(day) * 100 + F.month(day)
         period = month if self.store.period == "month" else month * 100 + F.dayofmonth(day)
-        return rows.hint("rebalance", day).withColumn("period", F.coalesce(period, F.lit(UNDATED)))
+        rows = rows.hint("rebalance", day) if gather else rows
+        return rows.withColumn("period", F.coalesce(period, F.lit(UNDATED)))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = OwnFolder(self.store.spark, self.store.table_path(table.name))
+        columns = [name for name, _ in column_types(table.schema)]
         if "period" in rows.columns:
-            rows.write.partitionBy("period").parquet(folder.address)
+            with unsorted_writes(rows.sparkSession):
+                writer = rows.select(*columns, "period").write.partitionBy("period")
+                writer.parquet(folder.address, compression=COMPRESSION)
         else:
-            rows.write.parquet(f"{folder.address}/period={UNDATED}")
+            writer = rows.select(*columns).write
+            writer.parquet(f"{folder.address}/period={UNDATED}", compression=COMPRESSION)
         periods = folder.names(PERIOD_PATTERN)
         self.written += [folder / period for period in periods]
         return [f"{folder.name}/{period}" for period in periods]

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.sql.shuffle.partitions": "3",
             # Merged into one partition, small tables would never be cut into several blocks.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
