@@ -18,7 +18,7 @@ from rateboard.operators.quotes import KEY
 from rateboard.plans.scratch import new_store
 from rateboard.session import work_folder
 from rateboard.sources.inputs import Inputs
-from rateboard.sources.store import Store
+from rateboard.sources.store import COMPRESSION, Store
 from rateboard.sources.tables import BOARDS, HISTORY, MARKUPS, PROMOTIONS
 from rateboard.streaming.alerts import ALERTS_JOB, PRICE_ALERTS
 from rateboard.streaming.candles import CANDLES_JOB, HOURLY_CANDLES
@@ -73,7 +73,7 @@ def live_board_changes(
     for parts in zip_longest(*(split_log(inputs.table(log), batches) for log in inboxes)):
         for part, inbox in zip(parts, inboxes.values(), strict=True):
             if part is not None:
-                part.write.mode("append").parquet(inbox.address)
+                part.write.mode("append").parquet(inbox.address, compression=COMPRESSION)
         addresses = (inbox.address for inbox in inboxes.values())
         start_live_boards(store, *addresses, folder, every=None).awaitTermination()
     drained = store.read(BOARDS)

@@ -7,6 +7,8 @@ from rateboard.jobs import ingest
 from rateboard.jobs.setup import import_history
 from rateboard.operators import keyed
 from rateboard.sources import tables
+from rateboard.streaming import runner
+from rateboard.streaming.live import LIVE_JOB
 from tests.support.rows import at, payload, rows_of, table
 from tests.support.traffic import QUOTES, large_shuffles, long_history
 
@@ -43,3 +45,12 @@ def test_a_load_does_not_shuffle_the_stored_history(spark, filled, poll):
     assert large_shuffles(spark, ingest.load_and_correct, filled, poll) == 0
     buys = filled.read(tables.HISTORY).where("side = 'buy'")
     assert rows_of(buys, "code", "price") == [("C7", 7), ("NEW", 4)]
+
+
+def test_a_live_batch_does_not_shuffle_the_stored_history(spark, filled, poll):
+    body = '[{"code": "NEW", "type": "sell", "value": 5}]'
+    request = table(spark, [(1, at(), body)], "markup_requests")
+    batch = poll.unionByName(request, allowMissingColumns=True)
+    assert large_shuffles(spark, runner.commit_batch, LIVE_JOB, filled, batch, "live", 0) == 0
+    board = filled.read(tables.BOARDS).where("code = 'NEW'")
+    assert rows_of(board, "side", "final_price") == [("buy", 4), ("sell", 9)]
