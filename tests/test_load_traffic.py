@@ -54,3 +54,12 @@ def test_a_live_batch_does_not_shuffle_the_stored_history(spark, filled, poll):
     assert large_shuffles(spark, runner.commit_batch, LIVE_JOB, filled, batch, "live", 0) == 0
     board = filled.read(tables.BOARDS).where("code = 'NEW'")
     assert rows_of(board, "side", "final_price") == [("buy", 4), ("sell", 9)]
+
+
+def test_a_late_source_rewrites_its_alias_text_without_shuffling_the_segment(spark, store):
+    import_history(store, long_history(spark).replace("C7", "USDIRRt"), correct=True)
+    late = table(spark, [(1, at(), payload(("USDIRR", 1, "1,5", at(seconds=7))))], "feed_polls")
+    assert large_shuffles(spark, ingest.load_and_correct, store, late) == 0
+    history = store.read(tables.HISTORY)
+    copied = rows_of(history.where("correction = 'alias'"), "code", "price_text", "offered_text")
+    assert copied == [("USDIRRt", "1,5", "7")] and history.count() == QUOTES + 2
