@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql.functions import col
 
 from rateboard.jobs import ingest
+from rateboard.jobs.refresh import refresh
 from rateboard.jobs.setup import import_history
 from rateboard.operators import keyed
 from rateboard.sources import tables
+from rateboard.sources.store import Store
 from rateboard.streaming import runner
 from rateboard.streaming.live import LIVE_JOB
 from tests.support.rows import at, payload, rows_of, table
@@ -63,3 +65,11 @@ def test_a_late_source_rewrites_its_alias_text_without_shuffling_the_segment(spa
     history = store.read(tables.HISTORY)
     copied = rows_of(history.where("correction = 'alias'"), "code", "price_text", "offered_text")
     assert copied == [("USDIRRt", "1,5", "7")] and history.count() == QUOTES + 2
+
+
+def test_a_refresh_does_not_shuffle_the_stored_history(spark, poll, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), "month")
+    import_history(store, long_history(spark, step=37), correct=True)
+    requests, folder = table(spark, [], "markup_requests"), str(tmp_path / "boards")
+    assert large_shuffles(spark, refresh, store, poll, requests, folder, "noon") == 0
+    assert store.read(tables.HISTORY).count() == QUOTES // 10
