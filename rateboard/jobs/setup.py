@@ -56,7 +56,7 @@ def import_history(store: Store, history: DataFrame, correct: bool = False) -> N
             store_corrected(changes, whole)
             changes.claim(FIRST_CORRECTION)
         else:
-            changes.insert(HISTORY, typed_quotes(history))
+            changes.insert(HISTORY, typed_quotes(history), bulk=True)
 
 
 def import_markups(store: Store, markups: DataFrame) -> None:

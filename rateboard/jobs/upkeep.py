@@ -1,14 +1,14 @@
 """Keeping a long-lived store tidy: merging small files, and giving up those that nobody needs."""
 
-import json
-from collections import Counter, defaultdict
+import heapq
+from collections import defaultdict
 from datetime import timedelta
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.functions import col
 
+from rateboard.session import side_by_side
 from rateboard.sources.store import Snapshot, Store, Table, period_of, segment_of_row
 
 FILE_ROWS = 10_000_000
@@ -19,51 +19,50 @@ def compact(store: Store, table: Table, file_rows: int = FILE_ROWS) -> None:
     """Merge small files into files of about `file_rows` rows, without changing a row.
 
     A period is taken up if two of its files together hold under half that many. Its segments that
-    have only large files stay as they are.
+    have only large files stay as they are. Each new file is made by one task from whole old files,
+    so no row is shuffled or sorted.
     """
     with store.transaction(beside_loads=True) as changes:
         if not changes.segments(table):
             return
-        scattered = _scattered_segments(changes.read(table), file_rows)
-        if scattered:
-            names = [segment.name for segment in scattered]
-            rows = changes.read_segments(table, names)
-            files = _dealt_into_files(rows, table, scattered, file_rows)
-            changes.swap(table, names, files, arranged=True)
-
-
-def _scattered_segments(rows: DataFrame, file_rows: int) -> list[Row]:
-    """Return the `name` and `rows` of the segments to merge."""
-    files = rows.groupBy(segment_of_row().alias("name"), "_metadata.file_name").count()
-    segments = files.groupBy("name").agg(
-        F.sum("count").alias("rows"),
-        F.slice(F.sort_array(F.collect_list("count")), 1, 2).alias("smallest"),
-    )
+
+        def merge(period: int, paths: list[str]) -> None:
+            rows = changes.read_segments(table, paths).coalesce(1)
+            changes.swap(table, [], rows.withColumn("period", F.lit(period)), arranged=True)
+
+        scattered = _scattered_files(changes.read(table), file_rows)
+        with side_by_side(store.spark, store.spark.sparkContext.defaultParallelism) as start:
+            for period, files in scattered.items():
+                changes.swap(table, {file.segment for file in files})
+                for group in _grouped(files, file_rows):
+                    start(merge, period, sorted(f"{file.segment}/{file.name}" for file in group))
+
+
+def _scattered_files(rows: DataFrame, file_rows: int) -> dict[int, list[Row]]:
+    """Return by period the `segment`, `name` and `rows` of each file in the segments to merge."""
+    place = segment_of_row().alias("segment"), F.col("_metadata.file_name").alias("name")
     by_period = defaultdict(list)
-    for segment in segments.where(col("smallest")[0] < file_rows / 2).collect():
-        by_period[period_of(segment.name)].append(segment)
-
-    def is_crowded(period: list[Row]) -> bool:
-        sizes = sorted(size for segment in period for size in segment.smallest)
-        return len(sizes) > 1 and sizes[0] + sizes[1] < file_rows / 2
-
-    return list(chain.from_iterable(filter(is_crowded, by_period.values())))
-
-
-def _dealt_into_files(rows: DataFrame, table: Table, segments: list[Row], size: int) -> DataFrame:
-    """Give each period as many partitions as it needs files, and spread its rows over them."""
-    totals = Counter()
-    for segment in segments:
-        totals[period_of(segment.name)] += segment.rows
-    layout, partitions = {}, 0
-    for period, total in totals.items():
-        layout[period] = {"first": partitions, "files": max(1, round(total / size))}
-        partitions += layout[period]["files"]
-    period = F.substring_index(segment_of_row(), "=", -1)
-    places = F.from_json(F.lit(json.dumps(layout)), "map<string, struct<first int, files int>>")
-    partition = places[period]["first"] + F.pmod(F.hash(*table.key), places[period]["files"])
-    placed = rows.withColumns({"period": period, "partition": partition})
-    return placed.repartitionById(partitions, "partition")
+    for file in rows.groupBy(*place).agg(F.count("*").alias("rows")).collect():
+        by_period[period_of(file.segment)].append(file)
+    scattered = {}
+    for period, files in by_period.items():
+        sizes = sorted(file.rows for file in files)
+        if len(sizes) > 1 and sizes[0] + sizes[1] < file_rows / 2:
+            segments = {file.segment for file in files if file.rows < file_rows / 2}
+            scattered[period] = [file for file in files if file.segment in segments]
+    return scattered
+
+
+def _grouped(files: list[Row], size: int) -> list[list[Row]]:
+    """Deal the small files into even groups of about `size` rows. A large file stays alone."""
+    small = [file for file in files if file.rows < size / 2]
+    count = max(1, round(sum(file.rows for file in small) / size))
+    groups = [(0, number, []) for number in range(count)]
+    for file in sorted(small, key=lambda file: -file.rows):
+        rows, number, emptiest = groups[0]
+        emptiest.append(file)
+        heapq.heapreplace(groups, (rows + file.rows, number, emptiest))
+    return [group for *_, group in groups] + [[file] for file in files if file.rows >= size / 2]
 
 
 def free_space(store: Store, grace: timedelta = GRACE) -> list[str]:

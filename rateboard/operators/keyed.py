@@ -110,9 +110,9 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     """Keep the rows of a batch whose key a much larger table lacks.
 
     A plain anti join can only broadcast the table, and so would shuffle all of it. Here the table
-    is first cut down to the batch's keys, for which Spark broadcasts the batch if it is small.
+    is first sifted by the batch's keys, also if the batch is too large to broadcast.
     """
-    return without_keys(batch, with_keys(stored, batch, key), key)
+    return without_keys(batch, sift(stored, batch, key).suspects.hint("merge"), key)
 
 
 def update_from(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,5 +15,5 @@ def store_with_quotes(inputs: Inputs) -> Store:
     """Open a new store whose history holds the input's quotes."""
     store = new_store(inputs)
     with store.transaction() as changes:
-        changes.append(HISTORY, inputs.quotes())
+        changes.append(HISTORY, inputs.quotes(), bulk=True)
     return store

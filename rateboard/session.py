@@ -146,13 +146,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+def side_by_side(spark: SparkSession, at_once: int | None = None) -> Iterator[Callable[..., None]]:
     """Yield `start(action, *arguments)`, which runs independent Spark actions at the same time.
 
     The block ends when all have ended, and raises the first error among them.
     """
     started = []
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
 
         def start(action: Callable[..., object], *arguments: object) -> None:
             started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))

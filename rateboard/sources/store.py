@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 from hashlib import blake2b
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,6 +215,7 @@ class Transaction(Snapshot):
         self._beside_loads = beside_loads
         self._used: set[str] = set()
         self._claims: dict[str, int] = {}
+        self._lock = Lock()
 
     def claim(self, run: str, step: int = 0) -> bool:
         """Record that this commit takes `run` up to `step`; False if an earlier one did."""
@@ -236,13 +238,27 @@ class Transaction(Snapshot):
             undated = Table(table.name, table.schema, table.key)
             self.append(undated, empty_table(self.store.spark, table.schema))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without looking at their keys."""
-        self.swap(table, [], rows)
+    def append(self, table: Table, rows: DataFrame, bulk: bool = False) -> None:
+        """Add rows without looking at their keys.
 
-    def insert(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        A `bulk` load comes from a scan in large partitions. Each holds enough for a file per month,
+        so it is shuffled only if the store files by day.
+        """
+        filed = self._filed(table, rows, gather=not bulk or self.store.period == "day")
+        self.swap(table, [], filed, arranged=True)
+
+    def insert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        days: Collection[date] | None = None,
+        bulk: bool = False,
+    ) -> None:
         """Append the rows whose key is not stored yet, searching only their `days` if given."""
-        self.append(table, not_yet_stored(rows, self.read(table, days), table.key))
+        if self.segments(table, days):
+            self.append(table, not_yet_stored(rows, self.read(table, days), table.key))
+        else:
+            self.append(table, rows, bulk)
 
     def overwrite(self, table: Table, rows: DataFrame, in_time_order: bool = False) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content.
@@ -296,10 +312,11 @@ class Transaction(Snapshot):
         Rows that are `arranged` bring their `period`, if the table has periods, and each partition
         is written as it is.
         """
-        kept = set(self.segments(table)).difference(retired)
+        added = []
         if rows is not None:
-            kept.update(self._write(table, rows if arranged else self._filed(table, rows)))
-        self.tables[table.name] = sorted(kept)
+            added = self._write(table, rows if arranged else self._filed(table, rows))
+        with self._lock:
+            self.tables[table.name] = sorted({*self.segments(table), *added}.difference(retired))
 
     def _filed(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Add the `period`. Gathering splits a full day over many tasks and unites thin ones."""
