@@ -7,9 +7,12 @@ from pyspark.sql.functions import col
 from rateboard.functions.documents import json_string, parse_document, quote_bare_numbers
 from rateboard.functions.numbers import or_zero, to_number
 from rateboard.functions.pricing import BUY, SELL, marked_up
+from rateboard.functions.times import time_slot
 from rateboard.operators.columns import with_parsed
 from rateboard.operators.keyed import last_per_key
 from rateboard.operators.ordering import (
+    BLOCK,
+    BLOCK_SECONDS,
     adjacent,
     last_known,
     look_ahead,
@@ -18,7 +21,7 @@ from rateboard.operators.ordering import (
     total,
 )
 from rateboard.operators.quotes import SERIES
-from rateboard.operators.salting import join_lookup
+from rateboard.operators.salting import SALT, join_by_salt
 from rateboard.session import materialize
 
 # A request's body. `type` is the side; variants let the check tell "7" from 7.
@@ -39,8 +42,14 @@ def with_markup(rows: DataFrame, markups: DataFrame) -> DataFrame:
 
 
 def history_with_markup(quotes: DataFrame, markups: DataFrame) -> DataFrame:
-    """Do as `with_markup` for a whole history, in which one series may hold most of the rows."""
-    return join_lookup(quotes, markups.select(*SERIES, "markup"), SERIES, col("event_time"), "left")
+    """Do as `with_markup` for a whole history, in which one series may hold most of the rows.
+
+    Markups grow with the history, so both are shuffled, once, at any size. The result is
+    partitioned by series and `block`: a week of a busy series, or the whole of any other.
+    """
+    week = time_slot(col("event_time"), BLOCK_SECONDS)
+    marked = join_by_salt(quotes, markups.select(*SERIES, "markup"), SERIES, week, "left")
+    return marked.withColumnRenamed(SALT, BLOCK)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import col
 
 from rateboard.session import materialize
 
 SALT = "salt"
 SALTS = 256
 LOOKUP_COPIES = 64
+# Only so many keys are spread out. Any other then has under a thousandth of the rows.
+BUSY_KEYS = 1000
 
 
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
@@ -43,16 +46,41 @@ def with_group_values(rows: DataFrame, key: Sequence[str], *aggregates: Column)
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a much smaller table in one pass, without knowing which keys are busy.
+    """Join rows to a much smaller table, even if one key has most of them.
 
     The lookup table is measured as JSON, and broadcast if it is within the session's threshold.
-    A larger one is shuffled in several copies, among which a key's rows are dealt by `spread_by`.
+    A larger one is shuffled, and the rows of a busy key are dealt out by `spread_by`.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(lookup), list(key), how)
-    dealt = rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(LOOKUP_COPIES)))
-    copies = lookup.withColumn(SALT, F.explode(F.lit(list(range(LOOKUP_COPIES)))))
+    salt = F.pmod(F.hash(spread_by), F.lit(LOOKUP_COPIES))
+    return join_by_salt(rows, lookup, key, salt, how).drop(SALT)
+
+
+def join_by_salt(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table of any size, copying only its rows for the busiest keys.
+
+    A first pass counts the rows of each key. Those of a busy key are then cut along `salt`, a whole
+    number, and those of any other stay together. The result is partitioned by key and `SALT`.
+    """
+    spans = rows.groupBy(*key).agg(
+        F.count("*").alias("_rows"), F.min(salt).alias("_first"), F.max(salt).alias("_last")
+    )
+    # However far its salts lie apart, a key gets no more copies than it has rows.
+    last = F.least("_last", col("_first") + col("_rows") - 1).alias("_last")
+    busiest = spans.orderBy(F.desc("_rows")).limit(BUSY_KEYS).select(*key, "_first", last)
+    busy = F.broadcast(materialize(busiest))
+
+    def with_salt(table: DataFrame, value: Column) -> DataFrame:
+        return table.join(busy, list(key), "left").withColumn(SALT, value).drop("_first", "_last")
+
+    is_busy = col("_first").isNotNull()
+    own_salt = F.when(is_busy, F.greatest("_first", F.least(salt, "_last"))).otherwise(0)
+    all_salts = F.when(is_busy, F.sequence("_first", "_last")).otherwise(F.array(F.lit(0)))
+    copies = with_salt(lookup, F.explode(all_salts))
     # Spark takes the copies to be as small as the original, and might broadcast them all.
-    return dealt.join(copies.hint("merge"), [*key, SALT], how).drop(SALT)
+    return with_salt(rows, own_salt).join(copies.hint("merge"), [*key, SALT], how)
