@@ -39,3 +39,9 @@ def test_compaction_keeps_a_large_file_that_shares_its_segment_with_small_ones(s
     compact(monthly, HISTORY, file_rows=1000)
     stored = monthly.read(HISTORY)
     assert len(stored.inputFiles()) == 2 and rows_of(stored, "code", "price") == before
+
+
+def test_a_delete_shuffles_no_history(spark, monthly, offered):
+    import_history(monthly, long_history(spark))
+    assert large_shuffles(spark, history.delete_quotes, monthly, offered) == 0
+    assert rows_of(monthly.read(HISTORY), "price") == [(n,) for n in range(QUOTES) if n != 7]
