@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rateboard.jobs.upkeep import GRACE, free_space
 from rateboard.session import scratch_scope
 from rateboard.sources.inputs import SCHEMAS
-from rateboard.sources.store import Store, Transaction, WriteConflict
+from rateboard.sources.store import COMPRESSION, Store, Transaction, WriteConflict
 
 POLL_INTERVAL = "2 minutes"
 
@@ -116,5 +116,5 @@ def replay(job: StreamJob, store: Store, log: DataFrame, batches: int = 3) -> No
     """Stream a stored log through a job in order of arrival, stopping after each batch."""
     inbox = (store.root / f"inbox/{job.name}").address
     for part in split_log(log, batches):
-        part.write.mode("append").parquet(inbox)
+        part.write.mode("append").parquet(inbox, compression=COMPRESSION)
         drain(job, store, inbox)

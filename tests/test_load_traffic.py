@@ -9,7 +9,7 @@ from rateboard.jobs.setup import import_history
 from rateboard.operators import keyed
 from rateboard.sources import tables
 from rateboard.sources.store import Store
-from rateboard.streaming import runner
+from rateboard.streaming import polls, runner
 from rateboard.streaming.live import LIVE_JOB
 from tests.support.rows import at, payload, rows_of, table
 from tests.support.traffic import QUOTES, large_shuffles, long_history
@@ -73,3 +73,9 @@ def test_a_refresh_does_not_shuffle_the_stored_history(spark, poll, tmp_path):
     requests, folder = table(spark, [], "markup_requests"), str(tmp_path / "boards")
     assert large_shuffles(spark, refresh, store, poll, requests, folder, "noon") == 0
     assert store.read(tables.HISTORY).count() == QUOTES // 10
+
+
+def test_a_stream_of_boards_does_not_shuffle_the_stored_history(spark, filled, poll):
+    assert large_shuffles(spark, runner.replay, polls.BOARDS_JOB, filled, poll, 1) == 0
+    buys = filled.read(tables.BOARDS).where("side = 'buy'")
+    assert rows_of(buys, "code", "final_price") == [("C7", 7), ("NEW", 4)]
