@@ -79,3 +79,11 @@ def test_a_stream_of_boards_does_not_shuffle_the_stored_history(spark, filled, p
     assert large_shuffles(spark, runner.replay, polls.BOARDS_JOB, filled, poll, 1) == 0
     buys = filled.read(tables.BOARDS).where("side = 'buy'")
     assert rows_of(buys, "code", "final_price") == [("C7", 7), ("NEW", 4)]
+
+
+def test_a_late_batch_takes_its_keys_over_without_shuffling_the_history(spark, filled, poll):
+    runner.replay(polls.HISTORY_JOB, filled, poll, 1)
+    late = table(spark, [(4, at(), payload(("NEW", 8, 9, at(hours=20))))], "feed_polls")
+    assert large_shuffles(spark, runner.replay, polls.HISTORY_JOB, filled, late, 1) == 0
+    buys = filled.read(tables.HISTORY).where("side = 'buy'")
+    assert rows_of(buys, "code", "price") == [("C7", 7), ("NEW", 9)]
