@@ -173,7 +173,8 @@ def change_history(quotes: DataFrame, markups: DataFrame) -> DataFrame:
     """Give every quote the change figures that the boards showed while it was the newest."""
     price, previous = col("price"), col("prev_price")
     marked = marked_up(price, col("markup"))
-    return history_with_markup(with_previous(quotes.select(*KEY, "price")), markups).select(
+    blocks = history_with_markup(quotes.select(*KEY, "price"), markups)
+    return with_previous(blocks, in_blocks=True).select(
         *KEY,
         price,
         previous,

@@ -134,10 +134,14 @@ def latest_two(quotes: DataFrame, time: str = "event_time") -> DataFrame:
     )
 
 
-def with_previous(quotes: DataFrame) -> DataFrame:
-    """Give every quote the `prev_time` and `prev_price` of the next older one in its series."""
+def with_previous(quotes: DataFrame, in_blocks: bool = False) -> DataFrame:
+    """Give every quote the `prev_time` and `prev_price` of the next older one in its series.
+
+    Quotes that are `in_blocks` of time already keep these, and so their partitions.
+    """
+    blocks = quotes if in_blocks else time_blocks(quotes)
     return with_row_before(
-        time_blocks(quotes), SERIES, "event_time", prev_time="event_time", prev_price="price"
+        blocks, SERIES, "event_time", prev_time="event_time", prev_price="price"
     ).drop(BLOCK)
 
 

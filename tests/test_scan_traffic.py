@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from rateboard.operators import salting
+from rateboard.operators.boards import change_history
 from rateboard.operators.display import display_history
 from rateboard.operators.quotes import typed_quotes
-from tests.support.traffic import QUOTES, large_shuffles, long_history
+from tests.support.rows import rows_of
+from tests.support.traffic import CODES, QUOTES, large_shuffles, long_history
 
 
 def markups_of_five(spark, codes):
@@ -22,3 +24,15 @@ def test_only_the_markups_of_busy_series_are_copied(spark, monkeypatch, tmp_path
     assert large_shuffles(spark, reprice) == 1
     totals = spark.read.parquet(str(tmp_path)).agg(F.count("*"), F.sum("marked_price")).first()
     assert totals == (QUOTES, sum(range(5, QUOTES + 5)))
+
+
+def test_markups_and_previous_prices_share_one_shuffle(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(salting, "BUSY_KEYS", 3)
+    quotes, markups = typed_quotes(long_history(spark, step=600)), markups_of_five(spark, CODES)
+
+    def compare():
+        change_history(quotes, markups).write.parquet(str(tmp_path), "append")
+
+    assert large_shuffles(spark, compare) == 1
+    pairs = rows_of(spark.read.parquet(str(tmp_path)), "price", "prev_price")
+    assert pairs == [(n, n - CODES if n >= CODES else None) for n in range(QUOTES)]
