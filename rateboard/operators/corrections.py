@@ -15,7 +15,7 @@ from rateboard.functions.codes import DOLLAR_CODE
 from rateboard.functions.numbers import to_number
 from rateboard.functions.pricing import BUY, SELL, for_side
 from rateboard.functions.times import utc_date
-from rateboard.operators.keyed import last_per_key, update_from
+from rateboard.operators.keyed import last_per_key, sift, update_from
 from rateboard.operators.quotes import KEY
 
 # Each alias code, with the source code whose prices it shows. A source is no alias itself.
@@ -131,9 +131,10 @@ def restated_quotes(quotes: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Return the quotes whose key last arrived with another price, carrying that price."""
     latest = last_per_key(arrivals.select(*KEY, "arrival_id", "price_text"), KEY, ["arrival_id"])
     revised = to_number(col("price_text"))
+    named = sift(quotes, arrivals, KEY).suspects
     return (
-        quotes.drop("price_text", "offered_text")
-        .join(latest.drop("arrival_id"), KEY)
+        named.drop("price_text", "offered_text")
+        .join(latest.drop("arrival_id").hint("merge"), KEY)
         .where(~col("price").eqNullSafe(revised))
         .withColumns({"price": revised, "correction": F.lit(RESTATED)})
     )

@@ -45,3 +45,9 @@ def test_a_delete_shuffles_no_history(spark, monthly, offered):
     import_history(monthly, long_history(spark))
     assert large_shuffles(spark, history.delete_quotes, monthly, offered) == 0
     assert rows_of(monthly.read(HISTORY), "price") == [(n,) for n in range(QUOTES) if n != 7]
+
+
+def test_a_restatement_shuffles_no_history(spark, monthly, offered):
+    import_history(monthly, long_history(spark))
+    assert large_shuffles(spark, history.restate_prices, monthly, offered) == 0
+    assert rows_of(monthly.read(HISTORY), "price") == [(n,) for n in range(-1, QUOTES) if n != 7]
