@@ -87,3 +87,8 @@ def test_a_late_batch_takes_its_keys_over_without_shuffling_the_history(spark, f
     assert large_shuffles(spark, runner.replay, polls.HISTORY_JOB, filled, late, 1) == 0
     buys = filled.read(tables.HISTORY).where("side = 'buy'")
     assert rows_of(buys, "code", "price") == [("C7", 7), ("NEW", 9)]
+
+
+def test_polls_are_accounted_for_without_shuffling_the_stored_history(spark, filled, poll):
+    assert large_shuffles(spark, ingest.load_polls, filled, poll) == 0
+    assert rows_of(filled.read(tables.POLL_LOG), "poll_id", "inserted", "skipped") == [(5, 3, 1)]
