@@ -22,6 +22,9 @@ KEYS_PER_WORD = 4
 PAGE_WORDS = 2**8
 SIEVE_PAGES = 2**14
 
+# The number of rows whose keys one task counts.
+ROWS_PER_TASK = 1_000_000
+
 
 class Sifted(NamedTuple):
     """The rows that may have one of some keys, and the rows that surely have none."""
@@ -130,12 +133,20 @@ def update_from(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Dat
 
 
 def key_violations(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """List the keys that would be null or repeated if `offered` were appended to `stored`."""
-    both = stored.select(*key, F.lit(1).alias("stored")).unionByName(
-        offered.select(*key, F.lit(0).alias("stored"))
+    """List the keys that would be null or repeated if `offered` were appended to `stored`.
+
+    Offered keys may repeat often, and are counted before they are shuffled. For stored keys that
+    would only fill the memory, so they are first dealt out to as many tasks as their number needs.
+    """
+    needed = ceil((stored.count() + offered.count()) / ROWS_PER_TASK)
+    tasks = max(needed, stored.sparkSession.sparkContext.defaultParallelism)
+    both = stored.select(*key, F.lit(1).alias("rows"), F.lit(1).alias("stored")).unionByName(
+        offered.groupBy(*key).agg(F.count("*").alias("rows"), F.lit(0).alias("stored"))
     )
-    groups = both.groupBy(*key).agg(
-        F.count("*").alias("row_count"), F.sum("stored").alias("stored_rows")
+    groups = (
+        both.repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.sum("rows").alias("row_count"), F.sum("stored").alias("stored_rows"))
     )
     has_null = reduce(or_, (col(name).isNull() for name in key))
     violation = F.when(has_null, "not_null").when(col("row_count") > 1, "primary_key")

@@ -1,8 +1,10 @@
 """Queries over the whole history shuffle it once, into tasks of bounded size."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from rateboard.operators import salting
+from rateboard.operators import keyed, salting
 from rateboard.operators.boards import change_history
 from rateboard.operators.display import display_history
 from rateboard.operators.quotes import typed_quotes
@@ -36,3 +38,15 @@ def test_markups_and_previous_prices_share_one_shuffle(spark, monkeypatch, tmp_p
     assert large_shuffles(spark, compare) == 1
     pairs = rows_of(spark.read.parquet(str(tmp_path)), "price", "prev_price")
     assert pairs == [(n, n - CODES if n >= CODES else None) for n in range(QUOTES)]
+
+
+def test_stored_keys_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    offered = spark.range(3).selectExpr("nullif(id % 2, 1) AS id")
+    report = keyed.key_violations(spark.range(100 * tasks - 3), offered, ["id"])
+    report.explain()
+    above_stored = capsys.readouterr().out.partition("Range")[0].rpartition("Exchange")[2]
+    assert re.match(rf" hashpartitioning\(id#\w+, {tasks}\)", above_stored)
+    assert "Aggregate" not in above_stored
+    assert rows_of(report) == [(None, "not_null", 1, 0), (0, "primary_key", 3, 1)]
