@@ -2,13 +2,11 @@
 
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
-from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +35,6 @@ SESSION_DEFAULTS = {
 }
 
 _scratch_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_in_scope")
-_unsorted_blocks: Counter[SparkSession] = Counter()
-_unsorted_lock = Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -113,26 +109,14 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def allow_unsorted_writes(spark: SparkSession) -> None:
     """Have tasks write into several folders at once, and not sort and spill their rows by folder.
 
-    Such blocks may overlap in several threads. A session that has its own setting keeps it.
+    A session that has its own setting keeps it. The setting is never taken back, as that would
+    break a write that another thread has already planned without a sort.
     """
-    with _unsorted_lock:
-        ours = spark in _unsorted_blocks or spark.conf.get(OPEN_FILES_SETTING, None) is None
-        if ours:
-            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
-            _unsorted_blocks[spark] += 1
-    try:
-        yield
-    finally:
-        if ours:
-            with _unsorted_lock:
-                _unsorted_blocks[spark] -= 1
-                if not _unsorted_blocks[spark]:
-                    del _unsorted_blocks[spark]
-                    spark.conf.unset(OPEN_FILES_SETTING)
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
 
 
 @contextmanager

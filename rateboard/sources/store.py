@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateboard.operators.keyed import not_yet_stored, sift, with_keys, without_keys
-from rateboard.session import unsorted_writes
+from rateboard.session import allow_unsorted_writes
 from rateboard.sources.files import Location, OwnFolder
 from rateboard.sources.literals import column_types, empty_table
 
@@ -335,9 +335,9 @@ class Transaction(Snapshot):
         folder = OwnFolder(self.store.spark, self.store.table_path(table.name))
         columns = [name for name, _ in column_types(table.schema)]
         if "period" in rows.columns:
-            with unsorted_writes(rows.sparkSession):
-                writer = rows.select(*columns, "period").write.partitionBy("period")
-                writer.parquet(folder.address, compression=COMPRESSION)
+            allow_unsorted_writes(rows.sparkSession)
+            writer = rows.select(*columns, "period").write.partitionBy("period")
+            writer.parquet(folder.address, compression=COMPRESSION)
         else:
             writer = rows.select(*columns).write
             writer.parquet(f"{folder.address}/period={UNDATED}", compression=COMPRESSION)

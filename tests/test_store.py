@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from rateboard.session import materialize, scratch_scope, side_by_side
+from rateboard.session import OPEN_FILES_SETTING, materialize, scratch_scope, side_by_side
 from rateboard.sources.files import Location
 from rateboard.sources.store import UNDATED, Store, Table, WriteConflict, period_of
 from tests.support.rows import rows_of, table
@@ -118,3 +118,12 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
         inside, kept = file_of(spark.range(3)), keep(spark.range(3))
         assert inside.exists()
     assert before.exists() and not inside.exists() and kept.count() == 3
+
+
+@pytest.mark.parametrize(("chosen", "afterwards"), [(None, "32"), ("0", "0")])
+def test_a_write_never_takes_open_files_away_from_other_writes(spark, tmp_path, chosen, afterwards):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(OPEN_FILES_SETTING, chosen)
+    append(Store(session, str(tmp_path)), (1, FEB_1, "a"))
+    assert session.conf.get(OPEN_FILES_SETTING) == afterwards
