@@ -67,11 +67,12 @@ def join_by_salt(
     A first pass counts the rows of each key. Those of a busy key are then cut along `salt`, a whole
     number, and those of any other stay together. The result is partitioned by key and `SALT`.
     """
+    salt = salt.cast("int")
     spans = rows.groupBy(*key).agg(
         F.count("*").alias("_rows"), F.min(salt).alias("_first"), F.max(salt).alias("_last")
     )
     # However far its salts lie apart, a key gets no more copies than it has rows.
-    last = F.least("_last", col("_first") + col("_rows") - 1).alias("_last")
+    last = F.least("_last", col("_first") + col("_rows") - 1).cast("int").alias("_last")
     busiest = spans.orderBy(F.desc("_rows")).limit(BUSY_KEYS).select(*key, "_first", last)
     busy = F.broadcast(materialize(busiest))
 
