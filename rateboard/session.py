@@ -99,9 +99,13 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
 
-    This is for long chains of steps that each write their result, and so reuse no shuffle.
+    This is for long chains of steps that each write their result, and so reuse no shuffle. Of
+    blocks that overlap, only the one that changed the setting takes it back.
     """
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    if before == "true":
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateboard.operators.keyed import not_yet_stored, sift, with_keys, without_keys
-from rateboard.session import allow_unsorted_writes
+from rateboard.session import allow_unsorted_writes, short_lived_shuffles
 from rateboard.sources.files import Location, OwnFolder
 from rateboard.sources.literals import column_types, empty_table
 
@@ -104,10 +104,13 @@ class Store:
         The commit fails if another job has changed a table that this one used. A long cleaning or
         compaction would then never get past a stream, so with `beside_loads` it fails only if the
         other job has replaced a segment that this one replaces too.
+
+        Each step in the block frees its shuffle files when it ends, so they don't add up on disk.
         """
         changes = Transaction(self, beside_loads)
         try:
-            yield changes
+            with short_lived_shuffles(self.spark):
+                yield changes
             changes.commit()
         finally:
             self._own |= {segment.address: segment for segment in changes.written}

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from pathlib import Path
+from time import sleep
+from unittest.mock import patch
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +43,25 @@ def _shuffle_files() -> dict[str, int]:
     return sizes
 
 
+def shuffle_bytes_left(job: Callable[..., object], *arguments: object) -> int:
+    """Run a job, and sum up its shuffle files that are still on disk two seconds later."""
+    before = _shuffle_files()
+    job(*arguments)
+    sleep(2)
+    return sum(size for name, size in _shuffle_files().items() if name not in before)
+
+
 def large_shuffles(spark: SparkSession, job: Callable[..., object], *arguments: object) -> int:
     """Run a job as if no table were small, and count the shuffles as large as a long history's."""
+    return sum(size > LARGE_SHUFFLE for size in shuffle_sizes(spark, job, *arguments))
+
+
+def shuffle_sizes(spark: SparkSession, job: Callable[..., object], *arguments: object) -> list[int]:
+    """Run a job as if no table were small, and list the bytes of each of its shuffles."""
     before, seen = _shuffle_files(), {}
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    # A shuffle that is freed at once could come and go between two looks at the disk.
+    lasting_shuffles = patch("rateboard.sources.store.short_lived_shuffles", nullcontext)
+    with lasting_shuffles, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         with ThreadPoolExecutor() as pool:
             running = pool.submit(job, *arguments)
             # Spark may remove a shuffle's files before the job ends.
@@ -56,4 +73,4 @@ def large_shuffles(spark: SparkSession, job: Callable[..., object], *arguments:
         if name not in before:
             shuffle = name.split("_")[1]
             sizes[shuffle] = sizes.get(shuffle, 0) + size
-    return sum(size > LARGE_SHUFFLE for size in sizes.values())
+    return list(sizes.values())

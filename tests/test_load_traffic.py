@@ -1,5 +1,7 @@
 """A load of polls shuffles what it changes, and not the history that it finds."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql.functions import col
 
@@ -7,12 +9,13 @@ from rateboard.jobs import ingest
 from rateboard.jobs.refresh import refresh
 from rateboard.jobs.setup import import_history
 from rateboard.operators import keyed
+from rateboard.session import SHUFFLE_CLEANUP_SETTING
 from rateboard.sources import tables
 from rateboard.sources.store import Store
 from rateboard.streaming import polls, runner
 from rateboard.streaming.live import LIVE_JOB
 from tests.support.rows import at, payload, rows_of, table
-from tests.support.traffic import QUOTES, large_shuffles, long_history
+from tests.support.traffic import QUOTES, large_shuffles, long_history, shuffle_bytes_left
 
 
 @pytest.fixture
@@ -92,3 +95,15 @@ def test_a_late_batch_takes_its_keys_over_without_shuffling_the_history(spark, f
 def test_polls_are_accounted_for_without_shuffling_the_stored_history(spark, filled, poll):
     assert large_shuffles(spark, ingest.load_polls, filled, poll) == 0
     assert rows_of(filled.read(tables.POLL_LOG), "poll_id", "inserted", "skipped") == [(5, 3, 1)]
+
+
+def test_an_import_frees_its_shuffle_before_the_loads_begin(spark, store):
+    assert shuffle_bytes_left(import_history, store, long_history(spark), True) == 0
+    assert rows_of(store.read(tables.HISTORY), "price") == [(n,) for n in range(QUOTES)]
+
+
+def test_overlapping_transactions_leave_the_session_as_it_was(spark, store):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with ExitStack() as later, store.transaction():
+        later.enter_context(store.transaction())
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
