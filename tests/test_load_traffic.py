@@ -1,6 +1,7 @@
 """A load of polls shuffles what it changes, and not the history that it finds."""
 
 from contextlib import ExitStack
+from fractions import Fraction
 
 import pytest
 from pyspark.sql.functions import col
@@ -107,3 +108,13 @@ def test_overlapping_transactions_leave_the_session_as_it_was(spark, store):
     with ExitStack() as later, store.transaction():
         later.enter_context(store.transaction())
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+
+
+def test_a_refresh_does_not_shuffle_the_month_that_its_cleaning_cuts(spark, poll, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), "month")
+    import_history(store, long_history(spark), correct=True)
+    requests, folder = table(spark, [], "markup_requests"), str(tmp_path / "boards")
+    half = Fraction(1, 2)
+    assert large_shuffles(spark, refresh, store, poll, requests, folder, "noon", half) == 0
+    kept = store.read(tables.HISTORY).where("code != 'NEW'")
+    assert rows_of(kept, "price") == [(n,) for n in range(QUOTES // 2 + 1, QUOTES)]
