@@ -1,6 +1,7 @@
 """Inserts, updates, deletes and compactions shuffle no stored table."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rateboard.jobs import history
 from rateboard.jobs.setup import import_history
@@ -8,7 +9,7 @@ from rateboard.jobs.upkeep import compact
 from rateboard.sources.store import Store
 from rateboard.sources.tables import HISTORY
 from tests.support.rows import arrival_table, at, rows_of
-from tests.support.traffic import QUOTES, large_shuffles, long_history
+from tests.support.traffic import QUOTES, large_shuffles, long_history, shuffle_sizes
 
 
 @pytest.fixture
@@ -51,3 +52,13 @@ def test_a_restatement_shuffles_no_history(spark, monthly, offered):
     import_history(monthly, long_history(spark))
     assert large_shuffles(spark, history.restate_prices, monthly, offered) == 0
     assert rows_of(monthly.read(HISTORY), "price") == [(n,) for n in range(-1, QUOTES) if n != 7]
+
+
+def test_keys_that_are_not_stored_take_no_part_in_the_rewrite(spark, monthly, offered):
+    import_history(monthly, long_history(spark))
+    unknown = long_history(spark).withColumn("code", F.md5("price"))
+    named = offered.unionByName(unknown, allowMissingColumns=True)
+    sizes = shuffle_sizes(spark, history.delete_quotes, monthly, named)
+    # A code has 16 random bytes. The keys move once to be made distinct, and once to be searched.
+    assert sum(size > 16 * QUOTES for size in sizes) <= 2
+    assert rows_of(monthly.read(HISTORY), "price") == [(n,) for n in range(QUOTES) if n != 7]
