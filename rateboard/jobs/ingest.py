@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
 
+from rateboard.functions.numbers import to_number
+from rateboard.functions.times import utc_date
 from rateboard.operators import feed
 from rateboard.operators.corrections import correct_prices, in_time_ranges, source_code
 from rateboard.operators.keyed import sift, without_keys
@@ -46,7 +48,8 @@ def merge_polls(changes: Transaction, polls: DataFrame, correct: bool = True) ->
             outdated = changed.where("was_stored")
             outdated_days = days_of(outdated, "quote_date")
             start(changes.append, POLL_LOG, feed.poll_accounts(entries, changed.where("is_offer")))
-            changes.replace(HISTORY, outdated, changed, outdated_days)
+            changes.replace(HISTORY, outdated, days=outdated_days)
+            changes.append(HISTORY, changed, bulk=True)
 
 
 def _maybe_linked(history: DataFrame, entries: DataFrame) -> DataFrame:
@@ -63,7 +66,13 @@ def _with_linked_quotes(offers: DataFrame, history: DataFrame) -> DataFrame:
     offers, history = (
         rows.withColumn("is_offer", F.lit(rows is offers)) for rows in (offers, history)
     )
-    rivals = history.unionByName(offers, allowMissingColumns=True).repartition(*moment)
+    # An offer's date and price follow from other columns, so they are made anew after the shuffle.
+    derived = {"quote_date": utc_date(col("event_time")), "price": to_number(col("price_text"))}
+    restored = {
+        name: F.when(col("is_offer"), value).otherwise(col(name)) for name, value in derived.items()
+    }
+    slim = offers.drop(*derived)
+    rivals = history.unionByName(slim, allowMissingColumns=True).repartition(*moment)
     same_key = Window.partitionBy(*moment, "code", "side")
     place = F.row_number().over(same_key.orderBy(F.asc_nulls_first("poll_id"), "is_offer"))
     return (
@@ -71,7 +80,7 @@ def _with_linked_quotes(offers: DataFrame, history: DataFrame) -> DataFrame:
         .where(col("place") == 1)
         .withColumn("touched", F.bool_or("is_offer").over(Window.partitionBy(*moment)))
         .where("touched")
-        .withColumn("text_before", col("price_text"))
+        .withColumns({"text_before": col("price_text"), **restored})
     )
 
 

@@ -13,7 +13,6 @@ from rateboard.functions.numbers import or_zero, to_number
 from rateboard.functions.pricing import BUY, SELL
 from rateboard.functions.times import utc_date
 from rateboard.operators.columns import with_parsed
-from rateboard.operators.keyed import first_per_key
 from rateboard.operators.quotes import with_event_time
 
 # An entry's fields: the code, the buy price, the sell price and the time.
@@ -74,10 +73,14 @@ def usable_entries(entries: DataFrame) -> DataFrame:
 
 
 def first_entries(entries: DataFrame) -> DataFrame:
-    """Keep the first usable entry of each code and time, with its poll and its prices."""
-    moment, place = ["code", "event_time", "quote_date"], ["poll_id", "entry_no"]
-    offers = usable_entries(entries).select(*moment, *place, BUY, SELL)
-    return first_per_key(offers, moment, place).drop("entry_no")
+    """Keep the first usable entry of each code and time, with its poll and its prices.
+
+    An entry is shuffled as one value that sorts by its place, and without its date.
+    """
+    first = F.min(F.struct("poll_id", "entry_no", BUY, SELL)).alias("first")
+    firsts = usable_entries(entries).groupBy("code", "event_time").agg(first)
+    quote_date = utc_date(col("event_time")).alias("quote_date")
+    return firsts.select("code", "event_time", quote_date, "first.*").drop("entry_no")
 
 
 def split_sides(entries: DataFrame) -> DataFrame:

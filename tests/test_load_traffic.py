@@ -118,3 +118,14 @@ def test_a_refresh_does_not_shuffle_the_month_that_its_cleaning_cuts(spark, poll
     assert large_shuffles(spark, refresh, store, poll, requests, folder, "noon", half) == 0
     kept = store.read(tables.HISTORY).where("code != 'NEW'")
     assert rows_of(kept, "price") == [(n,) for n in range(QUOTES // 2 + 1, QUOTES)]
+
+
+def test_a_batch_files_its_new_quotes_without_another_shuffle(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), "month")
+    entries = [(f"C{n % 50}", 0, n, at(seconds=n)) for n in range(QUOTES // 2)]
+    rows = [(n, at(), payload(*entries[n::100])) for n in range(100)]
+    log = table(spark, rows, "feed_polls")
+    # One shuffle each for the polls, their entries and the quotes that these offer.
+    assert large_shuffles(spark, runner.replay, polls.HISTORY_JOB, store, log, 1) == 3
+    buys = store.read(tables.HISTORY).where("side = 'buy'")
+    assert rows_of(buys, "price") == [(n,) for n in range(QUOTES // 2)]
