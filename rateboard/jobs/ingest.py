@@ -28,8 +28,7 @@ def merge_polls(changes: Transaction, polls: DataFrame, correct: bool = True) ->
     a later one. Only the quotes that share a time and an instrument with a winning offer are
     corrected, and a stored segment is rewritten only if one of its rows changes.
     """
-    pending = without_keys(polls, changes.read(POLL_LOG), ["poll_id"])
-    with cached(feed.feed_entries(pending)) as entries:
+    with cached(feed.feed_entries(_pending(changes, polls))) as entries:
         count, days = entries.agg(F.count("*"), F.collect_set("quote_date")).first()
         if not count:
             return
@@ -52,6 +51,15 @@ def merge_polls(changes: Transaction, polls: DataFrame, correct: bool = True) ->
             changes.append(HISTORY, changed, bulk=True)
 
 
+def _pending(changes: Transaction, polls: DataFrame) -> DataFrame:
+    """Keep the polls that the log lacks. Ids are compared first, so finished payloads stay put."""
+    if not changes.segments(POLL_LOG):
+        return polls
+    log, key = changes.read(POLL_LOG), POLL_LOG.key
+    missing = without_keys(polls.select(*key), log, key)
+    return without_keys(sift(polls, missing, key).suspects, log, key)
+
+
 def _maybe_linked(history: DataFrame, entries: DataFrame) -> DataFrame:
     """Keep the stored quotes that share a source and a time with an entry, and few others."""
     source = source_code(col("code"))

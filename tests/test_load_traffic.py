@@ -2,6 +2,7 @@
 
 from contextlib import ExitStack
 from fractions import Fraction
+from random import Random
 
 import pytest
 from pyspark.sql.functions import col
@@ -129,3 +130,13 @@ def test_a_batch_files_its_new_quotes_without_another_shuffle(spark, tmp_path):
     assert large_shuffles(spark, runner.replay, polls.HISTORY_JOB, store, log, 1) == 3
     buys = store.read(tables.HISTORY).where("side = 'buy'")
     assert rows_of(buys, "price") == [(n,) for n in range(QUOTES // 2)]
+
+
+def test_a_resumed_load_does_not_shuffle_the_finished_polls(spark, store, poll):
+    # Unreadable payloads that hardly compress, made up for this test.
+    noise = [(n, at(), Random(n).randbytes(5_000).hex()) for n in range(10, 110)]
+    finished = table(spark, noise, "feed_polls")
+    ingest.load_polls(store, finished)
+    assert large_shuffles(spark, ingest.load_polls, store, finished.union(poll).union(poll)) == 0
+    logged = rows_of(store.read(tables.POLL_LOG), "poll_id", "inserted")
+    assert logged == [(5, 4), *((n, 0) for n in range(10, 110))]
